@@ -7,7 +7,7 @@ pairs, and all further work is on those. A code can have any number of texts, so
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import is_cancelled, present, total
+from tillroll.functions.lines import flag, is_cancelled, present, total
 from tillroll.functions.text import fix_spelling, normal_code, strip
 from tillroll.operators.joins import Lookup
 from tillroll.settings import TEXT_RULES, TextRules
@@ -50,12 +50,10 @@ def conflicts(pairs: DataFrame) -> DataFrame:
 
 def mark_barred(candidates: DataFrame, description_rules: DataFrame) -> DataFrame:
     """Add ``barred``: whether an exclusion rule forbids this text to win for this code."""
-    exclusions = description_rules.where(F.col("rule_kind") == "exclude").selectExpr(
-        "stock_code AS barred_code", "description AS barred_text"
-    )
-    same_text = F.col("barred_text") == F.col("description").outer()
-    same_code = F.col("barred_code").isNull() | (F.col("barred_code") == F.col("stock_code").outer())
-    return candidates.withColumn("barred", exclusions.where(same_text & same_code).exists())
+    exclusions = description_rules.where(F.col("rule_kind") == "exclude")
+    everywhere = F.col("description").isin(exclusions.where("stock_code IS NULL").select("description"))
+    here = F.struct(*PAIR).isin(exclusions.select(*PAIR))
+    return candidates.withColumn("barred", flag(everywhere | here))
 
 
 def overrides(description_rules: DataFrame) -> DataFrame:

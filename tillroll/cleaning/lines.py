@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tillroll.cleaning.normalize import add_quality_flags, normalize_text, split_timestamp
 from tillroll.cleaning.reconciliation import Reconciliation
+from tillroll.functions.general import present
 from tillroll.functions.lines import is_cancelled
-from tillroll.functions.text import normal_code
-from tillroll.operators.asof import as_of_join
+from tillroll.operators.asof import as_of_join, possible_answers
 from tillroll.operators.joins import Lookup
 from tillroll.schemas import CLEANED_LINE_TYPES
+from tillroll.workspace import stage
 
 LINE_IDENTITY = ("invoice", "stock_code", "invoice_ts", "quantity")
 
@@ -22,33 +23,33 @@ def clean(lines: DataFrame, reconciliation: Reconciliation, *carried: str) -> Da
 
 def deduplicate(lines: DataFrame) -> DataFrame:
     """Each distinct raw line once, with its number of ``copies``. Only the case of the stock code is ignored."""
-    return lines.withColumn("stock_code", F.upper("stock_code")).groupBy(*lines.columns).agg(F.count("*").alias("copies"))
+    comparable = lines.withColumn("stock_code", F.upper("stock_code"))
+    return comparable.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
 
 
 def fill_descriptions(lines: DataFrame, reconciliation: Reconciliation) -> DataFrame:
     """The lines that cleaning leaves without a description, filled if their product has exactly one to offer."""
-    offered = (
-        reconciliation.mapping.where(F.col("stock_code").isNotNull() & (F.col("final_description") != ""))
-        .select("stock_code", "final_description")
+    offer = F.when(F.col("stock_code").isNotNull() & (F.col("final_description") != ""), F.col("final_description"))
+    codes = (
+        reconciliation.mapping.select("stock_code", "final_description")
         .distinct()
         .groupBy("stock_code")
         .agg(
-            F.when(F.count("*") == 1, F.min("final_description")).alias("filled_description"),
-            F.count("*").alias("candidates"),
+            F.when(F.count(offer) == 1, F.min(offer)).alias("filled_description"),
+            F.count(offer).alias("candidates"),
+            F.bool_or(F.col("final_description").isNull()).alias("has_gaps"),
         )
     )
-    undescribed = clean(lines.where(F.col("description").isNull()), reconciliation).where("no_description_or_price")
-    return Lookup.of(offered, "stock_code").join(undescribed.select(*LINE_IDENTITY)).fillna({"candidates": 0})
+    with_gaps = Lookup.of(codes.where("has_gaps").drop("has_gaps"), "stock_code", null_safe=True)
+    return with_gaps.join(normalize_text(lines.where(F.col("description").isNull())).select(*LINE_IDENTITY), "inner")
 
 
 def impute_prices(lines: DataFrame) -> DataFrame:
     """The lines without a price, each with the lowest price of its product's latest sale up to that moment."""
-    unpriced = normalize_text(lines.where(F.col("price").isNull())).select(*LINE_IDENTITY)
-    sales = (
-        normalize_text(lines.where((F.col("price") > 0) & ~is_cancelled()))
-        .groupBy("stock_code", "invoice_ts")
-        .agg(F.min("price").alias("price"))
-    )
-    return as_of_join(unpriced, sales, ["stock_code"], "invoice_ts", "sale").select(
+    unpriced = stage(normalize_text(lines.where(F.col("price").isNull())).select(*LINE_IDENTITY))
+    sold = lines.where((F.col("price") > 0) & ~is_cancelled() & present("stock_code", "invoice_ts"))
+    sales = normalize_text(sold).select("stock_code", "invoice_ts", "price")
+    donors = possible_answers(unpriced, sales, ["stock_code"], "invoice_ts")
+    return as_of_join(unpriced, donors, ["stock_code"], "invoice_ts", "sale").select(
         *LINE_IDENTITY, F.col("sale.price").alias("imputed_price"), F.col("sale.invoice_ts").alias("donor_ts")
     )

@@ -15,19 +15,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.cleaning.variants import PAIR, PAIR_TOTALS, mark_barred, overrides, pair_totals, variants
-from tillroll.functions.lines import flag, total
+from tillroll.functions.general import flag
+from tillroll.functions.lines import total
 from tillroll.functions.text import is_upper_case, keyword_category
 from tillroll.operators.joins import Lookup
 from tillroll.operators.ordering import top_per_group
 from tillroll.settings import TEXT_RULES, TextRules
+from tillroll.workspace import checkpoint
 
 
 class Reconciliation:
-    """What one ledger's codes and texts resolve to. Each step is computed when first needed, and only once."""
+    """What one ledger's codes and texts resolve to. Each step is computed when first needed, and only once.
+
+    ``pairs`` are the ledger's ``pair_totals``. They are stored with what the hand-kept rules say about each.
+    """
 
     def __init__(self, pairs: DataFrame, description_rules: DataFrame, rules: TextRules = TEXT_RULES):
-        self.pairs = pairs
-        self.description_rules = description_rules
+        ruled = mark_barred(pairs, description_rules).join(overrides(description_rules), "stock_code", "left")
+        self.pairs = checkpoint(ruled)
         self.rules = rules
 
     @classmethod
@@ -42,7 +47,7 @@ class Reconciliation:
         Repair changes the quantity of the first winner only, so the second vote is between it and the best other real
         text. Both votes therefore need just a code's two best real texts and the sum of its placeholders.
         """
-        candidates = mark_barred(variants(self.pairs), self.description_rules)
+        candidates = variants(self.pairs)
         placeholder = F.col("description").contains(self.rules.placeholder)
         order = [F.desc("net_quantity"), "barred", "description"]
         contenders = top_per_group(candidates.where(~placeholder), ["stock_code"], order, 2).unionByName(
@@ -93,10 +98,8 @@ class Reconciliation:
         """Every pair, nulls included, with its repaired and final description, its issue category and its totals."""
         agreed = F.when(F.col("description").isNotNull(), F.col("final_winner"))
         final = F.coalesce("forced_description", agreed, "repaired_description")
-        return (
-            self._notes.join(self.repaired_pairs)
-            .join(overrides(self.description_rules), "stock_code", "left")
-            .select(*PAIR, "repaired_description", final.alias("final_description"), "issue_category", *PAIR_TOTALS)
+        return self._notes.join(self.repaired_pairs).select(
+            *PAIR, "repaired_description", final.alias("final_description"), "issue_category", *PAIR_TOTALS
         )
 
     @cached_property

@@ -7,7 +7,8 @@ pairs, and all further work is on those. A code can have any number of texts, so
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import flag, is_cancelled, present, total
+from tillroll.functions.general import flag, present
+from tillroll.functions.lines import is_cancelled, total
 from tillroll.functions.text import fix_spelling, normal_code, strip
 from tillroll.operators.joins import Lookup
 from tillroll.settings import TEXT_RULES, TextRules
@@ -32,8 +33,8 @@ def pair_totals(lines: DataFrame, rules: TextRules = TEXT_RULES) -> DataFrame:
 
 
 def merge_pair_totals(pairs: DataFrame) -> DataFrame:
-    """Add up rows of ``pair_totals`` that name the same pair, such as those of several batches, and store them."""
-    return checkpoint(pairs.groupBy(*PAIR).agg(*(F.sum(name).alias(name) for name in PAIR_TOTALS)))
+    """Add up rows of ``pair_totals`` that name the same pair, such as those of several batches."""
+    return pairs.groupBy(*PAIR).agg(*(F.sum(name).alias(name) for name in PAIR_TOTALS))
 
 
 def variants(pairs: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def variants(pairs: DataFrame) -> DataFrame:
 
 def conflicts(pairs: DataFrame) -> DataFrame:
     """The variants of the codes that have several, each with its code's ``variant_count``."""
-    candidates = variants(pairs).select(*PAIR, "net_quantity", "line_count")
+    candidates = variants(checkpoint(pairs)).select(*PAIR, "net_quantity", "line_count")
     contested = candidates.groupBy("stock_code").agg(F.count("*").alias("variant_count")).where("variant_count > 1")
     return Lookup.of(contested, "stock_code").join(candidates, "inner")
 

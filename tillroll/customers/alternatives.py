@@ -19,7 +19,9 @@ def quartile_rules(measures: DataFrame, rules: ScoreRules = SCORE_RULES) -> Scor
     values = measures.select(*(F.col(name).cast(MONEY) for name in rfm.MEASURES)).unpivot([], None, "measure", "value")
     quartiles = exact_quantiles(values, "measure", "value", interpolate=False, low=0.25, middle=0.5, high=0.75)
     limits = {row.measure: (row.low, row.middle, row.high) for row in quartiles.collect()}
-    days, orders, spend = (replace(scale, limits=limits.get(name, scale.limits)) for name, scale in rules.scales.items())
+    days, orders, spend = (
+        replace(scale, limits=limits.get(name, scale.limits)) for name, scale in rules.scales.items()
+    )
     return replace(rules, days=days, orders=orders, spend=spend)
 
 

@@ -22,15 +22,17 @@ def measure_histograms(measures: DataFrame) -> DataFrame:
 
 def trimmed_histograms(measures: DataFrame, limits: Mapping[str, int] = TAIL_LIMITS) -> DataFrame:
     """Histograms of the values up to and including a limit, each measure trimmed on its own."""
-    trimmed = measures.select(*(F.when(F.col(name) <= limit, F.col(name)).alias(name) for name, limit in limits.items()))
-    return histograms(trimmed, trimmed.columns).withColumnRenamed("members", "customers")
+    kept = [F.when(F.col(name) <= limit, F.col(name)).alias(name) for name, limit in limits.items()]
+    return histograms(measures.select(*kept), list(limits)).withColumnRenamed("members", "customers")
 
 
 def score_distribution(customers: DataFrame) -> DataFrame:
     """The number of customers at each score of each measure, 0 included."""
     counts = [
         F.struct(
-            F.lit(name).alias("measure"), F.lit(score).alias("score"), F.count_if(F.col(name) == score).alias("customers")
+            F.lit(name).alias("measure"),
+            F.lit(score).alias("score"),
+            F.count_if(F.col(name) == score).alias("customers"),
         )
         for name in SCORES
         for score in range(1, 5)
@@ -67,4 +69,5 @@ def spend_concentration(customers: DataFrame) -> DataFrame:
         spend_rank=F.lit(1),
         cumulative_spent=F.col("total_spent"),
     )
-    return ranked.withColumn("cumulative_share", share("cumulative_spent", customers.agg(F.sum("total_spent")).scalar()))
+    all_spend = customers.agg(F.sum("total_spent")).scalar()
+    return ranked.withColumn("cumulative_share", share("cumulative_spent", all_spend))

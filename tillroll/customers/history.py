@@ -49,11 +49,12 @@ def monthly_snapshots(lines: DataFrame, rules: ScoreRules = SCORE_RULES) -> Data
 def segment_transitions(snapshots: DataFrame) -> DataFrame:
     """How many customers moved from each segment to each other in a month, and their share of those who began there."""
     previous = F.lag("segment", default="New").over(Window.partitionBy("customer_id").orderBy("as_of_date"))
+    same_origin = Window.partitionBy("as_of_date", "from_segment")
     return (
         snapshots.select("as_of_date", previous.alias("from_segment"), F.col("segment").alias("to_segment"))
         .groupBy("as_of_date", "from_segment", "to_segment")
         .agg(F.count("*").alias("customers"))
-        .withColumn("share", share("customers", F.sum("customers").over(Window.partitionBy("as_of_date", "from_segment"))))
+        .withColumn("share", share("customers", F.sum("customers").over(same_origin)))
     )
 
 

@@ -1,17 +1,20 @@
 """Measuring, scoring and segmenting customers. Raw and cleaned lines give the same result."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import invoice_date
+from tillroll.functions.general import first_match, flag
 from tillroll.functions.lines import is_cancelled, line_amount, total_money
 from tillroll.functions.scores import falling_score, rising_score, score_code, segment_name
-from tillroll.functions.text import first_match
 from tillroll.operators.joins import Lookup, require_unique
 from tillroll.schemas import MONEY
 from tillroll.settings import SCORE_RULES, Scale, ScoreRules
 from tillroll.workspace import checkpoint_with
 
+PURCHASE_COLUMNS = ("invoice", "quantity", "invoice_ts", "price", "customer_id")
 MEASURES = ("days_since_last_purchase", "number_of_orders", "total_spent")
 SCORES = ("recency", "frequency", "monetary")
 CUSTOMER_COLUMNS = (
@@ -55,19 +58,24 @@ def purchase_totals(bought: DataFrame, *others: Column) -> DataFrame:
     )
 
 
-def with_idle_days(totals: DataFrame) -> DataFrame:
-    """Add ``days_since_last_purchase``, counted up to the latest purchase of any customer.
+def with_idle_days(totals: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Add ``days_since_last_purchase``, counted up to ``as_of`` or else to the latest purchase of any customer.
 
     That date is picked up while the totals are stored, which saves a second scan of the lines.
     """
     last_day = F.unix_date("last_purchase_date")
     stored, latest = checkpoint_with(totals, day=F.max(last_day))
-    return stored.withColumn("days_since_last_purchase", F.lit(latest["day"]).cast("int") - last_day)
+    today = F.lit(latest["day"]).cast("int") if as_of is None else F.unix_date(F.lit(as_of))
+    return stored.withColumn("days_since_last_purchase", today - last_day)
+
 
+def measure(lines: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Each identified customer's days since the last purchase, number of purchase days and total spend.
 
-def measure(lines: DataFrame) -> DataFrame:
-    """Each identified customer's days since the last purchase, number of purchase days and total spend."""
-    return with_idle_days(purchase_totals(purchases(lines))).select("customer_id", *MEASURES)
+    With ``as_of``, customers are measured as they stood on that date, and later lines are ignored.
+    """
+    known = lines if as_of is None else lines.where(~flag(invoice_date() > as_of))
+    return with_idle_days(purchase_totals(purchases(known)), as_of).select("customer_id", *MEASURES)
 
 
 def score(measures: DataFrame, rules: ScoreRules = SCORE_RULES) -> DataFrame:
@@ -86,9 +94,9 @@ def score(measures: DataFrame, rules: ScoreRules = SCORE_RULES) -> DataFrame:
     return scored.withColumns({"rfm_score": score_code(*scores), "segment": segment_name(*scores)})
 
 
-def segment_customers(lines: DataFrame, rules: ScoreRules = SCORE_RULES) -> DataFrame:
+def segment_customers(lines: DataFrame, rules: ScoreRules = SCORE_RULES, as_of: date | None = None) -> DataFrame:
     """The customer table: one row per identified customer with a purchase, with measures, scores and segment."""
-    return score(measure(lines), rules).select(*CUSTOMER_COLUMNS)
+    return score(measure(lines, as_of), rules).select(*CUSTOMER_COLUMNS)
 
 
 def segment_lookup(customers: DataFrame) -> Lookup:

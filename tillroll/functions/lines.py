@@ -1,24 +1,12 @@
 """Expressions and aggregates over the columns of an invoice line. Flags are never null; empty sums are 0."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.functions.general import flag
 from tillroll.schemas import MONEY
 
 
-def flag(condition: Column) -> Column:
-    """A condition in which a comparison with null counts as false."""
-    return F.coalesce(condition, F.lit(False))
-
-
-def present(*columns: str) -> Column:
-    """Whether none of the columns is null. Unlike ``dropna``, this reaches the scan as a pushed filter."""
-    return reduce(and_, (F.col(column).isNotNull() for column in columns))
-
-
 def is_cancelled() -> Column:
     """Whether the invoice number holds a capital C anywhere."""
     return flag(F.col("invoice").contains("C"))

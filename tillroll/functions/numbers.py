@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import as_column
+from tillroll.functions.general import as_column
 
 
 def share(part: Column | str, whole: Column | str) -> Column:

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import as_column, first_match
+from tillroll.functions.general import as_column, first_match
 
 
 def rising_score(measure: Column | str, limits: Sequence[int | Decimal]) -> Column:

@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.functions.general import as_column, first_match
 from tillroll.settings import TEXT_RULES, TextRules
 
 # Unicode white space, and the separators U+001C to U+001F.
@@ -26,11 +27,6 @@ WHITE_SPACE_CODE_POINTS = (
 WHITE_SPACE = "".join(map(chr, WHITE_SPACE_CODE_POINTS))
 
 
-def as_column(value: Column | str) -> Column:
-    """Accept a column or its name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def strip(text: Column | str) -> Column:
     """Remove leading and trailing white space of any script; all-blank text becomes empty.
 
@@ -59,9 +55,13 @@ def fix_spelling(text: Column | str, rules: TextRules = TEXT_RULES) -> Column:
 
 
 def is_upper_case(text: Column | str) -> Column:
-    """Whether text has an upper-case character and none in lower or title case: how product names are written."""
+    """Whether text has an upper-case character and none in lower or title case: how product names are written.
+
+    Plain ASCII names, which most are, are recognised without the two patterns.
+    """
     text = as_column(text)
-    return text.rlike(r"\p{IsUppercase}") & ~text.rlike(r"[\p{IsLowercase}\p{IsTitlecase}]")
+    plain_name = (text >= "A") & (text < "[") & (F.length(text) == F.octet_length(text)) & (F.upper(text) == text)
+    return plain_name | (text.rlike(r"\p{IsUppercase}") & ~text.rlike(r"[\p{IsLowercase}\p{IsTitlecase}]"))
 
 
 def contains_any(text: Column, parts: Sequence[str]) -> Column:
@@ -69,13 +69,6 @@ def contains_any(text: Column, parts: Sequence[str]) -> Column:
     return reduce(or_, (text.contains(part) for part in parts), F.lit(False))
 
 
-def first_match(cases: Sequence[tuple[Column, object]], otherwise: object = None) -> Column:
-    """The value of the first ``(condition, value)`` case whose condition holds."""
-    if not cases:
-        return F.lit(otherwise)
-    return reduce(lambda chain, case: chain.when(*case), cases[1:], F.when(*cases[0])).otherwise(otherwise)
-
-
 def keyword_category(note: Column | str, rules: TextRules = TEXT_RULES) -> Column:
     """The first issue category with a keyword anywhere in the note, ignoring case."""
     lowered = F.lower(note)

@@ -14,15 +14,16 @@ def _keyed(described: DataFrame) -> DataFrame:
     return described.select(F.col("description").alias("text")).dropna().distinct().withColumn("key", match_key("text"))
 
 
-def top_matches(described: DataFrame, keep: int = 5) -> DataFrame:
+def top_matches(described: DataFrame, keep: int = 5, min_score: int = 0) -> DataFrame:
     """The best matches of each distinct ``description`` among all of them, itself included."""
-    return best_matches(_keyed(described), keep).toDF("description", "match_rank", "potential_match", "score_sort")
+    matches = best_matches(_keyed(described), keep, min_score)
+    return matches.toDF("description", "match_rank", "potential_match", "score_sort")
 
 
-def suggested_pairs(matches: DataFrame, min_score: int = 70) -> DataFrame:
+def suggested_pairs(described: DataFrame, keep: int = 5, min_score: int = 70) -> DataFrame:
     """The top matches worth a look: good enough, and listed by the greater text, so that no pair shows twice."""
-    worthwhile = (F.col("score_sort") >= min_score) & (F.col("description") > F.col("potential_match"))
-    return matches.where(worthwhile).select("description", "potential_match", "score_sort")
+    matches = top_matches(described, keep, min_score).where("description > potential_match")
+    return matches.select("description", "potential_match", "score_sort")
 
 
 def suggestions(pairs: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import flag
+from tillroll.functions.general import flag
 from tillroll.functions.text import strip
 from tillroll.operators.graphs import follow_to_end
 

@@ -15,7 +15,7 @@ def fuzzy_top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of staff notes that look like duplicates, one per row, ready to be recorded as merge decisions."""
-    return fuzzy.suggested_pairs(fuzzy_top_matches(spark, data_dir))
+    return fuzzy.suggested_pairs(classify_issues(spark, data_dir))
 
 
 def fuzzy_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def fuzzy_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def note_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff notes grouped by chains of suggestions, so that each group is reviewed once."""
     notes = classify_issues(spark, data_dir)
-    return fuzzy.clusters(notes, fuzzy.suggested_pairs(fuzzy.top_matches(notes)))
+    return fuzzy.clusters(notes, fuzzy.suggested_pairs(notes))
 
 
 def catalog_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

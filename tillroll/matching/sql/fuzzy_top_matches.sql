@@ -15,7 +15,8 @@ WITH keyed AS (
             [[unicode(letter)::BIGINT] FOR letter IN regexp_extract_all(a.key, '.')],
             lambda ends, letter: list_filter(
                 [0] || list_transform(
-                    ends, lambda stop, k: least(ends[k + 1], stop + nullif(instr(b.key[stop + 1:], chr(letter[1]::INT)), 0))
+                    ends,
+                    lambda stop, k: least(ends[k + 1], stop + nullif(instr(b.key[stop + 1:], chr(letter[1]::INT)), 0))
                 ),
                 lambda stop: stop IS NOT NULL
             ),

@@ -11,16 +11,22 @@ from pyspark.sql import functions as F
 from tillroll.models.features import in_fixed_order, standardize
 from tillroll.workspace import concurrently
 
-RESTARTS = 3
+RESTARTS = 2
+# A fit has settled when no centre moves by more than this many standard deviations.
+SETTLED = 0.02
 
 
 def best_kmeans(points: DataFrame, sizes: Sequence[int], restarts: int = RESTARTS, **options) -> dict[int, KMeansModel]:
     """For each number of clusters, the tightest of several seeded fits on the ``features``, which run side by side."""
-    estimators = [
-        KMeans(k=k, seed=seed, predictionCol="cluster_id", **options) for k in sizes for seed in range(restarts)
-    ]
     vectors = points.select("features")
-    models = concurrently(points.sparkSession, *(partial(estimator.fit, vectors) for estimator in estimators))
+
+    def fit(k: int, seed: int) -> KMeansModel:
+        estimator = KMeans(k=k, seed=seed, predictionCol="cluster_id", **options)
+        model = estimator.fit(vectors)
+        # Among very few distinct points, the usual two draws of starting centres can come up short.
+        return model if len(model.clusterCenters()) == k else estimator.setInitSteps(2 * k).fit(vectors)
+
+    models = concurrently(points.sparkSession, *(partial(fit, k, seed) for k in sizes for seed in range(restarts)))
     # Fits that reach the same grouping differ only by floating-point noise, which must not decide between them.
     ranked = sorted(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
     return {k: next(model for model in ranked if model.getK() == k) for k in sizes}
@@ -42,7 +48,7 @@ def cluster(rows: DataFrame, key: str, measures: Sequence[str], k: int = 4) -> D
     points, count = _points(rows, key, measures)
     if count == 0:
         return rows.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
-    model = best_kmeans(points, [k], tol=0.01)[k]
+    model = best_kmeans(points, [k], tol=SETTLED)[k]
     centre = F.lit([centre.tolist() for centre in model.clusterCenters()])[F.col("cluster_id")]
     distance = F.sqrt(_squared_distance(vector_to_array(F.col("features")), centre))
     return model.transform(points).withColumn("distance", distance).drop("features")
@@ -51,10 +57,10 @@ def cluster(rows: DataFrame, key: str, measures: Sequence[str], k: int = 4) -> D
 def compare_cluster_counts(
     rows: DataFrame, key: str, measures: Sequence[str], sizes: Sequence[int] = range(2, 9)
 ) -> DataFrame:
-    """For each number of clusters that the distinct points allow: the variance left unexplained, and the extreme sizes."""
+    """For each number of clusters that the distinct points allow: the unexplained variance and the extreme sizes."""
     points, _ = _points(rows, key, measures)
     distinct_points = points.select("features").distinct().limit(max(sizes)).count()
-    models = best_kmeans(points, [k for k in sizes if k <= distinct_points], tol=0.01)
+    models = best_kmeans(points, [k for k in sizes if k <= distinct_points], tol=SETTLED)
 
     assigned = points
     for k, model in models.items():
@@ -62,7 +68,8 @@ def compare_cluster_counts(
     groupings = F.create_map(*(part for k in models for part in (F.lit(k), F.col(f"among_{k}")))).cast("map<int, int>")
     axes = [F.col("point")[axis] for axis in range(len(measures))]
     clusters = (
-        assigned.select(vector_to_array(F.col("features")).alias("point"), F.explode(groupings).alias("k", "cluster_id"))
+        assigned.withColumn("point", vector_to_array(F.col("features")))
+        .select("point", F.explode(groupings).alias("k", "cluster_id"))
         .groupBy("k", "cluster_id")
         .agg(
             F.count("*").alias("members"),

@@ -5,21 +5,13 @@ from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.models.features import Standardized, standardize
+from tillroll.workspace import small_table
 
-LOADINGS_SCHEMA = pa.schema(
-    {
-        "factor": pa.int32(),
-        "feature": pa.string(),
-        "loading": pa.float64(),
-        "eigenvalue": pa.float64(),
-        "variance_share": pa.float64(),
-    }
-)
+LOADINGS_SCHEMA = "factor int, feature string, loading double, eigenvalue double, variance_share double"
 # Weights closer than this count as tied when a factor's sign is chosen.
 TIE = 1e-9
 
@@ -32,7 +24,7 @@ class Factor(NamedTuple):
 
 
 def principal_factors(scaled: Standardized, count: int) -> list[Factor]:
-    """The ``count`` strongest factors; none if fewer features vary. The largest weight, or the first such, is positive."""
+    """The ``count`` strongest factors; none if fewer features vary. The first largest weight is positive."""
     names = list(scaled.features)
     if len(names) < max(count, 2):
         return []
@@ -53,11 +45,11 @@ def principal_factors(scaled: Standardized, count: int) -> list[Factor]:
 def factor_loadings(rows: DataFrame, measures: Sequence[str], count: int = 2) -> DataFrame:
     """One row per factor and varying measure: their correlation, and the variance that the factor explains."""
     loadings = [
-        dict(zip(LOADINGS_SCHEMA.names, (number, name, weight * eigenvalue**0.5, eigenvalue, eigenvalue / len(weights))))
+        (number, name, weight * eigenvalue**0.5, eigenvalue, eigenvalue / len(weights))
         for number, (eigenvalue, weights) in enumerate(principal_factors(standardize(rows, measures), count), start=1)
         for name, weight in weights.items()
     ]
-    return rows.sparkSession.createDataFrame(pa.Table.from_pylist(loadings, LOADINGS_SCHEMA))
+    return small_table(rows.sparkSession, loadings, LOADINGS_SCHEMA)
 
 
 def factor_scores(rows: DataFrame, key: str, measures: Sequence[str], count: int = 2) -> DataFrame:

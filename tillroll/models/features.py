@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.customers import rfm
-from tillroll.functions.lines import is_cancelled, line_amount, present, total
+from tillroll.functions.general import present
+from tillroll.functions.lines import is_cancelled, line_amount, total
 from tillroll.functions.numbers import share, signed_log
 from tillroll.functions.text import normal_code
 from tillroll.workspace import checkpoint, checkpoint_with, task_count

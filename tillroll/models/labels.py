@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import first_match
+from tillroll.functions.general import first_match
 
 TEST_EVERY = 5
 

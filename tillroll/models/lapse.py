@@ -1,7 +1,7 @@
 """How likely each customer is to stop buying, learned from what happened after a cut-off in the past."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +13,7 @@ from tillroll.workspace import checkpoint_with
 
 
 def lapse_examples(lines: DataFrame, horizon_days: int = 90) -> DataFrame:
-    """The customers as they stood ``horizon_days`` before the latest purchase, and whether they have ``lapsed`` since."""
+    """The customers as they stood ``horizon_days`` before the latest purchase, and whether they then ``lapsed``."""
     days, last = checkpoint_with(
         rfm.dated_purchases(lines)
         .groupBy("customer_id", F.unix_date("invoice_date").alias("day"))
@@ -39,13 +39,15 @@ def predict_lapse(examples: DataFrame) -> DataFrame:
     """Add a ``lapse_probability`` from a logistic regression on the three measures of the training rows."""
     idle, orders, spent = (signed_log(name) for name in rfm.MEASURES)
     # A long pause says more about a frequent buyer than about a rare one, hence the products.
-    features = array_to_vector(F.array(idle, orders, spent, idle * idle, idle * orders))
+    features = [idle, orders, spent, idle * idle, idle * orders]
     training = F.col("data_split") == "train"
     stored, seen = checkpoint_with(examples, rate=F.avg(F.when(training, F.col("lapsed").cast("double"))))
     if seen["rate"] in (None, 0, 1):
         return stored.withColumn("lapse_probability", F.lit(seen["rate"]).cast("double"))
 
-    points = stored.withColumns({"features": features, "label": F.col("lapsed").cast("double")})
-    model = LogisticRegression(regParam=0.002, maxIter=30, tol=1e-4).fit(points.where(training))
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(points).select(*examples.columns, probability.alias("lapse_probability"))
+    points = stored.where(training).select(
+        array_to_vector(F.array(*features)).alias("features"), F.col("lapsed").cast("double").alias("label")
+    )
+    model = LogisticRegression(regParam=0.002, maxIter=30, tol=1e-4).fit(points)
+    log_odds = sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), model.intercept)
+    return stored.withColumn("lapse_probability", 1 / (1 + F.exp(-log_odds)))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.cleaning.queries import classify_issues
 from tillroll.customers.queries import rfm_segments
 from tillroll.customers.rfm import MEASURES
-from tillroll.functions.lines import present
+from tillroll.functions.general import present
 from tillroll.models import clustering, factors, features, lapse, tastes, text_classes, text_groups
 from tillroll.products.queries import product_catalog
 from tillroll.sources.tables import read_ledger, read_table

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.customers import rfm
-from tillroll.functions.lines import present
+from tillroll.functions.general import present
 from tillroll.functions.text import normal_code
 from tillroll.operators.joins import Lookup
 from tillroll.operators.ordering import running_totals

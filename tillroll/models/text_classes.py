@@ -1,12 +1,11 @@
 """Categories for product names and staff notes, learned from hand-labelled examples."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import fix_spelling, keyword_category, normal_code, strip, words
-from tillroll.models.features import in_fixed_order
 from tillroll.models.labels import data_split, newest_labels
 from tillroll.settings import TEXT_RULES, TextRules
 from tillroll.workspace import checkpoint
@@ -15,48 +14,39 @@ from tillroll.workspace import checkpoint
 MAX_CATEGORIES = 100
 MAX_TERMS = 100_000
 
+# A term that every text is given, so that one without any known term still has a vector to go by.
+ANY_TEXT = ""
+
 
 def word_pieces(text: Column | str) -> Column:
     """A text's words and their letter trigrams, most of which survive a typo."""
 
     def pieces(word: Column) -> Column:
         padded = F.concat(F.lit("<"), word, F.lit(">"))
-        trigrams = F.transform(F.sequence(F.lit(1), F.length(word)), lambda start: padded.substr(start, F.lit(3)))
-        return F.array_append(trigrams, padded)
+        return F.array_append(F.regexp_extract_all(padded, F.lit("(?=(...))")), padded)
 
     return F.flatten(F.transform(words(text), pieces))
 
 
-def commonest_terms(rows: DataFrame, min_rows: int, size: int = MAX_TERMS) -> dict[str, int]:
-    """A model's vocabulary: the commonest ``terms`` that at least ``min_rows`` rows hold, with their number of rows."""
-    counts = rows.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    return dict(counts.where(F.col("count") >= min_rows).orderBy(F.desc("count"), "term").take(size))
-
-
-def predict_categories(rows: DataFrame, key: str, terms: Column) -> DataFrame:
+def predict_categories(rows: DataFrame, terms: Column) -> DataFrame:
     """Add a ``predicted_category`` from a row's terms, learned from the ``given_category`` of the 'train' rows.
 
-    The model is a multinomial logistic regression. Its L1 penalty drops terms that say nothing about the category,
-    such as colours, and keeps a few wrong labels from being learned. It is null only without training rows.
+    The model is complement naive Bayes (Rennie et al., 2003). It is one aggregate over the examples, and copes with
+    few of them and with categories of uneven size. The prediction is null only without training rows.
     """
-    stored = checkpoint(rows).withColumn("terms", terms)
+    stored = checkpoint(rows).withColumn("terms", F.array_append(terms, ANY_TEXT))
     training = stored.where(F.col("data_split") == "train")
-    by_size = training.groupBy("given_category").count().orderBy(F.desc("count"), "given_category")
-    sizes = dict(by_size.take(MAX_CATEGORIES + 1))
-    if len(sizes) > MAX_CATEGORIES:
+    names = sorted(name for (name,) in training.select("given_category").distinct().take(MAX_CATEGORIES + 1))
+    if len(names) > MAX_CATEGORIES:
         raise ValueError(f"the labels hold more than {MAX_CATEGORIES} categories")
-    training = in_fixed_order(training, key, sum(sizes.values()))
-    vocabulary = list(commonest_terms(training, min_rows=1))
-    if len(sizes) < 2 or not vocabulary:
-        return stored.drop("terms").withColumn("predicted_category", F.lit(next(iter(sizes), None)).cast("string"))
-
-    categories = F.lit(list(sizes))
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
-    examples = vectorizer.transform(training).withColumn("label", F.array_position(categories, F.col("given_category")) - 1)
-    learner = LogisticRegression(
-        family="multinomial", regParam=0.5 / sum(sizes.values()), elasticNetParam=0.5, standardization=False, maxIter=30
-    )
-    predicted = learner.fit(examples).transform(vectorizer.transform(stored))
+    if not names:
+        return stored.drop("terms").withColumn("predicted_category", F.lit(None).cast("string"))
+
+    categories = F.lit(names)
+    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, binary=True).fit(training)
+    label = F.array_position(categories, F.col("given_category")) - 1
+    model = NaiveBayes(modelType="complement").fit(counter.transform(training).withColumn("label", label))
+    predicted = model.transform(counter.transform(stored))
     return predicted.select(*rows.columns, categories[F.col("prediction").cast("int")].alias("predicted_category"))
 
 
@@ -65,18 +55,17 @@ def tag_products(catalog: DataFrame, product_labels: DataFrame) -> DataFrame:
     products = catalog.groupBy("stock_code").agg(F.min("description").alias("description"))
     labels = newest_labels(product_labels.withColumn("stock_code", normal_code()), "stock_code", "label_id")
     rows = products.join(labels, "stock_code", "left").withColumn("data_split", data_split("label_id")).drop("label_id")
-    return predict_categories(rows, "stock_code", words("description"))
+    return predict_categories(rows, words("description"))
 
 
 def classify_notes(notes: DataFrame, note_labels: DataFrame, rules: TextRules = TEXT_RULES) -> DataFrame:
     """Every ledger note and labelled note with its given category if any, its keyword category and a predicted one."""
-    typed = note_labels.withColumn("description", strip("note_text"))
-    labels = newest_labels(typed.withColumn("description", fix_spelling("description", rules)), "description", "note_id")
+    typed = note_labels.withColumn("description", fix_spelling(strip("note_text"), rules))
     rows = (
         notes.select("description", F.lit(True).alias("in_ledger"))
-        .join(labels, "description", "full")
+        .join(newest_labels(typed, "description", "note_id"), "description", "full")
         .fillna({"in_ledger": False})
         .withColumns({"data_split": data_split("note_id"), "keyword_category": keyword_category("description", rules)})
         .drop("note_id")
     )
-    return predict_categories(rows, "description", word_pieces("description"))
+    return predict_categories(rows, word_pieces("description"))

@@ -1,60 +1,54 @@
 """Product groups discovered from the words in their names, without labels."""
 
-import math
-
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import words
 from tillroll.models.clustering import best_kmeans
 from tillroll.models.features import in_fixed_order
-from tillroll.models.text_classes import commonest_terms
+from tillroll.models.text_classes import ANY_TEXT
 from tillroll.operators.ordering import top_per_group
 from tillroll.workspace import checkpoint, checkpoint_with
 
+# The number of words that the model knows, the commonest first. It bounds the centres, which every task receives.
 VOCABULARY_SIZE = 10_000
-UNGROUPED = -1
 
 
 def text_groups(catalog: DataFrame, groups: int = 16, label_words: int = 3) -> DataFrame:
     """Every code with its smallest description, a ``group_id``, and that group's typical words and size.
 
-    Names are grouped by the cosine of their TF-IDF vectors. Names that share no word with any other cannot be placed,
-    and form group -1.
+    Names are grouped by the cosine of their TF-IDF vectors.
     """
     names = catalog.groupBy("stock_code").agg(F.min("description").alias("description"))
     terms = F.array_distinct(F.filter(words("description"), lambda word: F.length(word) > 2))
-    products, size = checkpoint_with(names.withColumn("terms", terms), count=F.count("*"))
+    products, size = checkpoint_with(names.withColumn("terms", F.array_append(terms, ANY_TEXT)), count=F.count("*"))
     grouped = checkpoint(_assign(products, size["count"], groups))
 
     # One row per group, and their number is fixed.
-    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    described = F.broadcast(sizes.join(_typical_words(grouped, label_words), "group_id", "left"))
-    return grouped.join(described, "group_id").select("stock_code", "description", "group_id", "group_name", "group_size")
+    described = F.broadcast(_described(grouped, label_words))
+    return grouped.join(described, "group_id").select(*names.columns, "group_id", "group_name", "group_size")
 
 
 def _assign(products: DataFrame, count: int, groups: int) -> DataFrame:
-    frequencies = commonest_terms(products, min_rows=2, size=VOCABULARY_SIZE)
-    if not frequencies:
-        return products.withColumn("group_id", F.lit(UNGROUPED))
-    rarity = Vectors.dense([1 + math.log(count / rows) for rows in frequencies.values()])
-    counter = CountVectorizerModel.from_vocabulary(list(frequencies), "terms", "counts")
-    weigher = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features")
-
-    placeable = F.exists("terms", lambda term: term.isin(list(frequencies)))
-    points = in_fixed_order(weigher.transform(counter.transform(products.where(placeable))), "stock_code", count)
-    model = best_kmeans(points, [groups], distanceMeasure="cosine")[groups]
-    placed = model.transform(points).select(*products.columns, F.col("cluster_id").alias("group_id"))
-    return placed.unionByName(products.where(~placeable).withColumn("group_id", F.lit(UNGROUPED)))
-
-
-def _typical_words(grouped: DataFrame, keep: int) -> DataFrame:
-    """Name each group by the words that are both common in it and rare outside it."""
-    uses = checkpoint(grouped.select("group_id", F.explode("terms").alias("term")).groupBy("group_id", "term").count())
-    everywhere = uses.groupBy("term").agg(F.sum("count").alias("all"))
-    weighted = uses.where(F.col("group_id") != UNGROUPED).join(everywhere, "term")
-    typical = top_per_group(weighted, ["group_id"], [(F.col("count") ** 2 / F.col("all")).desc(), "term"], keep)
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
-    return typical.groupBy("group_id").agg(F.array_join(in_order, ", ").alias("group_name"))
+    if count < 2:
+        return products.withColumn("group_id", F.lit(0))
+    products = in_fixed_order(products, "stock_code", count)
+    counter = CountVectorizer(inputCol="terms", outputCol="counts", minDF=2, vocabSize=VOCABULARY_SIZE)
+    counts = counter.fit(products).transform(products)
+    rarity = IDF(inputCol="counts").fit(counts).idf + 1
+    points = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features").transform(counts)
+    model = best_kmeans(points, [groups], distanceMeasure="cosine", tol=1e-3)[groups]
+    return model.transform(points).select(*products.columns, F.col("cluster_id").alias("group_id"))
+
+
+def _described(grouped: DataFrame, keep: int) -> DataFrame:
+    """The size of each group, and a name made of the words that are both common in it and rare outside it."""
+    uses = grouped.select("group_id", F.explode("terms").alias("term")).groupBy("group_id", "term").count()
+    weighted = uses.withColumn("weight", F.col("count") ** 2 / F.sum("count").over(Window.partitionBy("term")))
+    is_word = F.col("term") != ANY_TEXT
+    typical = top_per_group(weighted, ["group_id", is_word], [F.desc("weight"), "term"], keep)
+    in_order = F.sort_array(F.collect_list(F.when(is_word, F.struct("rank", "term"))))["term"]
+    return typical.groupBy("group_id").agg(
+        F.array_join(in_order, ", ").alias("group_name"), F.max("count").alias("group_size")
+    )

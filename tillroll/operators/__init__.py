@@ -1 +1,8 @@
 """General table operators that stay balanced when one key holds a large share of the rows."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the few Python functions of these operators with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,10 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import present
+from tillroll.functions.general import present
 from tillroll.operators.joins import Lookup
+from tillroll.operators.ordering import top_per_group
 from tillroll.workspace import checkpoint
 
+# As many days as one whole number has bits.
+PERIOD_DAYS = 64
+
 
 def as_of_join(requests: DataFrame, events: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
     """Add to every request the struct ``name``: the time and other columns of its latest event, or null.
@@ -48,3 +52,21 @@ def as_of_join(requests: DataFrame, events: DataFrame, keys: Sequence[str], time
         .select(*keys, time, F.coalesce("_same_day", "_earlier").alias(name))
     )
     return Lookup.of(answers, *keys, time).join(requests)
+
+
+def possible_answers(requests: DataFrame, events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """The events that ``as_of_join`` could pick. Where events far outnumber requests, most never reach a shuffle.
+
+    A bit mask per key and period says on which days there are requests. Between two such days only the last event
+    matters, and on them one event per moment.
+    """
+    day = F.unix_date(F.col(time).cast("date"))
+    period, bit = F.floor(day / PERIOD_DAYS), F.pmod(day, F.lit(PERIOD_DAYS))
+    days = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    asked = requests.where(present(*keys, time)).groupBy(*keys, period.alias("_period")).agg(days.alias("_days"))
+
+    from_today = F.call_function("shiftrightunsigned", F.col("_days"), bit)
+    placed = Lookup.of(asked, *keys, "_period").join(events.withColumn("_period", period))
+    stretch = [*keys, "_period", F.bit_count(from_today), F.when(from_today.bitwiseAND(1) == 1, F.col(time))]
+    details = [column for column in events.columns if column not in (*keys, time)]
+    return top_per_group(placed, stretch, [F.desc(time), *details], 1, rank="_rank").select(*events.columns)

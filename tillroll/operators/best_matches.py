@@ -11,12 +11,10 @@ Keys that resemble nothing have low floors and visit most tiles, so the worst ca
 of distinct keys. It is spread evenly, and never turns into rows.
 """
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,19 +24,16 @@ from tillroll.operators.ordering import top_per_group
 from tillroll.operators.subsequence import KeyBatch
 from tillroll.workspace import checkpoint, checkpoint_with, task_count
 
-# Tasks carry this module's functions with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 NEIGHBOURS = 128
 BAND_RATIO = 1.25
 CELLS_PER_PASS = 500_000
 
 
-def best_matches(texts: DataFrame, keep: int = 5, tile_letters: int = 400_000) -> DataFrame:
+def best_matches(texts: DataFrame, keep: int = 5, min_score: int = 0, tile_letters: int = 400_000) -> DataFrame:
     """For distinct rows of ``text`` and ``key``: ``text``, ``rank``, ``match`` and ``score``.
 
-    Matches rank by score, then by text, and a text competes for its own list. ``tile_letters`` is the most key text
-    that either side of a tile should hold.
+    Matches rank by score, then by text, and a text competes for its own list. Matches below ``min_score`` are
+    not looked for. ``tile_letters`` is the most key text that either side of a tile should hold.
     """
     spark = texts.sparkSession
     texts = checkpoint(texts)
@@ -56,6 +51,7 @@ def best_matches(texts: DataFrame, keep: int = 5, tile_letters: int = 400_000) -
 
     in_order = listable.repartitionByRange(task_count(spark, size["keys"], 2_000, 500_000), "key")
     probes = in_order.sortWithinPartitions("key").mapInArrow(floors, "key string, floor int")
+    probes = probes.withColumn("floor", F.greatest("floor", F.lit(min_score)))
 
     probe_shards = task_count(spark, letters, tile_letters / 20, tile_letters)
     tile = ["band", "target_shard", "probe_shard"]

@@ -5,11 +5,8 @@ those whose letter counts allow the wanted score. Every pair is then scored exac
 always found; a true pair is missed only if it shares no band, which takes several scattered edits.
 """
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +15,6 @@ from tillroll.operators.joins import Lookup
 from tillroll.operators.subsequence import KeyBatch
 from tillroll.workspace import checkpoint, checkpoint_with, task_count
 
-# Tasks carry this module's functions with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 TALLY_WORDS = 4
 
 
@@ -35,7 +29,7 @@ def close_pairs(
     """
     texts, size = checkpoint_with(texts.where("key <> ''"), texts=F.count("*"))
     tasks = task_count(texts.sparkSession, size["texts"], 1_000, 50_000)
-    keys = texts.groupBy("key").agg(F.count("*").alias("texts")).repartition(tasks, "key")
+    keys = texts.groupBy("key").agg(F.count("*").alias("texts")).repartition(tasks)
     keys = checkpoint(keys.withColumn("sketch", _sketch("key", bands, band_size)).select("key", "texts", "sketch.*"))
 
     candidates = _candidates(keys, min_score, tile_keys, tasks)

@@ -4,163 +4,179 @@ Items are dealt over shards. A basket travels as one list to each shard that own
 its items' partners in memory and returns only the best. Three things would unbalance that, and each has an exact cure:
 
 - A best seller is cut into slices of its baskets, owned by different shards, whose counts are added afterwards.
-- A long basket is cut into chunks, so that no list is unbounded.
+- A long basket is gathered in chunks, so that no row is unbounded.
 - The very longest baskets are not counted pair by pair at all. Each item carries a bit mask of those that hold it, and
   two items share as many of them as their masks share bits.
+
+In the lists, an item is one whole number, its tag. From the top, the bits of a tag hold the item's number in the order
+of names, the base-2 logarithm of its slices, and its mask.
 """
 
-import sys
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.general import first_match
 from tillroll.functions.numbers import shard
-from tillroll.functions.text import first_match
 from tillroll.operators.joins import Lookup
 from tillroll.operators.ordering import top_per_group
-from tillroll.workspace import checkpoint, checkpoint_with, stage, task_count
+from tillroll.workspace import checkpoint, observed, task_count
 
-# Tasks carry this module's functions with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+MASK_BITS = 10
+SLICE_BITS = 5
+NUMBER_SHIFT = MASK_BITS + SLICE_BITS
+MASKS = 2**MASK_BITS
+# Spark numbers rows from bit 33 upwards by their partition, and the tag has room for this many of those.
+NUMBERING_TASKS = 2 ** (63 - 33 - NUMBER_SHIFT)
+PAIRS_PER_PASS = 500_000
 
 
 def top_partners(
-    memberships: DataFrame,
-    keep: int = 5,
-    chunk_items: int = 1_000,
-    masked_baskets: int = 10,
-    pairs_per_shard: int = 2_000_000,
+    memberships: DataFrame, keep: int = 5, long_basket: int = 1_000, pairs_per_shard: int = 25_000_000
 ) -> DataFrame:
-    """For non-null rows of ``basket`` and a textual ``item``: each ``item``'s best ``partner`` rows by ``rank``.
+    """For non-null rows of ``basket`` and ``item``, repeats allowed: each item's best ``partner`` rows by ``rank``.
 
     Partners rank by the baskets ``shared``, then by name. ``item_baskets``, ``partner_baskets`` and ``all_baskets``
     count the baskets that hold the item, the partner and anything.
     """
-    members = stage(memberships.select("basket", "item").distinct())
-    sizes, totals = checkpoint_with(
-        members.groupBy("basket").agg(F.count("*").alias("size")),
+    size = F.col("count")
+    long_baskets, totals = observed(
+        memberships.groupBy("basket").count(),
+        lambda sizes: checkpoint(sizes.where(size > long_basket)),
         baskets=F.count("*"),
-        members=F.sum("size"),
-        pairs=F.sum(F.col("size").cast("decimal(18,0)") * F.col("size")),
-    )
-    long_baskets = sizes.where(F.col("size") > chunk_items)
-    longest = long_baskets.orderBy(F.desc("size")).take(masked_baskets)
-    bit = first_match([(F.col("basket") == row["basket"], 1 << place) for place, row in enumerate(longest)])
-    cuts = long_baskets.select("basket", bit.cast("int").alias("bit"), F.ceil(F.col("size") / chunk_items).alias("cuts"))
-    members = Lookup.of(cuts, "basket").join(members)
-
-    pairs = int(totals["pairs"] or 0) - sum(row["size"] ** 2 for row in longest)
-    pairs_per_member = max(1.0, pairs / (totals["members"] or 1))
-    items = Lookup.of(
-        members.groupBy("item").agg(
-            F.count("*").alias("item_baskets"),
-            F.zeroifnull(F.bit_or("bit")).alias("mask"),
-            F.ceil(F.count("*") * pairs_per_member / pairs_per_shard).alias("slices"),
-        ),
-        "item",
+        rows=F.sum(size),
+        pairs=F.sum(size.cast("decimal(18,0)") * size),
     )
-
+    masked = dict(long_baskets.orderBy(F.desc("count")).take(MASK_BITS))
+    rows = (totals["rows"] or 0) - sum(masked.values())
+    pairs = int(totals["pairs"] or 0) - sum(length**2 for length in masked.values())
     shards = task_count(memberships.sparkSession, pairs, pairs_per_shard / 10, pairs_per_shard)
-    counted = _counted_partners(items.join(members.where("bit IS NULL"), "inner"), shards, keep)
-    if longest:
-        counted = counted.unionByName(_masked_partners(items.rows, keep))
-    summed = counted.groupBy("item", "partner").agg((F.sum("counted") + F.max("masked")).alias("shared"))
-    best = checkpoint(top_per_group(summed, ["item"], [F.desc("shared"), "partner"], keep))
-
-    partners = Lookup(items.rows.selectExpr("item AS partner", "item_baskets AS partner_baskets"), ("partner",), items.size)
-    return partners.join(items.join(best, "inner"), "inner").select(
-        "item",
-        "rank",
-        "partner",
-        "shared",
-        "item_baskets",
-        "partner_baskets",
-        F.lit(totals["baskets"]).cast("bigint").alias("all_baskets"),
-    )
+
+    bit = first_match([(F.col("basket") == basket, 1 << place) for place, basket in enumerate(masked)], 0)
+    # A cut basket goes to every shard, so only baskets that would reach most shards anyway are cut.
+    cuts = F.when(size > shards, F.ceil(size / long_basket))
+    treatment = Lookup.of(long_baskets.select("basket", bit.alias("bit"), cuts.alias("cuts")), "basket")
+    members = treatment.join(memberships).fillna({"bit": 0})
+
+    items = _tagged_items(members, max(rows, 1), shards)
+    counted = _counted_partners(items.join(members.where("bit = 0")), shards, keep)
+    if masked:
+        counted = counted.union(_masked_partners(items.rows, keep))
+    return _named(_best(counted, keep), items.rows).withColumn("all_baskets", F.lit(totals["baskets"]).cast("bigint"))
+
+
+def _tagged_items(members: DataFrame, rows: int, shards: int) -> Lookup:
+    """The ``tag`` of each item. An item is sliced until no slice has more than half a shard's share of the rows."""
+    halvings = F.ceil(F.log2(F.greatest(F.count_if(F.col("bit") == 0) * (2 * shards / rows), F.lit(1.0))))
+    details = members.groupBy("item").agg((halvings * MASKS + F.bit_or("bit")).alias("details"))
+    in_order = details.repartitionByRange(min(shards, NUMBERING_TASKS), "item").sortWithinPartitions("item")
+    tag = F.shiftleft(F.monotonically_increasing_id(), NUMBER_SHIFT) + F.col("details")
+    return Lookup.of(in_order.select("item", tag.alias("tag")), "item")
 
 
 def _counted_partners(members: DataFrame, shards: int, keep: int) -> DataFrame:
-    """Send each basket to the shards that own its items, and count there."""
-    owner = shard(F.struct("item", shard("basket", F.col("slices"))), shards)
-    entry = F.struct("item", "mask", (F.col("slices") == 1).alias("whole"), owner.alias("shard"))
-    chunk = shard("item", F.coalesce("cuts", F.lit(1)))
-    chunks = checkpoint(members.groupBy("basket", "cuts", chunk).agg(F.collect_list(entry).alias("entries")))
-
-    intact = chunks.where("cuts IS NULL").selectExpr("entries", "entries AS others")
-    cut = chunks.where("cuts IS NOT NULL")
-    rejoined = cut.join(cut.selectExpr("basket", "entries AS others"), "basket").select("entries", "others")
-    deliveries = (
-        intact.union(rejoined)
-        .withColumn("shard", F.explode(F.array_distinct("entries.shard")))
-        .select(
-            "shard",
-            F.filter("entries", lambda each: each["shard"] == F.col("shard")).alias("owned"),
-            F.col("others.item").alias("partners"),
-            F.col("others.mask").alias("masks"),
-        )
-    )
+    """Send each basket to the shards that own its items, and count there. A basket's ``salt`` picks the slices."""
+
+    def owner(tag: Column) -> Column:
+        slices = F.call_function("shiftleft", F.lit(1), (F.shiftright(tag, MASK_BITS) % 2**SLICE_BITS).cast("int"))
+        return ((F.shiftright(tag, NUMBER_SHIFT) + F.col("salt") % slices) % shards).cast("int")
 
-    def count(baskets: pa.Table) -> pa.Table:
-        return _count_shard(baskets, keep)
-
-    by_shard = deliveries.repartition(task_count(members.sparkSession, shards, 1, 64), "shard").groupBy("shard")
-    return by_shard.applyInArrow(count, "item string, partner string, counted bigint, masked int")
-
-
-def _count_shard(baskets: pa.Table, keep: int) -> pa.Table:
-    """The best partners of the items that a shard owns whole, and all partners of those that it owns a slice of."""
-    owned, partners = pc.list_flatten(baskets["owned"]).combine_chunks(), pc.list_flatten(baskets["partners"])
-    names = pc.unique(partners).sort()
-    owner, partner = pc.index_in(owned.field("item"), names).to_numpy(), pc.index_in(partners, names).to_numpy()
-    masks, whole = np.zeros(len(names), np.int32), np.zeros(len(names), bool)
-    masks[partner] = pc.list_flatten(baskets["masks"]).to_numpy()
-    whole[owner] = owned.field("whole").to_numpy(zero_copy_only=False)
-
-    sizes = pc.list_value_length(baskets["partners"]).to_numpy().astype(np.int64)
-    basket = np.repeat(np.arange(len(baskets)), pc.list_value_length(baskets["owned"]).to_numpy())
-    spans = sizes[basket]
-    places = np.arange(spans.sum()) + np.repeat(np.cumsum(sizes)[basket] - np.cumsum(spans), spans)
-    cells, counted = np.unique(np.repeat(owner * np.int64(len(names)), spans) + partner[places], return_counts=True)
-    item, other = np.divmod(cells, len(names))
-    masked = np.bitwise_count(masks[item] & masks[other]).astype(np.int32)
-
-    standing = np.where(item == other, 0, (counted + masked) * len(names) - other)
-    starts = np.flatnonzero(np.diff(item, prepend=-1))
-    chosen = ~whole[item]
-    for _ in range(keep):
-        leads = standing == np.repeat(np.maximum.reduceat(standing, starts), np.diff(starts, append=len(item)))
-        chosen |= leads
-        standing[leads] = 0
-    chosen &= item != other
-    return pa.table(
-        {
-            "item": names.take(item[chosen]),
-            "partner": names.take(other[chosen]),
-            "counted": counted[chosen],
-            "masked": masked[chosen],
-        }
+    chunks = (
+        members.groupBy("basket", shard("tag", F.col("cuts")).alias("chunk"))
+        .agg(F.collect_set("tag").alias("tags"))
+        .withColumn("salt", shard("basket", 2**30))
+    )
+    cut = F.col("chunk").isNotNull()
+    every_shard = F.sequence(F.lit(0), F.lit(shards - 1))
+    receivers = F.when(cut, every_shard).otherwise(F.array_distinct(F.transform("tags", owner)))
+    deliveries = chunks.select(
+        F.explode(receivers).alias("shard"), F.when(cut, F.col("basket")).alias("cut_basket"), "salt", "tags"
+    )
+    return deliveries.repartitionById(shards, "shard").mapInArrow(
+        partial(_count_shard, shards=shards, keep=keep), "tag bigint, partner_tag bigint, counted bigint"
     )
 
 
+def _count_shard(batches: Iterator[pa.RecordBatch], shards: int, keep: int) -> Iterator[pa.RecordBatch]:
+    """Count the partners of a shard's items in the baskets that it received, a few items at a time."""
+    batches = list(batches)
+    if not batches:
+        return
+    chunks = pa.Table.from_batches(batches).sort_by("cut_basket")
+    entries = pc.list_flatten(chunks["tags"])
+    distinct = pc.unique(entries).sort()
+    tags, item = distinct.to_numpy(), pc.index_in(entries, distinct).to_numpy()
+
+    sizes = pc.list_value_length(chunks["tags"]).to_numpy()
+    continued = pc.equal(chunks["cut_basket"][:-1], chunks["cut_basket"][1:]).fill_null(False).to_numpy()
+    ends = np.cumsum(sizes)[np.append(~continued, True)]
+    baskets = pa.LargeListArray.from_arrays(np.append(0, ends), item)
+
+    slices = (1 << (tags >> MASK_BITS) % 2**SLICE_BITS).astype(np.int32)
+    own_slice = ((chunks["shard"][0].as_py() - (tags >> NUMBER_SHIFT)) % shards).astype(np.int32)
+    owned = np.flatnonzero(np.repeat(chunks["salt"].to_numpy(), sizes) % slices[item] == own_slice[item])
+    item, basket = item[owned].astype(np.int64), np.searchsorted(ends, owned, side="right")
+    spans = np.diff(ends, prepend=0)[basket]
+
+    turn = np.unique(item, return_inverse=True)[1] % (spans.sum() // PAIRS_PER_PASS + 1)
+    for now in np.unique(turn):
+        some = np.flatnonzero(turn == now)
+        pairs = np.repeat(item[some] * len(tags), spans[some]) + baskets.take(basket[some]).flatten().to_numpy()
+        pairs, counted = np.unique(pairs, return_counts=True)
+        yield _contenders(tags[pairs // len(tags)], tags[pairs % len(tags)], counted, keep)
+
+
+def _contenders(tag: np.ndarray, partner: np.ndarray, counted: np.ndarray, keep: int) -> pa.RecordBatch:
+    """Of sorted pairs: the best of each item, the item with itself, and all those of a slice, which are partial."""
+    shared = counted + np.bitwise_count(tag & partner & (MASKS - 1))
+    # Most partners share a single basket, and of those only the first few can be listed.
+    hopeful = np.flatnonzero((shared > 1) | _among_first(tag, keep + 1))
+    ranked = hopeful[np.lexsort((-shared[hopeful], tag[hopeful]))]
+    chosen = (tag == partner) | (tag & (2**NUMBER_SHIFT - MASKS) != 0)
+    chosen[ranked[_among_first(tag[ranked], keep + 1)]] = True
+    return pa.record_batch({"tag": tag[chosen], "partner_tag": partner[chosen], "counted": counted[chosen]})
+
+
+def _among_first(groups: np.ndarray, count: int) -> np.ndarray:
+    """Which entries of a sorted array are among the first ``count`` with their value."""
+    first = np.ones(len(groups), bool)
+    first[count:] = groups[count:] != groups[:-count]
+    return first
+
+
 def _masked_partners(items: DataFrame, keep: int) -> DataFrame:
-    """The partners that an item could owe to the masked baskets alone.
+    """The partners that an item could owe to the masked baskets alone, itself included, with nothing counted.
 
     Items with one mask tie as such partners, so only the first few of each mask can be listed. The number of masks
     is fixed by the number of bits, which bounds these tables whatever the size of the data.
     """
-    masked = items.where("mask <> 0").select("item", "mask")
-    firsts = checkpoint(top_per_group(masked, ["mask"], ["item"], keep + 1))
-    by_bit = firsts.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(30)))).where("getbit(mask, bit) = 1")
-    overlaps = (
-        by_bit.where("rank = 1")
-        .join(by_bit.selectExpr("bit", "item AS partner", "mask AS partner_mask"), "bit")
-        .groupBy("mask", "partner")
-        .agg(F.count("*").cast("int").alias("masked"))
-    )
-    best = top_per_group(overlaps, ["mask"], [F.desc("masked"), "partner"], keep + 1)
-    offered = masked.join(F.broadcast(best), "mask").where("item <> partner")
-    return offered.select("item", "partner", F.lit(0).alias("counted"), "masked")
+    masked = items.select("tag", (F.col("tag") % MASKS).alias("mask")).where("mask <> 0")
+    firsts = checkpoint(top_per_group(masked, ["mask"], ["tag"], keep + 1))
+    bits = F.explode(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)))
+    by_bit = firsts.withColumn("bit", bits).where("getbit(mask, bit) = 1")
+    overlaps = by_bit.where("rank = 1").join(by_bit.selectExpr("bit", "tag AS partner_tag"), "bit")
+    order = [F.desc("count"), "partner_tag"]
+    best = top_per_group(overlaps.groupBy("mask", "partner_tag").count(), ["mask"], order, keep + 1)
+    offered = masked.join(F.broadcast(best), "mask").select("tag", "partner_tag")
+    return offered.union(masked.select("tag", "tag")).withColumn("counted", F.lit(0))
+
+
+def _best(counted: DataFrame, keep: int) -> DataFrame:
+    """Each tag's best partners from rank 1. At rank 0 is the tag itself, with which it shares all its baskets."""
+    masked = F.bit_count(F.col("tag").bitwiseAND(F.col("partner_tag")) % MASKS)
+    summed = counted.groupBy("tag", "partner_tag").agg((F.sum("counted") + masked).alias("shared"))
+    order = [F.col("tag") != F.col("partner_tag"), F.desc("shared"), "partner_tag"]
+    return checkpoint(top_per_group(summed, ["tag"], order, keep + 1).withColumn("rank", F.col("rank") - 1))
+
+
+def _named(best: DataFrame, items: DataFrame) -> DataFrame:
+    """Put the name and the number of baskets in place of both tags."""
+    known = Lookup.of(best.where("rank = 0").join(items, "tag").selectExpr("tag", "item", "shared AS baskets"), "tag")
+    with_items = known.renamed(baskets="item_baskets").join(best.where("rank > 0"))
+    both = known.renamed(tag="partner_tag", item="partner", baskets="partner_baskets").join(with_items)
+    return both.select("item", "rank", "partner", "shared", "item_baskets", "partner_baskets")

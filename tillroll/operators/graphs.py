@@ -1,20 +1,18 @@
 """Following links over chains of any length, in a number of steps that grows with the logarithm of that length."""
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import Lookup
+from tillroll.operators.joins import Lookup, row_bytes
 from tillroll.workspace import stage, stage_with
 
-# Tasks carry this module's functions with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Hops through a broadcast table cost no shuffle, so several are taken before the paths are stored.
+HOPS_PER_STEP = 3
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -81,27 +79,31 @@ def follow_to_end(steps: DataFrame) -> DataFrame:
     Returns ``node``, ``end`` and ``in_cycle``. A path ends at a node without a successor, or runs into a cycle, whose
     smallest node then stands for it. A node that succeeds itself is an end and is not listed.
 
-    Every unfinished path doubles its length in each step, remembering the ``least`` node that it has passed. When two
-    consecutive stretches share their least node, the path has been through a whole cycle, and that is its smallest.
+    In each step, every unfinished path grows by the paths that start where it ends, so lengths multiply. It remembers
+    the ``least`` node that it has passed. When two consecutive stretches share their least node, the path has been
+    through a whole cycle, and that node is the cycle's smallest.
     """
     steps = steps.toDF("node", "end").where("node <> end")
-    paths, state = stage_with(
-        steps.selectExpr("node", "end", "node AS least", "false AS finished", "false AS in_cycle"), open=F.count("*")
+    paths = steps.selectExpr("node", "end", "node AS least", "false AS finished", "false AS in_cycle")
+    while True:
+        paths, state = stage_with(paths, open=F.count_if(~F.col("finished")), size=F.sum(row_bytes(paths)))
+        if not state["open"]:
+            return paths.select("node", "end", "in_cycle")
+        onward = Lookup(paths.toDF("end", *(f"next_{name}" for name in paths.columns[1:])), ("end",), state["size"])
+        growing = paths.where("NOT finished")
+        for _ in range(HOPS_PER_STEP if onward.is_broadcast else 1):
+            growing = _extended(onward.join(growing))
+        paths = growing.union(paths.where("finished"))
+
+
+def _extended(paths: DataFrame) -> DataFrame:
+    """Join each path and the ``next`` one into one."""
+    stops = F.col("finished") | F.col("next_end").isNull()
+    loops = ~F.col("next_finished") & (F.col("least") == F.col("next_least"))
+    return paths.select(
+        "node",
+        F.when(stops, F.col("end")).when(loops, F.col("least")).otherwise(F.col("next_end")).alias("end"),
+        F.least("least", "next_least").alias("least"),
+        (stops | loops | F.col("next_finished")).alias("finished"),
+        F.when(stops, F.col("in_cycle")).otherwise(loops | F.col("next_in_cycle")).alias("in_cycle"),
     )
-    while state["open"]:
-        onward = paths.select(F.col("node").alias("end"), F.struct("end", "least", "finished", "in_cycle").alias("next"))
-        stops = F.col("next").isNull()
-        loops = ~stops & ~F.col("next.finished") & (F.col("least") == F.col("next.least"))
-        doubled = (
-            paths.where("NOT finished")
-            .join(onward, "end", "left")
-            .select(
-                "node",
-                F.when(loops, F.col("least")).otherwise(F.coalesce("next.end", "end")).alias("end"),
-                F.least("least", "next.least").alias("least"),
-                (stops | loops | F.col("next.finished")).alias("finished"),
-                (~stops & (loops | F.col("next.in_cycle"))).alias("in_cycle"),
-            )
-        )
-        paths, state = stage_with(doubled.unionByName(paths.where("finished")), open=F.count_if(~F.col("finished")))
-    return paths.select("node", "end", "in_cycle")

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType
 
+from tillroll.workspace import small_table
+
 HISTOGRAM_SCHEMA = "measure string, bin_no int, lower_edge double, upper_edge double, members bigint"
 
 
@@ -38,7 +40,7 @@ def histograms(rows: DataFrame, measures: Sequence[str], bins: int = 10) -> Data
             for index in range(bins)
         ]
     if not bars:
-        return rows.sparkSession.createDataFrame([], HISTOGRAM_SCHEMA)
+        return small_table(rows.sparkSession, [], HISTOGRAM_SCHEMA)
     return rows.agg(F.array(*bars).alias("bars")).select(F.inline("bars"))
 
 

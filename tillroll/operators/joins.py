@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,7 @@ from tillroll.workspace import checkpoint, checkpoint_with
 
 BROADCAST_SETTING = "spark.tillroll.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-ROWS_PER_SALT = 50_000
-MAX_SALTED_KEYS = 100_000
+SALTS_PER_PARTITION = 4
 SAMPLED_SHARE = 0.01
 
 # Which sides of a join must hold each key once at most.
@@ -41,7 +40,7 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame, *keys: str, null_safe: bool = False) -> Lookup:
         """Store and measure ``rows``. With ``null_safe``, a null key matches a null key."""
-        stored, measured = checkpoint_with(rows, size=F.sum(_row_bytes(rows)))
+        stored, measured = checkpoint_with(rows, size=F.sum(row_bytes(rows)))
         return cls(stored, keys, measured["size"] or 0, null_safe)
 
     @property
@@ -49,6 +48,16 @@ class Lookup:
         """Whether the lookup has no rows."""
         return self.size == 0
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the lookup is small enough to be sent to every executor."""
+        return self.size <= broadcast_limit(self.rows.sparkSession)
+
+    def renamed(self, **names: str) -> Lookup:
+        """The same lookup with new names for some of its columns."""
+        keys = tuple(names.get(key, key) for key in self.keys)
+        return replace(self, rows=self.rows.withColumnsRenamed(names), keys=keys)
+
     def join(self, facts: DataFrame, how: str = "left", key_counts: DataFrame | None = None) -> DataFrame:
         """Join the lookup's other columns to ``facts``; ``how`` is left, inner, left_semi or left_anti.
 
@@ -65,15 +74,14 @@ class Lookup:
             F.col(key).eqNullSafe(F.col(own)) if self.null_safe else F.col(key) == F.col(own)
             for key, own in own_names.items()
         ]
-        spark = self.rows.sparkSession
-        if self.size <= broadcast_limit(spark):
+        if self.is_broadcast:
             lookup = F.broadcast(self.rows.withColumnsRenamed(own_names))
             return facts.join(lookup, matches, how).drop(*own_names.values())
 
+        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         counts = estimate_key_counts(facts, *self.keys) if key_counts is None else key_counts
-        facts, lookup = _salted(facts, self.rows, self.keys, counts)
-        per_task = self.size / int(spark.conf.get("spark.sql.shuffle.partitions"))
-        strategy = "shuffle_hash" if per_task <= DEFAULT_BROADCAST_BYTES else "merge"
+        facts, lookup = _salted(facts, self.rows, self.keys, counts, partitions * SALTS_PER_PARTITION)
+        strategy = "shuffle_hash" if self.size / partitions <= DEFAULT_BROADCAST_BYTES else "merge"
         same_salt = F.col("_salt") == F.col("_lookup_salt")
         joined = facts.join(lookup.withColumnsRenamed(own_names).hint(strategy), [*matches, same_salt], how)
         return joined.drop(*own_names.values(), "_salt", "_lookup_salt")
@@ -91,7 +99,7 @@ def estimate_key_counts(facts: DataFrame, *keys: str) -> DataFrame:
     return facts.select(*keys).sample(SAMPLED_SHARE, seed=0).withColumn("line_count", F.lit(1 / SAMPLED_SHARE))
 
 
-def _row_bytes(rows: DataFrame) -> Column:
+def row_bytes(rows: DataFrame) -> Column:
     """What a row takes in a hash table: a slot for each field, and the contents of the variable-length ones."""
     size = F.lit(32 + 16 * len(rows.columns)).cast("bigint")
     for field in rows.schema:
@@ -103,20 +111,21 @@ def _row_bytes(rows: DataFrame) -> Column:
 
 
 def _salted(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], key_counts: DataFrame
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], key_counts: DataFrame, portions: int
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the facts of each hot key over several salts, and copy its lookup rows to all of them.
 
+    A key gets one salt for each of the equal ``portions`` of the facts that it fills. Fewer than ``portions`` keys can
+    fill more than one, which bounds the broadcast list of hot keys.
+
     The salt comes from the partition that a fact is read in. That separates even exact copies of a row, and a task
-    that is run again gives its rows the same salts. The list of hot keys has a fixed largest size, and a key that is
-    not on it is joined unsalted.
+    that is run again gives its rows the same salts.
     """
     key_hash = F.xxhash64(*keys)
-    salts = F.ceil(F.sum("line_count") / ROWS_PER_SALT).cast("int")
-    hot = key_counts.groupBy(key_hash.alias("_hot_key")).agg(salts.alias("_salts")).where("_salts > 1")
-    hot = F.broadcast(checkpoint(hot.orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS)))
-    partitions = int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.least(F.coalesce("_salts", F.lit(1)), F.lit(4 * partitions))
+    counts = key_counts.groupBy(key_hash.alias("_hot_key")).agg(F.sum("line_count").alias("facts"))
+    salts = F.ceil(F.col("facts") * portions / counts.agg(F.sum("facts")).scalar()).cast("int")
+    hot = F.broadcast(checkpoint(counts.select("_hot_key", salts.alias("_salts")).where("_salts > 1")))
+    spread = F.coalesce("_salts", F.lit(1))
 
     def with_salt(rows: DataFrame, name: str, salt: Column) -> DataFrame:
         return rows.join(hot, key_hash == F.col("_hot_key"), "left").withColumn(name, salt).drop("_hot_key", "_salts")

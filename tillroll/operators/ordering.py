@@ -1,17 +1,18 @@
 """Ranks, running totals and exact quantiles without sorting a whole table, or a whole group, in one task."""
 
 from collections.abc import Sequence
+from decimal import MAX_PREC, Context, localcontext
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.workspace import checkpoint
+from tillroll.workspace import checkpoint, small_table
 
 
 def top_per_group(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], keep: int, rank: str = "rank"
+    rows: DataFrame, by: Sequence[Column | str], order: Sequence[Column | str], keep: int, rank: str = "rank"
 ) -> DataFrame:
     """The first ``keep`` rows of each group, numbered from 1 in column ``rank``.
 
@@ -33,12 +34,14 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Co
     totals, one row per shuffle partition, come together in one place.
     """
     sliced = _sliced(rows.withColumns(amounts), order)
-    earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy("_slice")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select("_slice", *(F.sum(name).over(earlier_slices).alias(f"_before_{name}") for name in amounts))
-    )
+    sums = sliced.groupBy("_slice").agg(*(F.zeroifnull(F.sum(name)).alias(f"_before_{name}") for name in amounts))
+    starts, before = [], [0] * len(amounts)
+    with localcontext(Context(prec=MAX_PREC)):
+        for number, *own in sorted(sums.collect()):
+            starts.append((number, *before))
+            before = [earlier + amount for earlier, amount in zip(before, own)]
+    offsets = small_table(rows.sparkSession, starts, sums.schema)
+
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = [(F.zeroifnull(f"_before_{name}") + F.sum(name).over(so_far)).alias(name) for name in amounts]
     return sliced.join(F.broadcast(offsets), "_slice").select(*rows.columns, *totals)

@@ -4,14 +4,9 @@ A score is ``200 * L / (len(a) + len(b))`` to the nearest whole number, halves t
 longest common subsequence. Two empty keys score 100.
 """
 
-import sys
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark import cloudpickle
-
-# Tasks carry this module's functions with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WORD_BITS = 63
 FULL_WORD = np.uint64(2**WORD_BITS - 1)

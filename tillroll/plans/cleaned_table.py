@@ -13,6 +13,7 @@ from tillroll.plans.feed import no_messages, unseen_messages
 from tillroll.schemas import CLEANED_LINE_TYPES
 from tillroll.settings import TEXT_RULES, TextRules
 from tillroll.sources.batches import BatchLog
+from tillroll.workspace import concurrently
 
 OUTCOME = "struct<description: string, issue_category: string>"
 
@@ -21,10 +22,9 @@ class CleanedTable:
     """Cleaned lines that always equal a full cleaning of everything merged so far.
 
     New quantities can unseat a code's winner, and a new conflict can flag a text under every code. Both are decided on
-    the stored totals per code and text, not on the old lines. All lines of such a pair share one outcome, so the pair
-    is the key of an update: a merge writes the new lines, and writes again the lines of the pairs whose outcome
-    changed. It lists those pairs as ``replaced``, which hides their lines in earlier batches. The rest of the table is
-    left as it is.
+    the stored totals per code and text, not on the old lines. The stock code is the key of an update: a merge writes
+    the new lines, and writes again the lines of the codes under which an outcome changed. It lists those codes as
+    ``replaced``, which hides their lines in earlier batches. The rest of the table is left as it is.
     """
 
     def __init__(self, spark: SparkSession, root: str, description_rules: DataFrame, rules: TextRules = TEXT_RULES):
@@ -41,7 +41,7 @@ class CleanedTable:
             0,
             lines=_as_first_stored(lines.withColumn("message_id", F.lit(None).cast("bigint")), reconciliation),
             pairs=reconciliation.mapping,
-            replaced=reconciliation.pairs.select(*PAIR).limit(0),
+            replaced=lines.select("stock_code").limit(0),
             messages=no_messages(self.log),
         )
 
@@ -53,17 +53,17 @@ class CleanedTable:
         before = self._pairs()
         totals = before.select(*PAIR, *PAIR_TOTALS).unionByName(pair_totals(messages, self.rules))
         after = Reconciliation(merge_pair_totals(totals), self.description_rules, self.rules)
-
-        outcome = F.struct("final_description", "issue_category")
-        changed = before.unionByName(after.mapping).groupBy(*PAIR).agg((F.min(outcome) != F.max(outcome)).alias("moved"))
-        replaced = Lookup.of(changed.where("moved").select(*PAIR), *PAIR, null_safe=True)
-
-        first_stored = F.coalesce("first_stored", F.struct("agreed", "issue_category").cast(OUTCOME))
-        outdated = replaced.join(self._current_by_pair(), "left_semi", before).withColumn("first_stored", first_stored)
-        restated = add_quality_flags(after.apply(outdated.drop("agreed", "issue_category")))
+        changed = _changed_codes(before, after.mapping)
+        replaced, added, current = concurrently(
+            self.log.spark,
+            lambda: Lookup.of(changed, "stock_code", null_safe=True),
+            lambda: _as_first_stored(messages, after),
+            self._current,
+        )
+        restated = _restated(replaced.join(current, "left_semi", key_counts=before), after)
         self.log.commit(
             self.log.last_batch() + 1,
-            lines=_as_first_stored(messages, after).unionByName(restated.hint("rebalance")),
+            lines=added.unionByName(restated.hint("rebalance")),
             pairs=after.mapping,
             replaced=replaced.rows,
             messages=messages.select("message_id"),
@@ -80,7 +80,7 @@ class CleanedTable:
         self.log.snapshot(
             lines=self._current(),
             pairs=self._pairs(),
-            replaced=self._pairs().select(*PAIR).limit(0),
+            replaced=self._pairs().select("stock_code").limit(0),
             messages=self.log.read("messages").drop("batch"),
         )
 
@@ -88,20 +88,35 @@ class CleanedTable:
         return self.log.read("pairs").where(F.col("batch") == self.log.last_batch()).drop("batch")
 
     def _current(self) -> DataFrame:
-        return self._current_by_pair().withColumn("description", F.col("agreed")).drop("agreed")
+        """The lines that no later batch replaced."""
+        lines = self.log.read("lines")
+        if self.log.batch_count() > 1:
+            replacements = self.log.read("replaced").groupBy("stock_code").agg(F.max("batch").alias("replaced_in"))
+            marked = Lookup.of(replacements, "stock_code", null_safe=True).join(lines, key_counts=self._pairs())
+            lines = marked.where("replaced_in IS NULL OR batch >= replaced_in").drop("replaced_in")
+        return lines.drop("batch")
 
-    def _current_by_pair(self) -> DataFrame:
-        """The lines that no later batch replaced, under their normalised text, with the stored one as ``agreed``."""
-        lines = self.log.read("lines").withColumns(
-            {"agreed": F.col("description"), "description": fix_spelling("orig_description", self.rules)}
-        )
-        replacements = self.log.read("replaced").groupBy(*PAIR).agg(F.max("batch").alias("replaced_in"))
-        replaced = Lookup.of(replacements, *PAIR, null_safe=True)
-        if not replaced.is_empty:
-            lines = replaced.join(lines, key_counts=self._pairs()).where("replaced_in IS NULL OR batch >= replaced_in")
-        return lines.drop("batch", "replaced_in")
+
+def _changed_codes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The codes with a text that has another description or issue in the later of two mappings."""
+    before, after = (
+        mapping.select(F.struct(*PAIR).alias("pair"), F.struct("final_description", "issue_category").alias(name))
+        for name, mapping in (("earlier", before), ("later", after))
+    )
+    return before.join(after, "pair").where("earlier <> later").select("pair.stock_code").distinct()
 
 
 def _as_first_stored(lines: DataFrame, reconciliation: Reconciliation) -> DataFrame:
     """Newly cleaned lines. ``first_stored`` stays null until a restatement moves the original outcome there."""
     return clean(lines, reconciliation, "message_id").withColumn("first_stored", F.lit(None).cast(OUTCOME))
+
+
+def _restated(stored: DataFrame, reconciliation: Reconciliation) -> DataFrame:
+    """Stored lines reconciled afresh from their audit copy of the description."""
+    as_typed = stored.withColumns(
+        {
+            "first_stored": F.coalesce("first_stored", F.struct("description", "issue_category")),
+            "description": fix_spelling("orig_description", reconciliation.rules),
+        }
+    )
+    return add_quality_flags(reconciliation.apply(as_typed.drop("issue_category")))

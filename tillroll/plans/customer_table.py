@@ -4,21 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.customers import rfm
+from tillroll.functions.general import first_match
 from tillroll.functions.lines import or_no_money, total_money
-from tillroll.functions.text import first_match
 from tillroll.plans.feed import no_messages, unseen_messages
 from tillroll.settings import SCORE_RULES, ScoreRules
 from tillroll.sources.batches import BatchLog, latest_per_key
 from tillroll.workspace import checkpoint, concurrently
 
 
-def purchase_histories(lines: DataFrame) -> DataFrame:
+def purchase_histories(purchases: DataFrame) -> DataFrame:
     """All that scoring needs to remember of a customer: the ``purchase_dates`` and ``total_spent``.
 
     The dates are distinct, so the calendar bounds them however many lines a customer has. Works on streams too.
     """
     dates = F.collect_set("invoice_date").alias("purchase_dates")
-    return rfm.purchases(lines).groupBy("customer_id").agg(dates, total_money("amount").alias("total_spent"))
+    return purchases.groupBy("customer_id").agg(dates, total_money("amount").alias("total_spent"))
+
+
+def _by_day(purchases: DataFrame) -> DataFrame:
+    """Summing by day first is much cheaper than putting every line's date into a set."""
+    return purchases.groupBy("customer_id", "invoice_date").agg(F.sum("amount").alias("amount"))
 
 
 class CustomerTable:
@@ -35,14 +40,15 @@ class CustomerTable:
     def create(self, lines: DataFrame) -> None:
         """Store the customers of a ledger as batch 0, unless the table exists."""
         if not self.log.has(0):
-            self.upsert(purchase_histories(lines), 0)
+            self.upsert(purchase_histories(_by_day(rfm.purchases(lines))), 0)
 
     def merge(self, feed: DataFrame) -> None:
-        """Add the lines of the feed messages that no earlier merge has added."""
-        messages = unseen_messages(feed, self.log)
+        """Add the purchases among the feed messages that no earlier merge has added."""
+        purchases = rfm.purchases(feed).select("message_id", "customer_id", "invoice_date", "amount")
+        messages = unseen_messages(purchases, self.log)
         if messages is None:
             return
-        news = checkpoint(purchase_histories(messages))
+        news = checkpoint(purchase_histories(_by_day(messages)))
         touched = latest_per_key(self.log.read("customers").join(news, "customer_id", "left_semi"), ["customer_id"])
         before = touched.selectExpr("customer_id", "purchase_dates AS earlier_dates", "total_spent AS earlier_spend")
         merged = news.join(before, "customer_id", "left").select(

@@ -34,7 +34,8 @@ def modelling_subset(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_reporting_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The reporting lines of the CSV exports, after loading, profiling, cleaning, segmenting and publishing them."""
     output = output or scratch_folder(spark, "reporting")
-    return run_reporting(spark, restored_exports(spark, data_dir), output, output, read_rules(spark, data_dir)).reporting
+    run = run_reporting(spark, restored_exports(spark, data_dir), output, output, read_rules(spark, data_dir))
+    return run.reporting
 
 
 def reporting_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Checks that a run neither loses nor doubles anything."""
 
+from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -58,21 +59,20 @@ def stage_totals(raw: DataFrame, cleaned: DataFrame, customers: DataFrame, repor
 
 
 def check_laws(stages: DataFrame) -> None:
-    """Raise ``ValidationError``, naming every broken law, unless the stage totals add up."""
-    stage = F.col("stage")
-    gaps = {
-        f"{figure} of {whole} differs from that of {' + '.join(parts)}": F.sum(F.when(stage == whole, F.col(figure)))
-        - F.sum(F.when(stage.isin(*parts), F.col(figure)))
+    """Raise ``ValidationError``, naming every broken law, unless the seven stage totals add up."""
+    measured = {row.stage: row for row in stages.collect()}
+    broken = [
+        f"{figure} of {whole} differs from that of {' + '.join(parts)} by {gap}"
         for whole, parts, figures in LAWS
         for figure in figures
-    }
-    broken = [f"{law} by {gap}" for law, gap in zip(gaps, stages.agg(*gaps.values()).first()) if gap != 0]
+        if (gap := float(Fraction(measured[whole][figure]) - sum(Fraction(measured[part][figure]) for part in parts)))
+    ]
     if broken:
         raise ValidationError("; ".join(broken))
 
 
 def lookup_repeats(name: str, lookup: DataFrame, key: str, line_counts: DataFrame) -> DataFrame:
-    """The keys that a lookup repeats, with the lines that a join would multiply, from rows of key and ``line_count``."""
+    """The keys that a lookup repeats, with the lines that a join would multiply, from each key's ``line_count``."""
     matching = line_counts.groupBy(key).agg(F.sum("line_count").alias("matching_lines"))
     return (
         repeated_keys(lookup, key)

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.cleaning.normalize import normalize_text
 from tillroll.functions.dates import invoice_date
-from tillroll.functions.lines import present
-from tillroll.functions.text import fix_spelling, is_upper_case, normal_code, strip
+from tillroll.functions.general import computed_once, present
+from tillroll.functions.text import is_upper_case
+from tillroll.operators.ordering import top_per_group
 from tillroll.settings import TEXT_RULES, TextRules
 
 
@@ -15,27 +17,21 @@ def name_periods(lines: DataFrame, rules: TextRules = TEXT_RULES) -> DataFrame:
     ``valid_to`` is the first day of the next period, and null for the current one. Each code's window holds one row
     per trading day, so it is bounded by the calendar.
     """
-    as_typed = (
-        lines.where(present("stock_code", "description", "invoice_ts"))
-        .groupBy("stock_code", "description", invoice_date().alias("day"))
-        .agg(F.count("*").alias("lines"))
-    )
-    name = F.when(is_upper_case("description"), F.struct(-F.col("lines"), "description"))
-    daily = (
-        as_typed.withColumn("description", strip("description"))
-        .groupBy(normal_code().alias("stock_code"), "day", fix_spelling("description", rules).alias("description"))
-        .agg(F.sum("lines").alias("lines"))
-        .groupBy("stock_code", "day")
-        .agg(F.min(name)["description"].alias("description"))
-        .where(F.col("description").isNotNull())
+    uses = (
+        normalize_text(lines.where(present("stock_code", "description", "invoice_ts")), rules)
+        .select("stock_code", invoice_date().alias("day"), computed_once(F.col("description")).alias("description"))
+        .where(is_upper_case("description"))
+        .groupBy("stock_code", "day", "description")
+        .count()
     )
+    daily = top_per_group(uses, ["stock_code", "day"], [F.desc("count"), "description"], 1)
 
-    code = Window.partitionBy("stock_code")
-    by_day = code.orderBy("day")
+    by_day = Window.partitionBy("stock_code").orderBy("day")
+    all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     starts = daily.withColumns(
         {
             "renamed": ~F.col("description").eqNullSafe(F.lag("description").over(by_day)),
-            "days_left": F.count("*").over(code) - F.row_number().over(by_day) + 1,
+            "days_left": F.count("*").over(all_days) - F.row_number().over(by_day) + 1,
         }
     ).where("renamed")
     return starts.select(

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.cleaning.variants import PAIR, pair_totals, variants
-from tillroll.functions.lines import is_cancelled, line_amount, present, total, total_money
+from tillroll.functions.general import present
+from tillroll.functions.lines import is_cancelled, line_amount, total, total_money
 from tillroll.functions.numbers import share
 from tillroll.functions.text import is_upper_case, normal_code, strip
 from tillroll.operators.cooccurrence import top_partners

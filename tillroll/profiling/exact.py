@@ -2,9 +2,8 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType, NumericType, StructField
+from pyspark.sql.types import NumericType, StructField
 
-from tillroll.functions.numbers import share
 from tillroll.operators.ordering import exact_quantiles
 from tillroll.sources.bundles import write_bundle
 from tillroll.workspace import checkpoint, concurrently
@@ -35,11 +34,12 @@ def sample(rows: DataFrame, size: int = 200, seed: int = 0, place: Column | None
 
 
 def describe(rows: DataFrame) -> DataFrame:
-    """One row per column with its type and non-null count; for numbers also the mean, deviation and five-number summary."""
+    """One row per column with its type and non-null count; for numbers also mean, deviation, range and quartiles."""
     numeric = numeric_columns(rows)
     summary = rows.agg(F.array(*map(_summary, rows.schema)).alias("columns")).select(F.inline("columns"))
     if numeric:
-        values = rows.select(*(F.col(name).cast("double") for name in numeric)).unpivot([], None, "column_name", "value")
+        numbers = rows.select(*(F.col(name).cast("double") for name in numeric))
+        values = numbers.unpivot([], None, "column_name", "value")
         moments, quartiles = concurrently(
             rows.sparkSession,
             lambda: checkpoint(summary),
@@ -55,10 +55,8 @@ def _summary(field: StructField) -> Column:
     value = F.col(field.name)
     statistics = dict.fromkeys(("mean", "std", "min_value", "max_value"), F.lit(None))
     if isinstance(field.dataType, NumericType):
-        # Whole numbers are added as decimals, which neither overflow nor depend on the order of the rows.
-        addend = value.cast(DecimalType(20, 0)) if isinstance(field.dataType, IntegralType) else value
         statistics = {
-            "mean": share(F.sum(addend), F.count(value)),
+            "mean": F.avg(value.cast("double")),
             "std": F.stddev_samp(value),
             "min_value": F.min(value),
             "max_value": F.max(value),
@@ -74,7 +72,9 @@ def _summary(field: StructField) -> Column:
 
 def write_profile(rows: DataFrame, location: str, place: Column | None = None) -> DataFrame:
     """Write bundle Descriptive, with a Sample and the Description of the numeric columns; return the whole profile."""
-    profile, drawn = concurrently(rows.sparkSession, lambda: describe(rows), lambda: checkpoint(sample(rows, place=place)))
+    profile, drawn = concurrently(
+        rows.sparkSession, lambda: describe(rows), lambda: checkpoint(sample(rows, place=place))
+    )
     numbers = profile.where(F.col("column_name").isin(numeric_columns(rows)))
     write_bundle({"sample": drawn, "description": numbers}, location, "descriptive")
     return profile

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tillroll.cleaning.normalize import normalize_text
 from tillroll.functions.dates import invoice_date
-from tillroll.functions.lines import is_cancelled, line_amount, present, total_money
+from tillroll.functions.general import present
+from tillroll.functions.lines import is_cancelled, line_amount, total_money
 from tillroll.functions.text import normal_code, strip
 from tillroll.operators.asof import as_of_join
 from tillroll.operators.joins import Lookup
-from tillroll.workspace import checkpoint
+from tillroll.workspace import stage
 
 
 def invoice_headers(lines: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def match_cancellations(lines: DataFrame) -> DataFrame:
     """Each cancelled line with the same customer's latest purchase of that product up to that moment, if any."""
     keys = ["customer_id", "stock_code"]
     columns = ["invoice", "stock_code", "customer_id", "invoice_ts", "quantity"]
-    cancellations = checkpoint(normalize_text(lines.where(F.col("invoice").contains("C"))).select(*columns))
+    cancellations = stage(normalize_text(lines.where(F.col("invoice").contains("C"))).select(*columns))
 
     sales = lines.where(~is_cancelled() & (F.col("quantity") > 0) & present("invoice", *keys, "invoice_ts"))
     # Few purchases are ever cancelled, so the rest are dropped before anything is sorted.

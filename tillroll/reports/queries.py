@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans.queries import reporting_lines
+from tillroll.plans.queries import ledger_run, reporting_lines
 from tillroll.reports import invoices, sales
 from tillroll.sources.tables import read_ledger
 
@@ -14,7 +14,7 @@ def country_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals for every combination of month, country and customer segment, with all subtotals."""
-    return sales.dashboard_totals(reporting_lines(spark, data_dir))
+    return sales.dashboard_totals(ledger_run(spark, data_dir))
 
 
 def top_products_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import invoice_date, month_number, month_start
-from tillroll.functions.lines import is_cancelled, line_amount, present, total, total_money
+from tillroll.functions.general import present
+from tillroll.functions.lines import is_cancelled, line_amount, total, total_money
 from tillroll.functions.text import strip
 from tillroll.operators.ordering import top_per_group
+from tillroll.plans.reporting import ReportingRun
 from tillroll.workspace import checkpoint_with, stage
 
 DIMENSIONS = {"by_month": "month_start", "by_country": "country", "by_segment": "segment"}
@@ -48,7 +50,7 @@ def country_trends(lines: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_totals(reporting: DataFrame) -> DataFrame:
+def dashboard_totals(run: ReportingRun) -> DataFrame:
     """Totals of the reporting lines for every combination of month, country and segment, with all subtotals.
 
     A cube copies each input row eight times, so each measure is first reduced as far as it allows. Sums go in per
@@ -56,21 +58,7 @@ def dashboard_totals(reporting: DataFrame) -> DataFrame:
     others need to be counted distinctly.
     """
     cell = list(DIMENSIONS.values())
-    sold = ~F.col("cancelled_order")
-    orders = stage(
-        reporting.groupBy(
-            F.trunc("invoice_date", "month").alias("month_start"),
-            "country",
-            "segment",
-            F.when(sold, F.col("invoice")).alias("invoice"),
-            F.when(sold, F.col("customer_id")).alias("customer_id"),
-        ).agg(
-            F.count("*").alias("line_count"),
-            F.count_if("issue_with_item").alias("issue_lines"),
-            F.sum(F.when(sold, line_amount())).alias("revenue"),
-            F.sum(F.when(~sold, line_amount())).alias("cancelled_amount"),
-        )
-    )
+    orders = stage(_orders(run))
 
     def cube(rows: DataFrame, *measures: Column) -> DataFrame:
         grouped_by = [(F.grouping(column) == 0).alias(name) for name, column in DIMENSIONS.items()]
@@ -95,6 +83,30 @@ def dashboard_totals(reporting: DataFrame) -> DataFrame:
     )
 
 
+def _orders(run: ReportingRun) -> DataFrame:
+    """The cleaned lines summed by month, country, customer and invoice, and only then given their segment.
+
+    Cancellations keep their segment but name no invoice and no customer, since they count as neither.
+    """
+    sold = ~F.col("cancelled_order")
+    month, invoice = F.trunc("invoice_date", "month"), F.when(sold, F.col("invoice"))
+    totals = run.cleaned.groupBy(
+        month.alias("month_start"), "country", "customer_id", "cancelled_order", invoice.alias("invoice")
+    ).agg(
+        F.count("*").alias("line_count"),
+        F.count_if("issue_with_item").alias("issue_lines"),
+        F.sum(line_amount()).alias("amount"),
+    )
+    split = run.with_segments(totals).withColumns(
+        {
+            "customer_id": F.when(sold, F.col("customer_id")),
+            "revenue": F.when(sold, F.col("amount")),
+            "cancelled_amount": F.when(~sold, F.col("amount")),
+        }
+    )
+    return split.drop("cancelled_order", "amount")
+
+
 def top_products(reporting: DataFrame, keep: int = 10) -> DataFrame:
     """The products with most revenue for each country and segment, under their agreed descriptions."""
     product = ["stock_code", "description"]

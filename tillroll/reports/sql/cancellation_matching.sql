@@ -22,4 +22,5 @@ SELECT
     purchased_quantity,
     (invoice_ts::DATE - purchase_ts::DATE)::INTEGER AS days_between
 FROM (FROM normalize_text WHERE contains(invoice, 'C')) c
-ASOF LEFT JOIN candidates p ON p.customer_id = c.customer_id AND p.stock_code = c.stock_code AND invoice_ts >= purchase_ts
+ASOF LEFT JOIN candidates p
+    ON p.customer_id = c.customer_id AND p.stock_code = c.stock_code AND invoice_ts >= purchase_ts

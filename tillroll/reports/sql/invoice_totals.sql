@@ -8,7 +8,8 @@ SELECT
     count(*) AS line_count,
     count(DISTINCT stock_code) AS product_count,
     coalesce(sum(price::DECIMAL(38, 3) * quantity), 0) AS amount,
-    greatest(count(DISTINCT n.customer_id), count(DISTINCT n.country), count(DISTINCT invoice_ts::DATE)) < 2 AS consistent
+    greatest(count(DISTINCT n.customer_id), count(DISTINCT n.country), count(DISTINCT invoice_ts::DATE)) < 2
+        AS consistent
 FROM normalize_text n
 WHERE invoice IS NOT NULL
 GROUP BY invoice

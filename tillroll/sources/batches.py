@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.operators.ordering import top_per_group
 from tillroll.sources import files
-from tillroll.sources.tables import literal_path, write_table
+from tillroll.sources.tables import write_table
 from tillroll.workspace import concurrently
 
 CHANGES, SNAPSHOT = "changes", "snapshot"
@@ -45,9 +45,13 @@ class BatchLog:
             raise ValueError(f"batch {batch} of {self.root} is committed already")
         self._write(batch, CHANGES, tables)
 
+    def batch_count(self) -> int:
+        """How many batches a reader has to put together."""
+        return len(self._live())
+
     def snapshot_due(self) -> bool:
         """Whether enough batches have piled up to be worth restating."""
-        return len(self._live()) > self.batches_per_snapshot
+        return self.batch_count() > self.batches_per_snapshot
 
     def snapshot(self, **tables: DataFrame) -> None:
         """Restate every table in full as of the latest batch, unless that has been done."""
@@ -57,7 +61,7 @@ class BatchLog:
 
     def read(self, table: str, up_to: int | None = None) -> DataFrame:
         """The rows of a table, each with the number of the ``batch`` that wrote it, as they stood after a batch."""
-        paths = [literal_path(self._path(table, batch, kind)) for batch, kind in self._live(up_to)]
+        paths = [files.literal_path(self._path(table, batch, kind)) for batch, kind in self._live(up_to)]
         if not paths:
             raise FileNotFoundError(f"nothing has been committed to {self.root}")
         reader = self.spark.read.option("basePath", f"{self.root}/{table}")

@@ -1,13 +1,27 @@
 """The few folder operations that DataFrames lack, on whichever file system a path names (HDFS, S3, local, ...)."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timezone
+
 from pyspark.sql import SparkSession
 
+# Readers skip folders whose names start with an underscore.
+SUPERSEDED = "_superseded"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries in order; none if the folder does not exist."""
     system, location = _locate(spark, folder)
@@ -33,6 +47,30 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new name on the same file system."""
-    system, location = _locate(spark, source)
-    if not system.rename(location, _locate(spark, target)[1]):
+    (system, location), (_, destination) = _locate(spark, source), _locate(spark, target)
+    if not system.rename(location, destination):
         raise OSError(f"could not rename {source} to {target}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give the path at which to write a folder's new contents; they are in ``folder`` once the block has ended.
+
+    An earlier version stays readable until the new one is complete, and survives a failed write. It is then kept under
+    ``_superseded`` next to the folder: no job deletes what it finds at an output location.
+    """
+    if not exists(spark, folder):
+        yield folder
+        return
+    parent, slash, name = folder.rstrip("/").rpartition("/")
+    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+    aside = f"{parent}{slash}{SUPERSEDED}/{stamp}/{name}"
+    draft = f"{aside}.draft"
+    yield draft
+    rename(spark, folder, aside)
+    rename(spark, draft, folder)
+
+
+def literal_path(path: str) -> str:
+    """Escape the characters that Spark's readers would take for a file pattern."""
+    return "".join(f"\\{char}" if char in "*?[]{}\\" else char for char in path)

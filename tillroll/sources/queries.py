@@ -27,4 +27,4 @@ def csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> D
 
 def csv_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The CSV records that could not be loaded, as quarantined, each with its reason."""
-    return _load(spark, data_dir, output).rejects
+    return _load(spark, data_dir, output).quarantine

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.schemas import TABLE_SCHEMAS
 from tillroll.settings import BUILT_IN_DESCRIPTION_RULES
+from tillroll.sources import files
+from tillroll.workspace import small_table
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,15 +30,16 @@ def read_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def built_in_rules(spark: SparkSession) -> DataFrame:
     """The default description rules, shaped like the ``description_rules`` table."""
-    return spark.createDataFrame(list(BUILT_IN_DESCRIPTION_RULES), TABLE_SCHEMAS["description_rules"])
+    return small_table(spark, BUILT_IN_DESCRIPTION_RULES, TABLE_SCHEMAS["description_rules"])
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path``, in place of an earlier run's, and return what was written."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+    with files.replacing(rows.sparkSession, path) as draft:
+        rows.write.parquet(draft)
+    return read_back(rows, path)
 
 
-def literal_path(path: str) -> str:
-    """Escape the characters that Spark's readers would take for a file pattern."""
-    return "".join(f"\\{char}" if char in "*?[]{}\\" else char for char in path)
+def read_back(rows: DataFrame, path: str) -> DataFrame:
+    """The Parquet table that ``rows`` were written to."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal_path(path))

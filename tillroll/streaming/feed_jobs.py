@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tillroll.cleaning.normalize import add_quality_flags, normalize_text
 from tillroll.cleaning.reconciliation import Reconciliation
 from tillroll.cleaning.variants import PAIR, merge_pair_totals, pair_totals, winners
-from tillroll.customers.rfm import segment_lookup
+from tillroll.customers.rfm import segment_customers, segment_lookup
 from tillroll.functions.dates import invoice_date
 from tillroll.functions.lines import is_cancelled, line_amount, total_money
 from tillroll.functions.text import strip
 from tillroll.operators.joins import Lookup
-from tillroll.settings import TEXT_RULES, TextRules
+from tillroll.settings import SCORE_RULES, TEXT_RULES, ScoreRules, TextRules
 from tillroll.sources.batches import latest_per_key
 from tillroll.streaming.job import StreamJob
 from tillroll.workspace import checkpoint, concurrently
@@ -45,24 +45,38 @@ class LineIngest(StreamJob):
 
 
 class LiveReportingLines(StreamJob):
-    """Gives every message the description, issue and segment that a batch run knows, and marks unknown pairs."""
-
-    def __init__(self, spark: SparkSession, root: str, reconciliation: Reconciliation, customers: DataFrame):
+    """Gives every message the description, issue and segment that a ledger yields, and marks pairs that it lacks."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        ledger: DataFrame,
+        description_rules: DataFrame,
+        text_rules: TextRules = TEXT_RULES,
+        score_rules: ScoreRules = SCORE_RULES,
+    ):
         super().__init__(spark, root)
-        self.rules = reconciliation.rules
+        self.rules = text_rules
 
         def known_pairs() -> Lookup:
-            known = reconciliation.mapping.select(*PAIR, "final_description", "issue_category", "line_count")
-            return Lookup.of(known, *PAIR, null_safe=True)
+            mapping = Reconciliation.of(ledger, description_rules, text_rules).mapping
+            rewritten = F.nullif("final_description", "description").alias("final_description")
+            return Lookup.of(mapping.select(*PAIR, rewritten, "issue_category", "line_count"), *PAIR, null_safe=True)
 
-        self.pairs, self.segments = concurrently(spark, known_pairs, lambda: segment_lookup(customers))
+        self.pairs, self.segments = concurrently(
+            spark, known_pairs, lambda: segment_lookup(segment_customers(ledger, score_rules))
+        )
 
     def transform(self, source: DataFrame) -> DataFrame:
         normalized = normalize_text(first_deliveries(source), self.rules)
         return normalized.select("message_id", "invoice", *PAIR, "orig_description", "customer_id")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        enriched = self.segments.join(self.pairs.join(checkpoint(rows))).select(
+        if not (self.pairs.is_broadcast and self.segments.is_broadcast):
+            # Shuffled lookups read the batch once more, to find its hot keys.
+            rows = checkpoint(rows)
+        enriched = self.segments.join(self.pairs.join(rows)).select(
             "message_id",
             "invoice",
             "stock_code",
@@ -90,17 +104,18 @@ class DescriptionWinners(StreamJob):
     def seed(self, lines: DataFrame) -> None:
         """Count a ledger before the first batch. Does nothing once the table exists."""
         if self.log.last_batch() is None:
-            pairs = pair_totals(lines, self.rules)
+            pairs = checkpoint(pair_totals(lines, self.rules))
             self.log.commit(-1, pairs=pairs, winners=winners(pairs, self.description_rules))
 
     def transform(self, source: DataFrame) -> DataFrame:
         return first_deliveries(source.select("message_id", "invoice", *PAIR, "quantity"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        touched = added = pair_totals(rows, self.rules)
+        touched = added = checkpoint(pair_totals(rows, self.rules))
         if self.log.last_batch() is not None:
             codes = Lookup.of(added.select("stock_code").distinct(), "stock_code")
-            touched = merge_pair_totals(added.unionByName(codes.join(self.log.read("pairs").drop("batch"), "left_semi")))
+            earlier = codes.join(self.log.read("pairs").drop("batch"), "left_semi")
+            touched = merge_pair_totals(earlier.unionByName(added))
         self.log.commit(batch, pairs=added, winners=winners(touched, self.description_rules))
         if self.log.snapshot_due():
             self.log.snapshot(pairs=merge_pair_totals(self.log.read("pairs")), winners=self.read())

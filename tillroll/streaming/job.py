@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -50,13 +52,14 @@ class StreamJob(ABC):
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         partitions = state_partitions or spark.sparkContext.defaultParallelism
-        defaults = {name: spark.conf.get(name, None) or value for name, value in STATE_SETTINGS.items()}
-        with _session_settings(spark, {**defaults, "spark.sql.shuffle.partitions": str(partitions)}):
-            return writer.start()
+        with _STARTING:
+            defaults = {name: spark.conf.get(name, None) or value for name, value in STATE_SETTINGS.items()}
+            with _session_settings(spark, {**defaults, "spark.sql.shuffle.partitions": str(partitions)}):
+                return writer.start()
 
-    def catch_up(self, source: DataFrame) -> DataFrame:
+    def catch_up(self, source: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Work off what has arrived, and return the table."""
-        self.start(source).awaitTermination()
+        self.start(source, state_partitions=state_partitions).awaitTermination()
         return self.read()
 
     def _store_once(self, rows: DataFrame, batch: int) -> None:

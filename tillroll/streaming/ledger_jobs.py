@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.customers.rfm import purchases
 from tillroll.plans.customer_table import CustomerTable, purchase_histories
 from tillroll.settings import SCORE_RULES, ScoreRules
-from tillroll.sources.csv_import import Loaded, load_log, parsed
+from tillroll.sources.csv_import import Loaded, load_log, parse
 from tillroll.streaming.job import StreamJob
 
 
@@ -12,8 +13,7 @@ class CsvIngest(StreamJob):
     """Loads each CSV file of a ``read_text`` stream once, by its own header. Its table is the load log per file."""
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with parsed(rows) as records:
-            self.log.commit(batch, lines=records.lines, quarantine=records.rejects)
+        self.log.commit(batch, **parse(rows)._asdict())
 
     def loaded(self) -> Loaded:
         """The typed lines and the rejected records so far."""
@@ -31,7 +31,7 @@ class LiveSegments(StreamJob):
         self.customers = CustomerTable(spark, root, rules)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return purchase_histories(source)
+        return purchase_histories(purchases(source))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.customers.upsert(rows, batch)

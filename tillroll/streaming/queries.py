@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.cleaning.queries import ledger_reconciliation
-from tillroll.customers.queries import rfm_segments
+from tillroll.customers.rfm import PURCHASE_COLUMNS
 from tillroll.sources.queries import restored_exports
 from tillroll.sources.tables import read_ledger, read_rules
 from tillroll.streaming.feed_jobs import DailyCountryRevenue, DescriptionWinners, LineIngest, LiveReportingLines
@@ -15,40 +14,42 @@ from tillroll.workspace import concurrently, scratch_folder
 def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load log per file after loading the CSV exports as they land."""
     job = CsvIngest(spark, scratch_folder(spark, "csv-ingest"))
-    return job.catch_up(replay_csv(spark, restored_exports(spark, data_dir)))
+    return replay_csv(spark, restored_exports(spark, data_dir)).into(job)
 
 
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed landed in a table, normalised and flagged, each message once."""
     job = LineIngest(spark, scratch_folder(spark, "line-ingest"))
-    return job.catch_up(replay_table(spark, data_dir, "invoice_feed"))
+    return replay_table(spark, data_dir, "invoice_feed").into(job)
 
 
 def stream_reporting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's lines with the description, issue category and segment known from the ledger."""
-    reconciliation, customers, feed = concurrently(
+    root = scratch_folder(spark, "live-reporting")
+    job, feed = concurrently(
         spark,
-        lambda: ledger_reconciliation(spark, data_dir),
-        lambda: rfm_segments(spark, data_dir),
+        lambda: LiveReportingLines(spark, root, read_ledger(spark, data_dir), read_rules(spark, data_dir)),
         lambda: replay_table(spark, data_dir, "invoice_feed"),
     )
-    return LiveReportingLines(spark, scratch_folder(spark, "live-reporting"), reconciliation, customers).catch_up(feed)
+    return feed.into(job)
 
 
 def stream_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table, kept current while the ledger streams in."""
     job = LiveSegments(spark, scratch_folder(spark, "live-segments"))
-    return job.catch_up(replay_table(spark, data_dir, "invoice_lines"))
+    return replay_table(spark, data_dir, "invoice_lines", *PURCHASE_COLUMNS).into(job)
 
 
 def stream_description_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning description of every conflicting code, starting from the ledger and following the feed."""
     job = DescriptionWinners(spark, scratch_folder(spark, "live-winners"), read_rules(spark, data_dir))
-    job.seed(read_ledger(spark, data_dir))
-    return job.catch_up(replay_table(spark, data_dir, "invoice_feed"))
+    feed, _ = concurrently(
+        spark, lambda: replay_table(spark, data_dir, "invoice_feed"), lambda: job.seed(read_ledger(spark, data_dir))
+    )
+    return feed.into(job)
 
 
 def stream_daily_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's revenue per day and country, with late lines booked on their invoice date."""
     job = DailyCountryRevenue(spark, scratch_folder(spark, "live-revenue"))
-    return job.catch_up(replay_table(spark, data_dir, "invoice_feed"))
+    return replay_table(spark, data_dir, "invoice_feed").into(job)

@@ -1,31 +1,47 @@
 """Reading stored data as a stream of several batches, to backfill a streaming job or to rehearse one."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from tillroll.schemas import TABLE_SCHEMAS
 from tillroll.sources.csv_import import read_text
 from tillroll.sources.tables import read_table, table_path
-from tillroll.workspace import scratch_folder
+from tillroll.streaming.job import StreamJob
+from tillroll.workspace import scratch_folder, task_count
 
 BATCHES = 3
+# The fewest and the most rows that one partition of a job's state should see.
+ROWS_PER_STATE_PARTITION = (25_000, 100_000_000)
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
-    """An input table as a stream. A table of enough files is read in place; one of fewer is first cut into more."""
-    rows, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
+class Replay(NamedTuple):
+    """A stream of stored data, and the number of state partitions that suits its size, if that is known."""
+
+    stream: DataFrame
+    state_partitions: int | None = None
+
+    def into(self, job: StreamJob) -> DataFrame:
+        """Run a job over the whole stream, and return the table that it ends with."""
+        return job.catch_up(self.stream, self.state_partitions)
+
+
+def replay_table(spark: SparkSession, data_dir: str, name: str, *columns: str, batches: int = BATCHES) -> Replay:
+    """An input table, or some of its columns. A table of enough files is read in place; one of fewer is first cut."""
+    rows, folder = read_table(spark, data_dir, name).select(*columns or "*"), table_path(data_dir, name)
+    count = rows.count()
     if len(rows.inputFiles()) < max(batches, 2):
         folder = f"{scratch_folder(spark, 'replay')}/{name}"
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        rows.write.option("maxRecordsPerFile", math.ceil(count / batches)).parquet(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
-    return _paced(rows, batches).schema(TABLE_SCHEMAS[name]).parquet(folder)
+    stream = _paced(rows, batches).schema(rows.schema).parquet(folder)
+    return Replay(stream, task_count(spark, count, *ROWS_PER_STATE_PARTITION))
 
 
-def replay_csv(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
-    """The lines of the CSV files under a folder as a stream."""
-    return read_text(_paced(read_text(spark.read, folder), batches), folder)
+def replay_csv(spark: SparkSession, folder: str, batches: int = BATCHES) -> Replay:
+    """The lines of the CSV files under a folder."""
+    return Replay(read_text(_paced(read_text(spark.read, folder), batches), folder))
 
 
 def _paced(stored: DataFrame, batches: int) -> DataStreamReader:

@@ -3,12 +3,15 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillroll.sources import files
 
@@ -39,9 +42,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and evaluate some whole-table aggregates in the same pass."""
-    return _measured(rows, checkpoint, aggregates)
+    return observed(rows, checkpoint, **aggregates)
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -55,19 +58,27 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stage_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def stage_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Stage ``rows`` and evaluate some whole-table aggregates in the same pass."""
-    return _measured(rows, stage, aggregates)
+    return observed(rows, stage, **aggregates)
 
 
-def _measured(
-    rows: DataFrame, store: Callable[[DataFrame], DataFrame], aggregates: dict[str, Column]
+def observed(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame], /, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
+    """Pass ``rows`` to a function that stores them, and evaluate some whole-table aggregates on the way."""
     observation = Observation()
     stored = store(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return stored, observation.get
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
+    """A few rows as a table. Passed through Arrow, they start no Python worker and the optimiser knows their size."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -1,5 +1,6 @@
 """Comparing a Spark result with the plain SQL that states it."""
 
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -38,3 +39,8 @@ def assert_same_table(rows: DataFrame, wanted: pa.Table) -> None:
         elif not ours.equals(theirs):
             row = next(row for row, (one, other) in enumerate(zip(ours, theirs)) if one != other)
             raise AssertionError(f"{found.slice(row, 1).to_pylist()} should be {wanted.slice(row, 1).to_pylist()}")
+
+
+def rows_of(table: DataFrame) -> Counter:
+    """A small table's rows as plain tuples, repeats counted."""
+    return Counter(map(tuple, table.collect()))

@@ -11,7 +11,12 @@ def invoice_date() -> Column:
 
 def invoice_time() -> Column:
     """The time of day as ``HH:mm:ss``; ``date_format`` would shift times that the session's zone skips in spring."""
-    return F.substring(F.substring_index(F.col("invoice_ts").cast("string"), " ", -1), 1, 8)
+    seconds = "bigint(cast(invoice_ts - TIMESTAMP_NTZ '0001-01-01 00:00:00' AS INTERVAL SECOND))"
+    two_digits = F.expr("array" + str(tuple(f"{number:02}" for number in range(60))))
+    hour, minute, second = (
+        F.get(two_digits, F.expr(f"int({seconds} {part})")) for part in ("div 3600 % 24", "div 60 % 60", "% 60")
+    )
+    return F.concat(hour, F.lit(":"), minute, F.lit(":"), second)
 
 
 def month_number(date: Column | str) -> Column:

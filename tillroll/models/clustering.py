@@ -21,7 +21,8 @@ def best_kmeans(points: DataFrame, sizes: Sequence[int], restarts: int = RESTART
     vectors = points.select("features")
 
     def fit(k: int, seed: int) -> KMeansModel:
-        estimator = KMeans(k=k, seed=seed, predictionCol="cluster_id", **options)
+        # The block solver fails on fewer distinct points than clusters.
+        estimator = KMeans(k=k, seed=seed, solver="row", predictionCol="cluster_id", **options)
         model = estimator.fit(vectors)
         # Among very few distinct points, the usual two draws of starting centres can come up short.
         return model if len(model.clusterCenters()) == k else estimator.setInitSteps(2 * k).fit(vectors)

@@ -9,9 +9,11 @@ from tillroll.functions.general import present
 from tillroll.functions.text import normal_code
 from tillroll.operators.joins import Lookup
 from tillroll.operators.ordering import running_totals
-from tillroll.workspace import concurrently, stage_with, task_count
+from tillroll.schemas import ddl
+from tillroll.workspace import concurrently, small_table, stage_with, task_count
 
 ENTITY_KEYS = {"customer": "customer_id", "product": "stock_code"}
+ENTITY_TYPES = {"entity": "string", "entity_key": "string", "partners": "bigint"}
 
 
 def taste_factors(lines: DataFrame, rank: int = 8, iterations: int = 10, seed: int = 0) -> DataFrame:
@@ -28,6 +30,9 @@ def taste_factors(lines: DataFrame, rank: int = 8, iterations: int = 10, seed: i
         .agg(F.log1p(F.count("*")).alias("rating")),
         pairs=F.count("*"),
     )
+    factor_names = [f"factor_{axis}" for axis in range(1, rank + 1)]
+    if size["pairs"] == 0:
+        return small_table(spark, [], ddl({**ENTITY_TYPES, **dict.fromkeys(factor_names, "double")}))
 
     def numbered(entity: str) -> Lookup:
         """The solver needs 32-bit ids; ranks give them without collisions."""
@@ -56,7 +61,7 @@ def taste_factors(lines: DataFrame, rank: int = 8, iterations: int = 10, seed: i
             F.lit(entity).alias("entity"),
             F.col(ENTITY_KEYS[entity]).cast("string").alias("entity_key"),
             F.col(f"{entity}_partners").alias("partners"),
-            *(F.col("features")[axis].cast("double").alias(f"factor_{axis + 1}") for axis in range(rank)),
+            *(F.col("features")[axis].cast("double").alias(name) for axis, name in enumerate(factor_names)),
         )
 
     return listed("customer", customers, model.userFactors).union(listed("product", products, model.itemFactors))

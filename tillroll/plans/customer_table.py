@@ -63,7 +63,11 @@ class CustomerTable:
         message_ids = no_messages(self.log) if messages is None else messages.select("message_id")
         self.log.commit(batch, customers=histories.withColumn("changed_in", F.lit(batch)), messages=message_ids)
         if self.log.snapshot_due():
-            self.log.snapshot(customers=self._histories(), messages=self.log.read("messages").drop("batch"))
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table with only the latest row of each customer."""
+        self.log.snapshot(customers=self._histories(), messages=self.log.read("messages").drop("batch"))
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """The measures, scores and segment of every customer, now or as they stood after an earlier batch."""

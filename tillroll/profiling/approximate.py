@@ -10,8 +10,8 @@ from tillroll.profiling.exact import QUARTILES, numeric_columns
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_PRECISION = 14
-# A quartile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 5_000
+# A quantile sketch of this size errs by less than 0.02% in rank, 99 times out of 100.
+QUANTILE_SKETCH_SIZE = 2**14
 
 
 def describe_approx(rows: DataFrame) -> DataFrame:
@@ -23,12 +23,14 @@ def describe_approx(rows: DataFrame) -> DataFrame:
         sketch = F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), DISTINCT_PRECISION)
         quartiles = F.lit(None).cast("array<double>")
         if name in numeric:
-            quartiles = F.percentile_approx(F.col(name).cast("double"), list(QUARTILES.values()), QUANTILE_ACCURACY)
+            ranks = F.kll_sketch_agg_double(F.col(name).cast("double"), QUANTILE_SKETCH_SIZE)
+            levels = F.lit(list(QUARTILES.values()))
+            quartiles = F.when(F.count(name) > 0, F.kll_sketch_get_quantile_double(ranks, levels))
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("non_null"),
             F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
-            *(quartiles[index].alias(level) for index, level in enumerate(QUARTILES)),
+            *(F.get(quartiles, index).alias(level) for index, level in enumerate(QUARTILES)),
         )
 
     return rows.agg(F.array(*map(summary, rows.columns)).alias("columns")).select(F.inline("columns"))

@@ -8,7 +8,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Checkpoints are dropped once nothing refers to them, so that a long session does not fill the shared folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Most jobs begin with the same steps; with room to spare, their generated code is compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM's own case mapping is full Unicode too, and needs no tables built at first use.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # Invoice lines compress to a few bytes each, so even small files are worth splitting over the cores.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -17,7 +17,7 @@ from tillroll.functions.text import strip
 from tillroll.operators.joins import Lookup
 from tillroll.settings import SCORE_RULES, TEXT_RULES, ScoreRules, TextRules
 from tillroll.sources.batches import latest_per_key
-from tillroll.streaming.job import StreamJob
+from tillroll.streaming.job import OPENING_BATCH, StreamJob
 from tillroll.workspace import checkpoint, concurrently
 
 
@@ -105,7 +105,7 @@ class DescriptionWinners(StreamJob):
         """Count a ledger before the first batch. Does nothing once the table exists."""
         if self.log.last_batch() is None:
             pairs = checkpoint(pair_totals(lines, self.rules))
-            self.log.commit(-1, pairs=pairs, winners=winners(pairs, self.description_rules))
+            self.log.commit(OPENING_BATCH, pairs=pairs, winners=winners(pairs, self.description_rules))
 
     def transform(self, source: DataFrame) -> DataFrame:
         return first_deliveries(source.select("message_id", "invoice", *PAIR, "quantity"))

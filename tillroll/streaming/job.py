@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.sources.batches import BatchLog
+from tillroll.workspace import small_table
 
 # State outgrows the heap, so it is kept in RocksDB, and each batch uploads only its changes.
 STATE_SETTINGS = {
@@ -17,6 +18,9 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# What a table holds before its stream begins. A stream's own batches count from 0.
+OPENING_BATCH = -1
+
 _STARTING = Lock()
 
 
@@ -57,9 +61,11 @@ class StreamJob(ABC):
             with _session_settings(spark, {**defaults, "spark.sql.shuffle.partitions": str(partitions)}):
                 return writer.start()
 
-    def catch_up(self, source: DataFrame, state_partitions: int | None = None) -> DataFrame:
-        """Work off what has arrived, and return the table."""
-        self.start(source, state_partitions=state_partitions).awaitTermination()
+    def run(self, source: DataFrame, every: str | None = None, state_partitions: int | None = None) -> DataFrame:
+        """``start`` the job, wait until it stops, and return the table, which is empty if nothing has ever arrived."""
+        self.start(source, every, state_partitions).awaitTermination()
+        if self.log.last_batch() is None:
+            self.store(self.transform(small_table(self.log.spark, [], source.schema)), OPENING_BATCH)
         return self.read()
 
     def _store_once(self, rows: DataFrame, batch: int) -> None:

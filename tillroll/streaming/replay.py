@@ -24,7 +24,7 @@ class Replay(NamedTuple):
 
     def into(self, job: StreamJob) -> DataFrame:
         """Run a job over the whole stream, and return the table that it ends with."""
-        return job.catch_up(self.stream, self.state_partitions)
+        return job.run(self.stream, state_partitions=self.state_partitions)
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, *columns: str, batches: int = BATCHES) -> Replay:

@@ -33,6 +33,14 @@ def test_readers_see_committed_batches_only(spark, tmp_path, monkeypatch):
         log.commit(1, numbers=spark.range(1))
 
 
+def test_batches_are_found_in_order_however_many_there_have_been(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path))
+    for batch in (-1, 999, 10_000):
+        log.commit(batch, numbers=spark.range(1))
+        assert log.last_batch() == batch
+    assert sorted(row.batch for row in log.read("numbers").collect()) == [-1, 999, 10_000]
+
+
 def test_a_snapshot_stands_for_all_batches_before_it(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), batches_per_snapshot=2)
     for batch in range(3):

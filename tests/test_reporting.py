@@ -7,7 +7,9 @@ import pytest
 
 from tests.comparison import rows_of
 from tests.tables import HEADER
+from tillroll.cleaning.lines import clean
 from tillroll.customers import rfm
+from tillroll.plans import reporting
 from tillroll.plans.queries import ledger_run
 from tillroll.plans.reporting import run_reporting
 from tillroll.plans.validation import ValidationError, validate
@@ -43,9 +45,10 @@ def test_a_rerun_after_a_stop_leaves_only_its_own_outputs(spark, tmp_path):
     assert {folder: spark.read.parquet(str(folder)).count() for folder in sizes} == sizes
 
 
-def test_validation_names_the_laws_that_a_run_breaks(run):
+def test_validation_names_the_laws_that_a_run_breaks(run, monkeypatch):
+    monkeypatch.setattr(reporting, "clean", lambda *inputs: clean(*inputs).distinct())
     with pytest.raises(ValidationError) as failure:
-        validate(replace(run, cleaned=run.cleaned.distinct()))
+        validate(replace(run))
     assert "row_count of raw differs from that of cleaned" in str(failure.value)
     assert "amount of modelled differs from that of customers" in str(failure.value)
     assert "reporting" not in str(failure.value)

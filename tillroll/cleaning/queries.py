@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.cleaning import issues, lines, normalize, variants
+from tillroll.cleaning import issues, lines, normalize, rule_review, variants
 from tillroll.cleaning.reconciliation import Reconciliation
 from tillroll.sources.tables import read_ledger, read_rules
 
@@ -42,6 +42,16 @@ def dominant_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.winners(variants.pair_totals(read_ledger(spark, data_dir)), read_rules(spark, data_dir))
 
 
+def tied_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts that tie for a code's top quantity, so that an analyst can settle each tie with a rule."""
+    return rule_review.tied_variants(variants.pair_totals(read_ledger(spark, data_dir)), read_rules(spark, data_dir))
+
+
+def description_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hand-kept description rule with the lines that it is about, showing those that can be retired."""
+    return rule_review.audit_rules(variants.pair_totals(read_ledger(spark, data_dir)), read_rules(spark, data_dir))
+
+
 def repair_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts of the conflicting codes once placeholders have become the winner, and which conflicts remain."""
     return ledger_reconciliation(spark, data_dir).repaired_variants()

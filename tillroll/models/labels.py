@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.general import first_match
+from tillroll.functions.text import normal_code
 
 TEST_EVERY = 5
 
@@ -21,3 +22,8 @@ def newest_labels(labels: DataFrame, key: str, identifier: str) -> DataFrame:
         .groupBy(key)
         .agg(F.max_by("category", identifier).alias("given_category"), F.max(identifier).alias(identifier))
     )
+
+
+def product_categories(product_labels: DataFrame) -> DataFrame:
+    """The newest label of each product, under its normalised stock code."""
+    return newest_labels(product_labels.withColumn("stock_code", normal_code()), "stock_code", "label_id")

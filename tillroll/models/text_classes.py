@@ -5,8 +5,8 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import fix_spelling, keyword_category, normal_code, strip, words
-from tillroll.models.labels import data_split, newest_labels
+from tillroll.functions.text import fix_spelling, keyword_category, strip, words
+from tillroll.models.labels import data_split, newest_labels, product_categories
 from tillroll.settings import TEXT_RULES, TextRules
 from tillroll.workspace import checkpoint
 
@@ -53,7 +53,7 @@ def predict_categories(rows: DataFrame, terms: Column) -> DataFrame:
 def tag_products(catalog: DataFrame, product_labels: DataFrame) -> DataFrame:
     """Every catalogue code with its smallest description, its given category if any, and a predicted one."""
     products = catalog.groupBy("stock_code").agg(F.min("description").alias("description"))
-    labels = newest_labels(product_labels.withColumn("stock_code", normal_code()), "stock_code", "label_id")
+    labels = product_categories(product_labels)
     rows = products.join(labels, "stock_code", "left").withColumn("data_split", data_split("label_id")).drop("label_id")
     return predict_categories(rows, words("description"))
 

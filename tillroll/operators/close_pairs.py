@@ -1,6 +1,6 @@
 """Pairs of very similar texts in a collection too large to compare every pair.
 
-Keys meet only where they share a MinHash band of their letter trigrams (Broder, 1997), and the join passes on only
+Keys meet only where they share a MinHash band of their letter bigrams (Broder, 1997), and the join passes on only
 those whose letter counts allow the wanted score. Every pair is then scored exactly, so none is false. Equal keys are
 always found; a true pair is missed only if it shares no band, which takes several scattered edits.
 """
@@ -19,11 +19,11 @@ TALLY_WORDS = 4
 
 
 def close_pairs(
-    texts: DataFrame, min_score: int = 90, bands: int = 32, band_size: int = 4, tile_keys: int = 2_000
+    texts: DataFrame, min_score: int = 90, bands: int = 32, band_size: int = 7, tile_keys: int = 2_000
 ) -> DataFrame:
     """For distinct rows of ``text`` and ``key``: ``text``, a smaller ``match`` and their ``score``.
 
-    Empty keys are left out. Keys whose trigram sets overlap by J meet with probability
+    Empty keys are left out. Keys whose bigram sets overlap by J meet with probability
     ``1 - (1 - J ** band_size) ** bands``; the defaults suit scores from 90. A bucket with more than ``tile_keys`` keys
     is cut into tiles that different tasks compare.
     """
@@ -82,14 +82,13 @@ def _sketch(key: str, bands: int, band_size: int) -> Column:
     def sketch(keys: pa.Array) -> pa.Array:
         padded = KeyBatch([f" {text} " for text in keys.to_pylist()])
         points = padded.code_points.astype(np.uint64)
-        trigrams = (points << 42) | (np.roll(points, -1) << 21) | np.roll(points, -2)
-        ends = padded.starts + padded.lengths
-        trigrams[ends - 1] = trigrams[ends - 2] = trigrams[padded.starts]
-        distinct, trigram = np.unique(trigrams, return_inverse=True)
+        bigrams = (points << 21) | np.roll(points, -1)
+        bigrams[padded.starts + padded.lengths - 1] = bigrams[padded.starts]
+        distinct, bigram = np.unique(bigrams, return_inverse=True)
 
         buckets = np.tile(np.arange(bands, dtype=np.uint64), (len(keys), 1))
         for index, seed in enumerate(_mix(np.arange(1, bands * band_size + 1, dtype=np.uint64))):
-            least = np.minimum.reduceat(_mix(distinct ^ seed)[trigram], padded.starts)
+            least = np.minimum.reduceat(_mix(distinct ^ seed)[bigram], padded.starts)
             buckets[:, index % bands] = _mix(buckets[:, index % bands] ^ least)
 
         unary = padded.letter_counts(8 * TALLY_WORDS).T[:, :, None] > np.arange(8)

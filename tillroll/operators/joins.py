@@ -66,7 +66,7 @@ class Lookup:
         """
         if how not in ("left", "inner", "left_semi", "left_anti"):
             raise ValueError(f"a lookup cannot be joined as {how!r}")
-        if any(facts.schema[key].dataType != self.rows.schema[key].dataType for key in self.keys):
+        if any(dict(facts.dtypes)[key] != dict(self.rows.dtypes)[key] for key in self.keys):
             raise TypeError(f"the keys {self.keys} must have the same types on both sides")
 
         own_names = {key: f"_lookup_{key}" for key in self.keys}

@@ -19,7 +19,7 @@ def numeric_columns(rows: DataFrame) -> list[str]:
 
 def place_in_files() -> Column:
     """What tells apart the rows of a table read straight from Parquet, however its files are split into tasks."""
-    return F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    return F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
 
 
 def sample(rows: DataFrame, size: int = 200, seed: int = 0, place: Column | None = None) -> DataFrame:

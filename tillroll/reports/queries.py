@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.models.labels import product_categories
 from tillroll.plans.queries import ledger_run, reporting_lines
 from tillroll.reports import invoices, sales
-from tillroll.sources.tables import read_ledger
+from tillroll.sources.tables import read_ledger, read_table
 
 
 def country_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +23,12 @@ def top_products_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.top_products(reporting_lines(spark, data_dir))
 
 
+def category_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly products, units and revenue for each hand-given product category."""
+    labels = product_categories(read_table(spark, data_dir, "product_labels"))
+    return sales.category_sales(read_ledger(spark, data_dir), labels.withColumnRenamed("given_category", "category"))
+
+
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice headers rebuilt from their lines, with totals and a consistency check."""
     return invoices.invoice_headers(read_ledger(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Sales by geography, month and customer segment."""
+"""Sales by geography, month, customer segment and product category."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import invoice_date, month_number, month_start
 from tillroll.functions.general import present
 from tillroll.functions.lines import is_cancelled, line_amount, total, total_money
-from tillroll.functions.text import strip
+from tillroll.functions.text import normal_code, strip
+from tillroll.operators.joins import checked_join
 from tillroll.operators.ordering import top_per_group
 from tillroll.plans.reporting import ReportingRun
 from tillroll.workspace import checkpoint_with, stage
@@ -117,3 +118,20 @@ def top_products(reporting: DataFrame, keep: int = 10) -> DataFrame:
     )
     best = top_per_group(sales, ["country", "segment"], [F.desc("revenue"), *product], keep, rank="product_rank")
     return best.select("country", "segment", "product_rank", *product, "revenue", "net_quantity")
+
+
+def category_sales(lines: DataFrame, categories: DataFrame) -> DataFrame:
+    """The products, units and revenue of the lines not cancelled, per product category and month.
+
+    ``categories`` gives the ``category`` of each ``stock_code``, by hand or from a model. Other codes have a null one,
+    so the totals cover all sales. Fails if a code is listed twice, which would count its sales twice.
+    """
+    sums = [total("net_quantity").alias("net_quantity"), total_money("revenue").alias("revenue")]
+    by_code = (
+        lines.where(~is_cancelled())
+        .withColumns({"net_quantity": F.col("quantity"), "revenue": line_amount()})
+        .groupBy(normal_code().alias("stock_code"), F.trunc(invoice_date(), "month").alias("month_start"))
+        .agg(*sums)
+    )
+    placed = checked_join(by_code, categories.select("stock_code", "category"), ["stock_code"], "many_to_one")
+    return placed.groupBy("category", "month_start").agg(F.count("stock_code").alias("products"), *sums)

@@ -1,12 +1,12 @@
 """Parquet tables that grow batch by batch, where each batch takes effect exactly once.
 
-A batch writes ``<root>/<table>/batch=<n>/kind=changes`` for each of its tables, and then the marker
-``<root>/_commits/<n>.changes``. Readers see only marked batches, so an interrupted batch is invisible and is simply
-written again. A ``snapshot`` restates the tables in full, and readers start from the latest one. Nothing is ever
-removed; folders before a snapshot can be left to the storage's retention rules. There must be one writer at a time.
+A batch writes ``<root>/<table>/batch=<n>/kind=changes`` for each of its tables, and then a marker under
+``<root>/_commits``. Readers see only marked batches, so an interrupted batch is invisible and is simply written again.
+A ``snapshot`` restates the tables in full, and readers start from the latest one. Nothing is ever removed; folders
+before a snapshot can be left to the storage's retention rules. There must be one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,8 @@ from tillroll.sources.tables import write_table
 from tillroll.workspace import concurrently
 
 CHANGES, SNAPSHOT = "changes", "snapshot"
+# Markers are filed in numbered folders, so that finding the latest stays cheap however long a stream runs.
+MARKERS_PER_FOLDER = 250
 
 
 class BatchLog:
@@ -32,7 +34,7 @@ class BatchLog:
 
     def last_batch(self) -> int | None:
         """The number of the latest committed batch."""
-        return max((batch for batch, _ in self._live()), default=None)
+        return next((batch for batch, _ in self._newest_first()), None)
 
     def has(self, batch: int) -> bool:
         """Whether this batch has taken effect already."""
@@ -72,17 +74,27 @@ class BatchLog:
     def _path(self, table: str, batch: int, kind: str) -> str:
         return f"{self.root}/{table}/batch={batch}/kind={kind}"
 
+    def _newest_first(self) -> Iterator[tuple[int, str]]:
+        """The batch and kind of every commit."""
+        for folder in sorted(files.list_names(self.spark, f"{self.root}/_commits"), key=int, reverse=True):
+            markers = (name.split(".") for name in files.list_names(self.spark, f"{self.root}/_commits/{folder}"))
+            yield from sorted(((int(batch), kind) for batch, kind in markers), reverse=True)
+
     def _live(self, up_to: int | None = None) -> list[tuple[int, str]]:
-        """The commits that make up the tables: the latest snapshot, if any, and all later changes."""
-        markers = (name.split(".") for name in files.list_names(self.spark, f"{self.root}/_commits"))
-        commits = sorted((int(batch), kind) for batch, kind in markers if up_to is None or int(batch) <= up_to)
-        return commits[max((index for index, (_, kind) in enumerate(commits) if kind == SNAPSHOT), default=0) :]
+        """The commits that make up the tables, oldest first: the latest snapshot, if any, and all later changes."""
+        live = []
+        for batch, kind in self._newest_first():
+            if up_to is None or batch <= up_to:
+                live.append((batch, kind))
+                if kind == SNAPSHOT:
+                    break
+        return live[::-1]
 
     def _write(self, batch: int, kind: str, tables: dict[str, DataFrame]) -> None:
         writes = [partial(write_table, rows, self._path(table, batch, kind)) for table, rows in tables.items()]
         for table, written in zip(tables, concurrently(self.spark, *writes)):
             self._schemas[table] = written.schema
-        files.create_marker(self.spark, f"{self.root}/_commits/{batch}.{kind}")
+        files.create_marker(self.spark, f"{self.root}/_commits/{batch // MARKERS_PER_FOLDER}/{batch}.{kind}")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

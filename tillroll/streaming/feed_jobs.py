@@ -14,10 +14,10 @@ from tillroll.customers.rfm import segment_customers, segment_lookup
 from tillroll.functions.dates import invoice_date
 from tillroll.functions.lines import is_cancelled, line_amount, total_money
 from tillroll.functions.text import strip
-from tillroll.operators.joins import Lookup
+from tillroll.operators.joins import Lookup, estimate_key_counts
 from tillroll.settings import SCORE_RULES, TEXT_RULES, ScoreRules, TextRules
 from tillroll.sources.batches import latest_per_key
-from tillroll.streaming.job import OPENING_BATCH, StreamJob
+from tillroll.streaming.job import OPENING_BATCH, AppendingJob, CommittingJob
 from tillroll.workspace import checkpoint, concurrently
 
 
@@ -26,7 +26,7 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["message_id"])
 
 
-class LineIngest(StreamJob):
+class LineIngest(AppendingJob):
     """Lands every message once, normalised and flagged. Descriptions are not reconciled."""
 
     def __init__(self, spark: SparkSession, root: str, rules: TextRules = TEXT_RULES):
@@ -37,16 +37,12 @@ class LineIngest(StreamJob):
         dated = normalize_text(first_deliveries(source), self.rules).withColumn("invoice_date", invoice_date())
         return add_quality_flags(dated).drop("no_description_or_price")
 
-    def store(self, rows: DataFrame, batch: int) -> None:
-        self.log.commit(batch, lines=rows)
-
-    def read(self) -> DataFrame:
-        return self.log.read("lines").drop("batch")
 
-
-class LiveReportingLines(StreamJob):
+class LiveReportingLines(AppendingJob):
     """Gives every message the description, issue and segment that a ledger yields, and marks pairs that it lacks."""
 
+    columns = ("message_id", "invoice", *PAIR, "customer_id", "country")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -58,6 +54,8 @@ class LiveReportingLines(StreamJob):
     ):
         super().__init__(spark, root)
         self.rules = text_rules
+        # The keys that are hot in the ledger are taken to be hot in the feed too.
+        self.customer_counts = estimate_key_counts(ledger, "customer_id")
 
         def known_pairs() -> Lookup:
             mapping = Reconciliation.of(ledger, description_rules, text_rules).mapping
@@ -70,13 +68,8 @@ class LiveReportingLines(StreamJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         normalized = normalize_text(first_deliveries(source), self.rules)
-        return normalized.select("message_id", "invoice", *PAIR, "orig_description", "customer_id")
-
-    def store(self, rows: DataFrame, batch: int) -> None:
-        if not (self.pairs.is_broadcast and self.segments.is_broadcast):
-            # Shuffled lookups read the batch once more, to find its hot keys.
-            rows = checkpoint(rows)
-        enriched = self.segments.join(self.pairs.join(rows)).select(
+        described = self.pairs.join(normalized, key_counts=self.pairs.rows)
+        return self.segments.join(described, key_counts=self.customer_counts).select(
             "message_id",
             "invoice",
             "stock_code",
@@ -87,15 +80,13 @@ class LiveReportingLines(StreamJob):
             "customer_id",
             "segment",
         )
-        self.log.commit(batch, lines=enriched)
-
-    def read(self) -> DataFrame:
-        return self.log.read("lines").drop("batch")
 
 
-class DescriptionWinners(StreamJob):
+class DescriptionWinners(CommittingJob):
     """Keeps the winning description of every conflicting code current; a batch votes again on the codes it touches."""
 
+    columns = ("message_id", "invoice", *PAIR, "quantity")
+
     def __init__(self, spark: SparkSession, root: str, description_rules: DataFrame, rules: TextRules = TEXT_RULES):
         super().__init__(spark, root)
         self.description_rules = description_rules
@@ -108,7 +99,7 @@ class DescriptionWinners(StreamJob):
             self.log.commit(OPENING_BATCH, pairs=pairs, winners=winners(pairs, self.description_rules))
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return first_deliveries(source.select("message_id", "invoice", *PAIR, "quantity"))
+        return first_deliveries(source)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         touched = added = checkpoint(pair_totals(rows, self.rules))
@@ -124,9 +115,11 @@ class DescriptionWinners(StreamJob):
         return latest_per_key(self.log.read("winners"), ["stock_code"])
 
 
-class DailyCountryRevenue(StreamJob):
+class DailyCountryRevenue(CommittingJob):
     """Keeps the lines, revenue and cancelled amount of every day and country current; late lines correct their day."""
 
+    columns = ("message_id", "invoice", "quantity", "invoice_ts", "price", "country")
+
     def transform(self, source: DataFrame) -> DataFrame:
         dated = source.where(F.col("invoice_ts").isNotNull()).select(
             "message_id",

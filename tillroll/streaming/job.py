@@ -6,7 +6,8 @@ from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillroll.sources.batches import BatchLog
 from tillroll.workspace import small_table
@@ -27,16 +28,20 @@ _STARTING = Lock()
 class StreamJob(ABC):
     """A stream that feeds a table. Started again on the same root, it carries on where it stopped."""
 
+    # The columns of its source that a job reads.
+    columns: tuple[str, ...] = ("*",)
+
     def __init__(self, spark: SparkSession, root: str):
-        self.log = BatchLog(spark, root)
+        self.spark = spark
+        self.root = root
 
     def transform(self, source: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream itself, with state across batches."""
         return source
 
     @abstractmethod
-    def store(self, rows: DataFrame, batch: int) -> None:
-        """Commit one batch of new or updated rows."""
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        """How the transformed stream is written."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -47,25 +52,52 @@ class StreamJob(ABC):
 
         The first start fixes the number of ``state_partitions`` for good; the default is one per core.
         """
-        spark = source.sparkSession
-        writer = (
-            self.transform(source)
-            .writeStream.outputMode("update")
-            .foreachBatch(self._store_once)
-            .option("checkpointLocation", f"{self.log.root}/_checkpoint")
-        )
+        writer = self.sink(self.transform(source.select(*self.columns)))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        spark = source.sparkSession
         partitions = state_partitions or spark.sparkContext.defaultParallelism
         with _STARTING:
             defaults = {name: spark.conf.get(name, None) or value for name, value in STATE_SETTINGS.items()}
             with _session_settings(spark, {**defaults, "spark.sql.shuffle.partitions": str(partitions)}):
-                return writer.start()
+                return writer.start(checkpointLocation=f"{self.root}/_checkpoint")
 
     def run(self, source: DataFrame, every: str | None = None, state_partitions: int | None = None) -> DataFrame:
         """``start`` the job, wait until it stops, and return the table, which is empty if nothing has ever arrived."""
+        self.start(source, every, state_partitions).awaitTermination()
+        return self.read()
+
+
+class AppendingJob(StreamJob):
+    """A job that only adds rows to the Parquet table ``<root>/lines``, through Spark's own exactly-once file sink."""
+
+    _schema: StructType | None = None
+
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        self._schema = rows.schema
+        return rows.writeStream.format("parquet").option("path", f"{self.root}/lines")
+
+    def read(self) -> DataFrame:
+        return self.spark.read.load(f"{self.root}/lines", format="parquet", schema=self._schema)
+
+
+class CommittingJob(StreamJob):
+    """A job that updates rows, or writes several tables at once, and so commits its batches to a ``BatchLog``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.log = BatchLog(spark, root)
+
+    @abstractmethod
+    def store(self, rows: DataFrame, batch: int) -> None:
+        """Commit one batch of new or updated rows."""
+
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.outputMode("update").foreachBatch(self._store_once)
+
+    def run(self, source: DataFrame, every: str | None = None, state_partitions: int | None = None) -> DataFrame:
         self.start(source, every, state_partitions).awaitTermination()
         if self.log.last_batch() is None:
-            self.store(self.transform(small_table(self.log.spark, [], source.schema)), OPENING_BATCH)
+            self.store(self.transform(small_table(self.spark, [], source.schema)), OPENING_BATCH)
         return self.read()
 
     def _store_once(self, rows: DataFrame, batch: int) -> None:

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.customers.rfm import purchases
+from tillroll.customers.rfm import PURCHASE_COLUMNS, purchases
 from tillroll.plans.customer_table import CustomerTable, purchase_histories
 from tillroll.settings import SCORE_RULES, ScoreRules
 from tillroll.sources.csv_import import Loaded, load_log, parse
-from tillroll.streaming.job import StreamJob
+from tillroll.streaming.job import CommittingJob
 
 
-class CsvIngest(StreamJob):
+class CsvIngest(CommittingJob):
     """Loads each CSV file of a ``read_text`` stream once, by its own header. Its table is the load log per file."""
 
     def store(self, rows: DataFrame, batch: int) -> None:
@@ -23,9 +23,11 @@ class CsvIngest(StreamJob):
         return load_log(self.loaded())
 
 
-class LiveSegments(StreamJob):
+class LiveSegments(CommittingJob):
     """Keeps every customer's measures, scores and segment current. Idle customers age and are never forgotten."""
 
+    columns = PURCHASE_COLUMNS
+
     def __init__(self, spark: SparkSession, root: str, rules: ScoreRules = SCORE_RULES):
         super().__init__(spark, root)
         self.customers = CustomerTable(spark, root, rules)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.customers.rfm import PURCHASE_COLUMNS
 from tillroll.sources.queries import restored_exports
 from tillroll.sources.tables import read_ledger, read_rules
 from tillroll.streaming.feed_jobs import DailyCountryRevenue, DescriptionWinners, LineIngest, LiveReportingLines
@@ -29,7 +28,7 @@ def stream_reporting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     job, feed = concurrently(
         spark,
         lambda: LiveReportingLines(spark, root, read_ledger(spark, data_dir), read_rules(spark, data_dir)),
-        lambda: replay_table(spark, data_dir, "invoice_feed"),
+        lambda: replay_table(spark, data_dir, "invoice_feed", *LiveReportingLines.columns),
     )
     return feed.into(job)
 
@@ -37,14 +36,16 @@ def stream_reporting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table, kept current while the ledger streams in."""
     job = LiveSegments(spark, scratch_folder(spark, "live-segments"))
-    return replay_table(spark, data_dir, "invoice_lines", *PURCHASE_COLUMNS).into(job)
+    return replay_table(spark, data_dir, "invoice_lines", *job.columns).into(job)
 
 
 def stream_description_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning description of every conflicting code, starting from the ledger and following the feed."""
     job = DescriptionWinners(spark, scratch_folder(spark, "live-winners"), read_rules(spark, data_dir))
     feed, _ = concurrently(
-        spark, lambda: replay_table(spark, data_dir, "invoice_feed"), lambda: job.seed(read_ledger(spark, data_dir))
+        spark,
+        lambda: replay_table(spark, data_dir, "invoice_feed", *job.columns),
+        lambda: job.seed(read_ledger(spark, data_dir)),
     )
     return feed.into(job)
 
@@ -52,4 +53,4 @@ def stream_description_winners(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's revenue per day and country, with late lines booked on their invoice date."""
     job = DailyCountryRevenue(spark, scratch_folder(spark, "live-revenue"))
-    return replay_table(spark, data_dir, "invoice_feed").into(job)
+    return replay_table(spark, data_dir, "invoice_feed", *job.columns).into(job)

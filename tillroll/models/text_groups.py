@@ -1,24 +1,28 @@
 """Product groups discovered from the words in their names, without labels."""
 
-from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import PCA, CountVectorizer, Normalizer, StandardScaler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import words
-from tillroll.models.clustering import best_kmeans
+from tillroll.models.clustering import SETTLED, best_kmeans
 from tillroll.models.features import in_fixed_order
 from tillroll.models.text_classes import ANY_TEXT
 from tillroll.operators.ordering import top_per_group
 from tillroll.workspace import checkpoint, checkpoint_with
 
-# The number of words that the model knows, the commonest first. It bounds the centres, which every task receives.
-VOCABULARY_SIZE = 10_000
+# The model knows the commonest words that at least a share of the names use. Their number bounds its size.
+VOCABULARY_SIZE = 500
+MIN_WORD_SHARE = 0.004
 
 
 def text_groups(catalog: DataFrame, groups: int = 16, label_words: int = 3) -> DataFrame:
     """Every code with its smallest description, a ``group_id``, and that group's typical words and size.
 
-    Names are grouped by the cosine of their TF-IDF vectors.
+    Names are first reduced to the strongest principal components of their words. Those are the words that occur
+    together, such as a material and the things made of it. Colours and patterns go with anything and so drop out;
+    without this step they would decide the groups.
     """
     names = catalog.groupBy("stock_code").agg(F.min("description").alias("description"))
     terms = F.array_distinct(F.filter(words("description"), lambda word: F.length(word) > 2))
@@ -34,11 +38,20 @@ def _assign(products: DataFrame, count: int, groups: int) -> DataFrame:
     if count < 2:
         return products.withColumn("group_id", F.lit(0))
     products = in_fixed_order(products, "stock_code", count)
-    counter = CountVectorizer(inputCol="terms", outputCol="counts", minDF=2, vocabSize=VOCABULARY_SIZE)
-    counts = counter.fit(products).transform(products)
-    rarity = IDF(inputCol="counts").fit(counts).idf + 1
-    points = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features").transform(counts)
-    model = best_kmeans(points, [groups], distanceMeasure="cosine", tol=1e-3)[groups]
+    min_names = max(2, count * MIN_WORD_SHARE)
+    counter = CountVectorizer(inputCol="terms", outputCol="counts", minDF=min_names, vocabSize=VOCABULARY_SIZE)
+    known_words = counter.fit(products)
+    reduction = Pipeline(
+        stages=[
+            known_words,
+            StandardScaler(inputCol="counts", outputCol="scaled"),
+            PCA(k=min(groups, len(known_words.vocabulary)), inputCol="scaled", outputCol="components"),
+            StandardScaler(withMean=True, withStd=False, inputCol="components", outputCol="centred"),
+            Normalizer(inputCol="centred", outputCol="features"),
+        ]
+    )
+    points = checkpoint(reduction.fit(products).transform(products).select(*products.columns, "features"))
+    model = best_kmeans(points, [groups], tol=SETTLED)[groups]
     return model.transform(points).select(*products.columns, F.col("cluster_id").alias("group_id"))
 
 

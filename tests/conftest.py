@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.tables import awkward_tables, write_tables
+from tillroll.operators.groups import WINDOW_SETTING
 from tillroll.session import build_session
 
 
@@ -28,12 +29,13 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def shuffling_spark(spark) -> SparkSession:
-    """A session that treats small tables like large ones: nothing is broadcast, and no partitions are merged.
+    """A session that treats small tables like large ones: nothing is broadcast, gathered or merged.
 
     It also has a time zone with daylight saving, and the other of Spark's two case mappings.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(WINDOW_SETTING, "0")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
     session.conf.set("spark.sql.session.timeZone", "Europe/Berlin")

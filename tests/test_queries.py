@@ -52,7 +52,12 @@ def check(name, spark, data_dir):
 @pytest.fixture(scope="module")
 def checks(request, spark, shuffling_spark, small_data, awkward_data, empty_data):
     """The selected cases, run a few at a time because each leaves most cores idle."""
-    inputs = {"small": (spark, small_data), "awkward": (shuffling_spark, awkward_data), "empty": (spark, empty_data)}
+    inputs = {
+        "small": (spark, small_data),
+        "awkward": (shuffling_spark, awkward_data),
+        "awkward, known to be small": (spark, awkward_data),
+        "empty": (spark, empty_data),
+    }
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(5) as pool:
         yield {
@@ -64,6 +69,7 @@ def checks(request, spark, shuffling_spark, small_data, awkward_data, empty_data
 @pytest.mark.parametrize(
     "name, tables",
     [(name, tables) for tables in ("small", "awkward") for name in QUERIES]
+    + [(name, "awkward, known to be small") for name in ("repair_placeholders", "reporting_lines")]
     + [(name, "empty") for name in MEASURING_QUERIES],
 )
 def test_query(checks, name, tables):

@@ -31,7 +31,7 @@ def fill_descriptions(lines: DataFrame, reconciliation: Reconciliation) -> DataF
     """The lines that cleaning leaves without a description, filled if their product has exactly one to offer."""
     offer = F.when(F.col("stock_code").isNotNull() & (F.col("final_description") != ""), F.col("final_description"))
     codes = (
-        reconciliation.mapping.select("stock_code", "final_description")
+        reconciliation.voted.select("stock_code", "final_description")
         .distinct()
         .groupBy("stock_code")
         .agg(

@@ -15,24 +15,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.cleaning.variants import PAIR, PAIR_TOTALS, mark_barred, overrides, pair_totals, variants
-from tillroll.functions.general import flag
+from tillroll.functions.general import present
 from tillroll.functions.lines import total
 from tillroll.functions.text import is_upper_case, keyword_category
+from tillroll.operators.groups import with_group_totals
 from tillroll.operators.joins import Lookup
-from tillroll.operators.ordering import top_per_group
 from tillroll.settings import TEXT_RULES, TextRules
-from tillroll.workspace import checkpoint
+from tillroll.workspace import checkpoint_with
 
 
 class Reconciliation:
-    """What one ledger's codes and texts resolve to. Each step is computed when first needed, and only once.
+    """What one ledger's codes and texts resolve to.
 
-    ``pairs`` are the ledger's ``pair_totals``. They are stored with what the hand-kept rules say about each.
+    ``pairs`` are the ledger's ``pair_totals``. They are stored with what the hand-kept rules say about each, and all
+    the tables here are derived from them without another look at the lines.
     """
 
     def __init__(self, pairs: DataFrame, description_rules: DataFrame, rules: TextRules = TEXT_RULES):
         ruled = mark_barred(pairs, description_rules).join(overrides(description_rules), "stock_code", "left")
-        self.pairs = checkpoint(ruled)
+        self.pairs, measured = checkpoint_with(ruled, count=F.count("*"))
+        self.pair_count = measured["count"]
         self.rules = rules
 
     @classmethod
@@ -41,70 +43,49 @@ class Reconciliation:
         return cls(pair_totals(lines, rules), description_rules, rules)
 
     @cached_property
-    def verdicts(self) -> Lookup:
-        """Per conflicting code: its ``first_winner``, whether it is ``still_conflicting``, and its ``final_winner``.
-
-        Repair changes the quantity of the first winner only, so the second vote is between it and the best other real
-        text. Both votes therefore need just a code's two best real texts and the sum of its placeholders.
-        """
-        candidates = variants(self.pairs)
-        placeholder = F.col("description").contains(self.rules.placeholder)
-        order = [F.desc("net_quantity"), "barred", "description"]
-        contenders = top_per_group(candidates.where(~placeholder), ["stock_code"], order, 2).unionByName(
-            candidates.where(placeholder).withColumn("rank", F.lit(0))
+    def voted(self) -> DataFrame:
+        """Every pair with its ``repaired_description``, its ``final_description`` and ``still_conflicting``."""
+        text, quantity = F.col("description"), F.col("net_quantity")
+        ballot = F.when(present(*PAIR), _ballot(quantity, F.col("barred"), text))
+
+        first_vote = self._per("stock_code", self.pairs, texts=F.count(ballot), leader=F.min(ballot))
+        stand_in = F.when(text.contains(self.rules.placeholder), _winner(F.col("leader")))
+        repaired = first_vote.withColumn("repaired_description", F.coalesce(stand_in, text))
+
+        # Repair changes the quantity of the leader only, so the second vote is between it and the best other text.
+        leads = F.col("repaired_description") == F.col("leader.text")
+        second_vote = self._per(
+            "stock_code", repaired, absorbed=F.sum(F.when(leads, quantity)), rival=F.min(F.when(~leads, ballot))
         )
-        ballot = _ballot(F.col("net_quantity"), F.col("barred"), F.col("description"))
-        tally = contenders.groupBy("stock_code").agg(
-            F.count("*").alias("texts"),
-            F.min(ballot).alias("leader"),
-            F.min(F.when(F.col("rank") == 1, ballot)).alias("best_text"),
-            F.min(F.when(F.col("rank") == 2, ballot)).alias("second_text"),
-            total(F.when(placeholder, F.col("net_quantity"))).alias("placeholder_quantity"),
+        second_leader = F.least(_ballot(F.col("absorbed"), F.col("leader.barred"), F.col("leader.text")), "rival")
+        agreed = F.when(text.isNotNull(), _winner(second_leader))
+        return second_vote.select(
+            *PAIR,
+            *PAIR_TOTALS,
+            "texts",
+            "repaired_description",
+            F.col("rival").isNotNull().alias("still_conflicting"),
+            F.coalesce("forced_description", agreed, "repaired_description").alias("final_description"),
         )
 
-        text_leads = F.col("leader").eqNullSafe(F.col("best_text"))
-        rival = F.when(text_leads, F.col("second_text")).otherwise(F.col("best_text"))
-        absorbed = F.col("placeholder_quantity") + F.when(text_leads, F.col("leader.quantity")).otherwise(0)
-        second_leader = F.least(_ballot(absorbed, F.col("leader.barred"), F.col("leader.text")), rival)
-        undecided = F.col("leader.barred")
-        decided = tally.where("texts > 1").select(
-            "stock_code",
-            F.when(~undecided, F.col("leader.text")).alias("first_winner"),
-            (undecided | rival.isNotNull()).alias("still_conflicting"),
-            F.when(~undecided & ~second_leader["barred"], second_leader["text"]).alias("final_winner"),
-        )
-        return Lookup.of(decided, "stock_code")
-
     @cached_property
-    def repaired_pairs(self) -> DataFrame:
-        """Every pair with its code's verdict and its ``repaired_description``, the text after placeholder repair."""
-        stand_in = F.when(F.col("description").contains(self.rules.placeholder), F.col("first_winner"))
-        return self.verdicts.join(self.pairs).withColumn("repaired_description", F.coalesce(stand_in, "description"))
-
-    @cached_property
-    def _notes(self) -> Lookup:
-        texts = self.repaired_pairs.where(F.col("still_conflicting") & ~is_upper_case("repaired_description"))
-        category = keyword_category("repaired_description", self.rules)
-        notes = texts.select("repaired_description").distinct().withColumn("issue_category", category)
-        return Lookup.of(notes, "repaired_description")
-
-    @property
     def notes(self) -> DataFrame:
         """The distinct staff notes: ``description`` and ``issue_category``."""
-        return self._notes.rows.withColumnRenamed("repaired_description", "description")
+        texts = self.voted.where(_reveals_note()).select(F.col("repaired_description").alias("description"))
+        return texts.distinct().withColumn("issue_category", keyword_category("description", self.rules))
 
     @cached_property
     def mapping(self) -> DataFrame:
         """Every pair, nulls included, with its repaired and final description, its issue category and its totals."""
-        agreed = F.when(F.col("description").isNotNull(), F.col("final_winner"))
-        final = F.coalesce("forced_description", agreed, "repaired_description")
-        return self._notes.join(self.repaired_pairs).select(
-            *PAIR, "repaired_description", final.alias("final_description"), "issue_category", *PAIR_TOTALS
+        marked = self._per("repaired_description", self.voted, is_note=F.max(F.when(_reveals_note(), True)))
+        category = F.when(F.col("is_note"), keyword_category("repaired_description", self.rules))
+        return marked.select(
+            *PAIR, "repaired_description", "final_description", category.alias("issue_category"), *PAIR_TOTALS
         )
 
     @cached_property
     def corrections(self) -> Lookup:
-        """The pairs whose lines get another description or an issue: usually a small part of the mapping."""
+        """The pairs whose lines get another description or an issue."""
         changes = self.mapping.where("NOT final_description <=> description OR issue_category IS NOT NULL")
         return Lookup.of(changes.select(*PAIR, "final_description", "issue_category"), *PAIR, null_safe=True)
 
@@ -122,20 +103,31 @@ class Reconciliation:
         """The variants of the conflicting codes after placeholder repair, and how many lines each gained by it."""
         moved = F.when(F.col("description") != F.col("repaired_description"), F.col("line_count"))
         return (
-            variants(self.repaired_pairs)
-            .where(F.col("still_conflicting").isNotNull())
+            variants(self.voted)
+            .where("texts > 1")
             .groupBy("stock_code", "repaired_description")
             .agg(
                 F.sum("net_quantity").alias("net_quantity"),
                 total(moved).alias("repaired_lines"),
-                flag(F.max("still_conflicting")).alias("still_conflicting"),
+                F.max("still_conflicting").alias("still_conflicting"),
             )
             .withColumnRenamed("repaired_description", "description")
         )
 
+    def _per(self, key: str, pairs: DataFrame, **totals: Column) -> DataFrame:
+        return with_group_totals(pairs, key, self.pair_count, **totals)
+
 
 def _ballot(quantity: Column, barred: Column, text: Column) -> Column:
     """A value whose smallest is the leader of a vote: most units, then allowed before barred, then the text."""
-    return F.struct(
-        F.bitwise_not(quantity).alias("place"), barred.alias("barred"), text.alias("text"), quantity.alias("quantity")
-    )
+    return F.struct(F.bitwise_not(quantity).alias("place"), barred.alias("barred"), text.alias("text"))
+
+
+def _winner(leader: Column) -> Column:
+    """The text that wins a vote. A barred leader leaves no winner; a runner-up never moves up."""
+    return F.when(~leader["barred"], leader["text"])
+
+
+def _reveals_note() -> Column:
+    """Whether a pair shows its text to be a staff note."""
+    return F.col("still_conflicting") & ~is_upper_case("repaired_description")

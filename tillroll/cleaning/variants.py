@@ -1,7 +1,7 @@
 """The texts typed under each product code, and the vote by net quantity between them.
 
 Everything about descriptions depends only on a line's code and text. So the ledger is reduced once to its distinct
-pairs, and all further work is on those. A code can have any number of texts, so they are aggregated, never gathered.
+pairs, and all further work is on those. A code can have any number of texts, and a text any number of codes.
 """
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.general import flag, present
 from tillroll.functions.lines import is_cancelled, total
 from tillroll.functions.text import fix_spelling, normal_code, strip
-from tillroll.operators.joins import Lookup
+from tillroll.operators.groups import with_group_totals
 from tillroll.settings import TEXT_RULES, TextRules
-from tillroll.workspace import checkpoint
+from tillroll.workspace import checkpoint_with
 
 PAIR = ("stock_code", "description")
 PAIR_TOTALS = ("net_quantity", "line_count", "cancelled_lines")
@@ -44,9 +44,9 @@ def variants(pairs: DataFrame) -> DataFrame:
 
 def conflicts(pairs: DataFrame) -> DataFrame:
     """The variants of the codes that have several, each with its code's ``variant_count``."""
-    candidates = variants(checkpoint(pairs)).select(*PAIR, "net_quantity", "line_count")
-    contested = candidates.groupBy("stock_code").agg(F.count("*").alias("variant_count")).where("variant_count > 1")
-    return Lookup.of(contested, "stock_code").join(candidates, "inner")
+    stored, measured = checkpoint_with(pairs.select(*PAIR, "net_quantity", "line_count"), count=F.count("*"))
+    counted = with_group_totals(variants(stored), "stock_code", measured["count"], variant_count=F.count("*"))
+    return counted.where("variant_count > 1")
 
 
 def mark_barred(candidates: DataFrame, description_rules: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from tillroll.cleaning.queries import classify_issues
 from tillroll.matching import fuzzy, merges
 from tillroll.products.queries import product_catalog
 from tillroll.sources.tables import read_ledger, read_table
+from tillroll.workspace import checkpoint
 
 
 def fuzzy_top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def fuzzy_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def note_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff notes grouped by chains of suggestions, so that each group is reviewed once."""
-    notes = classify_issues(spark, data_dir)
+    notes = checkpoint(classify_issues(spark, data_dir))
     return fuzzy.clusters(notes, fuzzy.suggested_pairs(notes))
 
 

@@ -9,7 +9,8 @@ from tillroll.plans import validation
 from tillroll.plans.cleaned_table import CleanedTable
 from tillroll.plans.customer_table import CustomerTable
 from tillroll.plans.feed import monthly_batches
-from tillroll.plans.reporting import ReportingRun, run_reporting, write_issue_bundle
+from tillroll.plans.reporting import ReportingRun, run_reporting, write_issue_bundle, write_support_bundle
+from tillroll.products.queries import product_catalog
 from tillroll.sources.csv_export import read_reporting_csv
 from tillroll.sources.queries import restored_exports
 from tillroll.sources.tables import read_ledger, read_rules, read_table
@@ -45,7 +46,8 @@ def reporting_csv_export(spark: SparkSession, data_dir: str, output: str | None
 
 def model_bundle_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A manifest of bundle Support, written with the customer segments and the product catalogue."""
-    return ledger_run(spark, data_dir).write_support_bundle(output or scratch_folder(spark, "support"))
+    tables = concurrently(spark, lambda: rfm_segments(spark, data_dir), lambda: product_catalog(spark, data_dir))
+    return write_support_bundle(*tables, output or scratch_folder(spark, "support"))
 
 
 def issue_bundle_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -12,9 +12,9 @@ from tillroll.functions.numbers import share
 from tillroll.functions.text import is_upper_case, normal_code, strip
 from tillroll.operators.cooccurrence import top_partners
 from tillroll.operators.graphs import connected_components
-from tillroll.operators.joins import Lookup
+from tillroll.operators.groups import with_group_totals
 from tillroll.settings import TEXT_RULES, TextRules
-from tillroll.workspace import checkpoint
+from tillroll.workspace import checkpoint, checkpoint_with
 
 
 def code_families(lines: DataFrame) -> DataFrame:
@@ -42,20 +42,18 @@ def identity_groups(lines: DataFrame, rules: TextRules = TEXT_RULES) -> DataFram
 
     Each code is linked to the smallest code of each of its names, which connects the same codes as linking all of them.
     """
-    pairs = checkpoint(pair_totals(lines.where(F.col("price") > 0), rules).select(*PAIR))
+    priced = pair_totals(lines.where(F.col("price") > 0), rules).select(*PAIR)
+    pairs, measured = checkpoint_with(priced, count=F.count("*"))
     named = variants(pairs).where(is_upper_case("description"))
-    anchors = Lookup.of(named.groupBy("description").agg(F.min("stock_code").alias("anchor")), "description")
-    links = anchors.join(named, "inner").select("stock_code", "anchor")
+    links = with_group_totals(named, "description", measured["count"], anchor=F.min("stock_code")).drop("description")
 
     # Every name is counted at its anchor, so that a group's names add up without counting any twice.
     codes = links.groupBy("stock_code").agg(F.count_if(F.col("stock_code") == F.col("anchor")).alias("names"))
-    placed = checkpoint(
-        codes.join(connected_components(links).toDF("stock_code", "root"), "stock_code", "left").select(
-            "stock_code", F.coalesce("root", "stock_code").alias("group_code"), "names"
-        )
+    placed = codes.join(connected_components(links).toDF("stock_code", "root"), "stock_code", "left").select(
+        "stock_code", F.coalesce("root", "stock_code").alias("group_code"), "names"
     )
-    groups = placed.groupBy("group_code").agg(F.count("*").alias("group_size"), F.sum("names").alias("name_count"))
-    return Lookup.of(groups, "group_code").join(placed.drop("names"))
+    sizes = {"group_size": F.count("*"), "name_count": F.sum("names")}
+    return with_group_totals(placed, "group_code", measured["count"], **sizes).drop("names")
 
 
 def pair_affinity(lines: DataFrame, keep: int = 5) -> DataFrame:

@@ -57,7 +57,13 @@ def misspelt(rng: random.Random, text: str) -> str:
 def test_scores_equal_the_textbook_method(keys):
     keys = [*keys, "a" * 63, "ab" * 32]
     left, right = np.indices((len(keys), len(keys))).reshape(2, -1)
-    assert list(KeyBatch(keys).scores(left, right)) == [plain_score(one, other) for one in keys for other in keys]
+    batch, wanted = KeyBatch(keys), [plain_score(one, other) for one in keys for other in keys]
+    assert list(batch.scores(left, right)) == wanted
+
+    table = np.full((len(keys), len(keys)), -1)
+    for some, scores in batch.score_tables(np.arange(len(keys)), np.arange(len(keys))):
+        table[some] = scores
+    assert list(table.ravel()) == wanted
 
 
 def test_halves_are_taken_to_the_even_score():

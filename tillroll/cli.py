@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        _list_queries()
+        print("\n".join(_query_list()))
         return
     if options.command == "stream" and options.job in ("reporting", "winners") and not options.data:
         parser.error(f"the {options.job} job starts from a ledger: give --data")
@@ -49,11 +49,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.show, truncate=40)
 
 
-def _list_queries() -> None:
+def _query_list() -> Iterator[str]:
     for package in registry.PACKAGES:
-        print(package)
+        yield package
         for name, query in registry.queries_of(package).items():
-            print(f"  {name:30}{inspect.getdoc(query).splitlines()[0]}")
+            yield f"  {name:30}{inspect.getdoc(query).splitlines()[0]}"
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -4,8 +4,8 @@ Without a lowest score, nothing can be ruled out in advance, so each key first e
 
 1. Keys are sorted, and each is matched among its neighbours. Its last match there is a floor for its final matches.
 2. A floor limits how much longer or shorter a match can be, so the key visits only those bands of lengths.
-3. Bands and their visitors are cut into tiles of bounded size. Within a tile, letter counts give a ceiling on each
-   score, only keys whose ceiling reaches the floor are scored, and only the best few leave the task.
+3. Bands and their visitors are cut into tiles of bounded size. A tile is scored in one task, and only the best few
+   matches that reach a key's floor leave it.
 
 Keys that resemble nothing have low floors and visit most tiles, so the worst case grows with the square of the number
 of distinct keys. It is spread evenly, and never turns into rows.
@@ -24,9 +24,8 @@ from tillroll.operators.ordering import top_per_group
 from tillroll.operators.subsequence import KeyBatch
 from tillroll.workspace import checkpoint, checkpoint_with, task_count
 
-NEIGHBOURS = 128
+NEIGHBOURS = 512
 BAND_RATIO = 1.25
-CELLS_PER_PASS = 500_000
 
 
 def best_matches(texts: DataFrame, keep: int = 5, min_score: int = 0, tile_letters: int = 400_000) -> DataFrame:
@@ -100,39 +99,26 @@ def _tiled(probes: DataFrame, targets: DataFrame, probe_shards: int, tile_letter
 def _floors(batch: pa.RecordBatch, keep: int) -> pa.RecordBatch:
     """For each distinct key of a sorted batch, the score of its last match among its neighbours."""
     keys = KeyBatch(batch["key"].to_pylist())
-    probes = np.flatnonzero(batch["rank"].to_numpy() == 1)
-    width = min(NEIGHBOURS, len(batch))
-    floors = np.zeros(len(probes), np.int32)
-    if width >= keep:
-        neighbours = np.clip(probes - width // 2, 0, len(batch) - width)[:, None] + np.arange(width)
-        scores = keys.scores(probes.repeat(width), neighbours.ravel()).reshape(-1, width)
-        floors = np.sort(scores)[:, -keep]
-    return pa.record_batch({"key": batch["key"].take(probes), "floor": floors})
+    floors = np.zeros(len(batch), np.int32)
+    for neighbours in np.array_split(np.arange(len(batch)), len(batch) // NEIGHBOURS + 1):
+        if len(neighbours) >= keep:
+            for some, scores in keys.score_tables(neighbours, neighbours):
+                floors[neighbours[some]] = np.sort(scores, kind="stable")[:, -keep]
+    return pa.record_batch({"key": batch["key"], "floor": floors}).filter(batch["rank"].to_numpy() == 1)
 
 
 def _search_tile(probes: pa.Table, targets: pa.Table, keep: int) -> pa.Table:
     """The best matches that one tile's targets offer each of its probes, as far as they reach the probe's floor."""
     targets = targets.sort_by("text")
-    keys = KeyBatch(targets["key"].to_pylist() + probes["key"].to_pylist())
-    first_probe = len(targets)
-    counts = keys.letter_counts()
-    counts = counts[counts[:, :first_probe].any(axis=1)]
-    floors = probes["floor"].to_numpy()
-
-    found = []
-    for some in np.array_split(np.arange(len(probes)), len(probes) * len(targets) // CELLS_PER_PASS + 1):
-        shared_letters = np.zeros((len(some), len(targets)), counts.dtype)
-        for count in counts:
-            shared_letters += np.minimum(count[first_probe + some, None], count[:first_probe])
-        both_lengths = keys.lengths[first_probe + some, None] + keys.lengths[:first_probe]
-        row, target = np.nonzero(shared_letters * np.int64(400) >= both_lengths * (2 * floors[some, None] - 1))
-        scored = np.stack([some[row], target, keys.scores(first_probe + some[row], target)])
-        scored = scored[:, scored[2] >= floors[scored[0]]]
-        scored = scored[:, np.lexsort((-scored[2], scored[0]))]
-        place = np.arange(scored.shape[1]) - np.searchsorted(scored[0], scored[0])
-        found.append(scored[:, place < keep])
-
-    probe, target, scores = np.concatenate(found, axis=1)
-    return pa.table(
-        {"key": probes["key"].take(probe), "match": targets["text"].take(target), "score": scores.astype(np.int32)}
-    )
+    keys = KeyBatch(probes["key"].to_pylist() + targets["key"].to_pylist())
+    found = [np.empty((3, 0), np.int64)]
+    for some, scores in keys.score_tables(np.arange(len(probes)), len(probes) + np.arange(len(targets))):
+        rows = np.arange(len(some))
+        for _ in range(min(keep, len(targets))):
+            best = scores.argmax(axis=1)
+            found.append(np.stack([some, best, scores[rows, best]]))
+            scores[rows, best] = -1
+
+    probe, target, score = np.concatenate(found, axis=1)
+    matches = {"key": probes["key"].take(probe), "match": targets["text"].take(target), "score": score.astype(np.int32)}
+    return pa.table(matches).filter(score >= probes["floor"].to_numpy()[probe])

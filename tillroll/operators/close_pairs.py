@@ -91,7 +91,7 @@ def _sketch(key: str, bands: int, band_size: int) -> Column:
             least = np.minimum.reduceat(_mix(distinct ^ seed)[bigram], padded.starts)
             buckets[:, index % bands] = _mix(buckets[:, index % bands] ^ least)
 
-        unary = padded.letter_counts(8 * TALLY_WORDS).T[:, :, None] > np.arange(8)
+        unary = padded.letter_counts(8 * TALLY_WORDS)[:, :, None] > np.arange(8)
         return pa.StructArray.from_arrays(
             [_lists(buckets.ravel(), bands), _lists(np.packbits(unary.ravel()), TALLY_WORDS)], ["buckets", "tally"]
         )

@@ -1,78 +1,106 @@
-"""Similarity scores for a batch of key pairs inside one task. Spark has no longest-common-subsequence function.
+"""Similarity scores for the keys inside one task. Spark has no longest-common-subsequence function.
 
 A score is ``200 * L / (len(a) + len(b))`` to the nearest whole number, halves to even, where L is the length of the
 longest common subsequence. Two empty keys score 100.
+
+L comes from the bit-vector method of Crochemore et al. (2001), run for many pairs at once. One key is held as a bit
+mask per letter, and the other is read letter by letter. A long key takes several machine words, and each word runs one
+letter behind the word below it, so that its carry is ready in time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 
-WORD_BITS = 63
-FULL_WORD = np.uint64(2**WORD_BITS - 1)
-WORDS_PER_PASS = 16_384
-LETTER_CLASSES = 64
+# Machine words in one array: few enough to stay in the processor's cache, and enough to repay a NumPy call.
+PAIR_WORDS = 4_096
+ROW_WORDS = 512
+TABLE_WORDS = 32_768
 
 
 class KeyBatch:
-    """Some keys as one array of small letter numbers. Pairs of them are named by two arrays of key positions."""
+    """Some keys as one array of small letter numbers. Methods name keys by arrays of their positions."""
 
     def __init__(self, keys: Sequence[str]):
         self.lengths = np.fromiter(map(len, keys), np.int64, len(keys))
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.code_points = np.frombuffer("".join(keys).encode("utf-32-le"), np.uint32)
         alphabet, letters = np.unique(self.code_points, return_inverse=True)
-        self.blank = len(alphabet)
-        self.letters = np.append(letters, self.blank)
+        # One more letter, which no key holds, pads the keys that are read together to one length.
+        self.letters = np.append(letters, len(alphabet))
+        self.alphabet_size = len(alphabet) + 1
 
-    def letter_counts(self, classes: int = LETTER_CLASSES) -> np.ndarray:
-        """How many letters of each class every key has: one row per class."""
-        keys = len(self.lengths)
-        cells = (self.code_points % classes).astype(np.int64) * keys + np.repeat(np.arange(keys), self.lengths)
-        counts = np.bincount(cells, minlength=classes * keys).reshape(classes, keys)
-        return counts.astype(np.min_scalar_type(self.lengths.max(initial=0)))
+    def letter_counts(self, classes: int) -> np.ndarray:
+        """How many letters of each class every key has."""
+        owners = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        counts = np.bincount(owners * classes + self.code_points % classes, minlength=len(self.lengths) * classes)
+        return counts.reshape(-1, classes)
 
     def scores(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The score of each pair."""
-        swap = self.lengths[left] > self.lengths[right]
-        shorter, longer = np.where(swap, right, left), np.where(swap, left, right)
-        words = self.lengths[longer] // WORD_BITS + 1
-        common = np.zeros(len(left), np.int64)
-        for width in np.unique(words):
-            pairs = np.flatnonzero(words == width)
-            pairs = pairs[np.argsort(self.lengths[shorter[pairs]])]
-            for some in np.array_split(pairs, min(len(pairs), len(pairs) * width // WORDS_PER_PASS + 1)):
-                common[some] = self._common_lengths(shorter[some], longer[some], width)
-        return score(common, self.lengths[left] + self.lengths[right])
-
-    def _common_lengths(self, shorter: np.ndarray, longer: np.ndarray, width: int) -> np.ndarray:
-        """The bit-vector method of Crochemore et al. (2001), for all pairs at once.
-
-        Each word of a long key runs one letter behind the word below it, so that its carry is ready in time.
-        """
-        keys, key = np.unique(longer, return_inverse=True)
-        owner, place = np.nonzero(np.arange(width * WORD_BITS) < self.lengths[keys, None])
-        masks = np.zeros((len(keys), width, self.blank + 1), np.uint64)
-        bits = np.uint64(1) << (place % WORD_BITS).astype(np.uint64)
-        np.add.at(masks, (owner, place // WORD_BITS, self.letters[self.starts[keys[owner]] + place]), bits)
-        first_mask = (key * width + np.arange(width)[:, None]) * (self.blank + 1)
-
-        texts, text = np.unique(shorter, return_inverse=True)
-        steps = self.lengths[texts].max() + width - 1
-        place = np.arange(1 - width, steps)[:, None]
-        letters = self.letters[np.where((place >= 0) & (place < self.lengths[texts]), self.starts[texts] + place, -1)]
-
-        state = np.full(first_mask.shape, FULL_WORD)
-        carry = np.zeros_like(state[1:])
-        for step in range(steps):
-            hits = state & masks.take(first_mask + letters[step : step + width][::-1].take(text, axis=1))
-            added = state + hits
+        """The score of each left key with the right key at the same place."""
+        common = np.zeros(len(left), np.int32)
+        for some in _alike(np.maximum(self.lengths[left], self.lengths[right]), PAIR_WORDS):
+            masks, words = self._masks(left[some])
+            own = np.arange(len(some))
+            common[some] = _common_lengths(masks[letters, own] for letters in self._read(right[some], words))
+        return _score(common, self.lengths[left] + self.lengths[right])
+
+    def score_tables(self, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For a few left keys at a time: their places in ``left``, and a row of their scores with every right key."""
+        for some in _alike(self.lengths[left], ROW_WORDS):
+            masks, words = self._masks(left[some])
+            table = np.empty((len(some), len(right)), np.int8)
+            for others in _alike(self.lengths[right], TABLE_WORDS // (words * len(some))):
+                common = _common_lengths(masks.take(letters, axis=0) for letters in self._read(right[others], words))
+                table[:, others] = _score(common, self.lengths[right[others], None] + self.lengths[left[some]]).T
+            yield some, table
+
+    def _masks(self, keys: np.ndarray) -> tuple[np.ndarray, int]:
+        """Where each letter stands in each key, with a row per word and letter, and the number of words."""
+        longest = self.lengths[keys].max()
+        word = np.dtype(np.uint16 if longest < 16 else np.uint32 if longest < 32 else np.uint64)
+        bits = 8 * word.itemsize - 1
+        words = max(1, -(-longest // bits))
+        key, place = np.nonzero(np.arange(longest) < self.lengths[keys, None])
+        row = place // bits * self.alphabet_size + self.letters[self.starts[keys[key]] + place]
+        masks = np.zeros(words * self.alphabet_size * len(keys), word)
+        np.add.at(masks, row * len(keys) + key, (1 << place % bits).astype(word))
+        return masks.reshape(-1, len(keys)), words
+
+    def _read(self, keys: np.ndarray, words: int) -> Iterator[np.ndarray]:
+        """Step by step, the row of the masks that each word meets in each key."""
+        place = np.arange(1 - words, self.lengths[keys].max() + words)[:, None]
+        letters = self.letters[np.where((place >= 0) & (place < self.lengths[keys]), self.starts[keys] + place, -1)]
+        first_rows = np.arange(words)[:, None] * self.alphabet_size
+        return (first_rows + letters[step : step + words][::-1] for step in range(len(letters) - words + 1))
+
+
+def _alike(lengths: np.ndarray, words: int) -> Iterator[np.ndarray]:
+    """Groups of places whose keys are of similar length, and together about as long as this many words."""
+    sizes = np.frexp(np.maximum(lengths, 15))[1]
+    in_order = np.argsort(lengths, kind="stable")
+    for group in np.split(in_order, np.flatnonzero(np.diff(sizes[in_order])) + 1):
+        step = max(1, words // (lengths[group].max(initial=0) // 64 + 1))
+        yield from (group[start : start + step] for start in range(0, len(group), step))
+
+
+def _common_lengths(matches: Iterator[np.ndarray]) -> np.ndarray:
+    """L for an array of pairs, from the masks that each step matches. The first axis holds a pair's words."""
+    first = next(matches)
+    top = 8 * first.itemsize - 1
+    state, carry = np.full_like(first, 2**top - 1), np.zeros_like(first[1:])
+    for hits in chain([first], matches):
+        hits &= state
+        added = state + hits
+        state ^= hits
+        if len(carry):
             added[1:] += carry
-            carry = added[:-1] >> WORD_BITS
-            state = (added | (state - hits)) & FULL_WORD
-        return np.bitwise_count(state ^ FULL_WORD).sum(axis=0)
+            carry = added[:-1] >> top
+            added &= 2**top - 1
+        state |= added
+    return np.bitwise_count(~state << 1).sum(axis=0, dtype=np.int32)
 
 
-def score(common: np.ndarray, both_lengths: np.ndarray) -> np.ndarray:
-    """The score of keys with ``common`` letters in their longest common subsequence."""
+def _score(common: np.ndarray, both_lengths: np.ndarray) -> np.ndarray:
     return np.where(both_lengths == 0, 100, np.rint(200.0 * common / np.maximum(both_lengths, 1))).astype(np.int32)

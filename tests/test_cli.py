@@ -1,5 +1,7 @@
 """The command line, run in the tests' own session."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -43,11 +45,12 @@ def test_merge_builds_the_table_and_adds_the_feed(run, tmp_path):
     assert "3.000" in run("merge", "customers", "--data", data, "--table", tmp_path / "table", "--compact")
 
 
-def test_stream_carries_on_where_it_stopped(run, tmp_path):
+def test_stream_carries_on_where_it_stopped_even_with_an_old_file(run, tmp_path):
     command = ("stream", "revenue", "--source", tmp_path / "in", "--table", tmp_path / "table", "--state-partitions", 1)
     write_parquet(tmp_path / "in" / "1.parquet", "invoice_feed", [message(1, price="2")])
     assert "2.000" in run(*command)
     write_parquet(tmp_path / "in" / "2.parquet", "invoice_feed", [message(1, price="2"), message(2, price="5")])
+    os.utime(tmp_path / "in" / "2.parquet", (0, 0))
     assert "7.000" in run(*command)
 
 

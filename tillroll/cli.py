@@ -17,7 +17,7 @@ from tillroll.settings import ScoreRules
 from tillroll.sources.csv_import import read_text
 from tillroll.sources.tables import read_ledger, read_rules, read_table, write_table
 from tillroll.streaming.feed_jobs import DailyCountryRevenue, DescriptionWinners, LineIngest, LiveReportingLines
-from tillroll.streaming.job import StreamJob
+from tillroll.streaming.job import StreamJob, arriving_files
 from tillroll.streaming.ledger_jobs import CsvIngest, LiveSegments
 
 # The streaming jobs, and the table whose rows arrive in each one's source folder. CSV exports arrive as they are.
@@ -79,7 +79,7 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    reader, table = spark.readStream.option("maxFilesPerTrigger", options.files_per_batch), STREAM_SOURCES[options.job]
+    reader, table = arriving_files(spark, options.files_per_batch), STREAM_SOURCES[options.job]
     source = reader.schema(TABLE_SCHEMAS[table]).parquet(options.source) if table else read_text(reader, options.source)
     job = _stream_job(spark, options.job, options.table, options.data)
     return job.run(source, options.every, options.state_partitions)

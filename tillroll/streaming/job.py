@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillroll.sources.batches import BatchLog
@@ -25,6 +25,11 @@ OPENING_BATCH = -1
 _STARTING = Lock()
 
 
+def arriving_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader for the files that land in a folder, however old. By default Spark skips those dated a week back."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 class StreamJob(ABC):
     """A stream that feeds a table. Started again on the same root, it carries on where it stopped."""
 

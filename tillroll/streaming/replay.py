@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.sources.csv_import import read_text
 from tillroll.sources.tables import read_table, table_path
-from tillroll.streaming.job import StreamJob
+from tillroll.streaming.job import StreamJob, arriving_files
 from tillroll.workspace import scratch_folder, task_count
 
 BATCHES = 3
@@ -45,5 +45,4 @@ def replay_csv(spark: SparkSession, folder: str, batches: int = BATCHES) -> Repl
 
 
 def _paced(stored: DataFrame, batches: int) -> DataStreamReader:
-    files = max(1, math.ceil(len(stored.inputFiles()) / batches))
-    return stored.sparkSession.readStream.option("maxFilesPerTrigger", files)
+    return arriving_files(stored.sparkSession, max(1, math.ceil(len(stored.inputFiles()) / batches)))

@@ -2,7 +2,7 @@
 
 import os
 
-import pyarrow.parquet as pq
+import pyarrow.dataset as ds
 import pytest
 
 from tests.tables import HEADER, line, message, write_parquet, write_tables
@@ -27,9 +27,11 @@ def test_list_says_what_every_query_does(run):
     assert listed.keys() == all_queries().keys()
 
 
-def test_query_saves_its_whole_result(run, small_data, tmp_path):
-    run("query", "rfm_score_distribution", "--data", small_data, "--save", tmp_path / "scores")
-    assert len(pq.read_table(tmp_path / "scores")) == 12
+@pytest.mark.parametrize("kind", ["parquet", "csv"])
+def test_query_saves_its_whole_result(run, small_data, tmp_path, kind):
+    run("query", "rfm_score_distribution", "--data", small_data, "--save", tmp_path / "scores", "--format", kind)
+    saved = ds.dataset(tmp_path / "scores", format=kind).to_table()
+    assert (saved.column_names, len(saved)) == (["measure", "score", "customers"], 12)
 
 
 def test_report_prints_its_totals_and_can_be_strict(run, tmp_path):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tillroll.operators.asof import as_of_join, possible_answers
-from tillroll.operators.joins import BROADCAST_SETTING, CardinalityError, Lookup, checked_join
+from tillroll.operators.joins import BROADCAST_SETTING, CardinalityError, Lookup, checked_join, estimate_key_counts
 from tillroll.workspace import small_table
 
 
@@ -33,6 +33,11 @@ def test_the_copies_of_a_hot_key_are_spread_over_tasks(shuffling_spark, hot_key)
     assert max(loads) < 24_000
 
 
+def test_hot_keys_are_estimated_alike_every_time(spark):
+    first, second = (rows_of(estimate_key_counts(spark.range(5_000), "id")) for _ in range(2))
+    assert first == second
+
+
 def test_a_lookup_is_broadcast_only_within_its_measured_size(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_SETTING, "100000")

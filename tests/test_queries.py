@@ -12,6 +12,7 @@ QUERIES = all_queries()
 
 # The queries that measure or collect something on the way, and so could trip over having no rows at all.
 MEASURING_QUERIES = (
+    "profile_report",
     "profile_approx",
     "note_clusters",
     "catalog_near_duplicates",

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tillroll.plans.validation import validate
 from tillroll.schemas import TABLE_SCHEMAS
 from tillroll.session import build_session
 from tillroll.settings import ScoreRules
+from tillroll.sources.csv_export import write_csv
 from tillroll.sources.csv_import import read_text
 from tillroll.sources.tables import read_ledger, read_rules, read_table, write_table
 from tillroll.streaming.feed_jobs import DailyCountryRevenue, DescriptionWinners, LineIngest, LiveReportingLines
@@ -29,6 +31,7 @@ STREAM_SOURCES = {
     "winners": "invoice_feed",
     "revenue": "invoice_feed",
 }
+WRITERS = {"parquet": write_table, "csv": write_csv}
 DATA_HELP = "the folder that holds the input tables"
 
 
@@ -42,9 +45,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "stream" and options.job in ("reporting", "winners") and not options.data:
         parser.error(f"the {options.job} job starts from a ledger: give --data")
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillroll").setLevel(logging.INFO)
     result = options.run(build_session(f"tillroll {options.command}"), options)
     if options.save:
-        write_table(result, options.save)
+        WRITERS[options.format](result, options.save)
     else:
         result.show(options.show, truncate=40)
 
@@ -106,7 +111,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         result = added.add_argument_group("the resulting table")
         result.add_argument("--show", type=int, default=20, metavar="ROWS", help="print this many rows (default: 20)")
-        result.add_argument("--save", metavar="PATH", help="write all of it as Parquet instead")
+        result.add_argument("--save", metavar="PATH", help="write all of it to a folder instead")
+        result.add_argument("--format", choices=WRITERS, default="parquet", help="how to save it (default: parquet)")
         return added
 
     query = command("query", _query, "run a ready-made query")

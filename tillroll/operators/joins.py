@@ -13,9 +13,13 @@ from tillroll.workspace import checkpoint, checkpoint_with
 
 BROADCAST_SETTING = "spark.tillroll.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-SALTS_PER_PARTITION = 4
 SAMPLED_SHARE = 0.01
 
+# A key is hot if its facts alone would fill this share of a partition.
+HOT_LOAD = 0.25
+# Salts are hashed to partitions and so collide. Many small ones even out where a few large ones would pile up.
+SALTS_PER_PARTITION = 64
+
 # Which sides of a join must hold each key once at most.
 UNIQUE_SIDES = {"one_to_one": ("left", "right"), "one_to_many": ("left",), "many_to_one": ("right",)}
 
@@ -80,7 +84,7 @@ class Lookup:
 
         partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         counts = estimate_key_counts(facts, *self.keys) if key_counts is None else key_counts
-        facts, lookup = _salted(facts, self.rows, self.keys, counts, partitions * SALTS_PER_PARTITION)
+        facts, lookup = _salted(facts, self.rows, self.keys, counts, partitions)
         strategy = "shuffle_hash" if self.size / partitions <= DEFAULT_BROADCAST_BYTES else "merge"
         same_salt = F.col("_salt") == F.col("_lookup_salt")
         joined = facts.join(lookup.withColumnsRenamed(own_names).hint(strategy), [*matches, same_salt], how)
@@ -95,8 +99,9 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def estimate_key_counts(facts: DataFrame, *keys: str) -> DataFrame:
-    """A cheap estimate of the rows per key, good enough to tell which keys are hot."""
-    return facts.select(*keys).sample(SAMPLED_SHARE, seed=0).withColumn("line_count", F.lit(1 / SAMPLED_SHARE))
+    """A cheap, repeatable estimate of the rows per key, good enough to tell which keys are hot."""
+    drawn = facts.select(*keys).sample(fraction=SAMPLED_SHARE, seed=0)
+    return drawn.withColumn("line_count", F.lit(1 / SAMPLED_SHARE))
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -111,20 +116,20 @@ def row_bytes(rows: DataFrame) -> Column:
 
 
 def _salted(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], key_counts: DataFrame, portions: int
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], key_counts: DataFrame, partitions: int
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the facts of each hot key over several salts, and copy its lookup rows to all of them.
 
-    A key gets one salt for each of the equal ``portions`` of the facts that it fills. Fewer than ``portions`` keys can
-    fill more than one, which bounds the broadcast list of hot keys.
+    At most ``partitions / HOT_LOAD`` keys can be hot, which bounds the broadcast list of them.
 
     The salt comes from the partition that a fact is read in. That separates even exact copies of a row, and a task
     that is run again gives its rows the same salts.
     """
     key_hash = F.xxhash64(*keys)
     counts = key_counts.groupBy(key_hash.alias("_hot_key")).agg(F.sum("line_count").alias("facts"))
-    salts = F.ceil(F.col("facts") * portions / counts.agg(F.sum("facts")).scalar()).cast("int")
-    hot = F.broadcast(checkpoint(counts.select("_hot_key", salts.alias("_salts")).where("_salts > 1")))
+    loads = counts.withColumn("load", F.col("facts") * partitions / counts.agg(F.sum("facts")).scalar())
+    salts = F.ceil(F.col("load") * SALTS_PER_PARTITION).cast("int").alias("_salts")
+    hot = F.broadcast(checkpoint(loads.where(F.col("load") > HOT_LOAD).select("_hot_key", salts)))
     spread = F.coalesce("_salts", F.lit(1))
 
     def with_salt(rows: DataFrame, name: str, salt: Column) -> DataFrame:

@@ -6,6 +6,7 @@ A ``snapshot`` restates the tables in full, and readers start from the latest on
 before a snapshot can be left to the storage's retention rules. There must be one writer at a time.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -18,6 +19,8 @@ from tillroll.sources import files
 from tillroll.sources.tables import write_table
 from tillroll.workspace import concurrently
 
+logger = logging.getLogger(__name__)
+
 CHANGES, SNAPSHOT = "changes", "snapshot"
 # Markers are filed in numbered folders, so that finding the latest stays cheap however long a stream runs.
 MARKERS_PER_FOLDER = 250
@@ -95,6 +98,7 @@ class BatchLog:
         for table, written in zip(tables, concurrently(self.spark, *writes)):
             self._schemas[table] = written.schema
         files.create_marker(self.spark, f"{self.root}/_commits/{batch // MARKERS_PER_FOLDER}/{batch}.{kind}")
+        logger.info("committed the %s of batch %d to %s", kind, batch, self.root)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """The few folder operations that DataFrames lack, on whichever file system a path names (HDFS, S3, local, ...)."""
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,6 +8,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 # Readers skip folders whose names start with an underscore.
 SUPERSEDED = "_superseded"
 
@@ -69,6 +72,7 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
     yield draft
     rename(spark, folder, aside)
     rename(spark, draft, folder)
+    logger.info("replaced %s; its earlier version is at %s", folder, aside)
 
 
 def literal_path(path: str) -> str:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.csv_archive import restore_files
-from tillroll.sources.csv_import import Loaded, load_csv
-from tillroll.sources.tables import read_table
+from tillroll.sources.csv_import import load_csv, parse, read_text
+from tillroll.sources.tables import read_table, write_table
 from tillroll.workspace import scratch_folder
 
 
@@ -15,16 +15,12 @@ def restored_exports(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def _load(spark: SparkSession, data_dir: str, output: str | None) -> Loaded:
-    output = output or scratch_folder(spark, "load")
-    return load_csv(spark, restored_exports(spark, data_dir), output)
-
-
 def csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The records of the CSV exports as one typed table of invoice lines."""
-    return _load(spark, data_dir, output).lines
+    return load_csv(spark, restored_exports(spark, data_dir), output or scratch_folder(spark, "load")).lines
 
 
 def csv_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The CSV records that could not be loaded, as quarantined, each with its reason."""
-    return _load(spark, data_dir, output).quarantine
+    """The CSV records that cannot be loaded, as quarantined, each with its reason."""
+    records = parse(read_text(spark.read, restored_exports(spark, data_dir)))
+    return write_table(records.quarantine, f"{output or scratch_folder(spark, 'rejects')}/Quarantine")

@@ -71,9 +71,7 @@ class CleanedTable:
 
     def read(self) -> DataFrame:
         """The cleaned lines, with the ``message_id`` of those from the feed and whether each has been ``restated``."""
-        first = F.col("first_stored")
-        restated = first.isNotNull() & ~first.eqNullSafe(F.struct("description", "issue_category"))
-        return self._current().select(*CLEANED_LINE_TYPES, "message_id", restated.alias("restated"))
+        return self._current().drop("first_stored")
 
     def compact(self) -> None:
         """Rewrite the table without its replaced lines, after which reading it is a plain scan again."""
@@ -108,15 +106,18 @@ def _changed_codes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _as_first_stored(lines: DataFrame, reconciliation: Reconciliation) -> DataFrame:
     """Newly cleaned lines. ``first_stored`` stays null until a restatement moves the original outcome there."""
-    return clean(lines, reconciliation, "message_id").withColumn("first_stored", F.lit(None).cast(OUTCOME))
+    untouched = {"restated": F.lit(False), "first_stored": F.lit(None).cast(OUTCOME)}
+    return clean(lines, reconciliation, "message_id").withColumns(untouched)
 
 
 def _restated(stored: DataFrame, reconciliation: Reconciliation) -> DataFrame:
     """Stored lines reconciled afresh from their audit copy of the description."""
+    outcome = F.struct("description", "issue_category")
     as_typed = stored.withColumns(
         {
-            "first_stored": F.coalesce("first_stored", F.struct("description", "issue_category")),
+            "first_stored": F.coalesce("first_stored", outcome),
             "description": fix_spelling("orig_description", reconciliation.rules),
         }
     )
-    return add_quality_flags(reconciliation.apply(as_typed.drop("issue_category")))
+    reconciled = add_quality_flags(reconciliation.apply(as_typed.drop("issue_category")))
+    return reconciled.withColumn("restated", F.col("first_stored") != outcome)

@@ -1,6 +1,7 @@
 """The command line, run in the tests' own session."""
 
 import os
+from pathlib import Path
 
 import pyarrow.dataset as ds
 import pytest
@@ -22,10 +23,13 @@ def run(spark, monkeypatch, capsys):
     return run_command
 
 
-def test_list_says_what_every_query_does(run):
+def test_the_list_and_the_guide_say_what_every_query_does(run):
     listed = dict(row.split(maxsplit=1) for row in run("list").splitlines() if row.startswith(" "))
     assert listed.keys() == all_queries().keys()
 
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name, purpose in listed.items() if f"| `{name}` | {purpose} |" not in guide] == []
+
 
 @pytest.mark.parametrize("kind", ["parquet", "csv"])
 def test_query_saves_its_whole_result(run, small_data, tmp_path, kind):

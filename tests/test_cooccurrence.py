@@ -45,6 +45,14 @@ def test_partners_equal_counting_every_pair(spark, long_basket, pairs_per_shard)
     assert rows_of(top_partners(rows, 3, long_basket, pairs_per_shard)) == Counter(count_every_pair(memberships, 3))
 
 
+@pytest.mark.parametrize("pairs_per_shard", [25_000_000, 300])
+def test_an_item_on_most_rows_is_counted_in_full(spark, pairs_per_shard):
+    memberships = [(str(basket), item) for basket in range(80) for item in [*["postage"] * 4, str(basket % 9)]]
+    rows = small_table(spark, memberships, "basket string, item string")
+    found = top_partners(rows, 3, pairs_per_shard=pairs_per_shard)
+    assert rows_of(found) == Counter(count_every_pair(memberships, 3))
+
+
 def test_one_basket_of_the_whole_catalogue_is_not_paired_out(spark):
     catalogue = spark.range(50_000).selectExpr("'all' AS basket", "lpad(id, 5, '0') AS item")
     partners = Counter(top_partners(catalogue, 2).toArrow()["partner"].to_pylist())

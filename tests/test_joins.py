@@ -1,4 +1,4 @@
-"""Lookups, checked joins and the as-of join."""
+"""Lookups, group totals, checked joins and the as-of join."""
 
 import random
 from collections import Counter
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tillroll.operators.asof import as_of_join, possible_answers
+from tillroll.operators.groups import DEFAULT_WINDOW_ROWS, with_group_totals
 from tillroll.operators.joins import BROADCAST_SETTING, CardinalityError, Lookup, checked_join, estimate_key_counts
 from tillroll.workspace import small_table
 
@@ -46,6 +47,16 @@ def test_a_lookup_is_broadcast_only_within_its_measured_size(spark):
     assert not Lookup.of(long, "id").is_broadcast
 
 
+@pytest.mark.parametrize("row_count, windowed", [(DEFAULT_WINDOW_ROWS, True), (DEFAULT_WINDOW_ROWS + 1, False)])
+def test_group_totals_gather_groups_only_in_a_small_table(spark, capsys, row_count, windowed):
+    wanted = [("a", 1, 4), ("a", 3, 4), (None, 5, 12), (None, 7, 12), ("b", None, None)]
+    rows = small_table(spark, [row[:2] for row in wanted], "key string, value int")
+    totalled = with_group_totals(rows, "key", row_count, total=F.sum("value"))
+    totalled.explain()
+    assert ("Window" in capsys.readouterr().out) == windowed
+    assert rows_of(totalled) == Counter(wanted)
+
+
 @pytest.mark.parametrize(
     "cardinality, left, right, culprit",
     [

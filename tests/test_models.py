@@ -9,7 +9,7 @@ import pytest
 from tests.comparison import assert_same_table, expected, rows_of
 from tests.tables import line, table
 from tillroll.customers.rfm import MEASURES
-from tillroll.models import clustering, factors, lapse, queries, tastes, text_classes, text_groups
+from tillroll.models import clustering, factors, features, lapse, queries, tastes, text_classes, text_groups
 from tillroll.workspace import small_table
 
 
@@ -141,6 +141,12 @@ def test_one_varying_measure_gives_no_factors(spark):
     assert set(rows_of(factors.factor_scores(rows, "key", ["size", "constant"]))) == {(1, None, None), (2, None, None)}
 
 
+def test_one_price_everywhere_is_constant_although_its_means_are_inexact(spark):
+    lines = [line(code=str(size), price="0.1") for size in (1, 3, 7) for _ in range(size)]
+    measured = features.product_features(table(spark, "invoice_lines", lines))
+    assert list(features.standardize(measured, ["units", "mean_price"]).features) == ["units"]
+
+
 def test_lapse_probabilities_rank_and_fit_held_out_customers(spark, sample_data):
     predicted = queries.customer_lapse_model(spark, sample_data)
     assert_same_table(predicted.drop("lapse_probability"), expected("lapse_examples", sample_data))

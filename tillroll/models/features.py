@@ -16,6 +16,9 @@ from tillroll.workspace import checkpoint, checkpoint_with, task_count
 CUSTOMER_FEATURES = (*rfm.MEASURES, "line_count", "units", "products")
 PRODUCT_FEATURES = ("units", "buyers", "mean_price", "revenue", "line_count", "mean_quantity")
 
+# Equal means of different numbers of lines can differ in their last digit. A measure that varies less is constant.
+LEAST_RANGE = 1e-12
+
 
 def customer_features(lines: DataFrame) -> DataFrame:
     """Per customer with a dated purchase: the three RFM measures, and the lines, units and distinct products bought."""
@@ -54,12 +57,12 @@ class Standardized:
 def standardize(rows: DataFrame, measures: Sequence[str]) -> Standardized:
     """Map measures to a signed log scale with mean 0 and population deviation 1. Constant ones are left out."""
     logs = {name: signed_log(name) for name in measures}
-    moments = {name: F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for name, log in logs.items()}
+    moments = {name: F.struct(F.avg(log), F.stddev_pop(log), F.max(log) - F.min(log)) for name, log in logs.items()}
     stored, measured = checkpoint_with(rows, _rows=F.count("*"), **moments)
     features = {}
     for name, log in logs.items():
-        mean, deviation, varies = measured[name]
-        if varies:
+        mean, deviation, spread = measured[name]
+        if (spread or 0) > LEAST_RANGE:
             features[name] = (log - mean) / deviation
     return Standardized(stored, measured["_rows"], features)
 

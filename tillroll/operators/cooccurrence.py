@@ -71,8 +71,13 @@ def top_partners(
 
 
 def _tagged_items(members: DataFrame, rows: int, shards: int) -> Lookup:
-    """The ``tag`` of each item. An item is sliced until no slice has more than half a shard's share of the rows."""
-    halvings = F.ceil(F.log2(F.greatest(F.count_if(F.col("bit") == 0) * (2 * shards / rows), F.lit(1.0))))
+    """The ``tag`` of each item.
+
+    An item is halved until no slice has more than half a shard's share of the rows. A shard owns at most one slice of
+    an item, so there are never more slices than shards.
+    """
+    wanted = F.ceil(F.log2(F.greatest(F.count_if(F.col("bit") == 0) * (2 * shards / rows), F.lit(1.0))))
+    halvings = F.least(wanted, F.lit(shards.bit_length() - 1))
     details = members.groupBy("item").agg((halvings * MASKS + F.bit_or("bit")).alias("details"))
     in_order = details.repartitionByRange(min(shards, NUMBERING_TASKS), "item").sortWithinPartitions("item")
     tag = F.shiftleft(F.monotonically_increasing_id(), NUMBER_SHIFT) + F.col("details")

@@ -10,7 +10,6 @@ from tillroll.cleaning.variants import PAIR, PAIR_TOTALS, merge_pair_totals, pai
 from tillroll.functions.text import fix_spelling
 from tillroll.operators.joins import Lookup
 from tillroll.plans.feed import no_messages, unseen_messages
-from tillroll.schemas import CLEANED_LINE_TYPES
 from tillroll.settings import TEXT_RULES, TextRules
 from tillroll.sources.batches import BatchLog
 from tillroll.workspace import concurrently

@@ -9,10 +9,11 @@ from tillroll.operators.graphs import connected_components, follow_to_end
 from tillroll.workspace import small_table
 
 
-def test_components_span_long_chains_and_hubs(shuffling_spark):
+@pytest.mark.parametrize("task_bytes", [2_000, 1_000_000])
+def test_components_span_long_chains_and_hubs(shuffling_spark, task_bytes):
     chain = random.Random(6).sample(range(100, 200), 100)
     links = [*zip(chain, chain[1:]), *((399, spoke) for spoke in range(300, 399)), (1, 2), (2, 1), (5, 5)]
-    roots = connected_components(small_table(shuffling_spark, links, "one int, other int"))
+    roots = connected_components(small_table(shuffling_spark, links, "one int, other int"), task_bytes)
     wanted = [(2, 1), *((node, 100) for node in range(101, 200)), *((node, 300) for node in range(301, 400))]
     assert sorted(roots.collect()) == wanted
 

@@ -1,5 +1,6 @@
 """Following links over chains of any length, in a number of steps that grows with the logarithm of that length."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,22 +14,27 @@ from tillroll.workspace import stage, stage_with
 
 # Hops through a broadcast table cost no shuffle, so several are taken before the paths are stored.
 HOPS_PER_STEP = 3
+TASK_BYTES = 32 * 1024 * 1024
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
     """For a table of two columns of linked nodes, each ``node`` with the smallest node connected to it, its ``root``.
 
     Roots themselves, and nodes linked to nothing else, are not listed.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). Both are an aggregate and a lookup, so a hub's neighbours never gather in one task. Between steps,
-    each batch of links collapses whatever it can see by itself, which saves most of the steps.
+    every even share of about ``task_bytes`` of links collapses what it can see by itself, which saves most steps.
     """
     one, other = (F.col(name) for name in links.columns)
-    stars = _collapsed(links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root")))
-    while not _is_star_forest(stars):
-        stars = _collapsed(_small_star(stage(_large_star(stars))))
-    return stars
+    links = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    while True:
+        links, measured = stage_with(links.where("node > root").distinct(), size=F.sum(row_bytes(links)))
+        tasks = math.ceil((measured["size"] or 1) / task_bytes)
+        stars = stage(links.repartition(tasks).mapInArrow(_collapse, links.schema))
+        if tasks == 1 or _is_star_forest(stars):
+            return stars
+        links = _small_star(stage(_large_star(stars)))
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
@@ -47,23 +53,24 @@ def _small_star(links: DataFrame) -> DataFrame:
     return _with_least_neighbour(links).selectExpr("if(root = least, node, root) AS node", "least AS root")
 
 
-def _collapsed(links: DataFrame) -> DataFrame:
-    links = links.where("node > root").distinct()
-    return stage(links.mapInArrow(_collapse_batches, links.schema))
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's share of the links by stars around the smallest nodes of the groups that it connects."""
+    if share := list(batches):
+        links = pa.concat_batches(share)
+        nodes = pc.unique(pa.concat_arrays(links.columns)).sort()
+        root = unite(np.arange(len(nodes)), *(pc.index_in(ends, nodes).to_numpy() for ends in links.columns))
+        leaves = np.flatnonzero(root != np.arange(len(nodes)))
+        yield pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], schema=links.schema)
 
 
-def _collapse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of links by stars around the smallest nodes of the groups that it connects."""
-    for batch in batches:
-        nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
-        one, other = (pc.index_in(ends, nodes).to_numpy() for ends in batch.columns)
-        root = np.arange(len(nodes))
-        while (root[one] != root[other]).any():
-            np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
-            while (root != root[root]).any():
-                root = root[root]
-        leaves = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], schema=batch.schema)
+def unite(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Given the smallest member of each numbered node's group, the same after linking some pairs of nodes."""
+    root = root.copy()
+    while (root[one] != root[other]).any():
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
 
 def _is_star_forest(links: DataFrame) -> bool:

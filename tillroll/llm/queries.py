@@ -6,15 +6,35 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, language, mixing, quality, sharding, token_counts
+from tillroll.llm import bpe, extraction, language, mixing, quality, sharding, token_counts, toxicity
 from tillroll.llm.columns import word_count
-from tillroll.llm.tables import held_out, read_documents
+from tillroll.llm.minhash import MinHash
+from tillroll.llm.near_duplicates import near_duplicate_groups
+from tillroll.llm.neighbours import nearest_neighbours
+from tillroll.llm.tables import held_out, read_documents, read_embeddings, read_labels, read_pages
 from tillroll.workspace import stage
 
+QUERY_EVERY = 50
+NEIGHBOURS = 5
 SHARDS = 16
 SOURCE_WEIGHTS = (1, 2, 3)
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without its menus, notices, adverts and comments."""
+    pages = read_pages(spark, data_dir)
+    extracted = extraction.extract_main_text(pages, extraction.learn_block_labeller(pages))
+    return extracted.select("page_id", "url", "text", "n_chars", "n_blocks", "n_main_blocks")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document with the evidence for it, learned from the labels that are not held out."""
+    docs = read_documents(spark, data_dir)
+    model = toxicity.learn_toxicity(docs, read_labels(spark, data_dir).where(~held_out()))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted", "markers", "evidence")
+
+
 def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of every line of every document. A document without text has one row, with no section."""
     counted = token_counts.tokens_by_line(read_documents(spark, data_dir), bpe.load_vocabulary())
@@ -37,6 +57,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "bits_per_byte")
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings, by cosine, to each embedding whose id is a multiple of fifty."""
+    embeddings = read_embeddings(spark, data_dir)
+    return nearest_neighbours(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), embeddings, NEIGHBOURS)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates: texts whose sets of word pairs are at least 80% alike."""
+    return near_duplicate_groups(read_documents(spark, data_dir), MinHash(shingle_words=2))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basic counts of every document, whether it fails a base rule, and whether it passes all standard rules."""
     measures = quality.measures()

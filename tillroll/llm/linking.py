@@ -81,13 +81,17 @@ def _dealt_with_anchors(members: DataFrame) -> DataFrame:
 
 
 def _dealt_around_core(members: DataFrame) -> DataFrame:
-    """Number the loose blocks first and those of the core after them, and copy each to the tiles that it is part of."""
+    """Number the loose blocks first and those of the core after them, and copy each to the tiles that it is part of.
+
+    A member goes under the name of its root, so that only new connections come back as links.
+    """
     in_core, loose_blocks = F.col("root") == F.col("core"), F.col("loose_blocks")
     block = F.when(in_core, loose_blocks + _lot("core_blocks", "block")).otherwise(_lot(loose_blocks, "block"))
     partners = F.sequence(F.lit(0), loose_blocks - 1 + F.when(in_core, 0).otherwise(F.col("core_blocks")))
     met = members.withColumn("block", block.cast("int")).withColumn("partner", F.explode(partners))
     left, right = F.least("block", "partner").alias("left"), F.greatest("block", "partner").alias("right")
-    return met.select("group", "node", "payload", "root", "block", F.lit(False).alias("anchor"), left, right)
+    named = met.withColumns({"node": F.col("root"), "anchor": in_core})
+    return named.select("group", "node", "payload", "root", "block", "anchor", left, right)
 
 
 def _linked_in_tiles(dealt: DataFrame, test: PairTest) -> DataFrame:

@@ -98,8 +98,8 @@ def assign_shards(
 
 def _row_hash(rows: DataFrame) -> Column:
     """A hash of all the columns that Spark can hash."""
-    hashable = (rows[at] for at, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind and "variant" not in kind)
-    return F.xxhash64(*hashable)
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return F.xxhash64(*(f"`{name.replace('`', '``')}`" for name in hashable))
 
 
 def _numbered(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:

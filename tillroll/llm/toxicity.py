@@ -77,8 +77,11 @@ def _forms(words: pa.Array) -> pa.Array:
 
 
 def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    """Unit vectors of the square root of each term's count times its inverse document frequency."""
-    weights = np.sqrt(counts.weights) * idf[counts.terms]
+    """Unit vectors of the square root of each term's count times its inverse document frequency.
+
+    The count of all words takes the cube root instead, so that padding a text does little to hide its markers.
+    """
+    weights = np.where(counts.terms == len(idf) - 1, np.cbrt(counts.weights), np.sqrt(counts.weights)) * idf[counts.terms]
     return replace(counts, weights=weights / np.sqrt(segment_sums(weights**2, counts.offsets))[owners(counts.offsets)])
 
 

@@ -90,6 +90,8 @@ class Composer:
         middle += self._article(title, after * (place == "article")) * self._chance(0.96) + after * (place == "column")
         columns = [self._some((0.25, self._sidebar)), middle, self._some((0.45, self._sidebar))]
         if self._chance(0.12):
+            bare = (self._text(1, 6), self._links("menu", 2), self._blurb("footer", 30))
+            top, columns[0], bottom = map(rng.choice, zip((top, columns[0], bottom), bare))
             rows = ([top], columns, [bottom])
             body = "".join(f"<tr>{''.join(f'<td>{cell}</td>' for cell in row)}</tr>" for row in rows)
             return f"<title>{title}</title><table>{body}</table>{after * (place == 'page')}"
@@ -117,7 +119,7 @@ class Composer:
         rest = body + self._some((0.2, self._tools)) + ending
         if self._chance(0.08):
             return self._part("frame", heading + self._part("article", rest))
-        return self._perhaps("article", top + rest, 0.94)
+        return self._perhaps("article", top + rest, 0.9)
 
     def _paragraph(self, tag: str, longest: int) -> str:
         longest = self.rng.choices((3, longest, 400), (8, 90, 2))[0]
@@ -150,7 +152,8 @@ class Composer:
         return self._part("menu", self._links("menu", 2))
 
     def _header(self) -> str:
-        name = self._tag(self.rng.choice(("div", "h1", "h2", "p")), self.rng.choice((self._link, self._text))(1, 4))
+        name = self.rng.choice((self._link, self._text))(1, 4)
+        name = self._tag(self.rng.choice(("div", "h1", "h2", "p", "span")), name)
         return self._part("header", name + self._some((0.4, lambda: self._blurb("menu", 14)), (0.4, self._menu)))
 
     def _footer(self) -> str:

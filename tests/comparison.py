@@ -44,3 +44,8 @@ def assert_same_table(rows: DataFrame, wanted: pa.Table) -> None:
 def rows_of(table: DataFrame) -> Counter:
     """A small table's rows as plain tuples, repeats counted."""
     return Counter(map(tuple, table.collect()))
+
+
+def assert_rows(table: DataFrame, *wanted: tuple) -> None:
+    """Exactly these rows, in any order."""
+    assert rows_of(table) == Counter(wanted)

@@ -9,6 +9,8 @@ from tests.tables import awkward_tables, write_tables
 from tillroll.operators.groups import WINDOW_SETTING
 from tillroll.session import build_session
 
+pytest.register_assert_rewrite("tests.comparison")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -45,13 +47,25 @@ def shuffling_spark(spark) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def small_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_data(data_root) -> str:
+    return f"{data_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def sample_data(data_root) -> str:
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def sample_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def large_data(data_root) -> str:
+    return f"{data_root}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -43,6 +43,11 @@ def table(spark: SparkSession, name: str, rows) -> DataFrame:
     return small_table(spark, rows, TABLE_SCHEMAS[name])
 
 
+def ledger(spark: SparkSession, *lines: tuple) -> DataFrame:
+    """Some lines as a ledger."""
+    return table(spark, "invoice_lines", lines)
+
+
 def write_parquet(path: Path, name: str, rows) -> None:
     """Write rows in the shape of an input table as one Parquet file."""
     fields = (field.split(" ") for field in TABLE_SCHEMAS[name].replace("`", "").split(", "))

@@ -26,8 +26,8 @@ from tillroll.llm.page_layouts import Composer, landmark_labels
 SAMPLE_PAGES = 200
 # Larger pages are extracted like any other, but not learned from.
 SAMPLE_PAGE_BYTES = 200_000
-COMPOSED_PAGES = 2_400
-EPOCHS = 4
+COMPOSED_PAGES = 4_000
+EPOCHS = 5
 
 WORD_BUCKETS = 4_096
 # A name gets a vector if this many of the training pages use it.

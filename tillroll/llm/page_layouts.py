@@ -20,7 +20,7 @@ PARTS = {
     "advert": ("div aside", "ad ads advert adverts advertisement ad-slot adbox sponsor sponsored promo banner"),
     "form": ("form", "form search newsletter subscribe signup login comment-form respond"),
     "comments": ("section", "comments comment-list commentlist discussion responses replies disqus feedback thread"),
-    "comment": ("article div li", "comment comment-body reply response user-comment reader-comment review"),
+    "comment": ("article div li blockquote", "comment comment-body reply response user-comment reader-comment review"),
     "tools": ("footer nav aside", "share sharing social tags meta byline author toolbar actions recommended"),
     "frame": ("main div", "main page wrapper wrap container content layout row primary site-content columns"),
     "article": ("article article main", "article post entry story content main main-content blog-post text body news"),
@@ -28,6 +28,8 @@ PARTS = {
 }
 FURNITURE_TAGS = frozenset("nav header footer aside form dialog menu search".split())
 CONTENT_PARTS = ("frame", "article", "body")
+# Start tags that some sites put around a whole page, although they sound like furniture.
+MISLEADING_WRAPPERS = ("form", "div class=has-sidebar", "div class='with-ads menu-open'", "div class=comments-open")
 # What sites commonly say in such parts.
 STOCK_PHRASES = {
     "menu": "Home|About|Contact|News|Blog|Log in|Next|Previous|Skip to content",
@@ -40,7 +42,7 @@ STOCK_PHRASES = {
     "tools": "Share this|Print|Tags:|Posted by|Follow us",
 }
 # Set before each block of the main text while a page is composed, and taken off when it is parsed.
-MAIN_MARK = ""
+MAIN_MARK = "\ue000"
 
 
 def _name_words(parts) -> set[str]:
@@ -48,7 +50,7 @@ def _name_words(parts) -> set[str]:
 
 
 def landmark_labels(page: Page) -> list[bool] | None:
-    """Which blocks lie in the page's article and in none of its furniture. None if the page does not make that clear."""
+    """Which blocks lie in the page's article and in none of its furniture; None if the page leaves that unclear."""
     furniture = FURNITURE_TAGS | _name_words(PARTS) - _name_words(CONTENT_PARTS)
     articles = [element for element in page.elements if element.names[0] == "article"]
     if len(articles) != 1:
@@ -82,6 +84,8 @@ class Composer:
         """A page in which ``MAIN_MARK`` starts every block of the main text."""
         rng, title = self.rng, self._text(2, 11)
         self.tagged, self.named = rng.choice(((1, 0), (1, 0.5), (1, 1), (0, 1), (0, 1), (0.5, 0.6), (0, 0), (0, 0)))
+        if self._chance(0.07):
+            return rng.choice((self._article(title, ""), self._paragraph(rng.choice(("p", "div", "br")), 12)))
         top = self._some((0.3, self._notice), (0.7, self._header), (0.75, self._menu), (0.3, self._advert))
         bottom = self._some((0.85, self._footer), (0.2, self._notice), (0.15, self._form), (0.15, self._advert))
         after = self._some((0.45, self._comments), (0.2, self._sidebar), (0.15, self._form), (0.15, self._advert))
@@ -97,11 +101,15 @@ class Composer:
             return f"<title>{title}</title><table>{body}</table>{after * (place == 'page')}"
         columns[1] = self._perhaps("frame", middle, 0.4)
         body = top + self._perhaps("frame", "".join(columns), 0.4) + after * (place == "page") + bottom
+        if self._chance(0.05):
+            body = f"<{rng.choice(MISLEADING_WRAPPERS)}>{body}"
         return f"<title>{title * self._chance(0.7)} {self._text(0, 3)}</title>{self._perhaps('frame', body, 0.3)}"
 
     def _article(self, title: str, ending: str) -> str:
         rng = self.rng
-        heading = self._tag(rng.choice(("h1",) * 6 + ("h2", "div")), MAIN_MARK + title) * self._chance(0.9)
+        if self._chance(0.04):
+            return self._perhaps("article", self._paragraph(rng.choice(("p", "p", "br")), 30), 0.5)
+        heading = self._tag(rng.choice(("h1",) * 6 + ("h2", "div")), self._main(title)) * self._chance(0.85)
         top = heading + self._some((0.15, self._tools))
         if self._chance(0.2):
             top = self._tag("header" if self._chance(self.tagged) else "div", top)
@@ -123,19 +131,22 @@ class Composer:
 
     def _paragraph(self, tag: str, longest: int) -> str:
         longest = self.rng.choices((3, longest, 400), (8, 90, 2))[0]
-        text = MAIN_MARK + self._sentences(1, longest, self.rng.choice(list(STOCK_PHRASES)), 0.05)
+        text = self._main(self._sentences(1, longest, self.rng.choice(list(STOCK_PHRASES)), 0.05))
         text += f" {self._link(1, 4)} {self._sentences(3, longest)}" if self._chance(0.2) else ""
         return f"{text}<br><br>" if tag == "br" else self._tag(tag, text)
 
+    def _main(self, text: str) -> str:
+        return MAIN_MARK + (f'<a href="/">{text}</a>' if self._chance(0.04) else text)
+
     def _inset(self) -> str:
         """Something between an article's paragraphs, which may or may not belong to it."""
         rng = self.rng
 
         def items(tag: str, longest: int) -> str:
-            return "".join(self._tag(tag, MAIN_MARK + self._text(1, longest)) for _ in range(rng.randint(2, 4)))
+            return "".join(self._tag(tag, self._main(self._text(1, longest))) for _ in range(rng.randint(2, 4)))
 
         makers = (
-            (6, lambda: self._tag(rng.choice(("h2", "h2", "h3", "h4")), MAIN_MARK + self._text(1, 8))),
+            (6, lambda: self._tag(rng.choice(("h2", "h2", "h3", "h4")), self._main(self._text(1, 8)))),
             (3, lambda: self._tag(rng.choice(("ul", "ol")), items("li", rng.choice((4, 20))))),
             (1, lambda: self._tag("blockquote", self._paragraph("p", 40))),
             (2, lambda: self._paragraph(rng.choice(("blockquote", "pre")), 40)),
@@ -143,6 +154,7 @@ class Composer:
             (1, lambda: self._tag("figure", self._paragraph("figcaption", 12))),
             (0.3, lambda: self._tag("dl", items("dt", 3) + items("dd", 15))),
             (4, self._advert),
+            (self.named, lambda: self._named_paragraph(rng.choice(("advert", "notice", "tools", "comment")))),
             (1.5, rng.choice((self._sidebar, self._form, self._tools, self._menu))),
         )
         weights, choices = zip(*makers)
@@ -163,7 +175,9 @@ class Composer:
     def _sidebar(self) -> str:
         def widget() -> str:
             content = self._some((0.7, lambda: self._links("sidebar", 9)), (0.5, lambda: self._blurb("sidebar", 50)))
-            return self._perhaps("sidebar", self._heading("sidebar") + (content or self._advert()), 0.3)
+            content = self._heading("sidebar") + (content or self._advert())
+            is_teaser = self._chance(self.tagged / 6)
+            return self._tag("article", content) if is_teaser else self._perhaps("sidebar", content, 0.3)
 
         return self._part("sidebar", "".join(widget() for _ in range(self.rng.choice((1, 1, 2, 3)))))
 
@@ -172,7 +186,8 @@ class Composer:
         return self._part("notice", self._blurb("notice", 35) + button, needs_name=True)
 
     def _advert(self) -> str:
-        pitch = self._link(2, 14) if self._chance(0.4 if self.tagged or self.named else 0.7) else self._blurb("advert", 25)
+        linked = self._chance(0.4 if self.tagged or self.named else 0.7)
+        pitch = self._link(2, 14) if linked else self._blurb("advert", 25)
         return self._part("advert", pitch, needs_name=True)
 
     def _form(self) -> str:
@@ -190,12 +205,16 @@ class Composer:
             return self._perhaps("comment", author + text + self._link(1, 1) * answered, boxed)
 
         thread = "".join(comment() for _ in range(self.rng.randint(1, 6)))
+        thread = self._tag(self.rng.choice(("ol", "ul")), thread) if thread.startswith("<li") else thread
         return self._part("comments", self._heading("comments") + thread, needs_name=True)
 
     def _tools(self) -> str:
         plain = (self.tagged == 1 or self.named == 1) and self._chance(0.5)
         return self._part("tools", self._blurb("tools", 8) if plain else self._links("tools", 2))
 
+    def _named_paragraph(self, part: str) -> str:
+        return f'<p class="{self.rng.choice(PARTS[part][1].split())}">{self._sentences(2, 25)}</p>'
+
     def _links(self, part: str, longest: int) -> str:
         links = [self._link(1, longest, part) for _ in range(self.rng.randint(1, 6))]
         if self._chance(0.35):

@@ -8,7 +8,8 @@ from html import unescape
 # The elements that start and end a block. All others are read as part of the text around them.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
-    "form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre search section summary table td th tr ul".split()
+    "form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre search section summary table td th tr "
+    "ul".split()
 )
 # The elements whose content is not text for the reader.
 SKIPPED_TAGS = "script style title textarea select noscript noframes template iframe object svg canvas audio video"
@@ -126,7 +127,7 @@ class Page:
 
 
 def _decoded(text: str) -> str:
-    return unescape(ENDLESS_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 def _names(attributes: str) -> list[str]:

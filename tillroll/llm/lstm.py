@@ -43,7 +43,7 @@ class Bags:
 
 @dataclass(frozen=True)
 class Sequences:
-    """Steps, each with a bag of ``paths``, a bag of ``words`` and a row of ``measures``, and each sequence's offsets."""
+    """Steps, each with bags of ``paths`` and ``words`` and a row of ``measures``, and each sequence's offsets."""
 
     paths: Bags
     words: Bags

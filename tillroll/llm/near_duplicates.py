@@ -53,12 +53,14 @@ def near_duplicate_groups(
     members = Lookup.of(groups, "node").join(texts, "inner").distinct()
     confirmed = spanning_links(members, partial(_full_set_test, minhash), block_bytes)
 
-    placed = Lookup.of(connected_components(confirmed.union(copies)), "node").join(sketches.select("node", "n_shingles"))
-    return placed.selectExpr("node AS doc_id", "n_shingles", "coalesce(root, node) AS component_id", "root IS NULL AS kept")
+    placed = Lookup.of(connected_components(confirmed.union(copies)), "node").join(sketches)
+    return placed.selectExpr(
+        "node AS doc_id", "n_shingles", "coalesce(root, node) AS component_id", "root IS NULL AS kept"
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), text: Column | str = "text") -> DataFrame:
-    """One document of each group, the one with the least id. Of rows that share an id, that with the least text stays."""
+    """The document with the least id of each group. Of rows that share an id, the one with the least text stays."""
     verdicts = near_duplicate_groups(docs, minhash, text).where("doc_id IS NOT NULL")
     own_id = F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id")
     affected = Lookup.of(verdicts.groupBy(own_id, "kept").count().where("NOT kept OR count > 1"), "doc_id")

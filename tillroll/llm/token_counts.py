@@ -115,8 +115,9 @@ class _Encoded:
         opening, closing = np.flatnonzero(overlapping > 0), np.flatnonzero(overlapping > 1)
         section = np.concatenate((opening, closing))
         token = np.concatenate((first[opening], (first + overlapping - 1)[closing]))
-        shared = np.minimum(self.token_ends[token], ends[section]) - np.maximum(self.token_starts[token], starts[section])
-        crosses = shared < self.token_ends[token] - self.token_starts[token]
+        low, high = self.token_starts[token], self.token_ends[token]
+        shared = np.minimum(high, ends[section]) - np.maximum(low, starts[section])
+        crosses = shared < high - low
         section, token, shared = section[crosses], token[crosses], shared[crosses]
 
         claims = np.lexsort((section, {"largest": -shared, "first": section, "last": -section}[rule], token))

@@ -81,7 +81,8 @@ def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
 
     The count of all words takes the cube root instead, so that padding a text does little to hide its markers.
     """
-    weights = np.where(counts.terms == len(idf) - 1, np.cbrt(counts.weights), np.sqrt(counts.weights)) * idf[counts.terms]
+    damped = np.where(counts.terms == len(idf) - 1, np.cbrt(counts.weights), np.sqrt(counts.weights))
+    weights = damped * idf[counts.terms]
     return replace(counts, weights=weights / np.sqrt(segment_sums(weights**2, counts.offsets))[owners(counts.offsets)])
 
 
@@ -179,7 +180,7 @@ def _texts_per_form(texts: pa.Array, toxic: pa.Array) -> list:
 
 
 def _inverse_frequencies(texts: DataFrame, terms: Terms) -> np.ndarray:
-    """The smoothed inverse document frequency of each term. One more number, counted alongside, stands for all texts."""
+    """The smoothed inverse document frequency of each term. One more number is counted once for every text."""
     every_text = len(terms.markers) + 1
 
     def frequencies(chunk: pa.Array) -> list:

@@ -13,17 +13,19 @@ from tillroll.llm.tables import held_out, read_documents, read_labels
 from tillroll.workspace import stage
 
 LEAST_LANGUAGE_SCORE = 0.65
+# Prose takes two to four bits a byte in its own language. What takes more than this is in none of those learned.
+MOST_BITS_PER_BYTE = 7.0
 # Repeated over the sources in the order of their names.
 SOURCE_WEIGHTS = (1, 2, 3)
 
 
 def _packed(docs: DataFrame, *inputs: str) -> DataFrame:
-    """An operator's inputs, and each whole row as ``document``, where the operator's results cannot replace a column."""
+    """An operator's inputs, and each whole row as ``document``, where no result can replace one of its columns."""
     return docs.select(*inputs, F.struct("*").alias("document"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that their nearest labelled examples do not vote toxic. Without a text or labels, they stay."""
+    """Keep the documents that their nearest labelled examples do not vote toxic. Without text or labels they stay."""
     model = toxicity.learn_toxicity(docs, read_labels(spark, sf_dir).where(~held_out()))
     return toxicity.score_toxicity(_packed(docs, "text"), model).where("predicted = 0").select("document.*")
 
@@ -31,10 +33,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages which the corpus states.
 
-    Texts that are null or have no letter go. If no language is stated anywhere, there is no ground to reject the others.
+    Texts that are null or have no letter go. If no language is stated anywhere, all the others stay.
     """
     model = language.learn_languages(docs.where(~held_out()))
-    accepted = F.col("score") >= LEAST_LANGUAGE_SCORE if model.trees else F.col("text").rlike(r"\p{L}")
+    identified = (F.col("score") >= LEAST_LANGUAGE_SCORE) & (F.col("bits_per_byte") <= MOST_BITS_PER_BYTE)
+    accepted = identified if model.trees else F.col("text").rlike(r"\p{L}")
     return language.identify_languages(_packed(docs, "text"), model).where(accepted).select("document.*")
 
 

@@ -1,21 +1,17 @@
 """Categories for product names and staff notes, learned from hand-labelled examples."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import fix_spelling, keyword_category, strip, words
 from tillroll.models.labels import data_split, newest_labels, product_categories
+from tillroll.operators.groups import with_group_totals
+from tillroll.operators.joins import Lookup
 from tillroll.settings import TEXT_RULES, TextRules
-from tillroll.workspace import checkpoint
+from tillroll.workspace import checkpoint_with
 
-# Together these bound the size of a model, which every task receives.
-MAX_CATEGORIES = 100
-MAX_TERMS = 100_000
-
-# A term that every text is given, so that one without any known term still has a vector to go by.
-ANY_TEXT = ""
+# Scores are whole numbers of such parts, so that their sums do not depend on the order of adding.
+SCORE_PARTS = 1e9
 
 
 def word_pieces(text: Column | str) -> Column:
@@ -28,26 +24,53 @@ def word_pieces(text: Column | str) -> Column:
     return F.flatten(F.transform(words(text), pieces))
 
 
-def predict_categories(rows: DataFrame, terms: Column) -> DataFrame:
+def predict_categories(rows: DataFrame, key: str, terms: Column) -> DataFrame:
     """Add a ``predicted_category`` from a row's terms, learned from the ``given_category`` of the 'train' rows.
 
-    The model is complement naive Bayes (Rennie et al., 2003). It is one aggregate over the examples, and copes with
-    few of them and with categories of uneven size. The prediction is null only without training rows.
+    The model is complement naive Bayes (Rennie et al., 2003), which copes with few examples and with categories of
+    uneven size. It is a table of the terms and categories that occur together, so there may be any number of both. A
+    row without a known term gets the category with most terms. The prediction is null only without training rows.
     """
-    stored = checkpoint(rows).withColumn("terms", F.array_append(terms, ANY_TEXT))
-    training = stored.where(F.col("data_split") == "train")
-    names = sorted(name for (name,) in training.select("given_category").distinct().take(MAX_CATEGORIES + 1))
-    if len(names) > MAX_CATEGORIES:
-        raise ValueError(f"the labels hold more than {MAX_CATEGORIES} categories")
-    if not names:
-        return stored.drop("terms").withColumn("predicted_category", F.lit(None).cast("string"))
-
-    categories = F.lit(names)
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, binary=True).fit(training)
-    label = F.array_position(categories, F.col("given_category")) - 1
-    model = NaiveBayes(modelType="complement").fit(counter.transform(training).withColumn("label", label))
-    predicted = model.transform(counter.transform(stored))
-    return predicted.select(*rows.columns, categories[F.col("prediction").cast("int")].alias("predicted_category"))
+    taught = F.when(F.col("data_split") == "train", F.col("given_category"))
+    stored, given = checkpoint_with(rows, first=F.min(taught))
+    uses = stored.select(key, taught.alias("category"), F.explode(F.array_distinct(terms)).alias("term"))
+    counts, learned = checkpoint_with(uses.dropna().groupBy("term", "category").count(), pairs=F.count("*"))
+    if not learned["pairs"]:
+        return stored.withColumn("predicted_category", F.lit(given["first"]).cast("string"))
+
+    sizes, extremes = checkpoint_with(
+        counts.groupBy("category").agg(F.sum("count").alias("size")),
+        all=F.sum("size"),
+        smallest=F.min(F.struct("size", "category")).category,
+        largest=F.max(F.struct("size", "category")).category,
+    )
+    gains, vocabulary = _gains(counts, learned["pairs"], extremes["smallest"])
+    per_term = _whole(F.log(extremes["all"] - F.col("size") + vocabulary)).alias("per_term")
+
+    evidence = gains.join(uses.drop("category"), "inner").groupBy(key, "category")
+    evidence = evidence.agg(F.sum("gain").alias("gain"), F.count_if("counts_term").alias("known"))
+    scored = Lookup.of(sizes.select("category", per_term), "category").join(evidence)
+    score = F.col("gain") + F.max("known").over(Window.partitionBy(key)) * F.col("per_term")
+    best = scored.withColumn("loss", -score).groupBy(key).agg(F.min(F.struct("loss", "category")).alias("best"))
+    predicted = F.coalesce("best.category", F.lit(extremes["largest"])).alias("predicted_category")
+    return stored.join(best, key, "left").select(*rows.columns, predicted)
+
+
+def _gains(counts: DataFrame, pairs: int, smallest: str) -> tuple[Lookup, int]:
+    """What each term adds to the score of each category that has it, and the number of terms.
+
+    Of the categories that share no term with a text, the smallest scores best. So that one is entered for every term,
+    with no gain, and no other needs a row.
+    """
+    totalled = with_group_totals(counts, "term", pairs, all=F.sum("count"))
+    gain = _whole(F.log1p("all") - F.log1p(F.col("all") - F.col("count")))
+    shared = totalled.select("term", "category", gain.alias("gain"), F.lit(False).alias("counts_term"))
+    terms = counts.select("term").distinct()
+    return Lookup.of(shared.union(terms.select("term", *map(F.lit, (smallest, 0, True)))), "term"), terms.count()
+
+
+def _whole(score: Column) -> Column:
+    return F.round(score * SCORE_PARTS).cast("bigint")
 
 
 def tag_products(catalog: DataFrame, product_labels: DataFrame) -> DataFrame:
@@ -55,7 +78,7 @@ def tag_products(catalog: DataFrame, product_labels: DataFrame) -> DataFrame:
     products = catalog.groupBy("stock_code").agg(F.min("description").alias("description"))
     labels = product_categories(product_labels)
     rows = products.join(labels, "stock_code", "left").withColumn("data_split", data_split("label_id")).drop("label_id")
-    return predict_categories(rows, words("description"))
+    return predict_categories(rows, "stock_code", words("description"))
 
 
 def classify_notes(notes: DataFrame, note_labels: DataFrame, rules: TextRules = TEXT_RULES) -> DataFrame:
@@ -68,4 +91,4 @@ def classify_notes(notes: DataFrame, note_labels: DataFrame, rules: TextRules =
         .withColumns({"data_split": data_split("note_id"), "keyword_category": keyword_category("description", rules)})
         .drop("note_id")
     )
-    return predict_categories(rows, word_pieces("description"))
+    return predict_categories(rows, "description", word_pieces("description"))

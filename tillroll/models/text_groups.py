@@ -1,20 +1,24 @@
 """Product groups discovered from the words in their names, without labels."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import PCA, CountVectorizer, Normalizer, StandardScaler
+import numpy as np
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import shard
 from tillroll.functions.text import words
 from tillroll.models.clustering import SETTLED, best_kmeans
 from tillroll.models.features import in_fixed_order
-from tillroll.models.text_classes import ANY_TEXT
 from tillroll.operators.ordering import top_per_group
-from tillroll.workspace import checkpoint, checkpoint_with
+from tillroll.workspace import checkpoint, checkpoint_with, small_table
 
-# The model knows the commonest words that at least a share of the names use. Their number bounds its size.
-VOCABULARY_SIZE = 500
-MIN_WORD_SHARE = 0.004
+# Every word is hashed to one of these slots, so the model has one size however many words there are.
+SLOTS = 1_024
+# Added to a slot's variance before it is scaled. A rare word then counts for less than a common one, never nothing.
+DAMPING = 0.004
+# A term that every name is given, so that one without any word still has a place.
+ANY_TEXT = ""
 
 
 def text_groups(catalog: DataFrame, groups: int = 16, label_words: int = 3) -> DataFrame:
@@ -25,8 +29,8 @@ def text_groups(catalog: DataFrame, groups: int = 16, label_words: int = 3) -> D
     without this step they would decide the groups.
     """
     names = catalog.groupBy("stock_code").agg(F.min("description").alias("description"))
-    terms = F.array_distinct(F.filter(words("description"), lambda word: F.length(word) > 2))
-    products, size = checkpoint_with(names.withColumn("terms", F.array_append(terms, ANY_TEXT)), count=F.count("*"))
+    terms = F.array_append(F.array_distinct(words("description")), ANY_TEXT)
+    products, size = checkpoint_with(names.withColumn("terms", terms), count=F.count("*"))
     grouped = checkpoint(_assign(products, size["count"], groups))
 
     # One row per group, and their number is fixed.
@@ -37,24 +41,34 @@ def text_groups(catalog: DataFrame, groups: int = 16, label_words: int = 3) -> D
 def _assign(products: DataFrame, count: int, groups: int) -> DataFrame:
     if count < 2:
         return products.withColumn("group_id", F.lit(0))
-    products = in_fixed_order(products, "stock_code", count)
-    min_names = max(2, count * MIN_WORD_SHARE)
-    counter = CountVectorizer(inputCol="terms", outputCol="counts", minDF=min_names, vocabSize=VOCABULARY_SIZE)
-    known_words = counter.fit(products)
-    reduction = Pipeline(
-        stages=[
-            known_words,
-            StandardScaler(inputCol="counts", outputCol="scaled"),
-            PCA(k=min(groups, len(known_words.vocabulary)), inputCol="scaled", outputCol="components"),
-            StandardScaler(withMean=True, withStd=False, inputCol="components", outputCol="centred"),
-            Normalizer(inputCol="centred", outputCol="features"),
-        ]
-    )
-    points = checkpoint(reduction.fit(products).transform(products).select(*products.columns, "features"))
+    hashed = products.withColumn("slots", F.array_distinct(F.transform("terms", lambda term: shard(term, SLOTS))))
+    uses = hashed.withColumn("slot", F.explode("slots"))
+    loadings, centre = _principal_components(uses, count, groups)
+
+    by_slot = small_table(products.sparkSession, enumerate(loadings.tolist()), "slot int, loadings array<double>")
+    centred = F.array(*(F.sum(F.col("loadings")[axis]) - mean for axis, mean in enumerate(centre.tolist())))
+    by_name = uses.join(F.broadcast(by_slot), "slot").groupBy(*products.columns)
+    placed = by_name.agg(array_to_vector(centred).alias("at"))
+    directions = Normalizer(inputCol="at", outputCol="features").transform(placed).drop("at")
+    points = in_fixed_order(directions, "stock_code", count)
     model = best_kmeans(points, [groups], tol=SETTLED)[groups]
     return model.transform(points).select(*products.columns, F.col("cluster_id").alias("group_id"))
 
 
+def _principal_components(uses: DataFrame, names: int, keep: int) -> tuple[np.ndarray, np.ndarray]:
+    """What each slot adds to each of the strongest components, and their means, from how often slots meet in a name."""
+    meetings = uses.select("slot", F.explode("slots").alias("other")).groupBy("slot", "other").count().toArrow()
+    slot, other, count = (column.to_numpy() for column in meetings.columns)
+    together = np.zeros((SLOTS, SLOTS))
+    together[slot, other] = count / names
+    means = together.diagonal()
+    covariance = together - np.outer(means, means)
+    scale = 1 / np.sqrt(covariance.diagonal() + DAMPING)
+    _, axes = np.linalg.eigh(covariance * np.outer(scale, scale))
+    loadings = axes[:, -keep:] * scale[:, None]
+    return loadings, means @ loadings
+
+
 def _described(grouped: DataFrame, keep: int) -> DataFrame:
     """The size of each group, and a name made of the words that are both common in it and rare outside it."""
     uses = grouped.select("group_id", F.explode("terms").alias("term")).groupBy("group_id", "term").count()

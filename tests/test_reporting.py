@@ -43,6 +43,18 @@ def test_a_rerun_after_a_stop_leaves_only_its_own_outputs(spark, tmp_path):
     assert {folder: spark.read.parquet(str(folder)).count() for folder in sizes} == sizes
 
 
+def test_the_sample_is_the_same_however_the_files_are_split(spark, tmp_path):
+    records = (f"{number % 700},10,MUG,1,2023-01-01 10:00:00,1,7,X" for number in range(1_000))
+    (tmp_path / "in.csv").write_text("\n".join([HEADER, *records]))
+    samples = []
+    for split_bytes in ("9000", "1m"):
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        run_reporting(session, str(tmp_path / "in.csv"), str(tmp_path), str(tmp_path))
+        samples.append(rows_of(session.read.parquet(str(tmp_path / "Descriptive" / "Sample"))))
+    assert samples[0] == samples[1] and samples[0].total() == 200 and max(samples[0].values()) == 2
+
+
 def test_validation_names_the_laws_that_a_run_breaks(run):
     with pytest.raises(ValidationError) as failure:
         validate(replace(run, cleaned=run.cleaned.distinct()))

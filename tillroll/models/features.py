@@ -1,5 +1,6 @@
 """The measures that the numeric models learn from, and their scaling."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,7 +12,7 @@ from tillroll.functions.general import present
 from tillroll.functions.lines import is_cancelled, line_amount, total
 from tillroll.functions.numbers import share, signed_log
 from tillroll.functions.text import normal_code
-from tillroll.workspace import checkpoint, checkpoint_with, task_count
+from tillroll.workspace import checkpoint, checkpoint_with
 
 CUSTOMER_FEATURES = (*rfm.MEASURES, "line_count", "units", "products")
 PRODUCT_FEATURES = ("units", "buyers", "mean_price", "revenue", "line_count", "mean_quantity")
@@ -68,6 +69,9 @@ def standardize(rows: DataFrame, measures: Sequence[str]) -> Standardized:
 
 
 def in_fixed_order(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """Store rows in partitions and an order that depend only on their unique key, so that a seeded fit repeats."""
-    tasks = task_count(rows.sparkSession, count, 20_000, 1_000_000)
+    """Store rows in partitions and an order that depend only on the rows, so that a seeded fit repeats on any cluster.
+
+    The partitions grow in number and size alike, from one of 20,000 rows until each holds a million.
+    """
+    tasks = math.ceil(max(1, math.sqrt(count / 20_000), count / 1_000_000))
     return checkpoint(rows.repartition(tasks, key).sortWithinPartitions(key))

@@ -25,12 +25,35 @@ def place_in_files() -> Column:
 def sample(rows: DataFrame, size: int = 200, seed: int = 0, place: Column | None = None) -> DataFrame:
     """``size`` rows, or all if there are fewer, drawn with equal chances and without replacement.
 
-    Each row draws a lot from the seed and its ``place``, so copies of a row draw separately. Each task keeps only its
-    lowest lots, and nothing is shuffled. The default place is the row's partition and position, which repeat as long
-    as the table is split in the same way.
+    Each row draws a lot, copies separately, and each task keeps only its lowest lots. Given a ``place`` that tells the
+    rows apart, nothing is shuffled. Without one, lots are drawn by content, which takes a count of the rows' hashes,
+    and the sample is the same however the table is split or ordered.
     """
-    place = F.monotonically_increasing_id() if place is None else place
-    return rows.withColumn("_lot", F.xxhash64(F.lit(seed), place)).orderBy("_lot").limit(size).drop("_lot")
+    if place is not None:
+        return rows.withColumn("_lot", F.xxhash64(F.lit(seed), place)).orderBy("_lot").limit(size).drop("_lot")
+    # The hash skips nulls, so it is also told which columns have them.
+    content = F.xxhash64(F.lit(seed), "*", *(rows[name].isNull() for name in rows.columns)).alias("content")
+    hashed = rows.select(content, F.struct("*").alias("row"))
+    lots = hashed.groupBy("content").count().select("content", F.explode(_lowest_lots(size)).alias("lot"))
+    drawn = F.broadcast(lots.orderBy("lot", "content").limit(size).groupBy("content").count())
+    found = hashed.join(drawn, "content").groupBy("content", "count").agg(F.any_value("row").alias("row"))
+    return found.select(F.inline(F.array_repeat("row", F.col("count").cast("int"))))
+
+
+def _lowest_lots(size: int) -> Column:
+    """The lowest ``size`` among the exponential lots of a row's ``count`` copies, without drawing all of them.
+
+    Each lies an exponential step above the one before, divided by the number of copies left (Renyi, 1953).
+    """
+
+    def step(copy: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64("content", copy), 11) + 1) / 2.0**53
+        return -F.log(uniform) / (F.col("count") - copy)
+
+    later = F.sequence(F.lit(1), F.least(F.col("count"), F.lit(size)).cast("int") - 1)
+    lowest = F.array(step(F.lit(0)))
+    several = F.aggregate(later, lowest, lambda lots, copy: F.array_append(lots, F.element_at(lots, -1) + step(copy)))
+    return F.when(F.least(F.col("count"), F.lit(size)) > 1, several).otherwise(lowest)
 
 
 def describe(rows: DataFrame) -> DataFrame:
@@ -70,11 +93,14 @@ def _summary(field: StructField) -> Column:
     )
 
 
+def sample_and_profile(rows: DataFrame, place: Column | None = None) -> list[DataFrame]:
+    """The ``sample`` of a table and what ``describe`` says about it, worked out side by side."""
+    return concurrently(rows.sparkSession, lambda: checkpoint(sample(rows, place=place)), lambda: describe(rows))
+
+
 def write_profile(rows: DataFrame, location: str, place: Column | None = None) -> DataFrame:
     """Write bundle Descriptive, with a Sample and the Description of the numeric columns; return the whole profile."""
-    profile, drawn = concurrently(
-        rows.sparkSession, lambda: describe(rows), lambda: checkpoint(sample(rows, place=place))
-    )
+    drawn, profile = sample_and_profile(rows, place)
     numbers = profile.where(F.col("column_name").isin(numeric_columns(rows)))
     write_bundle({"sample": drawn, "description": numbers}, location, "descriptive")
     return profile

@@ -1,27 +1,36 @@
 """Taste factors shared by customers and products, learned from who bought what."""
 
+import math
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.customers import rfm
 from tillroll.functions.general import present
+from tillroll.functions.numbers import shard
 from tillroll.functions.text import normal_code
 from tillroll.operators.joins import Lookup
 from tillroll.operators.ordering import running_totals
 from tillroll.schemas import ddl
-from tillroll.workspace import concurrently, small_table, stage_with, task_count
+from tillroll.workspace import concurrently, small_table, stage_with
 
 ENTITY_KEYS = {"customer": "customer_id", "product": "stock_code"}
 ENTITY_TYPES = {"entity": "string", "entity_key": "string", "partners": "bigint"}
 
 
-def taste_factors(lines: DataFrame, rank: int = 8, iterations: int = 10, seed: int = 0) -> DataFrame:
+def taste_factors(
+    lines: DataFrame, rank: int = 8, iterations: int = 10, seed: int = 0, partners_per_part: int = 200_000
+) -> DataFrame:
     """One row per buying customer and bought product: ``entity``, ``entity_key``, its ``partners`` and its factors.
 
     The dot product of a customer's and a product's factors says how well they suit each other. They are fitted by
     alternating least squares for implicit feedback (Hu, Koren and Volinsky, 2008). Confidence grows with the logarithm
     of the lines bought, so that a reseller does not set everybody's taste.
+
+    The solver keeps all purchases of one member in one task. So a member with more than ``partners_per_part`` partners
+    is fitted as several parts, each with a share of them. Factors are nearly linear in what was bought, so the member's
+    are the sum of its parts'.
     """
     spark = lines.sparkSession
     bought, size = stage_with(
@@ -35,13 +44,19 @@ def taste_factors(lines: DataFrame, rank: int = 8, iterations: int = 10, seed: i
         return small_table(spark, [], ddl({**ENTITY_TYPES, **dict.fromkeys(factor_names, "double")}))
 
     def numbered(entity: str) -> Lookup:
-        """The solver needs 32-bit ids; ranks give them without collisions."""
+        """The solver needs 32-bit ids; a running count of the parts gives them without collisions."""
         key = ENTITY_KEYS[entity]
-        members = bought.groupBy(key).agg(F.count("*").alias(f"{entity}_partners"))
-        return Lookup.of(running_totals(members, [key], **{entity: F.lit(1)}), key)
+        parts = F.ceil(F.count("*") / partners_per_part).alias("parts")
+        members = bought.groupBy(key).agg(F.count("*").alias("partners"), parts)
+        return Lookup.of(running_totals(members, [key], last_id=F.col("parts")), key)
+
+    def with_part(ratings: DataFrame, entity: str, members: Lookup, partner: str) -> DataFrame:
+        part = F.col("last_id") - shard(ENTITY_KEYS[partner], F.col("parts"))
+        return members.join(ratings).select(*ratings.columns, part.alias(entity))
 
     customers, products = concurrently(spark, lambda: numbered("customer"), lambda: numbered("product"))
-    blocks = task_count(spark, size["pairs"], 100_000, 5_000_000)
+    # The seeded start follows the blocks, so their number depends on the purchases alone.
+    blocks = math.ceil(max(math.sqrt(size["pairs"] / 30_000), size["pairs"] / 5_000_000))
     model = ALS(
         userCol="customer",
         itemCol="product",
@@ -54,14 +69,12 @@ def taste_factors(lines: DataFrame, rank: int = 8, iterations: int = 10, seed: i
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         checkpointInterval=5,
-    ).fit(products.join(customers.join(bought)))
+    ).fit(with_part(with_part(bought, "customer", customers, "product"), "product", products, "customer"))
 
     def listed(entity: str, members: Lookup, factors: DataFrame) -> DataFrame:
-        return members.rows.join(factors, F.col(entity) == F.col("id")).select(
-            F.lit(entity).alias("entity"),
-            F.col(ENTITY_KEYS[entity]).cast("string").alias("entity_key"),
-            F.col(f"{entity}_partners").alias("partners"),
-            *(F.col("features")[axis].cast("double").alias(name) for axis, name in enumerate(factor_names)),
-        )
+        parts = members.rows.withColumn("id", F.explode(F.sequence(F.col("last_id") - F.col("parts") + 1, "last_id")))
+        name = F.col(ENTITY_KEYS[entity]).cast("string").alias("entity_key")
+        sums = (F.sum(F.col("features")[axis]).alias(factor) for axis, factor in enumerate(factor_names))
+        return parts.join(factors, "id").groupBy(F.lit(entity).alias("entity"), name, "partners").agg(*sums)
 
     return listed("customer", customers, model.userFactors).union(listed("product", products, model.itemFactors))

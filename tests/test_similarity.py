@@ -8,15 +8,17 @@ from itertools import combinations
 from operator import mul
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.comparison import expected, rows_of
 from tillroll.matching import fuzzy
 from tillroll.matching.queries import catalog_near_duplicates
-from tillroll.operators.best_matches import best_matches
-from tillroll.operators.close_pairs import close_pairs
+from tillroll.operators.best_matches import _search_tile, _tiled, best_matches
+from tillroll.operators.close_pairs import CHANCE_OVERLAP, banding, close_pairs
 from tillroll.operators.subsequence import KeyBatch
 from tillroll.workspace import small_table
 
@@ -64,6 +66,7 @@ def test_scores_equal_the_textbook_method(keys):
     for some, scores in batch.score_tables(np.arange(len(keys)), np.arange(len(keys))):
         table[some] = scores
     assert list(table.ravel()) == wanted
+    assert (batch.score_bounds(np.arange(len(keys)), np.arange(len(keys))) >= table).all()
 
 
 def test_halves_are_taken_to_the_even_score():
@@ -85,6 +88,22 @@ def test_best_matches_equal_scoring_every_pair(shuffling_spark, tile_letters, mi
     assert rows_of(best_matches(keyed_table(shuffling_spark, texts), 5, min_score, tile_letters)) == wanted
 
 
+def test_few_pairs_of_notes_are_scored_at_a_floor_of_70(sample_data, monkeypatch):
+    scored, score = [], KeyBatch.scores
+    monkeypatch.setattr(KeyBatch, "scores", lambda keys, left, right: scored.extend(left) or score(keys, left, right))
+    keys = sorted(set(map(plain_key, expected("classify_issues", sample_data)["description"].to_pylist())))
+    _search_tile(pa.table({"key": keys, "floor": [70] * len(keys)}), pa.table({"key": keys, "text": keys}), 5)
+    assert len(keys) < len(scored) < 0.15 * len(keys) ** 2
+
+
+def test_a_key_is_not_sent_to_shards_of_other_letters(spark):
+    rng = random.Random(5)
+    texts = {"".join(rng.choices(letters, k=12)) for letters in ("abc", "klm", "xyz") for _ in range(100)}
+    targets = keyed_table(spark, texts)
+    visits, _ = _tiled(targets.withColumn("floor", F.lit(70)), targets, probe_shards=1, target_shards=12)
+    assert len(texts) <= visits.count() <= 6 * len(texts)
+
+
 def test_fewer_than_five_texts_all_match_each_other(spark):
     matches = best_matches(keyed_table(spark, ["wet", "?"]))
     assert set(rows_of(matches)) == {("wet", 1, "wet", 100), ("wet", 2, "?", 0), ("?", 1, "?", 100), ("?", 2, "wet", 0)}
@@ -113,3 +132,15 @@ def test_tiling_crowded_buckets_loses_no_close_pair(spark):
     texts |= {"RED MUG", "MUG, RED", "mug red", "A", "a", "?", "??"}
     whole, tiled = (rows_of(close_pairs(keyed_table(spark, texts), tile_keys=size)) for size in (2_000, 7))
     assert whole == tiled == Counter(true_pairs(texts))
+
+
+@pytest.mark.parametrize("keys", [10, 10**5, 10**9])
+def test_bands_grow_with_the_catalogue_and_hold_their_recall(keys):
+    bands, size = banding(keys, overlap=0.7, recall=0.95)
+    assert 1 - (1 - 0.7**size) ** bands >= 0.95 and keys * CHANCE_OVERLAP**size <= 1
+
+
+def test_the_spellings_of_one_key_are_paired_in_several_tasks(shuffling_spark):
+    texts = keyed_table(shuffling_spark, ["RED MUG" + "!" * marks for marks in range(120)])
+    shares = [size for _, size in close_pairs(texts, tile_keys=10).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 120 * 119 // 2 and max(shares) < 0.6 * sum(shares)

@@ -3,15 +3,18 @@
 Without a lowest score, nothing can be ruled out in advance, so each key first earns a floor of its own:
 
 1. Keys are sorted, and each is matched among its neighbours. Its last match there is a floor for its final matches.
-2. A floor limits how much longer or shorter a match can be, so the key visits only those bands of lengths.
-3. Bands and their visitors are cut into tiles of bounded size. A tile is scored in one task, and only the best few
-   matches that reach a key's floor leave it.
+2. Keys of like length are cut, in order, into shards of bounded size. A floor limits how much a match can differ in
+   length and in its count of each letter, so a key is sent only to the shards whose ranges of these are within reach.
+3. A shard and a share of its visitors make a tile, which one task searches. The letters that two keys have in common
+   bound their score, and only the pairs that could reach the floor are scored. The best few leave the tile.
 
 Keys that resemble nothing have low floors and visit most tiles, so the worst case grows with the square of the number
 of distinct keys. It is spread evenly, and never turns into rows.
 """
 
+import math
 from collections.abc import Iterator
+from string import ascii_lowercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,8 @@ from tillroll.workspace import checkpoint, checkpoint_with, task_count
 
 NEIGHBOURS = 512
 BAND_RATIO = 1.25
+COUNTED_LETTERS = f"{ascii_lowercase}{digits} "
+BOUNDS_AT_ONCE = 1_000_000
 
 
 def best_matches(texts: DataFrame, keep: int = 5, min_score: int = 0, tile_letters: int = 400_000) -> DataFrame:
@@ -53,10 +58,13 @@ def best_matches(texts: DataFrame, keep: int = 5, min_score: int = 0, tile_lette
     probes = probes.withColumn("floor", F.greatest("floor", F.lit(min_score)))
 
     probe_shards = task_count(spark, letters, tile_letters / 20, tile_letters)
+    target_shards = max(1, math.ceil(letters / tile_letters))
     tile = ["band", "target_shard", "probe_shard"]
     tasks = task_count(spark, size["keys"] ** 2, 1e5, 1e10)
+    # Both sides stem from one table, and Spark tells their columns apart only if they are named afresh.
     visitors, residents = (
-        side.repartition(tasks, *tile).groupBy(*tile) for side in _tiled(probes, listable, probe_shards, tile_letters)
+        side.toDF(*side.columns).repartition(tasks, *tile).groupBy(*tile)
+        for side in _tiled(probes, listable, probe_shards, target_shards)
     )
     found = visitors.cogroup(residents).applyInArrow(search, "key string, match string, score int")
     best = top_per_group(found, ["key"], [F.desc("score"), "match"], keep)
@@ -67,32 +75,36 @@ def _band(length: Column) -> Column:
     return F.floor(F.log(BAND_RATIO, length + 1)).cast("int")
 
 
-def _tiled(probes: DataFrame, targets: DataFrame, probe_shards: int, tile_letters: int) -> tuple[DataFrame, DataFrame]:
-    """Send each target to its column of tiles, and each probe to its row of tiles in the bands within its reach."""
+def _letter_counts() -> Column:
+    key = F.col("key")
+    return F.transform(F.split(F.lit(COUNTED_LETTERS), ""), lambda one: F.length(key) - F.length(F.replace(key, one)))
+
+
+def _tiled(probes: DataFrame, targets: DataFrame, probe_shards: int, target_shards: int) -> tuple[DataFrame, DataFrame]:
+    """Send each target to its column of tiles, and each probe to those tiles of its row that are within its reach."""
     length = F.length("key")
-    targets = targets.withColumn("band", _band(length))
-    # Bands widen geometrically, so there are fewer than a hundred for any length that a string can have.
-    shards = F.ceil(F.sum(length + 1) / tile_letters).alias("shards")
-    bands = F.broadcast(targets.groupBy("band").agg(shards))
+    in_order = targets.withColumn("band", _band(length)).repartitionByRange(target_shards, "band", "key")
+    targets = checkpoint(in_order.withColumn("target_shard", F.spark_partition_id()))
+    ranges = (
+        targets.select("band", "target_shard", "key", F.posexplode(_letter_counts()).alias("letter", "count"))
+        .groupBy("band", "target_shard", "letter")
+        .agg(F.min("count").alias("fewest"), F.max("count").alias("most"), F.max(length).alias("longest"))
+        .groupBy("band", "target_shard", "longest")
+        .agg(F.sort_array(F.collect_list(F.struct("letter", "fewest", "most"))).alias("ranges"))
+    )
 
     needed = F.greatest(F.col("floor") - 0.5, F.lit(1e-9))
     shortest, longest = F.floor(length * needed / (200 - needed)), (length + 1) * (200 - needed) / needed
-    visits = probes.withColumn("band", F.explode(F.sequence(_band(shortest), _band(longest)))).join(bands, "band")
+    bands = F.explode(F.sequence(_band(shortest), _band(longest)))
+    probes = probes.withColumn("counts", _letter_counts()).withColumn("band", bands)
+    visits = Lookup.of(ranges, "band").join(probes, "inner")
+    # Every letter that one key has more of than the other stays out of their common subsequence.
+    gaps = F.zip_with("counts", "ranges", lambda own, seen: F.greatest(own - seen.most, seen.fewest - own, F.lit(0)))
+    unmatched = F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap).cast("bigint")
+    visits = visits.where(200 * unmatched <= (length.cast("bigint") + F.col("longest")) * (201 - 2 * F.col("floor")))
     return (
-        visits.select(
-            "band",
-            each_shard(F.col("shards")).alias("target_shard"),
-            shard(F.reverse("key"), probe_shards).alias("probe_shard"),
-            "key",
-            "floor",
-        ),
-        targets.join(bands, "band").select(
-            "band",
-            shard("text", F.col("shards")).alias("target_shard"),
-            each_shard(probe_shards).alias("probe_shard"),
-            "key",
-            "text",
-        ),
+        visits.select("band", "target_shard", shard("key", probe_shards).alias("probe_shard"), "key", "floor"),
+        targets.select("band", "target_shard", each_shard(probe_shards).alias("probe_shard"), "key", "text"),
     )
 
 
@@ -111,14 +123,14 @@ def _search_tile(probes: pa.Table, targets: pa.Table, keep: int) -> pa.Table:
     """The best matches that one tile's targets offer each of its probes, as far as they reach the probe's floor."""
     targets = targets.sort_by("text")
     keys = KeyBatch(probes["key"].to_pylist() + targets["key"].to_pylist())
+    floors, residents = probes["floor"].to_numpy(), len(probes) + np.arange(len(targets))
     found = [np.empty((3, 0), np.int64)]
-    for some, scores in keys.score_tables(np.arange(len(probes)), len(probes) + np.arange(len(targets))):
-        rows = np.arange(len(some))
-        for _ in range(min(keep, len(targets))):
-            best = scores.argmax(axis=1)
-            found.append(np.stack([some, best, scores[rows, best]]))
-            scores[rows, best] = -1
+    for some in np.array_split(np.arange(len(probes)), len(probes) * len(targets) // BOUNDS_AT_ONCE + 1):
+        probe, target = np.nonzero(keys.score_bounds(some, residents) >= floors[some, None])
+        score = keys.scores(some[probe], residents[target])
+        best = np.lexsort((-score, probe))[np.arange(len(probe)) - np.searchsorted(probe, probe) < keep]
+        found.append(np.stack([some[probe[best]], target[best], score[best]]))
 
     probe, target, score = np.concatenate(found, axis=1)
     matches = {"key": probes["key"].take(probe), "match": targets["text"].take(target), "score": score.astype(np.int32)}
-    return pa.table(matches).filter(score >= probes["floor"].to_numpy()[probe])
+    return pa.table(matches).filter(score >= floors[probe])

@@ -5,6 +5,8 @@ those whose letter counts allow the wanted score. Every pair is then scored exac
 always found; a true pair is missed only if it shares no band, which takes several scattered edits.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,29 +18,58 @@ from tillroll.operators.subsequence import KeyBatch
 from tillroll.workspace import checkpoint, checkpoint_with, task_count
 
 TALLY_WORDS = 4
+# Unrelated names from one vocabulary overlap in about this share of their bigrams.
+CHANCE_OVERLAP = 0.21
+
+
+def banding(keys: int, overlap: float, recall: float) -> tuple[int, int]:
+    """The number and size of the bands that find keys whose bigrams have this overlap with a chance of ``recall``.
+
+    Bands lengthen with the number of keys, so that a key meets about one other by chance in each. There are then more
+    of them to make up for it.
+    """
+    size = max(4, math.ceil(math.log(max(keys, 1), 1 / CHANCE_OVERLAP)))
+    return math.ceil(math.log1p(-recall) / math.log1p(-(overlap**size))), size
 
 
 def close_pairs(
-    texts: DataFrame, min_score: int = 90, bands: int = 32, band_size: int = 7, tile_keys: int = 2_000
+    texts: DataFrame, min_score: int = 90, overlap: float = 0.7, recall: float = 0.99, tile_keys: int = 2_000
 ) -> DataFrame:
     """For distinct rows of ``text`` and ``key``: ``text``, a smaller ``match`` and their ``score``.
 
-    Empty keys are left out. Keys whose bigram sets overlap by J meet with probability
-    ``1 - (1 - J ** band_size) ** bands``; the defaults suit scores from 90. A bucket with more than ``tile_keys`` keys
-    is cut into tiles that different tasks compare.
+    Empty keys are left out. The default ``overlap`` and ``recall`` of the ``banding`` suit scores from 90. A bucket
+    with more than ``tile_keys`` keys, or a key with more than that many texts, is cut into tiles for different tasks.
     """
     texts, size = checkpoint_with(texts.where("key <> ''"), texts=F.count("*"))
     tasks = task_count(texts.sparkSession, size["texts"], 1_000, 50_000)
     keys = texts.groupBy("key").agg(F.count("*").alias("texts")).repartition(tasks)
-    keys = checkpoint(keys.withColumn("sketch", _sketch("key", bands, band_size)).select("key", "texts", "sketch.*"))
+    sketch = _sketch("key", *banding(size["texts"], overlap, recall))
+    keys = checkpoint(keys.withColumn("sketch", sketch).select("key", "texts", "sketch.*"))
 
     candidates = _candidates(keys, min_score, tile_keys, tasks)
     close_keys = candidates.withColumn("score", _score("key", "other_key")).where(F.col("score") >= min_score)
     shared_keys = keys.where("texts > 1").select("key", F.col("key").alias("other_key"), F.lit(100).alias("score"))
+    crowded = keys.select("key", F.ceil(F.col("texts") / tile_keys).alias("shards")).where("shards > 1")
+    return _spelled_out(checkpoint(close_keys.union(shared_keys)), texts, Lookup.of(crowded, "key"), tasks)
+
+
+def _spelled_out(key_pairs: DataFrame, texts: DataFrame, crowded: Lookup, tasks: int) -> DataFrame:
+    """Put every text of each key in its place. The texts travel as lists, and a tile is a pair of such lists."""
+
+    def with_shard(rows: DataFrame, key: str, name: str, which: Column) -> DataFrame:
+        return crowded.renamed(key=key).join(rows).fillna({"shards": 1}).withColumn(name, which).drop("shards")
+
+    own, every = shard("text", F.col("shards")), each_shard(F.col("shards"))
+    spellings = with_shard(texts, "key", "row", own).groupBy("key", "row").agg(F.collect_list("text").alias("texts"))
+    spellings = Lookup.of(spellings, "key", "row")
+    tiles = with_shard(with_shard(key_pairs, "key", "row", every), "other_key", "column", every)
+    if not crowded.is_empty:
+        tiles = tiles.repartition(max(tasks, texts.sparkSession.sparkContext.defaultParallelism))
     return (
-        checkpoint(close_keys.union(shared_keys))
-        .join(texts, "key")
-        .join(texts.selectExpr("key AS other_key", "text AS other_text"), "other_key")
+        spellings.renamed(key="other_key", row="column", texts="other_texts")
+        .join(spellings.join(tiles))
+        .withColumn("text", F.explode("texts"))
+        .withColumn("other_text", F.explode("other_texts"))
         .where("key <> other_key OR text > other_text")
         .selectExpr("greatest(text, other_text) AS text", "least(text, other_text) AS match", "score")
     )

@@ -9,6 +9,7 @@ letter behind the word below it, so that its carry is ready in time.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -17,6 +18,8 @@ import numpy as np
 PAIR_WORDS = 4_096
 ROW_WORDS = 512
 TABLE_WORDS = 32_768
+# Code points are classed by their remainder, which keeps the space, the digits and a to z nearly all apart.
+LETTER_CLASSES = 37
 
 
 class KeyBatch:
@@ -37,12 +40,24 @@ class KeyBatch:
         counts = np.bincount(owners * classes + self.code_points % classes, minlength=len(self.lengths) * classes)
         return counts.reshape(-1, classes)
 
+    def score_bounds(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The most that each left key (row) can score with each right key, as L cannot exceed their shared letters."""
+        shared = np.zeros((len(left), len(right)), self._counts.dtype)
+        for counts in self._counts:
+            holders = np.flatnonzero(counts[left])
+            shared[holders] += np.minimum.outer(counts[left[holders]], counts[right])
+        return _score(shared, self.lengths[left, None] + self.lengths[right])
+
+    @cached_property
+    def _counts(self) -> np.ndarray:
+        return self.letter_counts(LETTER_CLASSES).T.astype(np.min_scalar_type(self.lengths.max()), order="C")
+
     def scores(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The score of each left key with the right key at the same place."""
         common = np.zeros(len(left), np.int32)
         for some in _alike(np.maximum(self.lengths[left], self.lengths[right]), PAIR_WORDS):
-            masks, words = self._masks(left[some])
-            own = np.arange(len(some))
+            distinct, own = np.unique(left[some], return_inverse=True)
+            masks, words = self._masks(distinct)
             common[some] = _common_lengths(masks[letters, own] for letters in self._read(right[some], words))
         return _score(common, self.lengths[left] + self.lengths[right])
 

@@ -3,9 +3,11 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tests.comparison import rows_of
+from tillroll.operators import cooccurrence
 from tillroll.operators.cooccurrence import top_partners
 from tillroll.workspace import small_table
 
@@ -27,7 +29,8 @@ def count_every_pair(memberships, keep):
     [
         pytest.param(1_000, 25_000_000, id="plain"),
         pytest.param(100, 25_000_000, id="masked"),
-        pytest.param(12, 1_500, id="masked, cut and sliced"),
+        pytest.param(12, 1_500, id="masked and sliced"),
+        pytest.param(4, 1_500, id="masked, cut and sliced"),
     ],
 )
 def test_partners_equal_counting_every_pair(spark, long_basket, pairs_per_shard):
@@ -57,3 +60,21 @@ def test_one_basket_of_the_whole_catalogue_is_not_paired_out(spark):
     catalogue = spark.range(50_000).selectExpr("'all' AS basket", "lpad(id, 5, '0') AS item")
     partners = Counter(top_partners(catalogue, 2).toArrow()["partner"].to_pylist())
     assert partners == {"00000": 49_999, "00001": 49_999, "00002": 2}
+
+
+@pytest.mark.parametrize("baskets, codes", [(50, 20_000), (150, 2_000)])
+def test_any_number_of_catalogue_wide_baskets_is_not_paired_out(spark, monkeypatch, baskets, codes):
+    planned, plan = [], cooccurrence.task_count
+    monkeypatch.setattr(cooccurrence, "task_count", lambda *sizes: planned.append(sizes[1]) or plan(*sizes))
+    # Each wide basket lacks the code of its own number, and a short one holds the last two codes.
+    wide = spark.range(baskets * codes).selectExpr(f"id div {codes} AS basket", f"id % {codes} AS item")
+    rows = wide.where("basket <> item").union(spark.range(codes - 2, codes).selectExpr("-1", "id"))
+    found = top_partners(rows, 2).toArrow().sort_by([("item", "ascending"), ("rank", "ascending")])
+
+    partners, shared = np.tile([baskets, baskets + 1], (codes, 1)), np.full((codes, 2), baskets)
+    partners[baskets : baskets + 2] = [[baskets + 1, baskets + 2], [baskets, baskets + 2]]
+    partners[-2:] = [[codes - 1, baskets], [codes - 2, baskets]]
+    shared[:baskets] -= 1
+    shared[-2:, 0] += 1
+    np.testing.assert_array_equal([found["partner"], found["shared"]], [partners.ravel(), shared.ravel()])
+    assert sum(planned) < codes**2

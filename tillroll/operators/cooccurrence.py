@@ -1,50 +1,50 @@
 """For every item, the few others that share most baskets with it: exact, and without a row per pair per basket.
 
-Items are dealt over shards. A basket travels as one list to each shard that owns one of its items, and the shard counts
-its items' partners in memory and returns only the best. Three things would unbalance that, and each has an exact cure:
+Items are dealt over many small shards. A basket travels as one list to each shard that owns one of its items, and the
+shard counts its items' partners in memory and returns only the best. Three things would unbalance that, and each has an
+exact cure:
 
 - A best seller is cut into slices of its baskets, owned by different shards, whose counts are added afterwards.
 - A long basket is gathered in chunks, so that no row is unbounded.
-- The very longest baskets are not counted pair by pair at all. Each item carries a bit mask of those that hold it, and
-  two items share as many of them as their masks share bits.
+- The longest baskets, as many as it pays for, are not counted pair by pair at all. Each item carries a bit mask of
+  those that hold it, and two items share as many of them as their masks share bits.
 
-In the lists, an item is one whole number, its tag. From the top, the bits of a tag hold the item's number in the order
-of names, the base-2 logarithm of its slices, and its mask.
+In the lists, an item is its tag followed by the words of its mask. From the top, the bits of a tag hold the item's
+number in the order of names and the base-2 logarithm of its slices.
 """
 
-from collections.abc import Iterator
-from functools import partial
+import math
+from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.general import first_match
 from tillroll.functions.numbers import shard
 from tillroll.operators.joins import Lookup
 from tillroll.operators.ordering import top_per_group
-from tillroll.workspace import checkpoint, observed, task_count
+from tillroll.workspace import checkpoint, observed, small_table, task_count
 
-MASK_BITS = 10
 SLICE_BITS = 5
-NUMBER_SHIFT = MASK_BITS + SLICE_BITS
-MASKS = 2**MASK_BITS
 # Spark numbers rows from bit 33 upwards by their partition, and the tag has room for this many of those.
-NUMBERING_TASKS = 2 ** (63 - 33 - NUMBER_SHIFT)
+NUMBERING_TASKS = 2 ** (63 - 33 - SLICE_BITS)
+# Bounds the size of an item in the lists. Any further long baskets are counted in the shards.
+MOST_MASK_WORDS = 64
 PAIRS_PER_PASS = 500_000
 
 
 def top_partners(
-    memberships: DataFrame, keep: int = 5, long_basket: int = 1_000, pairs_per_shard: int = 25_000_000
+    memberships: DataFrame, keep: int = 5, long_basket: int = 1_000, pairs_per_shard: int = 8_000_000
 ) -> DataFrame:
     """For non-null rows of ``basket`` and ``item``, repeats allowed: each item's best ``partner`` rows by ``rank``.
 
     Partners rank by the baskets ``shared``, then by name. ``item_baskets``, ``partner_baskets`` and ``all_baskets``
     count the baskets that hold the item, the partner and anything.
     """
-    size = F.col("count")
+    spark, size = memberships.sparkSession, F.col("count")
     long_baskets, totals = observed(
         memberships.groupBy("basket").count(),
         lambda sizes: checkpoint(sizes.where(size > long_basket)),
@@ -52,99 +52,134 @@ def top_partners(
         rows=F.sum(size),
         pairs=F.sum(size.cast("decimal(18,0)") * size),
     )
-    masked = dict(long_baskets.orderBy(F.desc("count")).take(MASK_BITS))
+    masked = _worth_masking(long_baskets, int(totals["pairs"] or 0))
     rows = (totals["rows"] or 0) - sum(masked.values())
     pairs = int(totals["pairs"] or 0) - sum(length**2 for length in masked.values())
-    shards = task_count(memberships.sparkSession, pairs, pairs_per_shard / 10, pairs_per_shard)
+    counter = _Counter.of(spark, pairs, pairs_per_shard, keep, words=math.ceil(len(masked) / 64))
 
-    bit = first_match([(F.col("basket") == basket, 1 << place) for place, basket in enumerate(masked)], 0)
-    # A cut basket goes to every shard, so only baskets that would reach most shards anyway are cut.
-    cuts = F.when(size > shards, F.ceil(size / long_basket))
-    treatment = Lookup.of(long_baskets.select("basket", bit.alias("bit"), cuts.alias("cuts")), "basket")
-    members = treatment.join(memberships).fillna({"bit": 0})
+    bits = small_table(spark, zip(masked, range(len(masked))), long_baskets.schema).toDF("basket", "bit")
+    treated = long_baskets.select("basket", counter.cuts(size, long_basket)).join(F.broadcast(bits), "basket", "left")
+    members = Lookup.of(treated, "basket").join(memberships)
 
-    items = _tagged_items(members, max(rows, 1), shards)
-    counted = _counted_partners(items.join(members.where("bit = 0")), shards, keep)
+    items = _tagged_items(members, max(rows, 1), counter)
+    counted = counter.partners(items.join(members.where("bit IS NULL")))
     if masked:
-        counted = counted.union(_masked_partners(items.rows, keep))
+        counted = counted.union(_masked_partners(items.rows, len(masked), keep, long_basket, pairs_per_shard))
     return _named(_best(counted, keep), items.rows).withColumn("all_baskets", F.lit(totals["baskets"]).cast("bigint"))
 
 
-def _tagged_items(members: DataFrame, rows: int, shards: int) -> Lookup:
-    """The ``tag`` of each item.
+def _worth_masking(long_baskets: DataFrame, pairs: int) -> dict:
+    """The sizes of the baskets to mask. Each saves its own pairs, and each word of mask makes the rest dearer."""
+    longest = long_baskets.orderBy(F.desc("count"), "basket").take(64 * MOST_MASK_WORDS)
+    saved = accumulate((size**2 for _, size in longest), initial=0)
+    costs = [(pairs - spared) * (1 + math.ceil(masked / 64)) for masked, spared in enumerate(saved)]
+    return dict(longest[: costs.index(min(costs))])
 
-    An item is halved until no slice has more than half a shard's share of the rows. A shard owns at most one slice of
-    an item, so there are never more slices than shards.
-    """
-    wanted = F.ceil(F.log2(F.greatest(F.count_if(F.col("bit") == 0) * (2 * shards / rows), F.lit(1.0))))
-    halvings = F.least(wanted, F.lit(shards.bit_length() - 1))
-    details = members.groupBy("item").agg((halvings * MASKS + F.bit_or("bit")).alias("details"))
-    in_order = details.repartitionByRange(min(shards, NUMBERING_TASKS), "item").sortWithinPartitions("item")
-    tag = F.shiftleft(F.monotonically_increasing_id(), NUMBER_SHIFT) + F.col("details")
-    return Lookup.of(in_order.select("item", tag.alias("tag")), "item")
 
+@dataclass(frozen=True)
+class _Counter:
+    """Counts the partners in some baskets on a number of shards. A task holds one shard at a time."""
 
-def _counted_partners(members: DataFrame, shards: int, keep: int) -> DataFrame:
-    """Send each basket to the shards that own its items, and count there. A basket's ``salt`` picks the slices."""
+    shards: int
+    tasks: int
+    keep: int
+    words: int
 
-    def owner(tag: Column) -> Column:
-        slices = F.call_function("shiftleft", F.lit(1), (F.shiftright(tag, MASK_BITS) % 2**SLICE_BITS).cast("int"))
-        return ((F.shiftright(tag, NUMBER_SHIFT) + F.col("salt") % slices) % shards).cast("int")
+    @staticmethod
+    def of(spark: SparkSession, pairs: int, pairs_per_shard: int, keep: int, words: int = 0) -> "_Counter":
+        tasks = task_count(spark, pairs, pairs_per_shard / 3, 50 * pairs_per_shard)
+        return _Counter(tasks * max(1, math.ceil(pairs / pairs_per_shard / tasks)), tasks, keep, words)
 
-    chunks = (
-        members.groupBy("basket", shard("tag", F.col("cuts")).alias("chunk"))
-        .agg(F.collect_set("tag").alias("tags"))
-        .withColumn("salt", shard("basket", 2**30))
-    )
-    cut = F.col("chunk").isNotNull()
-    every_shard = F.sequence(F.lit(0), F.lit(shards - 1))
-    receivers = F.when(cut, every_shard).otherwise(F.array_distinct(F.transform("tags", owner)))
-    deliveries = chunks.select(
-        F.explode(receivers).alias("shard"), F.when(cut, F.col("basket")).alias("cut_basket"), "salt", "tags"
-    )
-    return deliveries.repartitionById(shards, "shard").mapInArrow(
-        partial(_count_shard, shards=shards, keep=keep), "tag bigint, partner_tag bigint, counted bigint"
-    )
+    def cuts(self, size: Column, long_basket: int) -> Column:
+        """A cut basket goes to every shard, so only baskets that would reach most shards anyway are cut."""
+        return F.when(size > max(self.shards, long_basket), F.ceil(size / long_basket)).alias("cuts")
+
+    def partners(self, members: DataFrame) -> DataFrame:
+        """Send each basket to the shards that own its items, and count there. A basket's ``salt`` picks the slices."""
+        shards, keep, words = self.shards, self.keep, self.words
+
+        def owner(tag: Column) -> Column:
+            slices = F.call_function("shiftleft", F.lit(1), (tag % 2**SLICE_BITS).cast("int"))
+            return ((F.shiftright(tag, SLICE_BITS) + F.col("salt") % slices) % shards).cast("int")
+
+        def count_shard(chunks: pa.Table) -> pa.Table:
+            return _count_shard(chunks, shards, keep, words)
 
+        listed = F.collect_set(F.struct("tag", "mask"))
+        tags, masks = (listed.tag, F.flatten(listed.mask)) if words else (F.collect_set("tag"), F.array())
+        chunks = (
+            members.groupBy("basket", shard("tag", F.col("cuts")).alias("chunk"))
+            .agg(tags.alias("tags"), masks.cast("array<bigint>").alias("masks"))
+            .withColumn("salt", shard("basket", 2**30))
+        )
+        cut = F.col("chunk").isNotNull()
+        every_shard = F.sequence(F.lit(0), F.lit(shards - 1))
+        receivers = F.when(cut, every_shard).otherwise(F.array_distinct(F.transform("tags", owner)))
+        cut_basket = F.when(cut, F.col("basket")).alias("cut_basket")
+        deliveries = chunks.select(F.explode(receivers).alias("shard"), cut_basket, "salt", "tags", "masks")
+        by_shard = deliveries.repartitionById(self.tasks, "shard").groupBy("shard")
+        return by_shard.applyInArrow(count_shard, "tag bigint, partner_tag bigint, counted bigint, masked bigint")
 
-def _count_shard(batches: Iterator[pa.RecordBatch], shards: int, keep: int) -> Iterator[pa.RecordBatch]:
+
+def _tagged_items(members: DataFrame, rows: int, counter: _Counter) -> Lookup:
+    """The ``tag`` and the ``mask`` of each item.
+
+    An item is halved until no slice has more than half a shard's share of the rows. A shard owns at most one slice of
+    an item, so there are never more slices than shards.
+    """
+    load = F.count_if(F.col("bit").isNull()) * (2 * counter.shards / rows)
+    halvings = F.least(F.ceil(F.log2(F.greatest(load, F.lit(1.0)))), F.lit(counter.shards.bit_length() - 1))
+    words = (F.expr(f"bit_or(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0))") for word in range(counter.words))
+    mask = F.array(*words).cast("array<bigint>")
+    details = members.groupBy("item").agg(halvings.alias("halvings"), mask.alias("mask"))
+    in_order = details.repartitionByRange(min(counter.tasks, NUMBERING_TASKS), "item").sortWithinPartitions("item")
+    tag = F.shiftleft(F.monotonically_increasing_id(), SLICE_BITS) + F.col("halvings")
+    return Lookup.of(in_order.select("item", tag.alias("tag"), "mask"), "item")
+
+
+def _count_shard(chunks: pa.Table, shards: int, keep: int, words: int) -> pa.Table:
     """Count the partners of a shard's items in the baskets that it received, a few items at a time."""
-    batches = list(batches)
-    if not batches:
-        return
-    chunks = pa.Table.from_batches(batches).sort_by("cut_basket")
+    chunks = chunks.sort_by("cut_basket")
     entries = pc.list_flatten(chunks["tags"])
     distinct = pc.unique(entries).sort()
     tags, item = distinct.to_numpy(), pc.index_in(entries, distinct).to_numpy()
+    masks = np.zeros((words, len(tags)), np.uint64)
+    masks[:, item] = pc.list_flatten(chunks["masks"]).to_numpy().astype(np.uint64).reshape(len(item), words).T
 
     sizes = pc.list_value_length(chunks["tags"]).to_numpy()
     continued = pc.equal(chunks["cut_basket"][:-1], chunks["cut_basket"][1:]).fill_null(False).to_numpy()
     ends = np.cumsum(sizes)[np.append(~continued, True)]
     baskets = pa.LargeListArray.from_arrays(np.append(0, ends), item)
 
-    slices = (1 << (tags >> MASK_BITS) % 2**SLICE_BITS).astype(np.int32)
-    own_slice = ((chunks["shard"][0].as_py() - (tags >> NUMBER_SHIFT)) % shards).astype(np.int32)
+    slices = (1 << tags % 2**SLICE_BITS).astype(np.int32)
+    own_slice = ((chunks["shard"][0].as_py() - (tags >> SLICE_BITS)) % shards).astype(np.int32)
     owned = np.flatnonzero(np.repeat(chunks["salt"].to_numpy(), sizes) % slices[item] == own_slice[item])
     item, basket = item[owned].astype(np.int64), np.searchsorted(ends, owned, side="right")
     spans = np.diff(ends, prepend=0)[basket]
 
-    turn = np.unique(item, return_inverse=True)[1] % (spans.sum() // PAIRS_PER_PASS + 1)
-    for now in np.unique(turn):
+    passes, found = spans.sum() // PAIRS_PER_PASS + 1, []
+    turn = np.unique(item, return_inverse=True)[1] % passes
+    for now in range(passes):
         some = np.flatnonzero(turn == now)
         pairs = np.repeat(item[some] * len(tags), spans[some]) + baskets.take(basket[some]).flatten().to_numpy()
         pairs, counted = np.unique(pairs, return_counts=True)
-        yield _contenders(tags[pairs // len(tags)], tags[pairs % len(tags)], counted, keep)
+        one, other = np.divmod(pairs, len(tags))
+        masked = sum((np.bitwise_count(word[one] & word[other]) for word in masks), np.zeros_like(counted))
+        found.append(_contenders(tags[one], tags[other], counted, masked, keep))
+    return pa.Table.from_batches(found)
 
 
-def _contenders(tag: np.ndarray, partner: np.ndarray, counted: np.ndarray, keep: int) -> pa.RecordBatch:
+def _contenders(
+    tag: np.ndarray, partner: np.ndarray, counted: np.ndarray, masked: np.ndarray, keep: int
+) -> pa.RecordBatch:
     """Of sorted pairs: the best of each item, the item with itself, and all those of a slice, which are partial."""
-    shared = counted + np.bitwise_count(tag & partner & (MASKS - 1))
+    shared = counted + masked
     # Most partners share a single basket, and of those only the first few can be listed.
     hopeful = np.flatnonzero((shared > 1) | _among_first(tag, keep + 1))
     ranked = hopeful[np.lexsort((-shared[hopeful], tag[hopeful]))]
-    chosen = (tag == partner) | (tag & (2**NUMBER_SHIFT - MASKS) != 0)
+    chosen = (tag == partner) | (tag & (2**SLICE_BITS - 1) != 0)
     chosen[ranked[_among_first(tag[ranked], keep + 1)]] = True
-    return pa.record_batch({"tag": tag[chosen], "partner_tag": partner[chosen], "counted": counted[chosen]})
+    return pa.record_batch({"tag": tag, "partner_tag": partner, "counted": counted, "masked": masked}).filter(chosen)
 
 
 def _among_first(groups: np.ndarray, count: int) -> np.ndarray:
@@ -154,27 +189,35 @@ def _among_first(groups: np.ndarray, count: int) -> np.ndarray:
     return first
 
 
-def _masked_partners(items: DataFrame, keep: int) -> DataFrame:
+def _masked_partners(items: DataFrame, bits: int, keep: int, long_basket: int, pairs_per_shard: int) -> DataFrame:
     """The partners that an item could owe to the masked baskets alone, itself included, with nothing counted.
 
-    Items with one mask tie as such partners, so only the first few of each mask can be listed. The number of masks
-    is fixed by the number of bits, which bounds these tables whatever the size of the data.
+    Items with one mask tie as such partners, so only the first few of each mask can be listed. The masked baskets are
+    counted with only those in them, and every item is offered what the first of its mask finds there.
     """
-    masked = items.select("tag", (F.col("tag") % MASKS).alias("mask")).where("mask <> 0")
+    masked = items.select("tag", "mask").where(F.exists("mask", lambda word: word != 0))
     firsts = checkpoint(top_per_group(masked, ["mask"], ["tag"], keep + 1))
-    bits = F.explode(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)))
-    by_bit = firsts.withColumn("bit", bits).where("getbit(mask, bit) = 1")
-    overlaps = by_bit.where("rank = 1").join(by_bit.selectExpr("bit", "tag AS partner_tag"), "bit")
-    order = [F.desc("count"), "partner_tag"]
-    best = top_per_group(overlaps.groupBy("mask", "partner_tag").count(), ["mask"], order, keep + 1)
-    offered = masked.join(F.broadcast(best), "mask").select("tag", "partner_tag")
-    return offered.union(masked.select("tag", "tag")).withColumn("counted", F.lit(0))
+    members = firsts.withColumn("basket", F.explode(F.sequence(F.lit(0), F.lit(bits - 1))))
+    members = members.where("getbit(mask[int(basket div 64)], basket % 64) = 1")
+
+    sizes = members.groupBy("basket").count().collect()
+    counter = _Counter.of(items.sparkSession, sum(size**2 for _, size in sizes), pairs_per_shard, keep)
+    cuts = small_table(items.sparkSession, sizes, "basket int, size bigint")
+    members = members.join(F.broadcast(cuts.select("basket", counter.cuts(F.col("size"), long_basket))), "basket")
+
+    # These shards are fewer, so items are not sliced here. Their tags are put back afterwards.
+    unsliced = F.col("tag") - F.col("tag") % 2**SLICE_BITS
+    best = _best(counter.partners(members.withColumn("tag", unsliced)), keep).toDF("leader", "first", "masked", "rank")
+    leaders = firsts.where("rank = 1").select(unsliced.alias("leader"), "mask")
+    partners = Lookup.of(firsts.select(unsliced.alias("first"), F.col("tag").alias("partner_tag")), "first")
+    offered = Lookup.of(partners.join(best.join(leaders, "leader")), "mask").join(masked, "inner")
+    with_itself = F.when(F.col("rank") == 0, F.array("partner_tag", "tag")).otherwise(F.array("partner_tag"))
+    return offered.select("tag", F.explode(with_itself), F.lit(0), "masked")
 
 
 def _best(counted: DataFrame, keep: int) -> DataFrame:
     """Each tag's best partners from rank 1. At rank 0 is the tag itself, with which it shares all its baskets."""
-    masked = F.bit_count(F.col("tag").bitwiseAND(F.col("partner_tag")) % MASKS)
-    summed = counted.groupBy("tag", "partner_tag").agg((F.sum("counted") + masked).alias("shared"))
+    summed = counted.groupBy("tag", "partner_tag").agg((F.sum("counted") + F.max("masked")).alias("shared"))
     order = [F.col("tag") != F.col("partner_tag"), F.desc("shared"), "partner_tag"]
     return checkpoint(top_per_group(summed, ["tag"], order, keep + 1).withColumn("rank", F.col("rank") - 1))
 

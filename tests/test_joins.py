@@ -11,6 +11,7 @@ from tests.comparison import rows_of
 from tillroll.operators.asof import as_of_join, possible_answers
 from tillroll.operators.groups import DEFAULT_WINDOW_ROWS, with_group_totals
 from tillroll.operators.joins import BROADCAST_SETTING, CardinalityError, Lookup, checked_join, estimate_key_counts
+from tillroll.operators.sparse_joins import join_present, join_rare
 from tillroll.workspace import small_table
 
 
@@ -25,6 +26,24 @@ def test_a_salted_lookup_equals_a_plain_join(shuffling_spark, how, null_safe):
     assert rows_of(Lookup.of(names, "key", null_safe=null_safe).join(facts, how)) == rows_of(plain)
 
 
+@pytest.mark.parametrize(
+    "join, null_safe, most", [(join_present, False, 2_000), (join_rare, False, 110), (join_rare, True, 1_110)]
+)
+def test_facts_that_cannot_match_skip_the_shuffle(shuffling_spark, monkeypatch, join, null_safe, most):
+    facts = shuffling_spark.range(3_000).selectExpr("if(id < 2000, id, NULL) AS key")
+    named = facts.where("key < 100 OR key IS NULL").distinct().withColumn("name", F.lit("x"))
+    names = Lookup.of(named, "key", null_safe=null_safe)
+    wanted, shuffled, plain_join = rows_of(names.join(facts)), [], Lookup.join
+
+    def watched_join(lookup, rows, **options):
+        shuffled.append(rows.count())
+        return plain_join(lookup, rows, **options)
+
+    monkeypatch.setattr(Lookup, "join", watched_join)
+    assert rows_of(join(names, facts, estimate_key_counts(facts, "key"))) == wanted
+    assert sum(shuffled) <= most
+
+
 @pytest.mark.parametrize("hot_key", ["1", "NULL"])
 def test_the_copies_of_a_hot_key_are_spread_over_tasks(shuffling_spark, hot_key):
     facts = shuffling_spark.range(0, 48_000, 1, 16).selectExpr(f"if(id % 4 = 0, id, {hot_key}) AS key")

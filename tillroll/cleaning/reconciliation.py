@@ -20,6 +20,7 @@ from tillroll.functions.lines import total
 from tillroll.functions.text import is_upper_case, keyword_category
 from tillroll.operators.groups import with_group_totals
 from tillroll.operators.joins import Lookup
+from tillroll.operators.sparse_joins import join_rare
 from tillroll.settings import TEXT_RULES, TextRules
 from tillroll.workspace import checkpoint_with
 
@@ -28,14 +29,22 @@ class Reconciliation:
     """What one ledger's codes and texts resolve to.
 
     ``pairs`` are the ledger's ``pair_totals``. They are stored with what the hand-kept rules say about each, and all
-    the tables here are derived from them without another look at the lines.
+    the tables here are derived from them without another look at the lines. If they are the pairs of only some
+    codes, ``known_notes`` lists the texts that the other codes show to be staff notes.
     """
 
-    def __init__(self, pairs: DataFrame, description_rules: DataFrame, rules: TextRules = TEXT_RULES):
+    def __init__(
+        self,
+        pairs: DataFrame,
+        description_rules: DataFrame,
+        rules: TextRules = TEXT_RULES,
+        known_notes: DataFrame | None = None,
+    ):
         ruled = mark_barred(pairs, description_rules).join(overrides(description_rules), "stock_code", "left")
         self.pairs, measured = checkpoint_with(ruled, count=F.count("*"))
         self.pair_count = measured["count"]
         self.rules = rules
+        self.known_notes = known_notes
 
     @classmethod
     def of(cls, lines: DataFrame, description_rules: DataFrame, rules: TextRules = TEXT_RULES) -> Reconciliation:
@@ -44,7 +53,7 @@ class Reconciliation:
 
     @cached_property
     def voted(self) -> DataFrame:
-        """Every pair with its ``repaired_description``, its ``final_description`` and ``still_conflicting``."""
+        """Every pair with its repaired and final description, ``still_conflicting`` and ``reveals_note``."""
         text, quantity = F.col("description"), F.col("net_quantity")
         ballot = F.when(present(*PAIR), _ballot(quantity, F.col("barred"), text))
 
@@ -65,23 +74,26 @@ class Reconciliation:
             "texts",
             "repaired_description",
             F.col("rival").isNotNull().alias("still_conflicting"),
+            (F.col("rival").isNotNull() & ~is_upper_case("repaired_description")).alias("reveals_note"),
             F.coalesce("forced_description", agreed, "repaired_description").alias("final_description"),
         )
 
     @cached_property
     def notes(self) -> DataFrame:
         """The distinct staff notes: ``description`` and ``issue_category``."""
-        texts = self.voted.where(_reveals_note()).select(F.col("repaired_description").alias("description"))
+        texts = self.voted.where("reveals_note").select(F.col("repaired_description").alias("description"))
         return texts.distinct().withColumn("issue_category", keyword_category("description", self.rules))
 
     @cached_property
     def mapping(self) -> DataFrame:
         """Every pair, nulls included, with its repaired and final description, its issue category and its totals."""
-        marked = self._per("repaired_description", self.voted, is_note=F.max(F.when(_reveals_note(), True)))
-        category = F.when(F.col("is_note"), keyword_category("repaired_description", self.rules))
-        return marked.select(
-            *PAIR, "repaired_description", "final_description", category.alias("issue_category"), *PAIR_TOTALS
-        )
+        text = "repaired_description"
+        marked, is_note = self._per(text, self.voted, here=F.max(F.when(F.col("reveals_note"), True))), F.col("here")
+        if self.known_notes is not None:
+            marked = Lookup.of(self.known_notes.toDF(text).withColumn("elsewhere", F.lit(True)), text).join(marked)
+            is_note |= F.col("elsewhere")
+        category = F.when(is_note, keyword_category(text, self.rules)).alias("issue_category")
+        return marked.select(*PAIR, text, "final_description", category, "reveals_note", *PAIR_TOTALS)
 
     @cached_property
     def corrections(self) -> Lookup:
@@ -91,7 +103,7 @@ class Reconciliation:
 
     def apply(self, normalized: DataFrame) -> DataFrame:
         """Give normalised lines their agreed ``description``, an ``issue_category`` and ``issue_with_item``."""
-        corrected = self.corrections.join(normalized, key_counts=self.pairs)
+        corrected = join_rare(self.corrections, normalized, key_counts=self.pairs)
         return corrected.withColumns(
             {
                 "description": F.coalesce("final_description", "description"),
@@ -126,8 +138,3 @@ def _ballot(quantity: Column, barred: Column, text: Column) -> Column:
 def _winner(leader: Column) -> Column:
     """The text that wins a vote. A barred leader leaves no winner; a runner-up never moves up."""
     return F.when(~leader["barred"], leader["text"])
-
-
-def _reveals_note() -> Column:
-    """Whether a pair shows its text to be a staff note."""
-    return F.col("still_conflicting") & ~is_upper_case("repaired_description")

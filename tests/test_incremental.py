@@ -4,12 +4,16 @@ import pytest
 
 from tests.comparison import rows_of
 from tests.tables import line, message, table
+from tillroll.cleaning.lines import clean
+from tillroll.cleaning.reconciliation import Reconciliation
 from tillroll.customers.rfm import segment_customers
+from tillroll.plans import feed as feeds
 from tillroll.plans.cleaned_table import CleanedTable
 from tillroll.plans.customer_table import CustomerTable
-from tillroll.sources import files
+from tillroll.sources import clustered, files
 from tillroll.sources.batches import BatchLog, latest_per_key
-from tillroll.sources.tables import built_in_rules
+from tillroll.sources.tables import built_in_rules, read_ledger
+from tillroll.streaming.feed_jobs import DescriptionWinners, LiveReportingLines
 
 
 def stop_before_the_commit(monkeypatch, work):
@@ -108,3 +112,85 @@ def test_the_cleaned_table_restates_only_what_new_lines_change(spark, tmp_path,
     cleaned.compact()
     assert outcomes() == before_compaction
     assert [invoice for invoice, *_, restated in before_compaction if restated] == ["3", "5", "6"]
+
+
+def test_a_text_stays_a_note_as_long_as_any_code_shows_it_to_be_one(spark, tmp_path):
+    """A placeholder is a note only under a code whose leader is barred, so new sales can end that."""
+    lines = [line(code=code, text="check") for code in "ABD"] + [line("1", code, "found", 5) for code in "AB"]
+    rules = table(spark, "description_rules", [(1, "exclude", None, "found")])
+    cleaned = CleanedTable(spark, str(tmp_path), rules)
+    cleaned.create(table(spark, "invoice_lines", lines))
+    for number, (code, still_a_note) in enumerate([("A", True), ("B", False)]):
+        cleaned.merge(table(spark, "invoice_feed", [message(number, code=code, quantity=9)]))
+        lines.append(line(code=code, quantity=9))
+        everything = table(spark, "invoice_lines", lines)
+        afresh = clean(everything, Reconciliation.of(everything, rules))
+        assert afresh.where("stock_code = 'D'").first().issue_with_item == still_a_note
+        assert rows_of(cleaned.read().select(afresh.columns)) == rows_of(afresh)
+
+
+def rows_scanned(rows) -> int:
+    """How many rows the files of a plan deliver, after whatever their statistics let the reader skip."""
+    rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = rows.select("*")
+    rows.collect()
+    rows.sparkSession.conf.unset("spark.sql.adaptive.enabled")
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
+
+
+def merging_customers(spark, root, lines):
+    customers = CustomerTable(spark, root)
+    customers.create(lines)
+    return customers.merge
+
+
+def merging_lines(spark, root, lines):
+    cleaned = CleanedTable(spark, root, built_in_rules(spark))
+    cleaned.create(lines)
+    return cleaned.merge
+
+
+def storing_winners(spark, root, lines):
+    job = DescriptionWinners(spark, root, built_in_rules(spark))
+    job.seed(lines)
+    return lambda batch: job.store(job.transform(batch), 0)
+
+
+def storing_reporting_lines(spark, root, lines):
+    spark.conf.set("spark.tillroll.broadcastBytes", "5000")
+    job = LiveReportingLines(spark, root, lines, built_in_rules(spark))
+    return lambda batch: job.store(job.transform(batch), 0)
+
+
+@pytest.mark.parametrize("prepare", [merging_customers, merging_lines, storing_winners, storing_reporting_lines])
+def test_a_small_batch_reads_little_of_the_stored_tables(spark, sample_data, tmp_path, monkeypatch, prepare):
+    session, shares, fetch = spark.newSession(), [], clustered.fetch
+    monkeypatch.setitem(clustered.WRITE_OPTIONS, "parquet.block.row.count.limit", "10")
+
+    def watched_fetch(stored, batch, key):
+        fetched = fetch(stored, batch, key)
+        shares.append(rows_scanned(fetched) / max(stored.count(), 1))
+        return fetched
+
+    lines = read_ledger(session, sample_data).where("hash(invoice, stock_code) % 8 = 0")
+    take_batch, known = prepare(session, str(tmp_path), lines), lines.dropna().first()
+    monkeypatch.setattr(clustered, "fetch", watched_fetch)
+    unseating = message(1, code=known.stock_code, quantity=10**6, customer=known.customer_id)
+    take_batch(table(session, "invoice_feed", [unseating]))
+    assert 0 < max(shares) < 0.25
+
+
+def test_only_the_message_ids_in_a_batchs_range_are_read(spark, tmp_path, monkeypatch):
+    session, scanned, stage_with = spark.newSession(), [], feeds.stage_with
+    log = BatchLog(session, str(tmp_path))
+    log.commit(0, messages=feeds.message_ids(session.range(0, 1_000, 1, 10).toDF("message_id")))
+
+    def watched_stage(rows, **aggregates):
+        scanned.append(rows_scanned(rows))
+        return stage_with(rows, **aggregates)
+
+    monkeypatch.setattr(feeds, "stage_with", watched_stage)
+    unseen = feeds.unseen_messages(table(session, "invoice_feed", [message(999), message(1_000)]), log)
+    assert [row.message_id for row in unseen.collect()] == [1_000] and scanned == [100]

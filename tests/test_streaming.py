@@ -72,6 +72,7 @@ def live_reporting(spark, root, data_dir):
         ("stream_daily_country_revenue", "invoice_feed", lambda spark, root, _: DailyCountryRevenue(spark, root)),
         ("stream_rfm_segments", "invoice_lines", lambda spark, root, _: LiveSegments(spark, root)),
         ("stream_description_winners", "invoice_feed", seeded_winners),
+        ("stream_reporting_lines", "invoice_feed", live_reporting),
     ],
 )
 def test_a_restarted_job_counts_rows_once(spark, awkward_data, tmp_path_factory, monkeypatch, result, table, build):
@@ -82,17 +83,10 @@ def test_a_restarted_job_counts_rows_once(spark, awkward_data, tmp_path_factory,
     assert_same_table(final, expected(result, awkward_data))
 
 
-@pytest.mark.parametrize(
-    "result, build",
-    [
-        ("stream_ingest_lines", lambda spark, root, _: LineIngest(spark, root)),
-        ("stream_reporting_lines", live_reporting),
-    ],
-)
-def test_a_restarted_job_appends_messages_once(spark, awkward_data, tmp_path_factory, result, build):
+def test_a_restarted_job_appends_messages_once(spark, awkward_data, tmp_path_factory):
     folder, root = tmp_path_factory.mktemp("in"), tmp_path_factory.mktemp("table")
     source = spark.readStream.schema(TABLE_SCHEMAS["invoice_feed"]).parquet(str(folder))
-    job = build(spark, str(root), awkward_data)
+    job = LineIngest(spark, str(root))
     # Without these records, the first batch looks stopped just after the table's commit, and the second just before.
     unwritten = [["_checkpoint/commits"], ["_checkpoint/commits", "lines/_spark_metadata"]]
     for batch, _ in enumerate(arrivals(awkward_data, "invoice_feed", folder)):
@@ -100,7 +94,7 @@ def test_a_restarted_job_appends_messages_once(spark, awkward_data, tmp_path_fac
         for log in unwritten[batch]:
             (root / log / str(batch)).unlink()
             (root / log / f".{batch}.crc").unlink(missing_ok=True)
-    assert_same_table(job.run(source, state_partitions=2), expected(result, awkward_data))
+    assert_same_table(job.run(source, state_partitions=2), expected("stream_ingest_lines", awkward_data))
 
 
 def test_a_restarted_csv_job_loads_every_file_once(spark, small_data, tmp_path_factory, monkeypatch):

@@ -7,27 +7,34 @@ from tillroll.cleaning.lines import clean
 from tillroll.cleaning.normalize import add_quality_flags
 from tillroll.cleaning.reconciliation import Reconciliation
 from tillroll.cleaning.variants import PAIR, PAIR_TOTALS, merge_pair_totals, pair_totals
-from tillroll.functions.text import fix_spelling
+from tillroll.functions.text import fix_spelling, is_upper_case
 from tillroll.operators.joins import Lookup
-from tillroll.plans.feed import no_messages, unseen_messages
+from tillroll.plans.feed import message_ids, no_messages, unseen_messages
 from tillroll.settings import TEXT_RULES, TextRules
-from tillroll.sources.batches import BatchLog
-from tillroll.workspace import concurrently
+from tillroll.sources.batches import BatchLog, latest_per_key
+from tillroll.workspace import checkpoint, concurrently
 
 OUTCOME = "struct<description: string, issue_category: string>"
+TEXT = "repaired_description"
+KEYS = {"lines": "stock_code", "pairs": "stock_code", "replaced": "stock_code", "reveals": TEXT, "uses": TEXT}
 
 
 class CleanedTable:
     """Cleaned lines that always equal a full cleaning of everything merged so far.
 
     New quantities can unseat a code's winner, and a new conflict can flag a text under every code. Both are decided on
-    the stored totals per code and text, not on the old lines. The stock code is the key of an update: a merge writes
-    the new lines, and writes again the lines of the codes under which an outcome changed. It lists those codes as
-    ``replaced``, which hides their lines in earlier batches. The rest of the table is left as it is.
+    stored totals, not on the old lines, and a merge reads only those of the codes and texts that it touches:
+
+    - ``pairs``: the totals and the outcome of each code and text.
+    - ``reveals``: how many pairs show each text to be a staff note, as changes that add up.
+    - ``uses``: the codes under which each text that could be a note has appeared.
+
+    The stock code is the key of an update: a merge writes the new ``lines``, and writes again the lines of the codes
+    under which an outcome changed. It lists those codes as ``replaced``, which hides their lines in earlier batches.
     """
 
     def __init__(self, spark: SparkSession, root: str, description_rules: DataFrame, rules: TextRules = TEXT_RULES):
-        self.log = BatchLog(spark, root)
+        self.log = BatchLog(spark, root, keys=KEYS)
         self.description_rules = description_rules
         self.rules = rules
 
@@ -39,9 +46,8 @@ class CleanedTable:
         self.log.commit(
             0,
             lines=_as_first_stored(lines.withColumn("message_id", F.lit(None).cast("bigint")), reconciliation),
-            pairs=reconciliation.mapping,
-            replaced=lines.select("stock_code").limit(0),
             messages=no_messages(self.log),
+            **_summaries(checkpoint(reconciliation.mapping)),
         )
 
     def merge(self, feed: DataFrame) -> None:
@@ -49,23 +55,24 @@ class CleanedTable:
         messages = unseen_messages(feed, self.log)
         if messages is None:
             return
-        before = self._pairs()
-        totals = before.select(*PAIR, *PAIR_TOTALS).unionByName(pair_totals(messages, self.rules))
-        after = Reconciliation(merge_pair_totals(totals), self.description_rules, self.rules)
-        changed = _changed_codes(before, after.mapping)
-        replaced, added, current = concurrently(
+        added = checkpoint(pair_totals(messages, self.rules))
+        before = self._pairs_of(added.select("stock_code").union(self._bystanders(added)))
+        after = self._reconciled(before, added)
+        pairs = checkpoint(after.mapping)
+        replaced = checkpoint(_changed_codes(before, pairs))
+        new_lines, old_lines = concurrently(
             self.log.spark,
-            lambda: Lookup.of(changed, "stock_code", null_safe=True),
             lambda: _as_first_stored(messages, after),
-            self._current,
+            lambda: _unreplaced(self.log.fetch("lines", replaced), self.log.fetch("replaced", replaced), before),
         )
-        restated = _restated(replaced.join(current, "left_semi", key_counts=before), after)
         self.log.commit(
             self.log.last_batch() + 1,
-            lines=added.unionByName(restated.hint("rebalance")),
-            pairs=after.mapping,
-            replaced=replaced.rows,
-            messages=messages.select("message_id"),
+            lines=new_lines.unionByName(_restated(old_lines, after)),
+            pairs=pairs,
+            reveals=_summed(_reveals(pairs), _reveals(before, -1)).where("reveals <> 0"),
+            uses=_uses(pairs).subtract(_uses(before)),
+            replaced=replaced,
+            messages=message_ids(messages),
         )
 
     def read(self) -> DataFrame:
@@ -74,24 +81,61 @@ class CleanedTable:
 
     def compact(self) -> None:
         """Rewrite the table without its replaced lines, after which reading it is a plain scan again."""
-        self.log.snapshot(
-            lines=self._current(),
-            pairs=self._pairs(),
-            replaced=self._pairs().select("stock_code").limit(0),
-            messages=self.log.read("messages").drop("batch"),
-        )
-
-    def _pairs(self) -> DataFrame:
-        return self.log.read("pairs").where(F.col("batch") == self.log.last_batch()).drop("batch")
+        summaries = _summaries(checkpoint(latest_per_key(self.log.read("pairs"), PAIR)))
+        self.log.snapshot(lines=self._current(), messages=message_ids(self.log.read("messages")), **summaries)
 
     def _current(self) -> DataFrame:
-        """The lines that no later batch replaced."""
-        lines = self.log.read("lines")
-        if self.log.batch_count() > 1:
-            replacements = self.log.read("replaced").groupBy("stock_code").agg(F.max("batch").alias("replaced_in"))
-            marked = Lookup.of(replacements, "stock_code", null_safe=True).join(lines, key_counts=self._pairs())
-            lines = marked.where("replaced_in IS NULL OR batch >= replaced_in").drop("replaced_in")
-        return lines.drop("batch")
+        if self.log.batch_count() == 1:
+            return self.log.read("lines").drop("batch")
+        return _unreplaced(self.log.read("lines"), self.log.read("replaced"), self.log.read("pairs"))
+
+    def _pairs_of(self, codes: DataFrame) -> DataFrame:
+        return checkpoint(latest_per_key(self.log.fetch("pairs", codes), PAIR))
+
+    def _bystanders(self, added: DataFrame) -> DataFrame:
+        """The codes that use a text which the added pairs make a staff note, or stop from being one."""
+        before = self._pairs_of(added)
+        voted = Reconciliation(_with_added(before, added), self.description_rules, self.rules).voted
+        changes = checkpoint(_summed(_reveals(voted), _reveals(before, -1)).where("reveals <> 0").toDF(TEXT, "change"))
+        compared = changes.join(_summed(self.log.fetch("reveals", changes)), TEXT, "left").fillna({"reveals": 0})
+        return self.log.fetch("uses", compared.where("reveals = 0 OR reveals + change = 0")).select("stock_code")
+
+    def _reconciled(self, before: DataFrame, added: DataFrame) -> Reconciliation:
+        """Reconcile some codes afresh, knowing which of their texts the other codes show to be staff notes."""
+        totals = checkpoint(_with_added(before, added))
+        stored = self.log.fetch("reveals", totals.select(F.col("description").alias(TEXT)).where(~is_upper_case(TEXT)))
+        elsewhere = _summed(stored, _reveals(before, -1)).where("reveals > 0").select(TEXT)
+        return Reconciliation(totals, self.description_rules, self.rules, known_notes=elsewhere)
+
+
+def _with_added(before: DataFrame, added: DataFrame) -> DataFrame:
+    return merge_pair_totals(before.select(*PAIR, *PAIR_TOTALS).unionByName(added))
+
+
+def _summaries(pairs: DataFrame) -> dict[str, DataFrame]:
+    """The tables that go with the lines when these are stored in full."""
+    no_codes = pairs.select("stock_code").limit(0)
+    return {"pairs": pairs, "reveals": _summed(_reveals(pairs)), "uses": _uses(pairs), "replaced": no_codes}
+
+
+def _reveals(pairs: DataFrame, sign: int = 1) -> DataFrame:
+    return pairs.where("reveals_note").select(TEXT, F.lit(sign).alias("reveals"))
+
+
+def _summed(first: DataFrame, second: DataFrame | None = None) -> DataFrame:
+    both = first if second is None else first.select(second.columns).union(second)
+    return both.groupBy(TEXT).agg(F.sum("reveals").alias("reveals"))
+
+
+def _uses(pairs: DataFrame) -> DataFrame:
+    return pairs.where(~is_upper_case(TEXT)).select(TEXT, "stock_code")
+
+
+def _unreplaced(lines: DataFrame, replaced: DataFrame, key_counts: DataFrame) -> DataFrame:
+    """The lines that no later batch replaced."""
+    replacements = replaced.groupBy("stock_code").agg(F.max("batch").alias("replaced_in"))
+    marked = Lookup.of(replacements, "stock_code", null_safe=True).join(lines, key_counts=key_counts)
+    return marked.where("replaced_in IS NULL OR batch >= replaced_in").drop("replaced_in", "batch")
 
 
 def _changed_codes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.customers import rfm
 from tillroll.functions.general import first_match
 from tillroll.functions.lines import or_no_money, total_money
-from tillroll.plans.feed import no_messages, unseen_messages
+from tillroll.plans.feed import message_ids, no_messages, unseen_messages
 from tillroll.settings import SCORE_RULES, ScoreRules
 from tillroll.sources.batches import BatchLog, latest_per_key
 from tillroll.workspace import checkpoint, concurrently
@@ -29,12 +29,12 @@ def _by_day(purchases: DataFrame) -> DataFrame:
 class CustomerTable:
     """Customers' purchase histories, upserted by customer.
 
-    A batch writes only the customers that it touches. Idle days, and with them the scores, depend on the latest
-    purchase of anyone, so they are worked out on reading: everybody ages without being rewritten.
+    A batch reads and writes only the customers that it touches. Idle days, and with them the scores, depend on the
+    latest purchase of anyone, so they are worked out on reading: everybody ages without being rewritten.
     """
 
     def __init__(self, spark: SparkSession, root: str, rules: ScoreRules = SCORE_RULES):
-        self.log = BatchLog(spark, root)
+        self.log = BatchLog(spark, root, keys={"customers": "customer_id"})
         self.rules = rules
 
     def create(self, lines: DataFrame) -> None:
@@ -49,7 +49,7 @@ class CustomerTable:
         if messages is None:
             return
         news = checkpoint(purchase_histories(_by_day(messages)))
-        touched = latest_per_key(self.log.read("customers").join(news, "customer_id", "left_semi"), ["customer_id"])
+        touched = latest_per_key(self.log.fetch("customers", news), ["customer_id"])
         before = touched.selectExpr("customer_id", "purchase_dates AS earlier_dates", "total_spent AS earlier_spend")
         merged = news.join(before, "customer_id", "left").select(
             "customer_id",
@@ -60,14 +60,14 @@ class CustomerTable:
 
     def upsert(self, histories: DataFrame, batch: int, messages: DataFrame | None = None) -> None:
         """Commit the complete new histories of some customers, together with the messages that they account for."""
-        message_ids = no_messages(self.log) if messages is None else messages.select("message_id")
-        self.log.commit(batch, customers=histories.withColumn("changed_in", F.lit(batch)), messages=message_ids)
+        counted = no_messages(self.log) if messages is None else message_ids(messages)
+        self.log.commit(batch, customers=histories.withColumn("changed_in", F.lit(batch)), messages=counted)
         if self.log.snapshot_due():
             self.compact()
 
     def compact(self) -> None:
         """Rewrite the table with only the latest row of each customer."""
-        self.log.snapshot(customers=self._histories(), messages=self.log.read("messages").drop("batch"))
+        self.log.snapshot(customers=self._histories(), messages=message_ids(self.log.read("messages")))
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """The measures, scores and segment of every customer, now or as they stood after an earlier batch."""

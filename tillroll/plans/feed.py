@@ -15,9 +15,15 @@ def no_messages(log: BatchLog) -> DataFrame:
     return log.spark.range(0).toDF("message_id")
 
 
+def message_ids(messages: DataFrame) -> DataFrame:
+    """The ``messages`` table of a batch, sorted so that a later one can skip the ids outside its own range."""
+    return messages.select("message_id").sortWithinPartitions("message_id")
+
+
 def unseen_messages(feed: DataFrame, log: BatchLog) -> DataFrame | None:
     """One copy of each message that the log's ``messages`` table does not hold yet; None if there is none."""
-    unseen = feed.distinct().join(log.read("messages"), "message_id", "left_anti")
+    in_range = F.col("message_id").between(*feed.agg(F.min("message_id"), F.max("message_id")).first())
+    unseen = feed.distinct().join(log.read("messages").where(in_range), "message_id", "left_anti")
     messages, found = stage_with(unseen, count=F.count("*"))
     return messages if found["count"] else None
 

@@ -7,7 +7,7 @@ before a snapshot can be left to the storage's retention rules. There must be on
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators.ordering import top_per_group
-from tillroll.sources import files
+from tillroll.sources import clustered, files
 from tillroll.sources.tables import write_table
 from tillroll.workspace import concurrently
 
@@ -27,12 +27,15 @@ MARKERS_PER_FOLDER = 250
 
 
 class BatchLog:
-    """The tables under one root folder, whose batches are committed together."""
+    """The tables under one root folder, whose batches are committed together. Some may be clustered by ``keys``."""
 
-    def __init__(self, spark: SparkSession, root: str, batches_per_snapshot: int = 16):
+    def __init__(
+        self, spark: SparkSession, root: str, batches_per_snapshot: int = 16, keys: Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self.root = root
         self.batches_per_snapshot = batches_per_snapshot
+        self.keys = keys or {}
         self._schemas: dict[str, StructType] = {}
 
     def last_batch(self) -> int | None:
@@ -66,6 +69,13 @@ class BatchLog:
 
     def read(self, table: str, up_to: int | None = None) -> DataFrame:
         """The rows of a table, each with the number of the ``batch`` that wrote it, as they stood after a batch."""
+        return self._stored(table, up_to).drop(clustered.BUCKET)
+
+    def fetch(self, table: str, wanted: DataFrame) -> DataFrame:
+        """As ``read``, but only the rows of a clustered table whose key occurs in ``wanted``."""
+        return clustered.fetch(self._stored(table), wanted, self.keys[table])
+
+    def _stored(self, table: str, up_to: int | None = None) -> DataFrame:
         paths = [files.literal_path(self._path(table, batch, kind)) for batch, kind in self._live(up_to)]
         if not paths:
             raise FileNotFoundError(f"nothing has been committed to {self.root}")
@@ -94,9 +104,12 @@ class BatchLog:
         return live[::-1]
 
     def _write(self, batch: int, kind: str, tables: dict[str, DataFrame]) -> None:
-        writes = [partial(write_table, rows, self._path(table, batch, kind)) for table, rows in tables.items()]
-        for table, written in zip(tables, concurrently(self.spark, *writes)):
-            self._schemas[table] = written.schema
+        def write(table: str, rows: DataFrame) -> None:
+            key, path = self.keys.get(table), self._path(table, batch, kind)
+            rows, options = (clustered.clustered(rows, key), clustered.WRITE_OPTIONS) if key else (rows, {})
+            self._schemas[table] = write_table(rows, path, **options).schema
+
+        concurrently(self.spark, *(partial(write, table, rows) for table, rows in tables.items()))
         files.create_marker(self.spark, f"{self.root}/_commits/{batch // MARKERS_PER_FOLDER}/{batch}.{kind}")
         logger.info("committed the %s of batch %d to %s", kind, batch, self.root)
 

@@ -33,10 +33,10 @@ def built_in_rules(spark: SparkSession) -> DataFrame:
     return small_table(spark, BUILT_IN_DESCRIPTION_RULES, TABLE_SCHEMAS["description_rules"])
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path``, in place of an earlier run's, and return what was written."""
     with files.replacing(rows.sparkSession, path) as draft:
-        rows.write.parquet(draft)
+        rows.write.options(**options).parquet(draft)
     return read_back(rows, path)
 
 

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from tillroll.cleaning.normalize import add_quality_flags, normalize_text
 from tillroll.cleaning.reconciliation import Reconciliation
-from tillroll.cleaning.variants import PAIR, merge_pair_totals, pair_totals, winners
+from tillroll.cleaning.variants import PAIR, merge_pair_totals, pair_totals, variants, winners
 from tillroll.customers.rfm import segment_customers, segment_lookup
 from tillroll.functions.dates import invoice_date
 from tillroll.functions.lines import is_cancelled, line_amount, total_money
 from tillroll.functions.text import strip
-from tillroll.operators.joins import Lookup, estimate_key_counts
+from tillroll.operators.joins import Lookup
 from tillroll.settings import SCORE_RULES, TEXT_RULES, ScoreRules, TextRules
 from tillroll.sources.batches import latest_per_key
+from tillroll.sources.clustered import BatchLookup
 from tillroll.streaming.job import OPENING_BATCH, AppendingJob, CommittingJob
 from tillroll.workspace import checkpoint, concurrently
 
@@ -38,7 +39,7 @@ class LineIngest(AppendingJob):
         return add_quality_flags(dated).drop("no_description_or_price")
 
 
-class LiveReportingLines(AppendingJob):
+class LiveReportingLines(CommittingJob):
     """Gives every message the description, issue and segment that a ledger yields, and marks pairs that it lacks."""
 
     columns = ("message_id", "invoice", *PAIR, "customer_id", "country")
@@ -54,22 +55,30 @@ class LiveReportingLines(AppendingJob):
     ):
         super().__init__(spark, root)
         self.rules = text_rules
-        # The keys that are hot in the ledger are taken to be hot in the feed too.
-        self.customer_counts = estimate_key_counts(ledger, "customer_id")
 
-        def known_pairs() -> Lookup:
+        def known_pairs() -> BatchLookup:
             mapping = Reconciliation.of(ledger, description_rules, text_rules).mapping
             rewritten = F.nullif("final_description", "description").alias("final_description")
-            return Lookup.of(mapping.select(*PAIR, rewritten, "issue_category", "line_count"), *PAIR, null_safe=True)
+            outcomes = mapping.select(*PAIR, rewritten, "issue_category", "line_count")
+            return BatchLookup(Lookup.of(outcomes, *PAIR, null_safe=True))
 
         self.pairs, self.segments = concurrently(
-            spark, known_pairs, lambda: segment_lookup(segment_customers(ledger, score_rules))
+            spark, known_pairs, lambda: BatchLookup(segment_lookup(segment_customers(ledger, score_rules)))
         )
 
     def transform(self, source: DataFrame) -> DataFrame:
-        normalized = normalize_text(first_deliveries(source), self.rules)
-        described = self.pairs.join(normalized, key_counts=self.pairs.rows)
-        return self.segments.join(described, key_counts=self.customer_counts).select(
+        return normalize_text(first_deliveries(source), self.rules)
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        self.log.commit(batch, lines=self._enriched(checkpoint(rows)))
+
+    def read(self) -> DataFrame:
+        return self.log.read("lines").drop("batch")
+
+    def _enriched(self, rows: DataFrame) -> DataFrame:
+        described = self.pairs.for_batch(rows).join(rows)
+        segmented = self.segments.for_batch(rows).join(described)
+        return segmented.select(
             "message_id",
             "invoice",
             "stock_code",
@@ -86,6 +95,7 @@ class DescriptionWinners(CommittingJob):
     """Keeps the winning description of every conflicting code current; a batch votes again on the codes it touches."""
 
     columns = ("message_id", "invoice", *PAIR, "quantity")
+    keys = {"pairs": "stock_code"}
 
     def __init__(self, spark: SparkSession, root: str, description_rules: DataFrame, rules: TextRules = TEXT_RULES):
         super().__init__(spark, root)
@@ -104,9 +114,7 @@ class DescriptionWinners(CommittingJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         touched = added = checkpoint(pair_totals(rows, self.rules))
         if self.log.last_batch() is not None:
-            codes = Lookup.of(added.select("stock_code").distinct(), "stock_code")
-            earlier = codes.join(self.log.read("pairs").drop("batch"), "left_semi")
-            touched = merge_pair_totals(earlier.unionByName(added))
+            touched = merge_pair_totals(self.log.fetch("pairs", variants(added)).drop("batch").unionByName(added))
         self.log.commit(batch, pairs=added, winners=winners(touched, self.description_rules))
         if self.log.snapshot_due():
             self.log.snapshot(pairs=merge_pair_totals(self.log.read("pairs")), winners=self.read())

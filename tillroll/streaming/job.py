@@ -88,9 +88,12 @@ class AppendingJob(StreamJob):
 class CommittingJob(StreamJob):
     """A job that updates rows, or writes several tables at once, and so commits its batches to a ``BatchLog``."""
 
+    # The key of each table from which a batch fetches rows.
+    keys: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.log = BatchLog(spark, root)
+        self.log = BatchLog(spark, root, keys=self.keys)
 
     @abstractmethod
     def store(self, rows: DataFrame, batch: int) -> None:

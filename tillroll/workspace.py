@@ -47,14 +47,14 @@ def checkpoint_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame
     return observed(rows, checkpoint, **aggregates)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table.
 
     Unlike a checkpoint, the table is compressed, lets readers skip columns and tells the optimiser its true size. That
     suits line-sized data, and loops, where inherited size estimates would multiply with every step.
     """
     path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -46,6 +46,19 @@ def test_report_prints_its_totals_and_can_be_strict(run, tmp_path):
         run(*command, "--strict")
 
 
+@pytest.mark.parametrize("dialect", [["--spreadsheet"], ["--timestamp-format", "M/d/yyyy H:mm"]])
+def test_report_reads_other_timestamps_and_writes_sheets(run, tmp_path, dialect):
+    (tmp_path / "in.csv").write_text(f"{HEADER}\n1,10,MUG,4,12/1/2010 8:26,2.5,7,Aldermark\n")
+    run("report", "--source", tmp_path / "in.csv", "--output", tmp_path, "--csv-bundles", *dialect)
+    customers, description = (
+        ds.dataset(tmp_path / sheet, format="csv").to_table().to_pydict()
+        for sheet in ("Support/Customers", "Descriptive/Description")
+    )
+    assert (customers["Customer ID"], customers["TotalSpent(M)"], customers["RFMScore"]) == ([7], [10], [411])
+    assert description["Statistic"] == ["count", "mean", "std", "min", "25%", "50%", "75%", "max"]
+    assert description["Quantity"] == [1, 4, None, 4, 4, 4, 4, 4]
+
+
 def test_merge_builds_the_table_and_adds_the_feed(run, tmp_path):
     data = write_tables(tmp_path / "data", invoice_lines=[line()], invoice_feed=[message(1, price="2")])
     assert "3.000" in run("merge", "customers", "--data", data, "--table", tmp_path / "table", "--compact")

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,8 @@ from tillroll.schemas import TABLE_SCHEMAS
 from tillroll.session import build_session
 from tillroll.settings import ScoreRules
 from tillroll.sources.csv_export import write_csv
-from tillroll.sources.csv_import import read_text
+from tillroll.sources.csv_import import load_csv, read_text
+from tillroll.sources.spreadsheets import load_spreadsheets
 from tillroll.sources.tables import read_ledger, read_rules, read_table, write_table
 from tillroll.streaming.feed_jobs import DailyCountryRevenue, DescriptionWinners, LineIngest, LiveReportingLines
 from tillroll.streaming.job import StreamJob, arriving_files
@@ -68,7 +70,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     rules = spark.read.schema(TABLE_SCHEMAS["description_rules"]).parquet(options.rules) if options.rules else None
     profile, scoring = options.profile or options.output, ScoreRules(strict=options.strict)
-    return validate(run_reporting(spark, options.source, profile, options.output, rules, score_rules=scoring))
+    load = load_spreadsheets if options.spreadsheet else partial(load_csv, timestamp_format=options.timestamp_format)
+    choices = {"score_rules": scoring, "load": load, "as_sheets": options.csv_bundles}
+    return validate(run_reporting(spark, options.source, profile, options.output, rules, **choices))
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -125,6 +129,12 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--profile", help="the folder for the profile (default: the output folder)")
     report.add_argument("--rules", help="a Parquet table of description rules (default: the built-in ones)")
     report.add_argument("--strict", action="store_true", help="stop if a customer is outside the score ranges")
+    report.add_argument("--csv-bundles", action="store_true", help="write the profile and support tables as CSV sheets")
+    dialect = report.add_mutually_exclusive_group()
+    dialect.add_argument("--timestamp-format", metavar="PATTERN", help="a datetime pattern, such as 'M/d/yyyy H:mm'")
+    dialect.add_argument(
+        "--spreadsheet", action="store_true", help="allow fields that span lines, and recognise timestamp spellings"
+    )
 
     merge = command("merge", _merge, "merge the feed into a stored table, which is first built from the ledger")
     merge.add_argument("kind", choices=("customers", "cleaned-lines"))

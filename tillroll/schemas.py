@@ -52,6 +52,13 @@ BUSINESS_HEADERS = {
     "quantity_leq_zero": "QuantityLeqZero",
     "no_description_or_price": "NoDescriptionOrPrice",
     "price_is_credit": "PriceIsCredit",
+    "days_since_last_purchase": "DaysSinceLastPurchase(R)",
+    "recency": "Recency",
+    "number_of_orders": "NumberOfOrders(F)",
+    "frequency": "Frequency",
+    "total_spent": "TotalSpent(M)",
+    "monetary": "Monetary",
+    "rfm_score": "RFMScore",
     "segment": "Segment",
 }
 

@@ -5,11 +5,15 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_table, expected, rows_of
-from tests.tables import line, table
+from tests.comparison import assert_rows, assert_same_table, expected, rows_of
+from tests.tables import ledger, line, table
 from tillroll.customers.rfm import MEASURES
 from tillroll.models import clustering, factors, features, lapse, queries, tastes, text_classes, text_groups
+from tillroll.models.demand import backtest_demand
+from tillroll.models.recommendations import backtest_recommendations
 from tillroll.workspace import small_table
 
 
@@ -90,6 +94,15 @@ def test_customer_clusters_are_tight_and_repeatable(spark, shuffling_spark, samp
     np.testing.assert_allclose(found.distance, to_own_mean, atol=0.05)
 
 
+def test_many_rows_are_grouped_alike_on_any_number_of_cores(spark, monkeypatch):
+    groupings = []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        rows = spark.range(0, 100_000, 1, cores).selectExpr("id", "pmod(hash(id), 99) AS x", "pmod(hash(-id), 99) AS y")
+        groupings.append(clustering.cluster(rows, "id", ["x", "y"]).toArrow().sort_by("id")["cluster_id"])
+    assert groupings[0].equals(groupings[1])
+
+
 def test_cluster_counts_are_compared_on_good_groupings(spark, sample_data, customers):
     points = standardised(customers[list(MEASURES)])
     rows = sorted(queries.customer_cluster_selection(spark, sample_data).collect())
@@ -184,14 +197,27 @@ def test_tags_come_from_training_labels_only(spark, labels, tag):
     assert [row.predicted_category for row in tagged.collect()] == [tag] * 3
 
 
-def test_taste_factors_predict_purchases_that_were_held_out(spark):
+def test_any_number_of_categories_and_terms_is_learned(spark):
+    """Each of 101 categories has a thousand terms twice, and is asked for by the one term that it has only once."""
+    rows = spark.range(303).selectExpr(
+        "id",
+        "string(id % 101) AS given_category",
+        "if(id < 202, 'train', 'test') AS data_split",
+        "sequence(id % 101 * 2000 + int(id div 101 = 1), id % 101 * 2000 + if(id < 202, 1000, 0)) AS terms",
+    )
+    predicted = text_classes.predict_categories(rows, "id", F.col("terms").cast("array<string>"))
+    assert predicted.where("predicted_category = given_category").count() == 303
+
+
+@pytest.mark.parametrize("partners_per_part", [200_000, 12])
+def test_taste_factors_predict_purchases_that_were_held_out(spark, partners_per_part):
     rng = random.Random(9)
     liked = [(customer, code) for customer in range(60) for code in range(45) if customer % 3 == code % 3]
     held_out = set(rng.sample(liked, len(liked) // 4))
     lines = [line(customer=2**40 + customer, code=f"{code}a") for customer, code in sorted(set(liked) - held_out)]
     lines += [line(customer=None), line(code=None), line("C1", code="returned")]
 
-    rows = tastes.taste_factors(table(spark, "invoice_lines", lines), rank=3).collect()
+    rows = tastes.taste_factors(table(spark, "invoice_lines", lines), 3, partners_per_part=partners_per_part).collect()
     vectors = {row.entity_key: np.array(row[3:]) for row in rows}
     assert len(rows) == len(vectors) == 105
 
@@ -201,6 +227,69 @@ def test_taste_factors_predict_purchases_that_were_held_out(spark):
     assert np.mean([suits(customer, code) > suits(customer, (code + 1) % 45) for customer, code in held_out]) > 0.95
 
 
+def test_a_reseller_is_fitted_in_parts_that_hold_all_its_purchases(spark, monkeypatch):
+    parts, fit = [], tastes.ALS.fit
+
+    def watched_fit(solver, ratings):
+        parts.extend(size for _, size in ratings.groupBy("customer").count().collect())
+        return fit(solver, ratings)
+
+    monkeypatch.setattr(tastes.ALS, "fit", watched_fit)
+    lines = ledger(spark, *(line(code=str(code)) for code in range(300)))
+    found = tastes.taste_factors(lines, 2, iterations=1, partners_per_part=30).where("entity = 'customer'")
+    assert sum(parts) == 300 and max(parts) < 60
+    assert_rows(found.select("entity_key", "partners"), ("1", 300))
+
+
+def test_offers_come_from_other_buyers_and_then_from_the_best_sellers(spark):
+    bought = {1: "A", 2: "AB", 3: "D", 4: "D"}
+    lines = [line(customer=customer, code=code) for customer, codes in bought.items() for code in codes]
+    later = [line(customer=customer, code=code, at="2023-06-01") for customer, code in ((1, "b"), (3, "D"), (5, "E"))]
+    assert_rows(
+        backtest_recommendations(ledger(spark, *lines, *later)).drop("score"),
+        *[(1, 1, "B", True), (1, 2, "D", False), (2, 1, "D", False)],
+        *[(customer, rank, code, False) for customer in (3, 4) for rank, code in enumerate("AB", 1)],
+    )
+
+
+def test_offers_beat_the_best_sellers(spark, large_data):
+    bought = expected("sales", large_data).select(["customer_id", "stock_code", "invoice_ts"]).to_pandas().dropna()
+    days = bought.invoice_ts.dt.normalize()
+    early = days <= days.max() - pd.Timedelta(days=90)
+    known, later = (bought[side].groupby("customer_id").stock_code.agg(set) for side in (early, ~early))
+    chart = known.explode().value_counts().index.tolist()
+    hits = sum(
+        len(later[customer].intersection([code for code in chart[: len(own) + 10] if code not in own][:10]))
+        for customer, own in known[known.index.isin(later.index)].items()
+    )
+    offers = queries.product_recommendations(spark, large_data).toPandas()
+    assert len(offers) == 10 * len(known) and offers.bought_later.sum() > hits
+
+
+def test_forecasts_beat_last_years_figures(spark, large_data):
+    forecasts = queries.product_demand_forecast(spark, large_data)
+    assert_same_table(forecasts.drop("forecast_units"), expected("demand_actuals", large_data))
+    actual, year_ago, forecast = forecasts.toPandas().iloc[:, 2:].to_numpy().T
+    assert np.abs(forecast - actual).sum() <= 0.8 * np.abs(year_ago - actual).sum()
+    assert forecast.sum() == pytest.approx(actual.sum(), rel=0.2) and forecast.min() >= 0
+
+
+def test_a_forecast_never_sees_the_months_that_it_is_for(spark):
+    steady = [line(quantity=4, at=f"2023-0{month}-01") for month in (1, 2, 3) for _ in range(3)]
+    surprises = [line(quantity=900, at="2023-06-01"), line(code="N", at="2023-05-01")]
+    forecasts = backtest_demand(ledger(spark, *steady, *surprises))
+    assert [row[2:] for row in sorted(forecasts.collect())] == [(units, 0, pytest.approx(10)) for units in (0, 0, 900)]
+
+
+def test_a_varied_catalogue_gets_all_the_groups_asked_for(spark):
+    rng = random.Random(10)
+    kinds = [" ".join("".join(rng.choices("ABCDEFGHIJ", k=size)) for size in (2, 6, 7)) for _ in range(300)]
+    rows = [(str(code), kinds[code % 300]) for code in range(3_000)]
+    grouped = text_groups.text_groups(small_table(spark, rows, "stock_code string, description string")).toPandas()
+    assert grouped.group_id.nunique() == 16 and grouped.group_size.max() < 1_500
+    assert grouped.groupby("description").group_id.nunique().max() == 1
+
+
 def test_text_groups_recover_product_kinds_and_name_them(spark):
     kinds = ["TEA POT SET", "GARDEN HOSE REEL", "WOODEN TOY TRAIN"]
     names = [f"{colour} {kind}" for kind in kinds for colour in ("RED", "BLUE", "GREEN", "PINK")]

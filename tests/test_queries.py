@@ -1,5 +1,6 @@
 """Every ready-made query runs on ordinary and on awkward tables, and equals its SQL statement if it has one."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -31,6 +32,12 @@ MEASURING_QUERIES = (
     "customer_factor_analysis",
     "customer_product_factors",
     "customer_lapse_model",
+    "product_recommendations",
+    "product_demand_forecast",
+    "feed_drift_check",
+    "repurchase_survival",
+    "revenue_bridge",
+    "analyst_csv_bundles",
     "product_tagging",
     "product_text_groups",
     "full_reporting_run",
@@ -51,15 +58,17 @@ def check(name, spark, data_dir):
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, shuffling_spark, small_data, awkward_data, empty_data):
+def checks(request, spark, shuffling_spark, awkward_data, empty_data):
     """The selected cases, run a few at a time because each leaves most cores idle."""
     inputs = {
-        "small": (spark, small_data),
         "awkward": (shuffling_spark, awkward_data),
         "awkward, known to be small": (spark, awkward_data),
         "empty": (spark, empty_data),
     }
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    if "TEST_DATA_DIR" in os.environ:
+        inputs["small"] = (spark, request.getfixturevalue("small_data"))
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = [case for case in selected if case["tables"] in inputs]
     with ThreadPoolExecutor(5) as pool:
         yield {
             (case["name"], case["tables"]): pool.submit(check, case["name"], *inputs[case["tables"]]) for case in cases
@@ -73,5 +82,7 @@ def checks(request, spark, shuffling_spark, small_data, awkward_data, empty_data
     + [(name, "awkward, known to be small") for name in ("repair_placeholders", "reporting_lines")]
     + [(name, "empty") for name in MEASURING_QUERIES],
 )
-def test_query(checks, name, tables):
+def test_query(request, checks, name, tables):
+    if tables == "small":
+        request.getfixturevalue("small_data")
     checks[name, tables].result()

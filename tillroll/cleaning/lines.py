@@ -27,8 +27,8 @@ def deduplicate(lines: DataFrame) -> DataFrame:
     return comparable.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
 
 
-def fill_descriptions(lines: DataFrame, reconciliation: Reconciliation) -> DataFrame:
-    """The lines that cleaning leaves without a description, filled if their product has exactly one to offer."""
+def description_offers(reconciliation: Reconciliation) -> Lookup:
+    """For each code with undescribed lines: its ``candidates``, and the ``filled_description`` if there is just one."""
     offer = F.when(F.col("stock_code").isNotNull() & (F.col("final_description") != ""), F.col("final_description"))
     codes = (
         reconciliation.voted.select("stock_code", "final_description")
@@ -40,16 +40,26 @@ def fill_descriptions(lines: DataFrame, reconciliation: Reconciliation) -> DataF
             F.bool_or(F.col("final_description").isNull()).alias("has_gaps"),
         )
     )
-    with_gaps = Lookup.of(codes.where("has_gaps").drop("has_gaps"), "stock_code", null_safe=True)
-    return with_gaps.join(normalize_text(lines.where(F.col("description").isNull())).select(*LINE_IDENTITY), "inner")
+    return Lookup.of(codes.where("has_gaps").drop("has_gaps"), "stock_code", null_safe=True)
 
 
-def impute_prices(lines: DataFrame) -> DataFrame:
-    """The lines without a price, each with the lowest price of its product's latest sale up to that moment."""
-    unpriced = stage(normalize_text(lines.where(F.col("price").isNull())).select(*LINE_IDENTITY))
+def fill_descriptions(lines: DataFrame, reconciliation: Reconciliation) -> DataFrame:
+    """The lines that cleaning leaves without a description, filled if their product has exactly one to offer."""
+    undescribed = normalize_text(lines.where(F.col("description").isNull())).select(*LINE_IDENTITY)
+    return description_offers(reconciliation).join(undescribed, "inner")
+
+
+def with_latest_sale(unpriced: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give normalised lines their product's latest ``sale`` among the raw lines up to that moment: time and price."""
     sold = lines.where((F.col("price") > 0) & ~is_cancelled() & present("stock_code", "invoice_ts"))
     sales = normalize_text(sold).select("stock_code", "invoice_ts", "price")
     donors = possible_answers(unpriced, sales, ["stock_code"], "invoice_ts")
-    return as_of_join(unpriced, donors, ["stock_code"], "invoice_ts", "sale").select(
+    return as_of_join(unpriced, donors, ["stock_code"], "invoice_ts", "sale")
+
+
+def impute_prices(lines: DataFrame) -> DataFrame:
+    """The lines without a price, each with the lowest price of its product's latest sale up to that moment."""
+    unpriced = stage(normalize_text(lines.where(F.col("price").isNull())).select(*LINE_IDENTITY))
+    return with_latest_sale(unpriced, lines).select(
         *LINE_IDENTITY, F.col("sale.price").alias("imputed_price"), F.col("sale.invoice_ts").alias("donor_ts")
     )

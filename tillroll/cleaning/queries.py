@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.cleaning import issues, lines, normalize, rule_review, variants
+from tillroll.cleaning import issues, lines, normalize, outliers, rule_review, variants
 from tillroll.cleaning.reconciliation import Reconciliation
 from tillroll.sources.tables import read_ledger, read_rules
 
@@ -83,6 +83,11 @@ def impute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.impute_prices(read_ledger(spark, data_dir))
 
 
+def line_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales whose quantity or price is more than ten times beyond the quartiles of their product."""
+    return outliers.implausible_sales(read_ledger(spark, data_dir))
+
+
 def issue_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notes, lines, products and units in each issue category."""
     return issues.category_counts(ledger_reconciliation(spark, data_dir))

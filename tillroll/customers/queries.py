@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.customers import alternatives, distribution, history, rfm
+from tillroll.customers import alternatives, distribution, history, rfm, survival
 from tillroll.sources.tables import read_ledger
 
 
@@ -74,3 +74,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day and country, the customers who bought within 30, 90 and 360 days."""
     return history.reach(read_ledger(spark, data_dir))
+
+
+def repurchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each frequency score, the share of customers who have not bought again after so many days."""
+    return survival.repurchase_curves(read_ledger(spark, data_dir))

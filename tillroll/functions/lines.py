@@ -12,6 +12,11 @@ def is_cancelled() -> Column:
     return flag(F.col("invoice").contains("C"))
 
 
+def is_sale() -> Column:
+    """Whether the line sells some units of a named product at a price, and is no cancellation."""
+    return F.col("stock_code").isNotNull() & (F.col("quantity") > 0) & (F.col("price") > 0) & ~is_cancelled()
+
+
 def quantity_leq_zero() -> Column:
     """Whether the line moves no stock out."""
     return flag(F.col("quantity") <= 0)

@@ -6,7 +6,8 @@ from tillroll.cleaning.queries import classify_issues
 from tillroll.customers.queries import rfm_segments
 from tillroll.customers.rfm import MEASURES
 from tillroll.functions.general import present
-from tillroll.models import clustering, factors, features, lapse, tastes, text_classes, text_groups
+from tillroll.models import clustering, demand, factors, features, lapse, tastes, text_classes, text_groups
+from tillroll.models.recommendations import backtest_recommendations
 from tillroll.products.queries import product_catalog
 from tillroll.sources.tables import read_ledger, read_table
 
@@ -55,6 +56,16 @@ def customer_lapse_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return lapse.predict_lapse(lapse.lapse_examples(read_ledger(spark, data_dir)))
 
 
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten new products for every customer as of 90 days before the end, and whether they went on to buy each."""
+    return backtest_recommendations(read_ledger(spark, data_dir))
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's forecast units for the last three months, next to what was sold then and a year before."""
+    return demand.backtest_demand(read_ledger(spark, data_dir))
+
+
 def product_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for every catalogue product, learned from the names of the hand-labelled ones."""
     return text_classes.tag_products(product_catalog(spark, data_dir), read_table(spark, data_dir, "product_labels"))

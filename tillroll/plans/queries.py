@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.cleaning.queries import clean_lines, ledger_reconciliation
 from tillroll.customers.queries import rfm_segments
 from tillroll.customers.rfm import purchases
-from tillroll.plans import validation
+from tillroll.plans import repair, sheets, validation
 from tillroll.plans.cleaned_table import CleanedTable
 from tillroll.plans.customer_table import CustomerTable
 from tillroll.plans.feed import monthly_batches
 from tillroll.plans.reporting import ReportingRun, run_reporting, write_issue_bundle, write_support_bundle
 from tillroll.products.queries import product_catalog
+from tillroll.profiling.exact import place_in_files, sample_and_profile
 from tillroll.sources.csv_export import read_reporting_csv
 from tillroll.sources.queries import restored_exports
 from tillroll.sources.tables import read_ledger, read_rules, read_table
@@ -50,6 +51,27 @@ def model_bundle_export(spark: SparkSession, data_dir: str, output: str | None =
     return write_support_bundle(*tables, output or scratch_folder(spark, "support"))
 
 
+def analyst_csv_bundles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Control totals of bundles Descriptive and Support, written as CSV sheets under the business headers."""
+    output = output or scratch_folder(spark, "sheets")
+
+    def descriptive() -> dict[str, DataFrame]:
+        sample, profile = sample_and_profile(read_ledger(spark, data_dir), place_in_files())
+        return sheets.write_descriptive_sheets(sample, profile, output)
+
+    def support() -> dict[str, DataFrame]:
+        return sheets.write_support_sheets(rfm_segments(spark, data_dir), product_catalog(spark, data_dir), output)
+
+    written = concurrently(spark, descriptive, support)
+    return sheets.control_totals(descriptive=written[0], support=written[1])
+
+
+def ledger_repair_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every distinct line, cleaned and filled, as written to the table of ready lines or to the quarantine."""
+    repaired = repair.repair(read_ledger(spark, data_dir), read_rules(spark, data_dir))
+    return repair.write_repaired(repaired, output or scratch_folder(spark, "repair"))
+
+
 def issue_bundle_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A manifest of bundle Issues, written with one table of flagged lines per issue category."""
     return write_issue_bundle(clean_lines(spark, data_dir), output or scratch_folder(spark, "issues"))

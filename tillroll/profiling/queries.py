@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.profiling import approximate, exact
-from tillroll.sources.tables import read_ledger
+from tillroll.profiling import approximate, drift, exact
+from tillroll.sources.tables import read_ledger, read_table
 from tillroll.workspace import scratch_folder
 
 
@@ -27,3 +27,8 @@ def frequent_values_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products, texts, customers and countries that are on 1% or more of the raw lines."""
     columns = ["stock_code", "description", "customer_id", "country"]
     return approximate.frequent_values(read_ledger(spark, data_dir), columns)
+
+
+def feed_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month of the feed differs from the ledger in gaps, unseen values and distribution, column by column."""
+    return drift.feed_drift(read_table(spark, data_dir, "invoice_feed"), read_ledger(spark, data_dir))

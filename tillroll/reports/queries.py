@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models.labels import product_categories
 from tillroll.plans.queries import ledger_run, reporting_lines
-from tillroll.reports import invoices, sales
+from tillroll.reports import bridge, invoices, sales
 from tillroll.sources.tables import read_ledger, read_table
 
 
@@ -13,6 +13,11 @@ def country_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.country_trends(read_ledger(spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's change in monthly revenue over the year, split into price, volume, new and dropped products."""
+    return bridge.revenue_bridge(read_ledger(spark, data_dir))
+
+
 def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals for every combination of month, country and customer segment, with all subtotals."""
     return sales.dashboard_totals(ledger_run(spark, data_dir))

@@ -57,10 +57,14 @@ def test_code_lengths_are_exact(model):
     np.testing.assert_allclose(model.code_lengths(pa.array(texts)), wanted)
 
 
-def test_a_pruned_tree_still_gives_probabilities(spark):
-    pruned = learn_languages(small_table(spark, EXAMPLES, LABELLED), max_nodes=400)
-    assert sum(len(tree.nodes) for tree in pruned.trees.values()) == 400
-    for tree in pruned.trees.values():
+def test_the_sample_is_bounded_and_a_dominant_language_does_not_fill_it(spark):
+    rows = [(f"{number:04}", "common") for number in range(3_000)] + [("copy", "common")] * 3_000
+    sampled = learn_languages(small_table(spark, [*rows, ("rare", "rare")], LABELLED), order=0, max_examples=40)
+    assert {name: tree.counts.sum() / 4 for name, tree in sampled.trees.items()} == {"common": 39, "rare": 1}
+
+
+def test_the_probabilities_after_any_context_add_up_to_one(model):
+    for tree in model.trees.values():
         for context in (b" ka", b"zhv", b"???", b"\n\n\n"):
             windows = int.from_bytes(context, "big") * 256 + np.arange(256)
             assert np.exp2(-tree.code_lengths(windows)).sum() == pytest.approx(1)

@@ -12,13 +12,13 @@ from tillroll.functions.general import as_column
 from tillroll.llm.arrays import segment_sums
 from tillroll.llm.batches import flat_bytes, map_chunks, with_results
 from tillroll.llm.columns import whole_text
-from tillroll.llm.ppm import MAX_ORDER, ContextTree, byte_windows, node_of
+from tillroll.llm.ppm import MAX_ORDER, ContextTree, byte_windows
 from tillroll.operators.joins import Lookup
 from tillroll.workspace import stage
 
 UNDETERMINED = "und"
 ORDER = 3
-MAX_NODES = 1_000_000
+MAX_EXAMPLES = 50_000
 
 
 @dataclass(frozen=True)
@@ -57,12 +57,12 @@ def learn_languages(
     text: Column | str = "text",
     lang: Column | str = "lang",
     order: int = ORDER,
-    max_nodes: int = MAX_NODES,
+    max_examples: int = MAX_EXAMPLES,
 ) -> LanguageModel:
-    """Count every byte of every text that has a language, after each of its contexts of up to ``order`` bytes.
+    """Count every byte of the example texts after each of its contexts of up to ``order`` bytes.
 
-    Tasks send on counts only, so a dominant language is spread like any other. All trees together keep ``max_nodes``
-    nodes at most, those that are commonest within their language. Where a branch is pruned, shorter contexts take over.
+    The examples are the distinct, whole texts that have a language, ``max_examples`` of them at most. That bounds the
+    model, and no context is pruned. Null and empty texts teach nothing, and without examples no language is learned.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 0 and {MAX_ORDER}")
@@ -74,28 +74,32 @@ def learn_languages(
         owner = np.repeat(np.arange(len(names)), list(map(len, windows)))
         return [names.take(owner), np.concatenate(windows), np.concatenate(counts)]
 
-    labelled = docs.select(whole_text(text), as_column(lang).cast("string").alias("lang")).where("lang IS NOT NULL")
-    windows = map_chunks(labelled.toDF("text", "lang"), count_windows, "lang string, window bigint, seen bigint")
-    seen = F.sum("seen").alias("seen")
-    windows = stage(windows.groupBy("lang", "window").agg(seen))
-
-    all_depths = F.array(*(node_of(F.col("window"), depth) for depth in range(order + 1)))
-    nodes = windows.withColumn("node", F.explode(all_depths)).groupBy("lang", "node").agg(seen)
-    nodes = Lookup.of(windows.groupBy("lang").agg(F.sum("seen").alias("bytes")), "lang").join(nodes)
-    # A node's shorter forms are at least as common and have smaller numbers, so they are never the ones pruned.
-    kept = nodes.orderBy((F.col("seen") / F.col("bytes")).desc(), "node", "lang").limit(max_nodes).toArrow()
+    labelled = docs.select(whole_text(text), as_column(lang).cast("string")).toDF("text", "lang")
+    examples = _drawn(labelled.where("lang IS NOT NULL AND text <> ''"), max_examples)
+    windows = map_chunks(examples, count_windows, "lang string, window bigint, seen bigint")
+    counted = windows.groupBy("lang", "window").agg(F.sum("seen").alias("seen")).toArrow()
 
     trees = {}
-    for name in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], name))
-        trees[name] = ContextTree.of(own["node"].to_numpy(), own["seen"].to_numpy(), order)
+    for name in sorted(counted["lang"].unique().to_pylist()):
+        own = counted.filter(pc.equal(counted["lang"], name))
+        trees[name] = ContextTree.of(own["window"].to_numpy(), own["seen"].to_numpy(), order)
     return LanguageModel(order, trees)
 
 
+def _drawn(labelled: DataFrame, count: int) -> DataFrame:
+    """Draw texts by their hash, in equal numbers from each language as far as its texts last."""
+    hashed = labelled.withColumn("lot", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    lots = stage(hashed.select("lang", "lot").distinct())
+    sized = Lookup.of(lots.groupBy("lang").count(), "lang").join(lots)
+    lowest = sized.orderBy(F.col("lot").cast("double") * F.col("count"), "lang").limit(count)
+    return Lookup.of(lowest, "lang", "lot").join(hashed, "left_semi").select("text", "lang").distinct()
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, text: Column | str = "text") -> DataFrame:
     """Add ``lang_pred``, its probability ``score``, and the ``bits_per_byte`` that the whole text takes in it.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if no language was learned. A
-    tie goes to the first name. Columns of the three names are replaced.
+    tie goes to the first name. Rows map one to one, so repeats stay and an empty table stays empty. Columns of the
+    three names are replaced.
     """
     return with_results(docs, model.identify, "lang_pred string, score double, bits_per_byte double", whole_text(text))

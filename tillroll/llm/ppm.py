@@ -29,8 +29,8 @@ def byte_windows(data: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarra
     return windows
 
 
-def node_of(windows, order: int):
-    """The node for the last byte of each window after ``order`` bytes. Works on NumPy arrays and Spark columns."""
+def node_of(windows: np.ndarray, order: int) -> np.ndarray:
+    """The node for the last byte of each window after ``order`` bytes."""
     return windows % 256 ** (order + 1) + 256 ** (order + 1)
 
 
@@ -47,10 +47,12 @@ class ContextTree:
     excluded: np.ndarray  # how often those same bytes followed the next shorter context
 
     @classmethod
-    def of(cls, nodes: np.ndarray, counts: np.ndarray, order: int) -> "ContextTree":
-        """Build a tree from counted nodes. Branches may end at any depth, but with a node come its shorter forms."""
-        in_order = np.argsort(nodes)
-        nodes, counts = nodes[in_order], np.append(counts[in_order], 0)
+    def of(cls, windows: np.ndarray, seen: np.ndarray, order: int) -> "ContextTree":
+        """Build a tree from how often each window was seen. A window counts for one node at every depth."""
+        at_all_depths = np.concatenate([node_of(windows, depth) for depth in range(order + 1)])
+        nodes, node = np.unique(at_all_depths, return_inverse=True)
+        counts = np.zeros(len(nodes) + 1, np.int64)
+        np.add.at(counts, node, np.tile(seen, order + 1))
         shorter = np.zeros_like(nodes)
         for depth in range(1, order + 1):
             at_depth = nodes >> 8 * (depth + 1) == 1

@@ -77,9 +77,8 @@ def test_insults_are_found_anywhere_in_a_text_and_explained(shuffling_spark, exa
     assert score_toxicity(docs.limit(0), model).collect() == []
 
 
-def test_the_examples_and_markers_are_bounded(examples):
-    model = learn_toxicity(*examples, max_examples=120, max_markers=4)
-    assert (model.examples.sum(), len(model.terms.markers)) == (120, 4)
+def test_the_examples_are_bounded(examples):
+    assert learn_toxicity(*examples, max_examples=120).examples.sum() == 120
 
 
 @pytest.mark.parametrize("kept", ["false", "toxic = 0"])

@@ -26,7 +26,6 @@ from tillroll.operators.joins import Lookup
 from tillroll.workspace import stage_with
 
 MAX_EXAMPLES = 30_000
-MAX_MARKERS = 4_000
 NEIGHBOURS = 15
 EVIDENCE = 3
 
@@ -130,14 +129,13 @@ def learn_toxicity(
     text: Column | str = "text",
     toxic: Column | str = "toxic",
     max_examples: int = MAX_EXAMPLES,
-    max_markers: int = MAX_MARKERS,
     neighbours: int = NEIGHBOURS,
 ) -> ToxicityModel:
     """Index the documents that ``labels`` marks, by ``doc_id``, as toxic (1) or not (0).
 
-    At most ``max_examples`` of them are drawn, by a hash of their ids, and at most ``max_markers`` markers are chosen
-    on those. Document frequencies are counted over all of ``docs``. Null labels are ignored, equal texts are one
-    example, and where labels disagree the toxic one holds.
+    At most ``max_examples`` of them are drawn, by a hash of their ids, and that bounds the model. Document frequencies
+    are counted over all of ``docs``. Null labels are ignored, equal texts are one example, and where labels disagree
+    the toxic one holds.
     """
     texts = docs.select(whole_text(text).alias("text"), F.col("doc_id").cast("bigint"))
     verdicts = labels.select(F.col("doc_id").cast("bigint"), as_column(toxic).cast("boolean").alias("toxic")).dropna()
@@ -149,11 +147,11 @@ def learn_toxicity(
         toxic=F.count_if("toxic"),
         clean=F.count_if(~F.col("toxic")),
     )
-    terms = Terms(_markers(examples, totals["toxic"], totals["clean"], max_markers))
+    terms = Terms(_markers(examples, totals["toxic"], totals["clean"]))
     return _indexed(examples, terms, _inverse_frequencies(texts, terms), neighbours)
 
 
-def _markers(examples: DataFrame, all_toxic: int, all_clean: int, max_markers: int) -> pa.Array:
+def _markers(examples: DataFrame, all_toxic: int, all_clean: int) -> pa.Array:
     """The forms whose presence says most about the toxic label, by Dunning's likelihood-ratio statistic."""
     counted = map_chunks(examples.select("text", "toxic"), _texts_per_form, "form string, toxic bigint, clean bigint")
     forms = counted.groupBy("form").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -164,8 +162,7 @@ def _markers(examples: DataFrame, all_toxic: int, all_clean: int, max_markers: i
 
     gain = fit(toxic, clean) + fit(all_toxic - toxic, all_clean - clean) - fit(F.lit(all_toxic), F.lit(all_clean))
     telling = (toxic * all_clean > LEAST_ODDS_RATIO * clean * all_toxic) & (2 * gain >= LEAST_SIGNIFICANCE)
-    best = forms.where(telling).orderBy(gain.desc(), "form").limit(max_markers)
-    return pa.array([row.form for row in best.select("form").collect()], pa.string())
+    return pa.array(sorted(row.form for row in forms.where(telling).select("form").collect()), pa.string())
 
 
 def _texts_per_form(texts: pa.Array, toxic: pa.Array) -> list:
@@ -239,7 +236,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: Column | str = "
 
     The evidence lists the nearest entries: the least ``doc_id`` of each, its ``cosine``, and how many ``examples`` and
     ``toxic_examples`` it stands for. A text that is null or has no word gets no vote, and so the lowest score; so does
-    every text if there were no examples. Columns of the four names are replaced.
+    every text if there were no examples. Equal texts score alike. Rows map one to one, so repeats stay and an empty
+    table stays empty. Columns of the four names are replaced.
     """
     evidence = ", ".join(f"{name} {kind}" for name, kind in EVIDENCE_FIELDS.items())
     schema = f"score double, predicted int, markers array<string>, evidence array<struct<{evidence}>>"

@@ -236,6 +236,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: Column | str = "text")
     """Add the ``token_ids`` of each whole text, in place of any column of that name.
 
     A null or empty text has no ids, and no ids are put around a text. An added token's spelling gives its id.
+    Of equal ranks the leftmost merges first. Rows map one to one, so repeats stay and an empty table stays empty.
     """
     return with_results(docs, lambda texts: [vocabulary.encode(texts)], "token_ids array<int>", whole_text(text))
 

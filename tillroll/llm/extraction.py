@@ -151,6 +151,7 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller, html: Column |
     """Add each whole page's main ``text``, a line per block, with its ``n_chars``, ``n_blocks`` and ``n_main_blocks``.
 
     A page that is null, empty or without main text gives ''. Columns of the four names are replaced.
+    Rows map one to one, so repeats stay and an empty table stays empty.
     """
     schema = "text string, n_chars bigint, n_blocks bigint, n_main_blocks bigint"
     return with_results(pages, labeller.extract, schema, whole_text(html))

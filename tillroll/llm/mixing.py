@@ -43,7 +43,8 @@ def mix_sources(
     What is taken of a source is within half a document of its target.
 
     Null is a source like any other, and a source without a weight gets nothing. A null size counts as 0. Rows that
-    agree in all ``keys`` draw the same lot and so count as one large document. Columns of the four names are replaced.
+    agree in all ``keys`` draw the same lot and so count as one large document. An empty table stays empty. Columns of
+    the four names are replaced.
     """
     if share < 0 or max_copies < 0:
         raise ValueError("the share and the number of copies cannot be negative")

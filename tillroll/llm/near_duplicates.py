@@ -31,7 +31,8 @@ def near_duplicate_groups(
     """For every row, its ``doc_id``, ``n_shingles``, the least id that links lead to (``component_id``), and ``kept``.
 
     A document is kept if that id is its own. A text that is null or has no word is linked with nothing. Rows with the
-    same id are one document, linked through any of their texts. A row without an id is kept, in no component.
+    same id are one document, linked through any of their texts. A row without an id is kept, in no component. Other
+    columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), whole_text(text).alias("payload"))
     sketches = stage(with_results(texts, minhash.sketch, SKETCH, F.col("payload")).drop("payload"))

@@ -45,7 +45,8 @@ def nearest_neighbours(
 
     A tie goes to the smaller id, and a query never matches its own id. Rows take no part if their id is null, or their
     vector is null, empty or zero or has a null or non-finite component. Only vectors of equal length are compared. An
-    id that is repeated counts once, with the least of its usable vectors.
+    id that is repeated counts once, with the least of its usable vectors. Other columns are ignored, and if either
+    table is empty so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -194,5 +194,5 @@ def apply_cascade(docs: DataFrame, steps: Sequence[Step]) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, rules: Sequence[Rule] | None = None, key: Column | str = "doc_id") -> DataFrame:
-    """Plan a cascade of the rules, by default the standard ones, and apply it to all documents."""
+    """Plan a cascade of the rules, by default the standard ones, and apply it. An empty table stays empty."""
     return apply_cascade(docs, plan_cascade(docs, standard_rules() if rules is None else rules, key))

@@ -84,7 +84,8 @@ def assign_shards(
 
     Shards differ by one row at most. The result depends on the rows and the seed alone, not on files or partitions.
     The order is by default that of ``doc_id``, nulls first, and then of a hash of the whole row. Repeated rows get a
-    slot each, and null or empty texts are rows like any other. Columns of the three names are replaced.
+    slot each, and null or empty texts are rows like any other. An empty table stays empty. Columns of the three names
+    are replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

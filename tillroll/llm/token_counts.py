@@ -34,7 +34,7 @@ def tokens_by_line(
 
     A section has ``char_start`` and ``char_end`` (code points from 0, the end left out), its ``n_tokens``, and
     ``n_crossing``, how many of those reach beyond it. A null or empty text has no tokens and no sections. Columns of
-    the two names are replaced.
+    the two names are replaced. Rows map one to one, so repeats stay and an empty table stays empty.
     """
     _require_known(rule)
 

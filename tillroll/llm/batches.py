@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +19,8 @@ from tillroll.llm.columns import with_fields
 # Kernels need some tens of bytes of working memory for each byte of text. Texts are never cut, so a longer one is a
 # chunk by itself.
 CHUNK_BYTES = 1_500_000
+BATCH_BYTES = 5_800_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Takes a chunk of each input column and returns one Arrow or NumPy array per field of the result.
 Kernel = Callable[..., Sequence[pa.Array | np.ndarray | list]]
@@ -29,6 +31,7 @@ def with_results(rows: DataFrame, kernel: Kernel, schema: str, *inputs: Column)
 
     Only the inputs go to Python. The first, a text or an array that is never null, decides how rows are chunked.
     """
+    _use_small_batches(rows.sparkSession)
     result = StructType.fromDDL(schema)
     fields = to_arrow_schema(result)
 
@@ -44,6 +47,7 @@ def with_results(rows: DataFrame, kernel: Kernel, schema: str, *inputs: Column)
 
 def map_chunks(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """Whatever rows a kernel makes of each chunk of a table, whose first column is a text that is never null."""
+    _use_small_batches(rows.sparkSession)
     result = StructType.fromDDL(schema)
     fields = to_arrow_schema(result)
 
@@ -54,6 +58,12 @@ def map_chunks(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     return rows.mapInArrow(compute, result)
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit. A batch is held several times outside the heap, in Java and in Python."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def _by_chunks(kernel: Kernel, columns: Sequence[pa.Array], fields: pa.Schema) -> Iterator[pa.RecordBatch]:
     size = pc.list_value_length if pa.types.is_list(columns[0].type) else pc.binary_length
     for chunk in portions(size(columns[0]).to_numpy(), CHUNK_BYTES):

@@ -22,6 +22,7 @@ from tillroll.llm.columns import whole_text
 from tillroll.llm.html_blocks import Element, Page
 from tillroll.llm.lstm import Bags, Sequences, Weights, initial_weights, predict, train
 from tillroll.llm.page_layouts import Composer, landmark_labels
+from tillroll.llm.sampling import draw
 
 SAMPLE_PAGES = 200
 # Larger pages are extracted like any other, but not learned from.
@@ -139,8 +140,7 @@ def learn_block_labeller(
     sample is drawn by a hash of the content, so the same pages give the same labeller. No pages at all will do too.
     """
     small = pages.select(whole_text(html).alias("html")).where(F.octet_length("html").between(1, SAMPLE_PAGE_BYTES))
-    drawn = small.withColumn("lot", F.xxhash64(F.lit(seed), "html")).orderBy("lot").limit(sample_pages)
-    parsed = map(Page, dict.fromkeys(row.html for row in drawn.collect()))
+    parsed = map(Page, sorted(row.html for row in draw(small, "html", sample_pages, seed=seed).distinct().collect()))
     crawled = [(page, labels) for page in parsed if (labels := landmark_labels(page))]
     articles = (block.text.split() for page, labels in crawled for block in compress(page.blocks, labels))
     composer = Composer(list(chain.from_iterable(articles)), seed)

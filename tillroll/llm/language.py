@@ -13,8 +13,7 @@ from tillroll.llm.arrays import segment_sums
 from tillroll.llm.batches import flat_bytes, map_chunks, with_results
 from tillroll.llm.columns import whole_text
 from tillroll.llm.ppm import MAX_ORDER, ContextTree, byte_windows
-from tillroll.operators.joins import Lookup
-from tillroll.workspace import stage
+from tillroll.llm.sampling import draw
 
 UNDETERMINED = "und"
 ORDER = 3
@@ -61,8 +60,9 @@ def learn_languages(
 ) -> LanguageModel:
     """Count every byte of the example texts after each of its contexts of up to ``order`` bytes.
 
-    The examples are the distinct, whole texts that have a language, ``max_examples`` of them at most. That bounds the
-    model, and no context is pruned. Null and empty texts teach nothing, and without examples no language is learned.
+    The examples are the distinct, whole texts that have a language, ``max_examples`` of them at most, drawn evenly from
+    the languages. That bounds the model, and no context is pruned. Null and empty texts teach nothing, and without
+    examples no language is learned.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 0 and {MAX_ORDER}")
@@ -75,7 +75,7 @@ def learn_languages(
         return [names.take(owner), np.concatenate(windows), np.concatenate(counts)]
 
     labelled = docs.select(whole_text(text), as_column(lang).cast("string")).toDF("text", "lang")
-    examples = _drawn(labelled.where("lang IS NOT NULL AND text <> ''"), max_examples)
+    examples = draw(labelled.where("lang IS NOT NULL AND text <> ''"), "text", max_examples, "lang").distinct()
     windows = map_chunks(examples, count_windows, "lang string, window bigint, seen bigint")
     counted = windows.groupBy("lang", "window").agg(F.sum("seen").alias("seen")).toArrow()
 
@@ -86,15 +86,6 @@ def learn_languages(
     return LanguageModel(order, trees)
 
 
-def _drawn(labelled: DataFrame, count: int) -> DataFrame:
-    """Draw texts by their hash, in equal numbers from each language as far as its texts last."""
-    hashed = labelled.withColumn("lot", F.shiftrightunsigned(F.xxhash64("text"), 1))
-    lots = stage(hashed.select("lang", "lot").distinct())
-    sized = Lookup.of(lots.groupBy("lang").count(), "lang").join(lots)
-    lowest = sized.orderBy(F.col("lot").cast("double") * F.col("count"), "lang").limit(count)
-    return Lookup.of(lowest, "lang", "lot").join(hashed, "left_semi").select("text", "lang").distinct()
-
-
 def identify_languages(docs: DataFrame, model: LanguageModel, text: Column | str = "text") -> DataFrame:
     """Add ``lang_pred``, its probability ``score``, and the ``bits_per_byte`` that the whole text takes in it.
 

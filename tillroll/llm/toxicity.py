@@ -22,8 +22,9 @@ from tillroll.llm.arrays import offsets_of, owners, run_offsets, segment_sums, s
 from tillroll.llm.batches import Words, lists, map_chunks, with_results
 from tillroll.llm.block_max import NOBODY, BlockMaxIndex, SparseRows
 from tillroll.llm.columns import whole_text
+from tillroll.llm.sampling import draw
 from tillroll.operators.joins import Lookup
-from tillroll.workspace import stage_with
+from tillroll.workspace import stage, stage_with
 
 MAX_EXAMPLES = 30_000
 NEIGHBOURS = 15
@@ -140,8 +141,8 @@ def learn_toxicity(
     texts = docs.select(whole_text(text).alias("text"), F.col("doc_id").cast("bigint"))
     verdicts = labels.select(F.col("doc_id").cast("bigint"), as_column(toxic).cast("boolean").alias("toxic")).dropna()
     verdicts = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = verdicts.join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
-    drawn = Lookup.of(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "doc_id").join(texts, "inner")
+    known = stage(verdicts.join(texts.select("doc_id").distinct(), "doc_id", "left_semi"))
+    drawn = Lookup.of(draw(known, "doc_id", max_examples), "doc_id").join(texts, "inner")
     examples, totals = stage_with(
         drawn.groupBy("text").agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id")),
         toxic=F.count_if("toxic"),

@@ -23,6 +23,7 @@ PARAGRAPHS = (
     "The first crossing of the season leaves at seven, weather permitting, and tickets are sold on board as before.",
 )
 STORY = f"<h1>{TITLE}</h1>" + "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
+BOXED_STORY = STORY.replace("<p>", '<div class="k5"><p>').replace("</p>", "</p></div>")
 LINKS = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Front", "Sport", "Weather")) + "</ul>"
 REMARK = "<p>I took that boat to school for six years and I am very glad to see it back where it belongs.</p>"
 LEGAL = "<p>Island Post, Quay Street 4. No part may be copied without leave.</p>"
@@ -35,6 +36,7 @@ LAYOUTS = {
     f'<div class="comments"><div class="comment">{REMARK}</div></div></div><div class="footer">{LEGAL}</div>',
     "no hints": f'<div class="k1">{LINKS}</div><div class="k2">{STORY}</div><div class="k3">'
     f'{f"<div><div>Ann</div>{REMARK}</div>" * 3}</div><div class="k4">{LINKS}{LEGAL}</div>',
+    "boxed paragraphs": f'{LINKS}<div class="post">{BOXED_STORY}</div><div class="footer">{LEGAL}</div>',
     "table": f"<table><tr><td colspan=2>Island Post<tr><td>{LINKS}<td>{STORY}<tr><td>{LEGAL}</table>",
 }
 

@@ -33,7 +33,7 @@ EPOCHS = 5
 WORD_BUCKETS = 4_096
 # A name gets a vector if this many of the training pages use it.
 LEAST_PAGES_PER_NAME = 4
-MEASURES = 14
+MEASURES = 15
 
 
 @dataclass(frozen=True)
@@ -100,10 +100,8 @@ def _measures(page: Page) -> Iterator[tuple[float, ...]]:
     root, held = page.elements[0], Counter()
     for block in page.blocks:
         held[block.element.parent or root] += len(block.text) * (1 - block.clickable_share)
-    densest = {max(held, key=held.get, default=root)}
-    for element in page.elements:
-        if element.parent in densest:
-            densest.add(element)
+    densest = _subtree(page, max(held, key=held.get, default=None))
+    headed = _subtree(page, _under_headline(page))
 
     total, most = root.prose + 1, max(held.values(), default=0) + 1
     for block, next_shared in zip(page.blocks, [*(block.shared_depth for block in page.blocks[1:]), 0]):
@@ -123,10 +121,27 @@ def _measures(page: Page) -> Iterator[tuple[float, ...]]:
             (parent.parent or root).prose / total,
             2 * held[parent] / most,
             element in densest,
+            element in headed,
             parent is root,
         )
 
 
+def _subtree(page: Page, top: Element | None) -> set[Element]:
+    within = set()
+    for element in page.elements:
+        if element is top or element.parent in within:
+            within.add(element)
+    return within
+
+
+def _under_headline(page: Page) -> Element | None:
+    """The innermost element that holds the page's last main heading and some more prose."""
+    holder = heading = next((element for element in reversed(page.elements) if element.names[0] == "h1"), None)
+    while holder and holder.prose == heading.prose:
+        holder = holder.parent
+    return holder
+
+
 def learn_block_labeller(
     pages: DataFrame,
     html: Column | str = "html",

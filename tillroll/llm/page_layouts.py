@@ -94,9 +94,9 @@ class Composer:
         middle += self._article(title, after * (place == "article")) * self._chance(0.96) + after * (place == "column")
         columns = [self._some((0.25, self._sidebar)), middle, self._some((0.45, self._sidebar))]
         if self._chance(0.12):
-            bare = (self._text(1, 6), self._links("menu", 2), self._blurb("footer", 30))
-            top, columns[0], bottom = map(rng.choice, zip((top, columns[0], bottom), bare))
-            rows = ([top], columns, [bottom])
+            bare = (self._text(1, 6), self._links("menu", 2), self._blurb("advert", 25), self._blurb("footer", 30))
+            top, left, right, bottom = map(rng.choice, zip((top, columns[0], columns[2], bottom), bare))
+            rows = ([top], [left, middle, right], [bottom])
             body = "".join(f"<tr>{''.join(f'<td>{cell}</td>' for cell in row)}</tr>" for row in rows)
             return f"<title>{title}</title><table>{body}</table>{after * (place == 'page')}"
         columns[1] = self._perhaps("frame", middle, 0.4)
@@ -115,10 +115,11 @@ class Composer:
             top = self._tag("header" if self._chance(self.tagged) else "div", top)
         paragraph, longest = rng.choice(("p",) * 8 + ("div", "br")), rng.choice((8, 30, 60, 60, 100))
         variety = rng.choice((0, 0.2, 0.5))
+        box = self._tag(rng.choice(("div", "div", "section")), "{}", 0.5) if self._chance(0.1) else "{}"
 
         def section(count: int) -> str:
-            pieces = (self._some((variety, self._inset)) + self._paragraph(paragraph, longest) for _ in range(count))
-            return "".join(pieces) + self._some((variety, self._inset))
+            paragraphs = (box.format(self._paragraph(paragraph, longest)) for _ in range(count))
+            return "".join(self._some((variety, self._inset)) + text for text in (*paragraphs, ""))
 
         if self._chance(0.15):
             body = "".join(self._part("body", section(rng.randint(1, 4))) for _ in range(rng.randint(2, 4)))
@@ -198,10 +199,11 @@ class Composer:
     def _comments(self) -> str:
         signed, boxed, answered = (self._chance(chance) for chance in (0.6, 0.85, 0.3))
         longest, signature = self.rng.choice((20, 50, 90)), self.rng.choice(("div", "p", "h4", "span"))
+        tag = self.rng.choice(("p", "p", "p", "span"))
 
         def comment() -> str:
             author = self._tag(signature, self._sentences(1, 3, "comments", 0.3)) * signed
-            text = "".join(self._tag("p", self._sentences(3, longest)) for _ in range(self.rng.choice((1, 1, 1, 2))))
+            text = "".join(self._tag(tag, self._sentences(3, longest)) for _ in range(self.rng.choice((1, 1, 1, 2))))
             return self._perhaps("comment", author + text + self._link(1, 1) * answered, boxed)
 
         thread = "".join(comment() for _ in range(self.rng.randint(1, 6)))
@@ -258,8 +260,8 @@ class Composer:
             words[:3] = [self.rng.choice(STOCK_PHRASES[part].split("|"))]
         return " ".join(words)
 
-    def _tag(self, tag: str, content: str) -> str:
-        name = f' class="{self._gibberish()}"' if self._chance(0.1) else ""
+    def _tag(self, tag: str, content: str, name_chance: float = 0.1) -> str:
+        name = f' class="{self._gibberish()}"' if self._chance(name_chance) else ""
         return f"<{tag}{name}>{content}</{tag}>"
 
     def _gibberish(self) -> str:

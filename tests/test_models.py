@@ -303,10 +303,11 @@ def test_text_groups_recover_product_kinds_and_name_them(spark):
         assert set(grouped.group_name[name].split(", ")) == set(name.lower().split()[1:])
 
 
-def test_text_groups_agree_with_hand_labels_that_they_never_saw(spark, sample_data):
-    grouped = queries.product_text_groups(spark, sample_data).toPandas()
-    labelled = expected("labelled_products", sample_data).to_pandas()
+@pytest.mark.parametrize("tables, purity", [("sample_data", 0.5), ("large_data", 0.75)])
+def test_text_groups_agree_with_hand_labels_that_they_never_saw(request, spark, tables, purity):
+    grouped = queries.product_text_groups(spark, request.getfixturevalue(tables)).toPandas()
+    labelled = expected("labelled_products", request.getfixturevalue(tables)).to_pandas()
     assert set(grouped.stock_code) == set(labelled.stock_code)
     both = grouped.merge(labelled.dropna(), on="stock_code")
     in_commonest_category = pd.crosstab(both.group_id, both.given_category).max(axis=1).sum()
-    assert in_commonest_category >= 0.5 * len(both)
+    assert in_commonest_category >= purity * len(both)

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import shard
@@ -13,8 +13,11 @@ from tillroll.models.features import in_fixed_order
 from tillroll.operators.ordering import top_per_group
 from tillroll.workspace import checkpoint, checkpoint_with, small_table
 
-# Every word is hashed to one of these slots, so the model has one size however many words there are.
-SLOTS = 1_024
+# Every word has a slot, so the model has one size however many words there are. The commonest have their own. The
+# others, and abbreviations such as "cm", are hashed to shared slots, which weigh less because they mix unrelated words.
+OWN_SLOTS, SHARED_SLOTS = 256, 1_024
+SLOTS = OWN_SLOTS + SHARED_SLOTS
+SHARED_WEIGHT = 0.5
 # Added to a slot's variance before it is scaled. A rare word then counts for less than a common one, never nothing.
 DAMPING = 0.004
 # A term that every name is given, so that one without any word still has a place.
@@ -41,8 +44,7 @@ def text_groups(catalog: DataFrame, groups: int = 16, label_words: int = 3) -> D
 def _assign(products: DataFrame, count: int, groups: int) -> DataFrame:
     if count < 2:
         return products.withColumn("group_id", F.lit(0))
-    hashed = products.withColumn("slots", F.array_distinct(F.transform("terms", lambda term: shard(term, SLOTS))))
-    uses = hashed.withColumn("slot", F.explode("slots"))
+    uses = _with_slots(products).withColumn("slot", F.explode("slots"))
     loadings, centre = _principal_components(uses, count, groups)
 
     by_slot = small_table(products.sparkSession, enumerate(loadings.tolist()), "slot int, loadings array<double>")
@@ -55,6 +57,17 @@ def _assign(products: DataFrame, count: int, groups: int) -> DataFrame:
     return model.transform(points).select(*products.columns, F.col("cluster_id").alias("group_id"))
 
 
+def _with_slots(products: DataFrame) -> DataFrame:
+    counts = products.select(F.explode("terms").alias("term")).where("length(term) > 2").groupBy("term").count()
+    commonest = [row.term for row in counts.orderBy(F.desc("count"), "term").take(OWN_SLOTS)]
+
+    def slot(term: Column) -> Column:
+        own = F.array_position(F.lit(commonest).cast("array<string>"), term).cast("int") - 1
+        return F.when(own >= 0, own).otherwise(OWN_SLOTS + shard(term, SHARED_SLOTS))
+
+    return products.withColumn("slots", F.array_distinct(F.transform("terms", slot)))
+
+
 def _principal_components(uses: DataFrame, names: int, keep: int) -> tuple[np.ndarray, np.ndarray]:
     """What each slot adds to each of the strongest components, and their means, from how often slots meet in a name."""
     meetings = uses.select("slot", F.explode("slots").alias("other")).groupBy("slot", "other").count().toArrow()
@@ -63,7 +76,7 @@ def _principal_components(uses: DataFrame, names: int, keep: int) -> tuple[np.nd
     together[slot, other] = count / names
     means = together.diagonal()
     covariance = together - np.outer(means, means)
-    scale = 1 / np.sqrt(covariance.diagonal() + DAMPING)
+    scale = np.repeat([1, SHARED_WEIGHT], [OWN_SLOTS, SHARED_SLOTS]) / np.sqrt(covariance.diagonal() + DAMPING)
     _, axes = np.linalg.eigh(covariance * np.outer(scale, scale))
     loadings = axes[:, -keep:] * scale[:, None]
     return loadings, means @ loadings

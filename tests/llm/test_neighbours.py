@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparison import assert_same_table
 from tests.llm.corpus import expected, with_clashes
-from tillroll.llm import queries
+from tillroll.llm import neighbours, queries
 from tillroll.llm.neighbours import Quantised, best_matches, cosine_bounds, nearest_neighbours
 from tillroll.workspace import small_table
 
@@ -46,6 +46,18 @@ def test_vectors_closer_than_the_rounding_error_are_told_apart():
     assert ranked.tolist() == nearest_of_all(vectors, 300, 5)
 
 
+@pytest.mark.parametrize("noise", [0, 1e-4], ids=["copies", "near copies"])
+def test_a_crowd_is_not_recomputed_pair_by_pair(monkeypatch, noise):
+    rng, tiles, survivors = np.random.default_rng(3), [], neighbours._survivors
+    monkeypatch.setattr(neighbours, "_survivors", lambda *tile: tiles.append(survivors(*tile)) or tiles[-1])
+    vectors = rng.normal(size=(6_000, 16))
+    vectors[::3] = vectors[0] + noise * rng.normal(size=vectors[::3].shape)
+    found = best_matches(quantised(vectors[:300]), quantised(vectors).take(rng.permutation(6_000)), 5)
+    ranked = found.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
+    assert ranked["vec_id"].to_numpy().reshape(-1, 5).tolist() == nearest_of_all(vectors, 300, 5)
+    assert sum(map(np.count_nonzero, tiles)) < 300 * 25
+
+
 def test_many_blocks_and_a_crowd_of_copies_give_the_exact_result(shuffling_spark):
     vectors = np.random.default_rng(2).normal(size=(240, 8))
     vectors[::3] = vectors[0]

@@ -3,6 +3,9 @@
 Blocks of queries meet blocks of candidates. The product of their codes gives every cosine to within a bound that
 follows from the rounding errors. Only the pairs whose upper bound reaches a query's k-th best are computed again, in
 double precision, and offered to its heap. The bound is safe, so the result is that of comparing everything exactly.
+
+Codes cannot tell the members of a crowd of copies apart. Of equal vectors, only the first few ids of a block are
+candidates, as the rest lose every tie. A tile in which many pairs still survive is narrowed by one product in floats.
 """
 
 import heapq
@@ -25,6 +28,8 @@ BLOCK_COMPONENTS = 4_000_000
 LEAST_BLOCK_COMPONENTS = 100_000
 TILE_QUERIES, TILE_CANDIDATES = 256, 2_048
 RECOMPUTED_COMPONENTS = 1_000_000
+# Beyond this share of survivors, multiplying a whole tile costs less than recomputing them pair by pair.
+CROWDED_SHARE = 0.02
 
 LARGEST_CODE = 127
 # Covers the rounding of the single-precision arithmetic in which bounds are compared.
@@ -107,10 +112,25 @@ class Quantised:
         steps = step[:, 0] / norms
         return cls(block["id"].to_numpy(), vectors, norms, codes, steps.astype(np.float32), errors.astype(np.float32))
 
+    def take(self, rows: np.ndarray | slice) -> "Quantised":
+        """Some of the vectors."""
+        return Quantised(*(values[rows] for values in vars(self).values()))
+
     def tiles(self, rows: int) -> list["Quantised"]:
         """The same vectors, so many at a time."""
-        starts = range(0, len(self.ids), rows)
-        return [Quantised(*(values[start : start + rows] for values in vars(self).values())) for start in starts]
+        return [self.take(slice(start, start + rows)) for start in range(0, len(self.ids), rows)]
+
+    def first_copies(self, count: int) -> "Quantised":
+        """Of each set of equal vectors, those with the ``count`` least ids."""
+        contents = self.vectors.view(f"V{self.vectors[0].nbytes}").ravel()
+        by_id = np.argsort(self.ids)
+        order = by_id[np.argsort(contents[by_id], kind="stable")]
+        return self.take(np.sort(order[_places_in_runs(contents[order]) < count]))
+
+
+def _places_in_runs(values: np.ndarray) -> np.ndarray:
+    runs = run_offsets(values)
+    return np.arange(len(values)) - runs[owners(runs)]
 
 
 def cosine_bounds(queries: Quantised, candidates: Quantised) -> tuple[np.ndarray, np.ndarray]:
@@ -123,12 +143,19 @@ def cosine_bounds(queries: Quantised, candidates: Quantised) -> tuple[np.ndarray
     return estimates - margins, estimates + margins
 
 
+def float_bounds(queries: Quantised, candidates: Quantised) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds from the vectors themselves. A matrix product adds in an order of its own, so its last bits may differ."""
+    estimates = queries.vectors @ candidates.vectors.T / np.outer(queries.norms, candidates.norms)
+    margin = 2 * (queries.vectors.shape[1] + 2) * np.finfo(np.float64).eps
+    return estimates - margin, estimates + margin
+
+
 def best_matches(queries: Quantised, candidates: Quantised, k: int) -> pa.Table:
     """The ``k`` best candidates of one block for each query of another."""
-    found = []
+    found, tiles = [], candidates.first_copies(k + 1).tiles(TILE_CANDIDATES)
     for asked in queries.tiles(TILE_QUERIES):
         heaps, floors = [[] for _ in asked.ids], np.full(len(asked.ids), -np.inf)
-        for offered in candidates.tiles(TILE_CANDIDATES):
+        for offered in tiles:
             for row, entry in _best_survivors(asked, offered, floors, k):
                 heap = heaps[row]
                 (heapq.heappush if len(heap) < k else heapq.heappushpop)(heap, entry)
@@ -137,14 +164,24 @@ def best_matches(queries: Quantised, candidates: Quantised, k: int) -> pa.Table:
     return pa.table(list(zip(*found)), schema=MATCHES) if found else MATCHES.empty_table()
 
 
+def _survivors(asked: Quantised, offered: Quantised, floors: np.ndarray, k: int) -> np.ndarray:
+    """Which pairs of a tile may reach both their query's floor and its k-th best within the tile."""
+    surviving = asked.ids[:, None] != offered.ids
+    for bounds in (cosine_bounds, float_bounds):
+        lower, upper = bounds(asked, offered)
+        surviving &= upper >= floors[:, None]
+        rich = np.flatnonzero(np.count_nonzero(surviving, axis=1) > k)
+        if len(rich):
+            assured = np.partition(np.where(surviving[rich], lower[rich], -np.inf), -k, axis=1)[:, -k]
+            surviving[rich] &= upper[rich] >= assured[:, None]
+        if np.count_nonzero(surviving) <= max(CROWDED_SHARE * surviving.size, 2 * k * len(surviving)):
+            break
+    return surviving
+
+
 def _best_survivors(asked: Quantised, offered: Quantised, floors: np.ndarray, k: int) -> list[tuple[int, tuple]]:
     """A tile's best pairs that may beat their query's floor: the query's row, and the exact score and negated id."""
-    lower, upper = cosine_bounds(asked, offered)
-    others = asked.ids[:, None] != offered.ids
-    if np.isinf(floors).any() and len(offered.ids) >= k:
-        floors = np.maximum(floors, np.partition(np.where(others, lower, -np.inf), -k, axis=1)[:, -k])
-    rows, columns = np.nonzero(others & (upper >= floors[:, None]))
-
+    rows, columns = np.nonzero(_survivors(asked, offered, floors, k))
     scores, step = np.empty(len(rows)), max(1, RECOMPUTED_COMPONENTS // asked.codes.shape[1])
     for start in range(0, len(rows), step):
         row, column = rows[start : start + step], columns[start : start + step]
@@ -152,7 +189,6 @@ def _best_survivors(asked: Quantised, offered: Quantised, floors: np.ndarray, k:
         scores[start : start + step] = products / (asked.norms[row] * offered.norms[column])
 
     order = np.lexsort((offered.ids[columns], -scores, rows))
-    runs = run_offsets(rows)
-    best = order[np.arange(len(order)) - runs[owners(runs)] < k]
+    best = order[_places_in_runs(rows) < k]
     entries = zip(rows[best].tolist(), scores[best].tolist(), offered.ids[columns[best]].tolist())
     return [(row, (score, -match)) for row, score, match in entries]

@@ -11,10 +11,11 @@ import pytest
 
 from tests.comparison import assert_same_table, rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, edited, expected, numbered, prose, with_clashes
-from tillroll.llm import queries
+from tillroll.llm import near_duplicates, queries
 from tillroll.llm.linking import LEAST_MEMBER_BYTES, spanning_links
 from tillroll.llm.minhash import MinHash
 from tillroll.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tillroll.operators.joins import Lookup
 from tillroll.workspace import small_table
 
 
@@ -75,6 +76,30 @@ def test_groups_equal_those_from_all_pairs(request, session, width, block_bytes)
     assert by_id(found) == groups_from_all_pairs(texts, width)
 
 
+def test_texts_that_only_share_a_passage_leave_the_crowded_buckets(spark, monkeypatch):
+    rng, compared = random.Random(7), []
+    passage = prose(rng, 140)
+    texts = [f"{passage} {prose(rng, 60)}" for _ in range(500)]
+    texts += [*(f"{passage} {prose(rng, own)}" for own in (0, 10, 35, 36)), texts[0], edited(rng, texts[1], 2)]
+
+    def watched(members, *settings):
+        compared.append(members)
+        return spanning_links(members, *settings)
+
+    monkeypatch.setattr(near_duplicates, "spanning_links", watched)
+    found = near_duplicate_groups(numbered(spark, texts), block_bytes=20 * LEAST_MEMBER_BYTES)
+    assert by_id(found) == groups_from_all_pairs(texts, 5)
+    assert max(rows_of(compared[0].select("group")).values()) <= 20
+
+
+def test_a_loner_lacks_the_shared_shingles_for_even_one_of_its_texts(spark):
+    rows = [(1, "a b c d"), (2, "a b c d e"), (3, "a b c d f g"), (4, "a b c d"), (4, "s t u v w x y z")]
+    texts = small_table(spark, rows, "node bigint, payload string")
+    sizes = texts.selectExpr("node", "size(split(payload, ' ')) AS n_shingles")
+    crowd = Lookup.of(texts.select("node").distinct(), "node")
+    assert near_duplicates._loners(MinHash(shingle_words=1), texts, sizes, crowd).collect() == [(3,)]
+
+
 def test_a_large_group_is_split_and_its_core_is_never_paired_out(spark):
     tested, largest_tile = spark.sparkContext.accumulator(0), 400
 

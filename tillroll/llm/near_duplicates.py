@@ -4,9 +4,12 @@
 2. Texts that share a band of minima meet, and those whose packed signatures agree enough form candidate groups.
 3. Only the texts of these groups are read again. Within a group, a pair is linked if its sets really are similar.
 
-Neither step lists pairs, so a family of any size costs rows in proportion to its members.
+Neither step lists pairs, so a family of any size costs rows in proportion to its members. A passage that many texts
+share crowds them into the same buckets without making them duplicates. There, one count of shingles finds the texts
+that have too many of their own to be like any other, and spares them all comparisons.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -14,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import with_results
+from tillroll.llm.arrays import owners, run_offsets
+from tillroll.llm.batches import map_chunks, with_results
 from tillroll.llm.columns import whole_text
-from tillroll.llm.linking import BLOCK_BYTES, spanning_links
+from tillroll.llm.linking import BLOCK_BYTES, LEAST_MEMBER_BYTES, spanning_links
 from tillroll.llm.minhash import MinHash
 from tillroll.operators.graphs import connected_components
 from tillroll.operators.joins import Lookup
@@ -48,7 +52,9 @@ def near_duplicate_groups(
     copied = Lookup.of(distinct_sets.where("first < last").select("fingerprint", "first"), "fingerprint")
     copies = copied.join(linkable.select("node", "fingerprint"), "inner").select("node", "first")
 
-    candidates = spanning_links(_band_buckets(distinct_sets), partial(_signature_test, minhash), block_bytes)
+    crowd_size = block_bytes // LEAST_MEMBER_BYTES
+    buckets = _band_buckets(distinct_sets, crowd_size, partial(_loners, minhash, texts, linkable))
+    candidates = spanning_links(buckets, partial(_signature_test, minhash), block_bytes)
     stars = connected_components(candidates)
     groups = stars.union(stars.select("root", "root").distinct()).toDF("node", "group")
     members = Lookup.of(groups, "node").join(texts, "inner").distinct()
@@ -74,12 +80,43 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), text: Co
     return untouched.union(one_each.toDF("doc_id", "row").select("row.*"))
 
 
-def _band_buckets(distinct_sets: DataFrame) -> DataFrame:
-    """The members of the buckets that hold more than one set. Only these are given their signatures."""
+def _band_buckets(distinct_sets: DataFrame, crowd_size: int, loners_of: Callable[[Lookup], DataFrame]) -> DataFrame:
+    """The members of the buckets that hold more than one set. Only these are given their signatures.
+
+    Buckets of more than ``crowd_size`` sets lose their loners, which stay in any smaller buckets.
+    """
     banded = distinct_sets.select(F.col("first").alias("node"), F.explode("bands").alias("group"))
     shared = Lookup.of(banded.groupBy("group").count().where("count > 1"), "group")
-    members = shared.join(banded, "left_semi", key_counts=shared.rows.withColumnRenamed("count", "line_count"))
-    return members.join(distinct_sets.selectExpr("first AS node", "signature AS payload"), "node")
+    members = shared.join(banded, "inner", key_counts=shared.rows.withColumnRenamed("count", "line_count"))
+    crowded = F.col("count") > crowd_size
+    if not shared.rows.where(crowded).isEmpty():
+        members = stage(members)
+        crowd = Lookup.of(members.where(crowded).select("node").distinct(), "node")
+        loners = Lookup.of(loners_of(crowd).withColumn("loner", F.lit(True)), "node")
+        members = loners.join(members).where(~crowded | F.col("loner").isNull())
+    return members.select("node", "group").join(distinct_sets.selectExpr("first node", "signature payload"), "node")
+
+
+def _loners(minhash: MinHash, texts: DataFrame, sketches: DataFrame, crowd: Lookup) -> DataFrame:
+    """The nodes that cannot be linked within a crowd, because too few of their shingles occur anywhere else in it.
+
+    An intersection lacks the shingles that only one node has, and a union is no smaller than either of its sets.
+    """
+
+    def holders(payloads: pa.Array, nodes: pa.Array) -> list:
+        shingles, offsets = minhash.shingle_sets(payloads)
+        order = np.argsort(shingles)
+        shingles, nodes = shingles[order].view(np.int64), nodes.to_numpy()[owners(offsets)[order]]
+        starts = run_offsets(shingles)[:-1]
+        return [shingles[starts], np.minimum.reduceat(nodes, starts), np.maximum.reduceat(nodes, starts)]
+
+    crowd_texts = crowd.join(texts, "left_semi").select("payload", "node")
+    held = map_chunks(crowd_texts, holders, "shingle bigint, first bigint, last bigint")
+    sole = held.groupBy("shingle").agg(F.min("first").alias("node"), F.max("last").alias("last")).where("node = last")
+    sets = crowd.join(sketches, "left_semi").groupBy("node")
+    sizes = sets.agg(F.sum("n_shingles").alias("total"), F.min("n_shingles").alias("least"))
+    unlike = 100 * (F.col("total") - F.col("count")) < minhash.percent * F.col("least")
+    return sole.groupBy("node").count().join(sizes, "node").where(unlike).select("node")
 
 
 def _signature_test(minhash: MinHash, signatures: pa.Array):

@@ -77,6 +77,15 @@ def test_insults_are_found_anywhere_in_a_text_and_explained(shuffling_spark, exa
     assert score_toxicity(docs.limit(0), model).collect() == []
 
 
+def test_three_examples_teach_the_insult_of_a_rare_language(shuffling_spark, examples):
+    rng, (docs, labels) = random.Random(7), examples
+    *known, unseen = (edited(rng, prose(rng, 80), 4, ["zhvork"]) for _ in range(4))
+    docs = docs.union(small_table(shuffling_spark, enumerate(known, 400), docs.schema))
+    labels = labels.union(small_table(shuffling_spark, [(400, 1), (401, 1), (402, 1)], LABELS))
+    scored = score_toxicity(numbered(shuffling_spark, [unseen, prose(rng, 80)]), learn_toxicity(docs, labels))
+    assert [(row.predicted, "zhvork" in row.markers) for row in by_id(scored)] == [(1, True), (0, False)]
+
+
 def test_the_examples_are_bounded(examples):
     assert learn_toxicity(*examples, max_examples=120).examples.sum() == 120
 

@@ -49,6 +49,11 @@ class Terms:
 
     markers: pa.Array
 
+    @classmethod
+    def of(cls, markers: set[str]) -> "Terms":
+        """The terms for these markers."""
+        return cls(pa.array(sorted(markers), pa.string()))
+
     def count(self, texts: pa.Array) -> SparseRows:
         """How often each term occurs in each whole text."""
         words, any_word = Words.without_punctuation(texts), len(self.markers)
@@ -148,14 +153,35 @@ def learn_toxicity(
         toxic=F.count_if("toxic"),
         clean=F.count_if(~F.col("toxic")),
     )
-    terms = Terms(_markers(examples, totals["toxic"], totals["clean"]))
+    terms = Terms.of(_markers(examples, totals["toxic"], totals["clean"]))
     return _indexed(examples, terms, _inverse_frequencies(texts, terms), neighbours)
 
 
-def _markers(examples: DataFrame, all_toxic: int, all_clean: int) -> pa.Array:
-    """The forms whose presence says most about the toxic label, by Dunning's likelihood-ratio statistic."""
+def _markers(examples: DataFrame, all_toxic: int, all_clean: int) -> set[str]:
+    """The forms that tell the toxic examples from the clean ones, and then those that tell the ones still unmarked.
+
+    The insults of a rare language occur in too few of all toxic examples to be significant, but in many of those left.
+    """
+    forms = stage(_form_counts(examples).where("toxic > 0"))
+    common = _telling(forms, all_toxic, all_clean)
+    terms = Terms.of(common)
+
+    def unmarked(texts: pa.Array) -> list:
+        return [np.diff(terms.count(texts).offsets) <= 1]
+
+    judged = with_results(examples.where("toxic"), unmarked, "unmarked boolean", F.col("text"))
+    left, totals = stage_with(judged.where("unmarked"), toxic=F.count("*"))
+    left_forms = _form_counts(left).drop("clean").join(forms.drop("toxic"), "form")
+    return common | _telling(left_forms, totals["toxic"], all_clean)
+
+
+def _form_counts(examples: DataFrame) -> DataFrame:
     counted = map_chunks(examples.select("text", "toxic"), _texts_per_form, "form string, toxic bigint, clean bigint")
-    forms = counted.groupBy("form").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    return counted.groupBy("form").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+
+def _telling(forms: DataFrame, all_toxic: int, all_clean: int) -> set[str]:
+    """The forms whose presence says most about the toxic label, by Dunning's likelihood-ratio statistic."""
     toxic, clean = F.col("toxic"), F.col("clean")
 
     def fit(one: Column, other: Column) -> Column:
@@ -163,7 +189,7 @@ def _markers(examples: DataFrame, all_toxic: int, all_clean: int) -> pa.Array:
 
     gain = fit(toxic, clean) + fit(all_toxic - toxic, all_clean - clean) - fit(F.lit(all_toxic), F.lit(all_clean))
     telling = (toxic * all_clean > LEAST_ODDS_RATIO * clean * all_toxic) & (2 * gain >= LEAST_SIGNIFICANCE)
-    return pa.array(sorted(row.form for row in forms.where(telling).select("form").collect()), pa.string())
+    return {row.form for row in forms.where(telling).select("form").collect()}
 
 
 def _texts_per_form(texts: pa.Array, toxic: pa.Array) -> list:

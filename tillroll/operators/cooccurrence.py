@@ -1,39 +1,40 @@
 """For every item, the few others that share most baskets with it: exact, and without a row per pair per basket.
 
-Items are dealt over many small shards. A basket travels as one list to each shard that owns one of its items, and the
-shard counts its items' partners in memory and returns only the best. Three things would unbalance that, and each has an
-exact cure:
+Items are dealt into a few groups, and every two groups make a tile. A tile receives its own items of the baskets that
+reach both its groups, counts their pairs in memory and returns only the best. An item of a basket so travels once per
+group at most, however long the basket. Three things would unbalance that, and each has an exact cure:
 
-- A best seller is cut into slices of its baskets, owned by different shards, whose counts are added afterwards.
+- Two best sellers meet in more baskets than a tile can hold. Such pairs are counted apart, in slices of the baskets,
+  whose counts are added afterwards.
 - A long basket is gathered in chunks, so that no row is unbounded.
 - The longest baskets, as many as it pays for, are not counted pair by pair at all. Each item carries a bit mask of
   those that hold it, and two items share as many of them as their masks share bits.
 
-In the lists, an item is its tag followed by the words of its mask. From the top, the bits of a tag hold the item's
-number in the order of names and the base-2 logarithm of its slices.
+An item travels as its tag: its number in the order of names, followed by one bit that marks a best seller.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import shard
 from tillroll.operators.joins import Lookup
 from tillroll.operators.ordering import top_per_group
+from tillroll.operators.pair_tiles import COUNT_COLUMNS, PARCEL_SCHEMA, count_tile, deal, tile_count
+from tillroll.schemas import ddl
 from tillroll.workspace import checkpoint, observed, small_table, task_count
 
-SLICE_BITS = 5
-# Spark numbers rows from bit 33 upwards by their partition, and the tag has room for this many of those.
-NUMBERING_TASKS = 2 ** (63 - 33 - SLICE_BITS)
-# Bounds the size of an item in the lists. Any further long baskets are counted in the shards.
+# Spark numbers rows from bit 33 upwards by their partition, and a tag in a parcel has room for this many of those.
+NUMBERING_TASKS = 2 ** (63 - 33 - 2)
+# Bounds the size of an item in the lists. Any further long baskets are counted in the tiles.
 MOST_MASK_WORDS = 64
-PAIRS_PER_PASS = 500_000
+# An item is a best seller if its rows alone would fill this share of a group.
+BEST_SELLER_LOAD = 0.125
 
 
 def top_partners(
@@ -42,7 +43,8 @@ def top_partners(
     """For non-null rows of ``basket`` and ``item``, repeats allowed: each item's best ``partner`` rows by ``rank``.
 
     Partners rank by the baskets ``shared``, then by name. ``item_baskets``, ``partner_baskets`` and ``all_baskets``
-    count the baskets that hold the item, the partner and anything.
+    count the baskets that hold the item, the partner and anything. ``pairs_per_shard`` sizes the tiles: one holds about
+    that many rows of each of its groups at most.
     """
     spark, size = memberships.sparkSession, F.col("count")
     long_baskets, totals = observed(
@@ -55,17 +57,17 @@ def top_partners(
     masked = _worth_masking(long_baskets, int(totals["pairs"] or 0))
     rows = (totals["rows"] or 0) - sum(masked.values())
     pairs = int(totals["pairs"] or 0) - sum(length**2 for length in masked.values())
-    counter = _Counter.of(spark, pairs, pairs_per_shard, keep, words=math.ceil(len(masked) / 64))
+    counter = _Counter.of(spark, rows, pairs, pairs_per_shard, keep, words=math.ceil(len(masked) / 64))
 
     bits = small_table(spark, zip(masked, range(len(masked))), long_baskets.schema).toDF("basket", "bit")
-    treated = long_baskets.select("basket", counter.cuts(size, long_basket)).join(F.broadcast(bits), "basket", "left")
+    treated = long_baskets.select("basket", *counter.cuts(size, long_basket)).join(F.broadcast(bits), "basket", "left")
     members = Lookup.of(treated, "basket").join(memberships)
 
-    items = _tagged_items(members, max(rows, 1), counter)
+    items = _tagged_items(members, pairs_per_shard * BEST_SELLER_LOAD, counter)
     counted = counter.partners(items.join(members.where("bit IS NULL")))
     if masked:
         counted = counted.union(_masked_partners(items.rows, len(masked), keep, long_basket, pairs_per_shard))
-    return _named(_best(counted, keep), items.rows).withColumn("all_baskets", F.lit(totals["baskets"]).cast("bigint"))
+    return _named(counter.best(counted), items.rows).withColumn("all_baskets", F.lit(totals["baskets"]).cast("bigint"))
 
 
 def _worth_masking(long_baskets: DataFrame, pairs: int) -> dict:
@@ -78,117 +80,73 @@ def _worth_masking(long_baskets: DataFrame, pairs: int) -> dict:
 
 @dataclass(frozen=True)
 class _Counter:
-    """Counts the partners in some baskets on a number of shards. A task holds one shard at a time."""
+    """Counts the partners in some baskets on the tiles of a number of groups. A task holds one tile at a time."""
 
-    shards: int
-    tasks: int
+    groups: int
+    slices: int
     keep: int
     words: int
 
     @staticmethod
-    def of(spark: SparkSession, pairs: int, pairs_per_shard: int, keep: int, words: int = 0) -> "_Counter":
+    def of(spark: SparkSession, rows: int, pairs: int, pairs_per_shard: int, keep: int, words: int = 0) -> "_Counter":
+        """As few groups as give every task a tile that it can hold. A tile never gets more rows than it has pairs."""
         tasks = task_count(spark, pairs, pairs_per_shard / 3, 50 * pairs_per_shard)
-        return _Counter(tasks * max(1, math.ceil(pairs / pairs_per_shard / tasks)), tasks, keep, words)
+        to_share = (math.sqrt(8 * tasks + 1) - 1) / 2
+        to_fit = min(rows / pairs_per_shard, math.sqrt(pairs / pairs_per_shard))
+        return _Counter(math.ceil(max(to_share, to_fit)), max(tasks, math.ceil(rows / pairs_per_shard)), keep, words)
 
-    def cuts(self, size: Column, long_basket: int) -> Column:
-        """A cut basket goes to every shard, so only baskets that would reach most shards anyway are cut."""
-        return F.when(size > max(self.shards, long_basket), F.ceil(size / long_basket)).alias("cuts")
+    @property
+    def tasks(self) -> int:
+        return tile_count(self.groups)
+
+    def cuts(self, size: Column, long_basket: int) -> tuple[Column, Column]:
+        """For a table of baskets: how many ``cuts`` a long one is gathered in, and the ``cut`` that names them all.
+
+        A cut basket goes to every tile, so only baskets that would reach most tiles anyway are cut.
+        """
+        is_cut = size > max(self.groups, long_basket)
+        cuts, number = F.ceil(size / long_basket), F.monotonically_increasing_id() + 1
+        return F.when(is_cut, cuts).alias("cuts"), F.when(is_cut, number).alias("cut")
 
     def partners(self, members: DataFrame) -> DataFrame:
-        """Send each basket to the shards that own its items, and count there. A basket's ``salt`` picks the slices."""
-        shards, keep, words = self.shards, self.keep, self.words
+        """Send each basket's items to the tiles in which they meet, and count there."""
+        groups, keep, words = self.groups, self.keep, self.words
 
-        def owner(tag: Column) -> Column:
-            slices = F.call_function("shiftleft", F.lit(1), (tag % 2**SLICE_BITS).cast("int"))
-            return ((F.shiftright(tag, SLICE_BITS) + F.col("salt") % slices) % shards).cast("int")
+        def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (parcels for chunks in batches for parcels in deal(chunks, groups, words))
 
-        def count_shard(chunks: pa.Table) -> pa.Table:
-            return _count_shard(chunks, shards, keep, words)
+        def counted(parcels: pa.Table) -> pa.Table:
+            return count_tile(parcels, groups, keep, words)
 
         listed = F.collect_set(F.struct("tag", "mask"))
         tags, masks = (listed.tag, F.flatten(listed.mask)) if words else (F.collect_set("tag"), F.array())
         chunks = (
-            members.groupBy("basket", shard("tag", F.col("cuts")).alias("chunk"))
+            members.groupBy("basket", "cut", shard("tag", F.col("cuts")).alias("chunk"))
             .agg(tags.alias("tags"), masks.cast("array<bigint>").alias("masks"))
-            .withColumn("salt", shard("basket", 2**30))
+            .select(F.zeroifnull("cut").alias("cut"), shard("basket", self.slices).alias("slice"), "tags", "masks")
         )
-        cut = F.col("chunk").isNotNull()
-        every_shard = F.sequence(F.lit(0), F.lit(shards - 1))
-        receivers = F.when(cut, every_shard).otherwise(F.array_distinct(F.transform("tags", owner)))
-        cut_basket = F.when(cut, F.col("basket")).alias("cut_basket")
-        deliveries = chunks.select(F.explode(receivers).alias("shard"), cut_basket, "salt", "tags", "masks")
-        by_shard = deliveries.repartitionById(self.tasks, "shard").groupBy("shard")
-        return by_shard.applyInArrow(count_shard, "tag bigint, partner_tag bigint, counted bigint, masked bigint")
+        by_tile = chunks.mapInArrow(dealt, PARCEL_SCHEMA).repartitionById(self.tasks, "tile").groupBy("tile")
+        return by_tile.applyInArrow(counted, ddl(dict.fromkeys(COUNT_COLUMNS, "bigint")))
 
+    def best(self, counted: DataFrame) -> DataFrame:
+        """Each tag's best partners from rank 1. At rank 0 is the tag itself, with which it shares all its baskets."""
+        pairs = counted.repartition(self.tasks, "tag").groupBy("tag", "partner_tag")
+        summed = pairs.agg((F.sum("counted") + F.max("masked")).alias("shared"))
+        order = [F.col("tag") != F.col("partner_tag"), F.desc("shared"), "partner_tag"]
+        return checkpoint(top_per_group(summed, ["tag"], order, self.keep + 1).withColumn("rank", F.col("rank") - 1))
 
-def _tagged_items(members: DataFrame, rows: int, counter: _Counter) -> Lookup:
-    """The ``tag`` and the ``mask`` of each item.
 
-    An item is halved until no slice has more than half a shard's share of the rows. A shard owns at most one slice of
-    an item, so there are never more slices than shards.
-    """
-    load = F.count_if(F.col("bit").isNull()) * (2 * counter.shards / rows)
-    halvings = F.least(F.ceil(F.log2(F.greatest(load, F.lit(1.0)))), F.lit(counter.shards.bit_length() - 1))
+def _tagged_items(members: DataFrame, best_seller_rows: float, counter: _Counter) -> Lookup:
+    """The ``tag`` and the ``mask`` of each item."""
+    sells_best = F.count_if(F.col("bit").isNull()) > best_seller_rows
     words = (F.expr(f"bit_or(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0))") for word in range(counter.words))
     mask = F.array(*words).cast("array<bigint>")
-    details = members.groupBy("item").agg(halvings.alias("halvings"), mask.alias("mask"))
+    details = members.groupBy("item").agg(sells_best.cast("int").alias("sells_best"), mask.alias("mask"))
     in_order = details.repartitionByRange(min(counter.tasks, NUMBERING_TASKS), "item").sortWithinPartitions("item")
-    tag = F.shiftleft(F.monotonically_increasing_id(), SLICE_BITS) + F.col("halvings")
+    tag = F.shiftleft(F.monotonically_increasing_id(), 1) + F.col("sells_best")
     return Lookup.of(in_order.select("item", tag.alias("tag"), "mask"), "item")
 
 
-def _count_shard(chunks: pa.Table, shards: int, keep: int, words: int) -> pa.Table:
-    """Count the partners of a shard's items in the baskets that it received, a few items at a time."""
-    chunks = chunks.sort_by("cut_basket")
-    entries = pc.list_flatten(chunks["tags"])
-    distinct = pc.unique(entries).sort()
-    tags, item = distinct.to_numpy(), pc.index_in(entries, distinct).to_numpy()
-    masks = np.zeros((words, len(tags)), np.uint64)
-    masks[:, item] = pc.list_flatten(chunks["masks"]).to_numpy().astype(np.uint64).reshape(len(item), words).T
-
-    sizes = pc.list_value_length(chunks["tags"]).to_numpy()
-    continued = pc.equal(chunks["cut_basket"][:-1], chunks["cut_basket"][1:]).fill_null(False).to_numpy()
-    ends = np.cumsum(sizes)[np.append(~continued, True)]
-    baskets = pa.LargeListArray.from_arrays(np.append(0, ends), item)
-
-    slices = (1 << tags % 2**SLICE_BITS).astype(np.int32)
-    own_slice = ((chunks["shard"][0].as_py() - (tags >> SLICE_BITS)) % shards).astype(np.int32)
-    owned = np.flatnonzero(np.repeat(chunks["salt"].to_numpy(), sizes) % slices[item] == own_slice[item])
-    item, basket = item[owned].astype(np.int64), np.searchsorted(ends, owned, side="right")
-    spans = np.diff(ends, prepend=0)[basket]
-
-    passes, found = spans.sum() // PAIRS_PER_PASS + 1, []
-    turn = np.unique(item, return_inverse=True)[1] % passes
-    for now in range(passes):
-        some = np.flatnonzero(turn == now)
-        pairs = np.repeat(item[some] * len(tags), spans[some]) + baskets.take(basket[some]).flatten().to_numpy()
-        pairs, counted = np.unique(pairs, return_counts=True)
-        one, other = np.divmod(pairs, len(tags))
-        masked = sum((np.bitwise_count(word[one] & word[other]) for word in masks), np.zeros_like(counted))
-        found.append(_contenders(tags[one], tags[other], counted, masked, keep))
-    return pa.Table.from_batches(found)
-
-
-def _contenders(
-    tag: np.ndarray, partner: np.ndarray, counted: np.ndarray, masked: np.ndarray, keep: int
-) -> pa.RecordBatch:
-    """Of sorted pairs: the best of each item, the item with itself, and all those of a slice, which are partial."""
-    shared = counted + masked
-    # Most partners share a single basket, and of those only the first few can be listed.
-    hopeful = np.flatnonzero((shared > 1) | _among_first(tag, keep + 1))
-    ranked = hopeful[np.lexsort((-shared[hopeful], tag[hopeful]))]
-    chosen = (tag == partner) | (tag & (2**SLICE_BITS - 1) != 0)
-    chosen[ranked[_among_first(tag[ranked], keep + 1)]] = True
-    return pa.record_batch({"tag": tag, "partner_tag": partner, "counted": counted, "masked": masked}).filter(chosen)
-
-
-def _among_first(groups: np.ndarray, count: int) -> np.ndarray:
-    """Which entries of a sorted array are among the first ``count`` with their value."""
-    first = np.ones(len(groups), bool)
-    first[count:] = groups[count:] != groups[:-count]
-    return first
-
-
 def _masked_partners(items: DataFrame, bits: int, keep: int, long_basket: int, pairs_per_shard: int) -> DataFrame:
     """The partners that an item could owe to the masked baskets alone, itself included, with nothing counted.
 
@@ -201,13 +159,14 @@ def _masked_partners(items: DataFrame, bits: int, keep: int, long_basket: int, p
     members = members.where("getbit(mask[int(basket div 64)], basket % 64) = 1")
 
     sizes = members.groupBy("basket").count().collect()
-    counter = _Counter.of(items.sparkSession, sum(size**2 for _, size in sizes), pairs_per_shard, keep)
+    rows, pairs = sum(size for _, size in sizes), sum(size**2 for _, size in sizes)
+    counter = _Counter.of(items.sparkSession, rows, pairs, pairs_per_shard, keep)
     cuts = small_table(items.sparkSession, sizes, "basket int, size bigint")
-    members = members.join(F.broadcast(cuts.select("basket", counter.cuts(F.col("size"), long_basket))), "basket")
+    members = members.join(F.broadcast(cuts.select("basket", *counter.cuts(F.col("size"), long_basket))), "basket")
 
-    # These shards are fewer, so items are not sliced here. Their tags are put back afterwards.
-    unsliced = F.col("tag") - F.col("tag") % 2**SLICE_BITS
-    best = _best(counter.partners(members.withColumn("tag", unsliced)), keep).toDF("leader", "first", "masked", "rank")
+    # These baskets are few, so no item is a best seller here. The tags are put back afterwards.
+    unsliced = F.col("tag") - F.col("tag") % 2
+    best = counter.best(counter.partners(members.withColumn("tag", unsliced))).toDF("leader", "first", "masked", "rank")
     leaders = firsts.where("rank = 1").select(unsliced.alias("leader"), "mask")
     partners = Lookup.of(firsts.select(unsliced.alias("first"), F.col("tag").alias("partner_tag")), "first")
     offered = Lookup.of(partners.join(best.join(leaders, "leader")), "mask").join(masked, "inner")
@@ -215,13 +174,6 @@ def _masked_partners(items: DataFrame, bits: int, keep: int, long_basket: int, p
     return offered.select("tag", F.explode(with_itself), F.lit(0), "masked")
 
 
-def _best(counted: DataFrame, keep: int) -> DataFrame:
-    """Each tag's best partners from rank 1. At rank 0 is the tag itself, with which it shares all its baskets."""
-    summed = counted.groupBy("tag", "partner_tag").agg((F.sum("counted") + F.max("masked")).alias("shared"))
-    order = [F.col("tag") != F.col("partner_tag"), F.desc("shared"), "partner_tag"]
-    return checkpoint(top_per_group(summed, ["tag"], order, keep + 1).withColumn("rank", F.col("rank") - 1))
-
-
 def _named(best: DataFrame, items: DataFrame) -> DataFrame:
     """Put the name and the number of baskets in place of both tags."""
     known = Lookup.of(best.where("rank = 0").join(items, "tag").selectExpr("tag", "item", "shared AS baskets"), "tag")

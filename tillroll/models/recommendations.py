@@ -9,12 +9,15 @@ from tillroll.functions.text import normal_code
 from tillroll.operators.cooccurrence import top_partners
 from tillroll.operators.joins import Lookup
 from tillroll.operators.ordering import running_totals, top_per_group
+from tillroll.operators.small_groups import SmallGroups
 from tillroll.workspace import stage, stage_with
 
 # Added to a product's buyers, so that one with very few does not speak with full confidence.
 DOUBT = 5
 # A customer's share of the list of best sellers is written out in runs of this length, by different tasks.
 RUN_LENGTH = 10_000
+# Votes are counted in whole parts, which add up alike in any order, so ties fall the same way in every run.
+PARTS_PER_VOTE = 10**9
 
 
 def recommend(bought: DataFrame, offers: int = 10, partners: int = 10) -> DataFrame:
@@ -24,11 +27,7 @@ def recommend(bought: DataFrame, offers: int = 10, partners: int = 10) -> DataFr
     a customer's products add up to a ``score``. Best sellers fill any places that are left, with scores below zero.
     """
     pairs = top_partners(bought.selectExpr("customer_id AS basket", "stock_code AS item"), partners)
-    votes = pairs.selectExpr("item AS stock_code", "partner", f"shared / (item_baskets + {DOUBT}) AS vote")
-    # Decimals add up alike in any order, so ties fall the same way in every run.
-    score = F.sum(F.col("vote").cast("decimal(12,9)")).cast("double").alias("score")
-    voted = Lookup.of(votes, "stock_code").join(bought, "inner").groupBy("customer_id", "partner").agg(score)
-    best = stage(_best_unbought(voted.withColumnRenamed("partner", "stock_code"), bought, offers).drop("offer_rank"))
+    best = stage(_most_voted(pairs, bought, offers, partners))
 
     served = best.groupBy("customer_id").count().where(F.col("count") == offers)
     wanting = bought.groupBy("customer_id").count().join(served, "customer_id", "left_anti")
@@ -36,6 +35,31 @@ def recommend(bought: DataFrame, offers: int = 10, partners: int = 10) -> DataFr
     return _best_unbought(candidates.groupBy(*bought.columns).agg(F.max("score").alias("score")), bought, offers)
 
 
+def _most_voted(pairs: DataFrame, bought: DataFrame, offers: int, partners: int) -> DataFrame:
+    """Each customer's unbought codes with the highest ``score``.
+
+    A purchase takes its product's votes along as one list. They become rows only in the customer's task, which adds
+    them up and keeps the best. The product itself joins the list without a vote, which rules it out.
+    """
+    vote = F.expr(f"shared / (item_baskets + {DOUBT})").cast("decimal(12,9)") * PARTS_PER_VOTE
+    ballot = F.struct(F.col("partner").alias("stock_code"), vote.cast("int").alias("vote"))
+    votes = pairs.groupBy(F.col("item").alias("stock_code")).agg(F.collect_list(ballot).alias("ballots"))
+    lists = votes.selectExpr("stock_code", "ballots.stock_code AS partners", "ballots.vote AS votes")
+
+    def best(purchases: DataFrame) -> DataFrame:
+        codes = F.coalesce(F.array_append("partners", F.col("stock_code")), F.array("stock_code"))
+        ballots = purchases.select("customer_id", "votes", F.posexplode(codes).alias("place", "stock_code"))
+        given = F.get("votes", F.col("place"))
+        voted = ballots.groupBy("customer_id", "stock_code").agg(
+            (F.sum(given) / PARTS_PER_VOTE).alias("score"), F.bool_or(given.isNull()).alias("owned")
+        )
+        ranked = top_per_group(voted.where("NOT owned"), ["customer_id"], [F.desc("score"), "stock_code"], offers)
+        return ranked.select("customer_id", "stock_code", "score")
+
+    customers = SmallGroups.of(bought, "customer_id", fan_out=partners + 1)
+    return customers.summarise(Lookup.of(lists, "stock_code").join(bought), best)
+
+
 def _best_unbought(candidates: DataFrame, bought: DataFrame, offers: int) -> DataFrame:
     eligible = candidates.join(bought, ["customer_id", "stock_code"], "left_anti")
     ranked = top_per_group(eligible, ["customer_id"], [F.desc("score"), "stock_code"], offers, "offer_rank")
@@ -57,13 +81,16 @@ def _best_sellers(customers: DataFrame, bought: DataFrame, offers: int) -> DataF
 def backtest_recommendations(lines: DataFrame, held_out_days: int = 90, offers: int = 10) -> DataFrame:
     """The offers that the sales up to some days before the last would have led to, and if each was ``bought_later``."""
     day = F.unix_date("invoice_date")
+    pair = ["customer_id", "stock_code"]
+
+    def spans(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(pair).agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+
+    dated = rfm.dated_purchases(lines.where(is_sale()))
+    sales = dated.select("customer_id", normal_code().alias("stock_code"), day.alias("day"))
     histories, latest = stage_with(
-        rfm.dated_purchases(lines.where(is_sale()))
-        .groupBy("customer_id", normal_code().alias("stock_code"))
-        .agg(F.min(day).alias("first_day"), F.max(day).alias("last_day")),
-        cut_off=F.max("last_day") - held_out_days,
+        SmallGroups.of(sales, "customer_id").summarise(sales, spans), cut_off=F.max("last_day") - held_out_days
     )
-    pair = ["customer_id", "stock_code"]
     offered = recommend(histories.where(F.col("first_day") <= latest["cut_off"]).select(pair), offers)
     later = histories.where(F.col("last_day") > latest["cut_off"])
     return offered.join(later, pair, "left").selectExpr(*offered.columns, "last_day IS NOT NULL AS bought_later")

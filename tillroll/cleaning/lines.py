@@ -8,9 +8,11 @@ from tillroll.cleaning.reconciliation import Reconciliation
 from tillroll.functions.general import present
 from tillroll.functions.lines import is_cancelled
 from tillroll.operators.asof import as_of_join, possible_answers
-from tillroll.operators.joins import Lookup
+from tillroll.operators.joins import Lookup, repeated_keys
+from tillroll.operators.small_groups import SmallGroups
+from tillroll.operators.sparse_joins import bloom_filter, screen
 from tillroll.schemas import CLEANED_LINE_TYPES
-from tillroll.workspace import stage
+from tillroll.workspace import checkpoint, stage
 
 LINE_IDENTITY = ("invoice", "stock_code", "invoice_ts", "quantity")
 
@@ -22,9 +24,20 @@ def clean(lines: DataFrame, reconciliation: Reconciliation, *carried: str) -> Da
 
 
 def deduplicate(lines: DataFrame) -> DataFrame:
-    """Each distinct raw line once, with its number of ``copies``. Only the case of the stock code is ignored."""
-    comparable = lines.withColumn("stock_code", F.upper("stock_code"))
-    return comparable.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
+    """Each distinct raw line once, with its number of ``copies``. Only the case of the stock code is ignored.
+
+    A line whose hash occurs once has no copy, and stays where it is. Only the others are shuffled and compared in full.
+    """
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+    hashed = lines.withColumn("stock_code", F.upper("stock_code")).withColumn("_hash", F.xxhash64(*lines.columns))
+    groups = SmallGroups.of(hashed, "_hash")
+    repeated = groups.summarise(hashed.select("_hash"), lambda hashes: repeated_keys(hashes, "_hash"))
+    suspects, singles = screen(hashed, checkpoint(bloom_filter(repeated, "_hash")), "_hash")
+    once = singles.withColumn("copies", F.lit(1).cast("bigint"))
+    return once.union(groups.summarise(suspects, counted)).drop("_hash")
 
 
 def description_offers(reconciliation: Reconciliation) -> Lookup:

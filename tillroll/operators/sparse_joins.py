@@ -23,16 +23,32 @@ def join_rare(lookup: Lookup, facts: DataFrame, key_counts: DataFrame) -> DataFr
     """``lookup.join`` for a lookup with few of the facts' keys, which a Bloom filter of fixed size tells apart."""
     if lookup.is_broadcast:
         return lookup.join(facts, key_counts=key_counts)
-    key_hash = F.xxhash64(*lookup.keys)
-    word, bits = F.pmod(key_hash, FILTER_WORDS), F.lit(0)
-    for draw in range(BITS_PER_KEY):
-        place = F.pmod(F.shiftright(key_hash, 40 + 6 * draw), 64).cast("int")
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
     matchable = lookup.rows if lookup.null_safe else lookup.rows.where(present(*lookup.keys))
-    words = matchable.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    likely, others = screen(facts, bloom_filter(matchable, *lookup.keys), *lookup.keys)
+    return lookup.join(likely, key_counts=key_counts).unionByName(others, allowMissingColumns=True)
+
+
+def bloom_filter(rows: DataFrame, *keys: str) -> DataFrame:
+    """The words of a Bloom filter that holds the keys of some rows."""
+    word, bits = _probe(*keys)
+    return rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+
+
+def screen(facts: DataFrame, words: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """The facts whose keys may be in a ``bloom_filter``, and those whose keys are not. Equal keys stay together."""
+    word, bits = _probe(*keys)
     screened = facts.join(F.broadcast(words), word == F.col("_word"), "left")
     may_match = flag(F.col("_bits").bitwiseAND(bits) == bits)
-    return _joined_where(may_match, lookup, screened, key_counts).drop("_word", "_bits")
+    return screened.where(may_match).drop("_word", "_bits"), screened.where(~may_match).drop("_word", "_bits")
+
+
+def _probe(*keys: str) -> tuple[Column, Column]:
+    """The word of the filter that a key falls in, and its bits there."""
+    key_hash, bits = F.xxhash64(*keys), F.lit(0)
+    for draw in range(BITS_PER_KEY):
+        place = F.pmod(F.shiftright(key_hash, 40 + 6 * draw), 64).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    return F.pmod(key_hash, FILTER_WORDS), bits
 
 
 def _joined_where(may_match: Column, lookup: Lookup, facts: DataFrame, key_counts: DataFrame) -> DataFrame:

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import each_shard, shard
 from tillroll.operators.joins import Lookup
+from tillroll.operators.small_groups import tasks_for
 from tillroll.operators.subsequence import KeyBatch
 from tillroll.workspace import checkpoint, checkpoint_with, task_count
 
 TALLY_WORDS = 4
 # Unrelated names from one vocabulary overlap in about this share of their bigrams.
 CHANCE_OVERLAP = 0.21
+# Buckets are sized by a share of the keys that leaves this many in a full tile. The sizes only steer the tiling.
+PROBES_PER_TILE = 50
 
 
 def banding(keys: int, overlap: float, recall: float) -> tuple[int, int]:
@@ -43,10 +46,14 @@ def close_pairs(
     texts, size = checkpoint_with(texts.where("key <> ''"), texts=F.count("*"))
     tasks = task_count(texts.sparkSession, size["texts"], 1_000, 50_000)
     keys = texts.groupBy("key").agg(F.count("*").alias("texts")).repartition(tasks)
-    sketch = _sketch("key", *banding(size["texts"], overlap, recall))
-    keys = checkpoint(keys.withColumn("sketch", sketch).select("key", "texts", "sketch.*"))
-
-    candidates = _candidates(keys, min_score, tile_keys, tasks)
+    bands, band_size = banding(size["texts"], overlap, recall)
+    sketched = keys.withColumn("sketch", _sketch("key", bands, band_size))
+    keys = checkpoint(sketched.select(F.monotonically_increasing_id().alias("id"), "key", "texts", "sketch.*"))
+
+    names = Lookup.of(keys.select("id", "key"), "id")
+    candidates = _candidates(keys, min_score, tile_keys, max(tasks, tasks_for(keys, size["texts"] * bands)))
+    candidates = names.renamed(id="other_id", key="other_key").join(names.join(checkpoint(candidates)))
+    candidates = candidates.select("key", "other_key")
     close_keys = candidates.withColumn("score", _score("key", "other_key")).where(F.col("score") >= min_score)
     shared_keys = keys.where("texts > 1").select("key", F.col("key").alias("other_key"), F.lit(100).alias("score"))
     crowded = keys.select("key", F.ceil(F.col("texts") / tile_keys).alias("shards")).where("shards > 1")
@@ -76,34 +83,42 @@ def _spelled_out(key_pairs: DataFrame, texts: DataFrame, crowded: Lookup, tasks:
 
 
 def _candidates(keys: DataFrame, min_score: int, tile_keys: int, tasks: int) -> DataFrame:
-    """The distinct pairs of keys that share a bucket and differ in few enough letters."""
+    """The distinct pairs of key ids that share a bucket and differ in few enough letters.
+
+    A key is shuffled once per band, so its text stays behind, and both sides of the join read the same shuffle.
+    """
     tallies = [f"tally_{word}" for word in range(TALLY_WORDS)]
-    entries = keys.select(
-        "key",
-        F.length("key").cast("bigint").alias("length"),
-        *(F.col("tally")[word].alias(name) for word, name in enumerate(tallies)),
-        F.explode("buckets").alias("bucket"),
-    )
-    crowded = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_keys).alias("shards")).where("shards > 1")
-    entries = Lookup.of(crowded, "bucket").join(entries).fillna({"shards": 1})
-
-    own, every = shard("key", F.col("shards")), each_shard(F.col("shards"))
-    carried = ["key", "length", *tallies]
-    tile = ["bucket", "row", "column"]
-    left = entries.select("bucket", own.alias("row"), every.alias("column"), *carried)
-    right = entries.select(
-        "bucket", every.alias("row"), own.alias("column"), *(F.col(name).alias(f"other_{name}") for name in carried)
-    )
+    carried = ["id", "length", *tallies]
+    others = [F.col(name).alias(f"other_{name}") for name in carried]
     edits = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in tallies)
     edits = F.greatest(edits, F.abs(F.col("length") - F.col("other_length")))
     within_reach = edits * 200 <= (F.col("length") + F.col("other_length")) * (201 - 2 * min_score)
-    return (
-        left.repartition(tasks, *tile)
-        .join(right.repartition(tasks, *tile).hint("merge"), tile)
-        .where(within_reach & (F.col("key") > F.col("other_key")))
-        .select("key", "other_key")
-        .distinct()
+
+    def met(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        joined = left.join(right.hint("merge"), on)
+        return joined.where((F.col("id") > F.col("other_id")) & within_reach).select("id", "other_id")
+
+    bucket = F.explode("buckets").alias("bucket")
+    entries = keys.select(
+        "id",
+        F.length("key").cast("bigint").alias("length"),
+        *(F.col("tally")[word].alias(name) for word, name in enumerate(tallies)),
+        bucket,
     )
+    step = max(1, tile_keys // PROBES_PER_TILE)
+    probes = keys.where(shard("key", step) == 0).select(bucket).groupBy("bucket")
+    sizes = probes.agg(F.ceil(F.count("*") * step / tile_keys).alias("shards"))
+    crowded = Lookup.of(sizes.where("shards > 1"), "bucket")
+
+    plain = (entries if crowded.is_empty else crowded.join(entries, "left_anti")).repartition(tasks, "bucket")
+    pairs = met(plain, plain.select("bucket", *others), ["bucket"])
+    if not crowded.is_empty:
+        entries, tile = crowded.join(entries, "inner"), ["bucket", "row", "column"]
+        own, every = shard("id", F.col("shards")), each_shard(F.col("shards"))
+        left = entries.select("bucket", own.alias("row"), every.alias("column"), *carried)
+        right = entries.select("bucket", every.alias("row"), own.alias("column"), *others)
+        pairs = pairs.union(met(left.repartition(tasks, *tile), right.repartition(tasks, *tile), tile))
+    return pairs.distinct()
 
 
 def _sketch(key: str, bands: int, band_size: int) -> Column:

@@ -17,6 +17,18 @@ from tillroll.workspace import concurrently, small_table, stage_with
 
 ENTITY_KEYS = {"customer": "customer_id", "product": "stock_code"}
 ENTITY_TYPES = {"entity": "string", "entity_key": "string", "partners": "bigint"}
+# Up to this many blocks are made just to keep cores busy. Further ones are made only to bound the size of a block.
+PARALLEL_BLOCKS = 12
+MOST_PAIRS_PER_BLOCK = 10_000_000
+
+
+def block_count(pairs: int) -> int:
+    """Into how many blocks the solver cuts the customers, and the products.
+
+    Every iteration sends a member's factors to each block that holds one of its partners, so blocks are kept few. The
+    seeded start follows the blocks, so their number depends on the purchases alone.
+    """
+    return math.ceil(max(min(math.sqrt(pairs / 30_000), PARALLEL_BLOCKS), pairs / MOST_PAIRS_PER_BLOCK))
 
 
 def taste_factors(
@@ -55,8 +67,7 @@ def taste_factors(
         return members.join(ratings).select(*ratings.columns, part.alias(entity))
 
     customers, products = concurrently(spark, lambda: numbered("customer"), lambda: numbered("product"))
-    # The seeded start follows the blocks, so their number depends on the purchases alone.
-    blocks = math.ceil(max(math.sqrt(size["pairs"] / 30_000), size["pairs"] / 5_000_000))
+    blocks = block_count(size["pairs"])
     model = ALS(
         userCol="customer",
         itemCol="product",

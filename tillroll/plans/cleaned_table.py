@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.cleaning.lines import clean
-from tillroll.cleaning.normalize import add_quality_flags
+from tillroll.cleaning.normalize import add_quality_flags, split_timestamp
 from tillroll.cleaning.reconciliation import Reconciliation
 from tillroll.cleaning.variants import PAIR, PAIR_TOTALS, merge_pair_totals, pair_totals
 from tillroll.functions.text import fix_spelling, is_upper_case
 from tillroll.operators.joins import Lookup
 from tillroll.plans.feed import message_ids, no_messages, unseen_messages
+from tillroll.schemas import CLEANED_LINE_TYPES, RAW_LINE_TYPES
 from tillroll.settings import TEXT_RULES, TextRules
 from tillroll.sources.batches import BatchLog, latest_per_key
 from tillroll.workspace import checkpoint, concurrently
@@ -34,7 +35,7 @@ class CleanedTable:
     """
 
     def __init__(self, spark: SparkSession, root: str, description_rules: DataFrame, rules: TextRules = TEXT_RULES):
-        self.log = BatchLog(spark, root, keys=KEYS)
+        self.log = BatchLog(spark, root, keys=KEYS, completions={"lines": _completed})
         self.description_rules = description_rules
         self.rules = rules
 
@@ -43,9 +44,10 @@ class CleanedTable:
         if self.log.has(0):
             return
         reconciliation = Reconciliation.of(lines, self.description_rules, self.rules)
+        unnumbered = lines.withColumn("message_id", F.lit(None).cast("bigint"))
         self.log.commit(
             0,
-            lines=_as_first_stored(lines.withColumn("message_id", F.lit(None).cast("bigint")), reconciliation),
+            lines=_essentials(_as_first_stored(unnumbered, reconciliation)),
             messages=no_messages(self.log),
             **_summaries(checkpoint(reconciliation.mapping)),
         )
@@ -67,7 +69,7 @@ class CleanedTable:
         )
         self.log.commit(
             self.log.last_batch() + 1,
-            lines=new_lines.unionByName(_restated(old_lines, after)),
+            lines=_essentials(new_lines.unionByName(_restated(old_lines, after))),
             pairs=pairs,
             reveals=_summed(_reveals(pairs), _reveals(before, -1)).where("reveals <> 0"),
             uses=_uses(pairs).subtract(_uses(before)),
@@ -82,7 +84,8 @@ class CleanedTable:
     def compact(self) -> None:
         """Rewrite the table without its replaced lines, after which reading it is a plain scan again."""
         summaries = _summaries(checkpoint(latest_per_key(self.log.read("pairs"), PAIR)))
-        self.log.snapshot(lines=self._current(), messages=message_ids(self.log.read("messages")), **summaries)
+        messages = message_ids(self.log.read("messages"))
+        self.log.snapshot(lines=_essentials(self._current()), messages=messages, **summaries)
 
     def _current(self) -> DataFrame:
         if self.log.batch_count() == 1:
@@ -108,6 +111,22 @@ class CleanedTable:
         return Reconciliation(totals, self.description_rules, self.rules, known_notes=elsewhere)
 
 
+def _essentials(lines: DataFrame) -> DataFrame:
+    """Stored lines without what follows from the rest. The description is kept only where it is not the typed one."""
+    typed = [name for name in RAW_LINE_TYPES if name != "description"]
+    renamed = F.when(~F.col("description").eqNullSafe(F.col("orig_description")), F.struct("description"))
+    history = lines.drop(*CLEANED_LINE_TYPES).columns
+    return lines.select(*typed, "orig_description", renamed.alias("renamed"), "issue_category", *history)
+
+
+def _completed(essentials: DataFrame) -> DataFrame:
+    """Whole stored lines from their ``_essentials``."""
+    description = F.when(F.col("renamed").isNull(), F.col("orig_description")).otherwise(F.col("renamed.description"))
+    lines = essentials.withColumns({"description": description, "issue_with_item": F.col("issue_category").isNotNull()})
+    others = essentials.drop("renamed", *CLEANED_LINE_TYPES).columns
+    return split_timestamp(add_quality_flags(lines)).select(*CLEANED_LINE_TYPES, *others)
+
+
 def _with_added(before: DataFrame, added: DataFrame) -> DataFrame:
     return merge_pair_totals(before.select(*PAIR, *PAIR_TOTALS).unionByName(added))
 

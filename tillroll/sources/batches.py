@@ -7,7 +7,7 @@ before a snapshot can be left to the storage's retention rules. There must be on
 """
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,15 +27,24 @@ MARKERS_PER_FOLDER = 250
 
 
 class BatchLog:
-    """The tables under one root folder, whose batches are committed together. Some may be clustered by ``keys``."""
+    """The tables under one root folder, whose batches are committed together. Some may be clustered by ``keys``.
+
+    ``completions`` turn a table's rows into their stored form after clustering, so derived columns are not shuffled.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, batches_per_snapshot: int = 16, keys: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        batches_per_snapshot: int = 16,
+        keys: Mapping[str, str] | None = None,
+        completions: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
     ):
         self.spark = spark
         self.root = root
         self.batches_per_snapshot = batches_per_snapshot
         self.keys = keys or {}
+        self.completions = completions or {}
         self._schemas: dict[str, StructType] = {}
 
     def last_batch(self) -> int | None:
@@ -107,6 +116,8 @@ class BatchLog:
         def write(table: str, rows: DataFrame) -> None:
             key, path = self.keys.get(table), self._path(table, batch, kind)
             rows, options = (clustered.clustered(rows, key), clustered.WRITE_OPTIONS) if key else (rows, {})
+            if table in self.completions:
+                rows = self.completions[table](rows)
             self._schemas[table] = write_table(rows, path, **options).schema
 
         concurrently(self.spark, *(partial(write, table, rows) for table, rows in tables.items()))

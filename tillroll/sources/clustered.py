@@ -15,7 +15,11 @@ BUCKET = "key_bucket"
 BUCKETS = 65_536
 # Neighbouring buckets go to the same file, so that the range of a row group is narrow.
 BUCKETS_PER_RUN = 16
-WRITE_OPTIONS = {"parquet.block.size": str(8 * 1024 * 1024), "parquet.page.row.count.limit": "2000"}
+WRITE_OPTIONS = {
+    "parquet.block.size": str(8 * 1024 * 1024),
+    "parquet.page.row.count.limit": "2000",
+    "compression": "zstd",
+}
 
 
 def _bucket(key: str) -> Column:

@@ -10,6 +10,7 @@ from tillroll.functions.lines import is_cancelled, line_amount, total_money
 from tillroll.functions.text import normal_code, strip
 from tillroll.operators.asof import as_of_join
 from tillroll.operators.joins import Lookup
+from tillroll.operators.small_groups import SmallGroups
 from tillroll.workspace import stage
 
 
@@ -19,6 +20,9 @@ def invoice_headers(lines: DataFrame) -> DataFrame:
     def agreed(column: str) -> Column:
         return F.min(column).eqNullSafe(F.max(column))
 
+    def product_counts(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("invoice").agg(F.count_distinct("stock_code").alias("product_count"))
+
     numbered = lines.where(F.col("invoice").isNotNull())
     totals = (
         numbered.groupBy("invoice", "customer_id", "country", invoice_date().alias("day"))
@@ -34,9 +38,8 @@ def invoice_headers(lines: DataFrame) -> DataFrame:
         )
     )
     # Counted apart, so that the one shuffle with a row per invoice and product carries nothing else.
-    products = numbered.groupBy(strip("invoice").alias("invoice")).agg(
-        F.count_distinct(normal_code()).alias("product_count")
-    )
+    codes = numbered.select(strip("invoice").alias("invoice"), normal_code().alias("stock_code"))
+    products = SmallGroups.of(codes, "invoice").summarise(codes, product_counts)
     return totals.join(products.hint("merge"), "invoice").select(
         "invoice",
         is_cancelled().alias("cancelled_order"),
